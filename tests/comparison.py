@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -52,3 +53,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = map(tuple, frame.select(*columns or frame.columns).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def by_query_name(value: object) -> str:
+    """Test ids for parameters that pair a query with its SQL."""
+    return getattr(value, "__name__", "sql")
+
+
+def read_rows(tables: str, name: str) -> list[dict]:
+    return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
