@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemill.ads.standards import is_listed, meets
 from tidemill.operators.joins import join_lookup
+from tidemill.plans.parallelism import wide_partitions
 
 BANDS_PER_DOUBLING = 4
 TOP_BAND = 32 * BANDS_PER_DOUBLING
@@ -35,24 +36,27 @@ def eligible_members(campaigns: DataFrame, members: DataFrame) -> DataFrame:
     return eligible.select("campaign_id", "member_id", "member_role")
 
 
-def _distinct_tags(*tag_lists: str) -> Column:
-    """The tags of some lists in lower case and trimmed, without nulls, empty ones and repeats."""
+def _each_tag(*tag_lists: str) -> Column:
+    """One row per ``tag`` of some lists, in lower case and trimmed, without nulls, empty ones and repeats."""
     tags = F.concat(*(F.coalesce(name, F.array()) for name in tag_lists))
-    return F.array_distinct(F.filter(F.transform(tags, lambda tag: F.lower(F.trim(tag))), lambda tag: tag != ""))
+    cleaned = F.filter(F.transform(tags, lambda tag: F.lower(F.trim(tag))), lambda tag: tag != "")
+    return F.explode(F.array_distinct(cleaned)).alias("tag")
 
 
 def pick_ads(articles: DataFrame, members: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The campaigns that share most tags with each article and its author, up to the ads it allows.
 
     Ties go to the higher bid. Articles and campaigns meet only through a shared tag, and each
-    article ranks at most one row per campaign.
+    article ranks at most one row per campaign. Articles are divided by id before they fan out, so
+    that their many matches are counted and ranked where they arise.
     """
-    authors = members.select(F.col("member_id").alias("author_id"), F.col("tag_list").alias("author_tags"), "blocked_ads")
-    written = join_lookup(articles.select("article_id", "author_id", "tag_list", "max_ads"), authors, "author_id", "left")
-    wanted = written.select(
-        "article_id", "max_ads", "blocked_ads", F.explode(_distinct_tags("tag_list", "author_tags")).alias("tag")
+    authors = members.selectExpr("member_id AS author_id", "tag_list AS author_tags", "blocked_ads")
+    wanted = (
+        join_lookup(articles.select("article_id", "author_id", "tag_list", "max_ads"), authors, "author_id", "left")
+        .repartition(wide_partitions(articles.sparkSession), "article_id")
+        .select("article_id", "max_ads", "blocked_ads", _each_tag("tag_list", "author_tags"))
     )
-    offered = campaigns.select("campaign_id", "ad_name", "bid_cents", F.explode(_distinct_tags("tag_list")).alias("tag"))
+    offered = campaigns.select("campaign_id", "ad_name", "bid_cents", _each_tag("tag_list"))
     matches = (
         join_lookup(wanted, offered, "tag")
         .where(~is_listed("ad_name", "blocked_ads"))

@@ -7,7 +7,7 @@ from tidemill.cars import listings
 from tidemill.cars.listings import FACT_COLUMNS
 from tidemill.functions.times import utc_time
 from tidemill.sinks.facts import FactStore
-from tidemill.sinks.tables import BATCH, AppendTable, publish
+from tidemill.sinks.tables import BATCH, AppendTable, publish, publish_all
 
 
 def _last_commit_time(warehouse: AppendTable) -> str | None:
@@ -35,8 +35,8 @@ def load_new_facts(source: DataFrame, warehouse: str) -> DataFrame:
 def refresh_views(facts: DataFrame, brands: DataFrame, output: str) -> DataFrame:
     """Replace the ``live``, ``incomplete``, ``training`` and ``summary`` views; return the summary."""
     live = publish(listings.live_listings(facts), f"{output}/live")
-    publish(live.where(~listings.is_complete()), f"{output}/incomplete")
-    training = publish(listings.training_listings(live, brands), f"{output}/training")
+    incomplete, training = live.where(~listings.is_complete()), listings.training_listings(live, brands)
+    training = publish_all(output, incomplete=incomplete, training=training)["training"]
     per_model = training.groupBy("brand", "car_model").agg(
         F.count("*").alias("listings"), F.avg("price").alias("avg_price")
     )
@@ -50,10 +50,10 @@ def repair_live_view(facts: DataFrame, faulty: Column, output: str) -> DataFrame
     The facts themselves stay as they are; those left out are listed in ``discarded``.
     """
     faulty = F.coalesce(faulty, F.lit(False))
-    publish(facts.where(faulty).distinct(), f"{output}/discarded")
-    repaired = publish(listings.live_listings(facts.where(~faulty)), f"{output}/live")
+    discarded, repaired = facts.where(faulty).distinct(), listings.live_listings(facts.where(~faulty))
+    stored = publish_all(output, discarded=discarded, live=repaired)
     damaged = listings.live_listings(facts.select("listing", *listings.FACT_ORDER, "op", "price"))
-    return listings.compare_views(damaged, repaired)
+    return listings.compare_views(damaged, stored["live"])
 
 
 def publish_fact_totals(facts: DataFrame, cut_off: str, output: str) -> DataFrame:

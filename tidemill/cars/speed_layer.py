@@ -11,6 +11,7 @@ from tidemill.cars.messages import ACCEPTED, MALFORMED, UNKNOWN_BRAND, with_stat
 from tidemill.functions.times import utc_time
 from tidemill.operators.joins import join_lookup
 from tidemill.plans.lineage import cached, materialize
+from tidemill.sinks.database import DatabaseTable
 from tidemill.sinks.tables import AppendTable, KeyedTable, SplitTables, greatest_by
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import accumulate_once, for_each_batch
@@ -28,12 +29,7 @@ def _intake_tables(requests: DataFrame, output: str, statuses: Sequence[str]) ->
 def start_intake(requests: DataFrame, output: str, **options) -> StreamJob:
     """Sort validated requests into the tables ``accepted``, ``unknown_brand`` and ``malformed``."""
     tables = _intake_tables(requests, output, [ACCEPTED, UNKNOWN_BRAND, MALFORMED])
-
-    def store(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            tables.append(rows, batch)
-
-    return StreamJob(for_each_batch(requests, store, output, **options), tables.read)
+    return StreamJob(for_each_batch(requests, tables.append, output, **options), tables.read)
 
 
 def start_prediction(
@@ -41,13 +37,14 @@ def start_prediction(
     predict: Callable[[DataFrame], DataFrame],
     output: str,
     threshold: float = scoring.CONFIDENCE_THRESHOLD,
+    database: DatabaseTable | None = None,
     **options,
 ) -> StreamJob:
     """Score validated requests and send each where it belongs; the result is the content of all routes.
 
-    Every prediction goes to ``serving``, and from there to ``warehouse`` or ``review``. Copying from
-    the stored batch keeps the three in agreement even if a retry runs with newer models. Requests
-    that cannot be scored go to ``unknown_brand`` or ``malformed``.
+    Every prediction goes to ``serving``, and from there to ``warehouse`` or ``review`` and to the
+    ``database``, if there is one. Copying from the stored batch keeps them in agreement even if a
+    retry runs with newer models. Requests that cannot be scored go to ``unknown_brand`` or ``malformed``.
     """
     spark = requests.sparkSession
     set_aside = _intake_tables(requests, output, [UNKNOWN_BRAND, MALFORMED])
@@ -59,6 +56,8 @@ def start_prediction(
             set_aside.append(rows, batch)
             serving.append(scoring.route(predict(with_status(rows, ACCEPTED)), threshold), batch)
         routed.append(serving.read([batch]), batch)
+        if database:
+            database.append(serving.read([batch]), batch)
 
     def read() -> DataFrame:
         unscored = set_aside.read().withColumn("route", F.lit(scoring.SET_ASIDE))

@@ -10,7 +10,7 @@ from tidemill.functions.matrices import to_numpy, to_vectors
 from tidemill.functions.splits import is_held_out
 from tidemill.functions.vectors import vector_width
 from tidemill.operators.softmax import Softmax
-from tidemill.plans.lineage import cached, materialize
+from tidemill.plans.lineage import materialize
 from tidemill.sinks.tables import publish
 from tidemill.vectors.contexts import OCCURRENCE
 
@@ -57,7 +57,8 @@ def tag_tokens(texts: DataFrame, word_vectors: DataFrame, model: Softmax) -> Dat
     def predict(tokens: Tokens) -> list:
         if not model.labels:
             return [*tokens.occurrences(), pa.nulls(len(tokens.pos), pa.string())]
-        return [*tokens.occurrences(), pa.array(model.labels).take(model.probabilities(_windows(tokens)).argmax(axis=1))]
+        likeliest = model.probabilities(_windows(tokens)).argmax(axis=1)
+        return [*tokens.occurrences(), pa.array(model.labels).take(likeliest)]
 
     return _map_windows(texts.select("article_id", "tokens"), word_vectors, predict, "predicted string")
 
@@ -84,8 +85,8 @@ def train_and_tag(texts: DataFrame, word_vectors: DataFrame, output: str) -> Dat
     Publishes the ``model``, the ``misfits`` whose labels cannot be used, and a held-out ``report``.
     """
     labelled, held_out = labelled_texts(texts, f"{output}/misfits"), is_held_out("article_id")
-    with cached(window_features(labelled.where(~held_out), word_vectors).select("label", "features")) as examples:
-        model = Softmax.fit(examples, "features", "label", PENALTY, MAX_ITERATIONS, tolerance=1e-4)
+    examples = window_features(labelled.where(~held_out), word_vectors)
+    model = Softmax.fit(examples, "features", "label", PENALTY, MAX_ITERATIONS, tolerance=1e-4)
     model.save(texts.sparkSession, f"{output}/model")
     tests = labelled.where(held_out)
     publish(precision_and_recall(tag_tokens(tests, word_vectors, model), tests), f"{output}/report")

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemill.functions.matrices import contiguous, sum_rows_by, to_matrix, to_numpy
-from tidemill.operators.joins import salted_join
+from tidemill.operators.joins import SaltedRows
 from tidemill.plans.broadcasts import fits_broadcast
 
 TOKENS_PER_CALL = 16_384
@@ -42,11 +42,15 @@ class Tokens:
 
     def context_sums(self, reach: int, width: int | None = None) -> np.ndarray:
         """For each token, the sum of the rows of up to ``reach`` tokens on either side."""
-        sums = np.zeros_like(self.values(0, width))
-        for distance in range(1, reach + 1):
-            sums += self.values(-distance, width)
-            sums += self.values(distance, width)
-        return sums
+        # With ``reach`` rows of zeros around every text, a shifted slice never reaches into another text.
+        places = np.arange(len(self._rows)) + reach * self._text
+        length = len(self._rows) + reach * len(self.texts)
+        padded = np.zeros((length + 2 * reach, self._table[:, :width].shape[1]), self._table.dtype)
+        padded[places + reach] = self._table[self._rows, :width]
+        sums = np.zeros_like(padded[:length])
+        for shift in (*range(reach), *range(reach + 1, 2 * reach + 1)):
+            sums += padded[shift : shift + length]
+        return sums[places]
 
     def occurrences(self, chosen: np.ndarray | None = None) -> list[pa.Array]:
         """The article id, position and word of all tokens, or of the ``chosen`` ones."""
@@ -80,7 +84,7 @@ def _in_pieces(texts: pa.RecordBatch, words: pa.Array, table: np.ndarray) -> Ite
 def _with_own_entries(texts: DataFrame, table: DataFrame) -> DataFrame:
     """Attach to each text the table's ``entries`` for just its own words."""
     used = texts.select("article_id", F.explode(F.array_distinct("tokens")).alias("word"))
-    entries = salted_join(used, table, ["word"]).groupBy("article_id")
+    entries = SaltedRows(used, ["word"]).join(table).groupBy("article_id")
     return texts.join(entries.agg(F.collect_list(F.struct("word", "values")).alias("entries")), "article_id", "left")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.devices import analysis
 from tidemill.devices.parsing import FILE_SEPARATOR, readings_of, rejects_of
 from tidemill.sinks.row_writer import JsonFolderWriter
-from tidemill.sinks.tables import KeyedTable, publish
+from tidemill.sinks.tables import KeyedTable, publish_all
 from tidemill.sources.lines import read_lines
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import append_to_files, deliver_rows, publish_whole, upsert_changes
@@ -28,16 +28,16 @@ def load_logs(
 ) -> DataFrame:
     """Publish the tab-separated logs in a folder as ``readings`` and ``quarantine``; return the readings."""
     lines = read_lines(spark, folder, numbered)
-    publish(rejects_of(lines, FILE_SEPARATOR, roll_over), f"{output}/quarantine")
-    return publish(readings_of(lines, FILE_SEPARATOR, roll_over), f"{output}/readings")
+    readings, rejects = readings_of(lines, FILE_SEPARATOR, roll_over), rejects_of(lines, FILE_SEPARATOR, roll_over)
+    return publish_all(output, readings=readings, quarantine=rejects)["readings"]
 
 
 def report_on_log(lines: DataFrame, output: str, strong: float = STRONG_IN_REPORT) -> DataFrame:
     """Publish the device of every strong reading and the summary per type; return the summary."""
     readings = readings_of(lines, FILE_SEPARATOR)
-    publish(analysis.stronger_than(readings, strong).select("device"), f"{output}/strong_devices")
-    strong_readings = F.count_if(F.col("signal") > strong).alias("strong_readings")
-    return publish(analysis.summarize_types(readings, strong_readings), f"{output}/types")
+    strong_devices = analysis.stronger_than(readings, strong).select("device")
+    types = analysis.summarize_types(readings, F.count_if(F.col("signal") > strong).alias("strong_readings"))
+    return publish_all(output, strong_devices=strong_devices, types=types)["types"]
 
 
 def start_device_counts(readings: DataFrame, output: str, view: str = COUNTS_VIEW, **options) -> StreamJob:

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tidemill.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+VERSION = "version"
 
 _scoped_folders: ContextVar[list["Folder"] | None] = ContextVar("scoped_folders", default=None)
 
@@ -26,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -45,6 +49,7 @@ class Folder:
         """Rename the folder, so that its files appear at ``target`` all at once."""
         if target.exists():
             raise FileExistsError(target.path)
+        self._files.mkdirs(target._location.getParent())
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -58,16 +63,29 @@ class Folder:
 
 
 @contextmanager
-def written_aside(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
-    """Yield a hidden path to write to, which becomes ``parent/name`` if the block succeeds."""
+def attempt_folder(spark: SparkSession, parent: str) -> Iterator[Folder]:
+    """A new folder name that readers of ``parent`` ignore. What the block leaves under it is removed."""
     attempt = Folder(spark, f"{parent}/_attempt-{uuid.uuid4().hex}")
     try:
-        yield attempt.path
-        attempt.move_to(Folder(spark, f"{parent}/{name}"))
+        yield attempt
     finally:
         attempt.remove()
 
 
+@contextmanager
+def written_aside(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which becomes ``parent/name`` if the block succeeds."""
+    with attempt_folder(spark, parent) as attempt:
+        yield attempt.path
+        attempt.move_to(Folder(spark, f"{parent}/{name}"))
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The subfolder ``version=<number>`` with the highest number, if there is one."""
+    versions = Folder(spark, path).numbered(VERSION)
+    return f"{path}/{VERSION}={versions[-1]}" if versions else None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; a local session without one gets its own."""
     context = spark.sparkContext

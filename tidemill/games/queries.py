@@ -27,7 +27,7 @@ def game_transitions(spark: SparkSession, tables: str) -> DataFrame:
 
 def transition_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     """How often each action in each state led to each next state, or to the end of the game."""
-    return transitions.estimate_model(_transitions(spark, tables)).drop("mean_reward")
+    return transitions.outcome_probabilities(_transitions(spark, tables))
 
 
 def expected_rewards(spark: SparkSession, tables: str) -> DataFrame:

@@ -62,13 +62,19 @@ def transitions_of(frames: DataFrame, state: str = "state_id") -> DataFrame:
     return whole_transitions(join_halves(transition_halves(frames, state)), state)
 
 
-def estimate_model(transitions: DataFrame) -> DataFrame:
-    """Per state, action and outcome: its ``transitions``, their ``mean_reward`` and its ``probability``."""
-    outcomes = materialize(
-        transitions.groupBy(*CHOICE, "next_state_id").agg(
-            F.count("*").alias("transitions"), F.avg("reward").alias("mean_reward")
-        )
+def count_outcomes(transitions: DataFrame) -> DataFrame:
+    """Per state, action and next state: the number of ``transitions`` and their ``total_reward``."""
+    return transitions.groupBy(*CHOICE, "next_state_id").agg(
+        F.count("*").alias("transitions"), F.sum("reward").alias("total_reward")
     )
+
+
+def outcome_probabilities(transitions: DataFrame) -> DataFrame:
+    """How often each action in each state led to each outcome, as a count and as a ``probability``.
+
+    Totals are joined back rather than taken from a window, which would gather a hub state in one task.
+    """
+    outcomes = materialize(count_outcomes(transitions).drop("total_reward"))
     tries = outcomes.groupBy(*CHOICE).agg(F.sum("transitions").alias("tries"))
     probability = (F.col("transitions") / F.col("tries")).alias("probability")
     return join_lookup(outcomes, tries, CHOICE).select(*outcomes.columns, probability)

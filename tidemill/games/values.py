@@ -6,44 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.games.returns import DISCOUNT
-from tidemill.games.transitions import CHOICE, FRAME, estimate_model
-from tidemill.operators.joins import HotKeys, join_lookup
-from tidemill.plans.broadcasts import fits_broadcast
+from tidemill.games.transitions import CHOICE, FRAME, count_outcomes
+from tidemill.operators.joins import SaltedRows, join_lookup
 from tidemill.plans.lineage import Iterations, materialize
-from tidemill.sinks.tables import publish
+from tidemill.plans.parallelism import planned_once
+from tidemill.sinks.tables import publish_all
 from tidemill.sources.tables import small_table
 
 UPDATES = 10
-UPDATES_PER_PLAN = 5
+UPDATES_PER_PLAN = 10
 POLICY_TOLERANCE = 0.04
 
 
 class ValueIteration:
     """State values that start at 0 and improve with every Bellman update.
 
-    :attr:`values` has a row per state with a transition from it: ``state_value``, ``best_action``
-    and ``tried_actions``. Other states, and the end of the game, are worth 0.
+    :attr:`values` has a row per state with a transition from it: ``state_value``, ``last_change``,
+    ``best_action`` and ``tried_actions``. Other states, and the end of the game, are worth 0.
+
+    Within a plan, the outcomes are shuffled by next state once. An update leaves its values divided
+    by state, which is just how the next update joins them, so it shuffles only partial sums.
     """
 
     def __init__(self, transitions: DataFrame, discount: float = DISCOUNT):
         self.discount, self.updates = discount, 0
-        model = materialize(estimate_model(transitions).drop("transitions"))
-        self.values = model.select("state_id", F.lit(0.0).alias("state_value")).distinct()
-        # The set of states never changes, so how values meet the model is decided once.
-        self._hubs = None if fits_broadcast(self.values) else HotKeys(model, ["next_state_id"])
-        self._model = self._hubs.scatter(model) if self._hubs else model
+        self.values = small_table(transitions.sparkSession, [], "state_id bigint, state_value double")
+        self._outcomes = SaltedRows(materialize(count_outcomes(transitions)), ["next_state_id"])
         self._stored = Iterations()
 
     def _update(self, values: DataFrame) -> DataFrame:
         ahead = values.selectExpr("state_id AS next_state_id", "state_value AS next_value")
-        if self._hubs:
-            outcomes = self._model.join(self._hubs.replicate(ahead), ["next_state_id", HotKeys.SALT], "left")
-        else:
-            outcomes = self._model.join(F.broadcast(ahead), "next_state_id", "left")
-        worth = F.expr(f"sum(probability * (mean_reward + {self.discount!r}D * coalesce(next_value, 0D))) AS worth")
+        returns = f"total_reward + {self.discount!r}D * transitions * coalesce(next_value, 0D)"
         return (
-            outcomes.groupBy(*CHOICE)
-            .agg(worth)
+            self._outcomes.join(ahead.hint("merge"), "left")
+            .groupBy(*CHOICE)
+            .agg(F.expr(f"sum({returns}) / sum(transitions) AS worth"))
             .groupBy("state_id")
             .agg(
                 F.max("worth").alias("state_value"),
@@ -53,18 +50,17 @@ class ValueIteration:
         )
 
     def advance(self, updates: int) -> DataFrame:
-        """Apply at least one more update and return the values, with the ``last_change`` of each."""
-        values = self.values
-        for done in range(1, updates):
-            values = self._update(values)
-            if done % UPDATES_PER_PLAN == 0 or done == updates - 1:
-                values = self._stored.advance(values)
-        before = values.select("state_id", F.col("state_value").alias("before"))
-        after = self._update(values).join(before, "state_id")
-        self.values = self._stored.advance(
-            after.withColumn("last_change", F.col("state_value") - F.col("before")).drop("before")
-        )
-        self.updates += max(updates, 1)
+        """Apply more updates and return the values. Lineage is cut after every ``UPDATES_PER_PLAN``."""
+        for done in range(0, updates, UPDATES_PER_PLAN):
+            after = self.values
+            for _ in range(min(UPDATES_PER_PLAN, updates - done)):
+                before, after = after, self._update(after)
+            earlier = before.selectExpr("state_id", "state_value AS earlier").hint("merge")
+            change = F.col("state_value") - F.coalesce("earlier", F.lit(0.0))
+            compared = after.join(earlier, "state_id", "left").withColumn("last_change", change).drop("earlier")
+            with planned_once(compared.sparkSession):
+                self.values = self._stored.advance(compared)
+        self.updates += updates
         return self.values
 
     def settle(self, tolerance: float) -> float:
@@ -88,8 +84,8 @@ def find_policy(transitions: DataFrame, output: str, tolerance: float = POLICY_T
     iteration = ValueIteration(transitions)
     error = iteration.settle(tolerance)
     report = small_table(transitions.sparkSession, [(iteration.updates, error)], "updates int, error_bound double")
-    publish(report, f"{output}/report")
-    return publish(iteration.values.select("state_id", "tried_actions", "best_action", "state_value"), f"{output}/policy")
+    policy = iteration.values.select("state_id", "tried_actions", "best_action", "state_value")
+    return publish_all(output, report=report, policy=policy)["policy"]
 
 
 def bellman_targets(transitions: DataFrame, values: DataFrame, discount: float = DISCOUNT) -> DataFrame:

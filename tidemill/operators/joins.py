@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.plans.broadcasts import fits_broadcast
+from tidemill.plans.broadcasts import fits_broadcast_join, is_known_small
 from tidemill.plans.parallelism import shuffle_partitions
 from tidemill.sources.tables import small_table
 
@@ -17,57 +17,57 @@ KEY_SAMPLE_SHARE = 0.01
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large table or a stream to a static table that has few rows per key.
 
-    The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled, and the
-    hot keys of a table are salted; a stream cannot be sampled ahead and relies on adaptive
-    execution. The lookup is read twice, so materialize one that is costly to compute.
+    The lookup is broadcast if its size allows. Otherwise both sides are shuffled, and the hot keys
+    of a table are salted; a stream cannot be sampled ahead and relies on adaptive execution. The
+    lookup may be read twice, so materialize one that is costly to compute.
     """
     if how not in LOOKUP_JOINS:
         raise ValueError(f"a lookup join is one of {', '.join(LOOKUP_JOINS)}, not {how}")
     key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast_join(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return rows.join(lookup, key, how) if rows.isStreaming else salted_join(rows, lookup, key, how)
+    return rows.join(lookup, key, how) if rows.isStreaming else SaltedRows(rows, key).join(lookup, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that cuts each hot key of ``rows`` into parts and repeats its few ``lookup`` rows."""
-    hot = HotKeys(rows, key)
-    return hot.scatter(rows).join(hot.replicate(lookup), [*key, hot.SALT], how).drop(hot.SALT)
+def absent_from(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` a history lacks, one per key.
+
+    A long history is first narrowed to the keys of a small batch, so it is scanned but not shuffled.
+    """
+    seen, keys = history.select(key), rows.select(key)
+    if not is_known_small(seen) and fits_broadcast_join(keys):
+        seen = seen.join(F.broadcast(keys), key, "left_semi")
+    return rows.dropDuplicates([key]).join(seen, key, "left_anti")
 
 
-class HotKeys:
-    """The keys that would overfill a shuffle partition, each with the number of parts to cut it in.
+class SaltedRows:
+    """One side of shuffle joins, with every key that would overfill a partition cut into parts.
 
     Shares are estimated from a sample, which steers only the placement of rows, never the result.
     There are at most as many hot keys as shuffle partitions, which bounds their broadcast.
     """
 
-    SALT = "_salt"
-
     def __init__(self, rows: DataFrame, key: Sequence[str]):
-        partitions = shuffle_partitions(rows.sparkSession)
+        self._rows, self._key = rows, list(key)
         self._hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+        partitions = shuffle_partitions(rows.sparkSession)
         sample = rows.select(self._hash.alias("hash")).sample(KEY_SAMPLE_SHARE, seed=0)
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(partitions + 1))
         total = counts.pop(None, 0)
         parts = {hashed: math.ceil(count * partitions / total) for hashed, count in counts.items()}
-        hot = [(hashed, count) for hashed, count in parts.items() if count > 1]
-        self._parts = small_table(rows.sparkSession, hot, "_hash bigint, _parts int") if hot else None
+        self._hot = [(hashed, count) for hashed, count in parts.items() if count > 1]
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(self._parts), self._hash == F.col("_hash"), "left")
-        return joined.drop("_hash").fillna({"_parts": 1})
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts, by its content so that a retried task agrees."""
-        if self._parts is None:
-            return rows.withColumn(self.SALT, F.lit(0))
-        salt = F.pmod(F.xxhash64(*rows.columns), F.col("_parts")).cast("int")
-        return self._with_parts(rows).withColumn(self.SALT, salt).drop("_parts")
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat each row once for every salt of its key."""
-        if self._parts is None:
-            return lookup.withColumn(self.SALT, F.lit(0))
-        salts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        return self._with_parts(lookup).withColumn(self.SALT, salts).drop("_parts")
+        parts = small_table(rows.sparkSession, self._hot, "_hash bigint, _parts int")
+        return rows.join(F.broadcast(parts), self._hash == F.col("_hash"), "left").drop("_hash").fillna({"_parts": 1})
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to a table with few rows per key, which are repeated for every part of a hot key."""
+        if not self._hot:
+            return self._rows.join(lookup, self._key, how)
+        # A row's part follows from its content, so that a retried task agrees with the first attempt.
+        own_part = F.pmod(F.xxhash64(*self._rows.columns), F.col("_parts")).cast("int")
+        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+        scattered = self._with_parts(self._rows).withColumn("_salt", own_part).drop("_parts")
+        repeated = self._with_parts(lookup).withColumn("_salt", every_part).drop("_parts")
+        return scattered.join(repeated, [*self._key, "_salt"], how).drop("_salt")

@@ -1,19 +1,23 @@
-"""Spherical k-means, run separately within each of very many groups of very uneven size."""
+"""Spherical k-means, run separately within each of very many groups of very uneven size.
 
-from collections.abc import Sequence
+A group's points are dealt by hash into shards of bounded size, and each shard is stored as one row.
+Centres are joined to shards rather than to points, and a pass shuffles only one sum per shard and centre.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.matrices import to_matrix, to_numpy, unit_rows
+from tidemill.functions.matrices import to_matrix, unit_rows
 from tidemill.functions.vectors import dot, has_direction, unit, vector_sum
 from tidemill.operators.joins import join_lookup
-from tidemill.plans.lineage import Iterations, materialize
+from tidemill.plans.lineage import Iterations, checkpoint, materialize
 from tidemill.plans.parallelism import wide_partitions
 
-POINTS_PER_TASK = 8192
+POINTS_PER_SHARD = 8192
 SAME_DIRECTION = 1e-12
 MAX_LOCAL_PASSES = 100
 MAX_DISTRIBUTED_PASSES = 20
@@ -25,22 +29,30 @@ def direction_key(vector: str) -> Column:
     return F.xxhash64(F.col(vector).cast("array<float>"))
 
 
-def _seed_centres(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points @ centres.T).argmax(axis=1)
+
+
+def _cluster_sums(points: np.ndarray, nearest: np.ndarray, count: int) -> np.ndarray:
+    return (nearest == np.arange(count)[:, None]) @ points
+
+
+def _seed_centres(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """k-means++ seeding, which stops early if every point already has a centre in its direction."""
-    centres, distances = [], np.ones(len(points)) * 2
+    centres, distances = [], np.full(len(points), 2.0)
     while len(centres) < count and distances.max() > SAME_DIRECTION:
-        bounds = np.cumsum(np.where(distances > SAME_DIRECTION, distances, 0) * weights)
+        bounds = np.cumsum(np.where(distances > SAME_DIRECTION, distances, 0))
         centres.append(points[np.searchsorted(bounds, random.random() * bounds[-1], side="right")])
         distances = np.minimum(distances, 1 - points @ centres[-1])
     return np.array(centres)
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _lloyd(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move the centres until no point changes sides, but never so far that a centre loses all points."""
-    numbers, nearest = np.arange(len(centres))[:, None], (points @ centres.T).argmax(axis=1)
+    nearest = _nearest(points, centres)
     for _ in range(MAX_LOCAL_PASSES):
-        moved = unit_rows(((nearest == numbers) * weights) @ points)
-        earlier, nearest = nearest, (points @ moved.T).argmax(axis=1)
+        moved = unit_rows(_cluster_sums(points, nearest, len(centres)))
+        earlier, nearest = nearest, _nearest(points, moved)
         if not np.bincount(nearest, minlength=len(centres)).all():
             break
         centres = moved
@@ -49,90 +61,133 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.n
     return centres
 
 
-def _nearest(centres: str) -> Column:
-    """The place of the centre closest to ``vector``; the first of equally close ones."""
-    ranked = F.transform(centres, lambda centre, place: F.struct(-dot(centre, F.col("vector")), place.alias("place")))
-    return F.array_min(ranked)["place"]
+def _local_centres(points: np.ndarray, count: int, restarts: int) -> np.ndarray:
+    """The tightest of several clusterings of one shard; with no restarts, just seeds."""
+    random = np.random.default_rng(0)
+    if not restarts:
+        return _seed_centres(points, count, random)
+    tries = [_lloyd(points, _seed_centres(points, count, random)) for _ in range(restarts)]
+    return max(tries, key=lambda centres: (points @ centres.T).max(axis=1).sum())
+
+
+def _points_and_centres(shards: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for packed, listed in zip(shards["vectors"], shards["centres"]):
+        centres = to_matrix(listed.values)
+        yield np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, centres.shape[1]).astype(np.float64), centres
+
 
+class GroupedKMeans:
+    """The clusters of each group with at least ``min_points`` points, fitted when the object is made.
 
-def _fit_samples(points: DataFrame, groups: DataFrame, group: str, key: Sequence[str], restarts: int) -> DataFrame:
-    """Fit each group in one task, on all its points or, above ``POINTS_PER_TASK``, on about that many.
+    ``points`` has the ``group`` column, a unique ``key`` and a unit ``vector``. ``groups`` lists the
+    groups to cluster, each with an upper bound on its number of points as ``size`` and the number
+    of ``clusters`` that it gets if it has that many directions.
 
-    The directions with the least and the greatest hash always take part, so that a sample has two
-    different ones whenever its group has.
+    :attr:`centres` holds each group's unit-length ``centres``, beginning with that of its first point.
     """
 
-    def fit(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("direction")
-        vectors, weights = to_matrix(sample["vector"]), to_numpy(sample["weight"]).astype(np.float64)
-        random, count = np.random.default_rng(0), sample["clusters"][0].as_py()
-        tries = [_lloyd(vectors, weights, _seed_centres(vectors, weights, count, random)) for _ in range(restarts)]
-        best = max(tries, key=lambda centres: weights @ (vectors @ centres.T).max(axis=1))
-        return sample.slice(0, 1).select([group, "points"]).append_column("centres", pa.array([best.tolist()]))
-
-    drawn = F.pmod(F.xxhash64(*key), F.col("points")) < POINTS_PER_TASK
-    samples = (
-        join_lookup(points, groups, group)
-        .where(drawn | F.col("direction").isin(F.col("least"), F.col("greatest")))
-        .groupBy(group, "points", "clusters", "direction", "vector")
-        .agg(F.greatest(F.count_if(drawn), F.lit(1)).alias("weight"))
-        .repartition(wide_partitions(points.sparkSession), group)
-    )
-    schema = f"{group} {points.schema[group].dataType.simpleString()}, points bigint, centres array<array<double>>"
-    return materialize(samples.groupBy(group).applyInArrow(fit, schema))
-
-
-def _refine(points: DataFrame, centres: DataFrame, group: str, width: int) -> DataFrame:
-    """Lloyd's iteration over all points as joins and aggregations, until few of them change sides."""
-    stored, centres = Iterations(), centres.select(group, "centres", F.lit(None).cast("array<array<double>>").alias("earlier"))
-    for _ in range(MAX_DISTRIBUTED_PASSES):
-        moved = F.count_if(~_nearest("earlier").eqNullSafe(F.col("cluster"))).alias("moved")
-        sums = (
-            join_lookup(points, centres.select(group, "centres", "earlier"), group)
-            .withColumn("cluster", _nearest("centres"))
-            .groupBy(group, "cluster")
-            .agg(vector_sum("vector", width).alias("total"), moved, F.count("*").alias("points"))
-            .groupBy(group)
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("cluster", "total"))).alias("totals"),
-                *(F.sum(name).alias(name) for name in ("moved", "points")),
-            )
+    def __init__(
+        self,
+        points: DataFrame,
+        groups: DataFrame,
+        group: str,
+        key: Sequence[str],
+        min_points: int = 1,
+        restarts: int = 1,
+    ):
+        self._group, self._group_schema = group, f"{group} {points.schema[group].dataType.simpleString()}"
+        packed = self._pack(join_lookup(points.select(group, *key, "vector"), groups, group), list(key), restarts)
+        self._shards = packed.select(group, "keys", "vectors")
+
+        # Shard 0 gives the starting centres, unless another has found more different directions.
+        per_group = packed.groupBy(group).agg(
+            F.count("*").alias("shards"),
+            F.sum(F.size("keys")).alias("points"),
+            F.max_by("centres", F.struct(F.size("centres"), -F.col("shard"))).alias("centres"),
+            F.min_by("first_vector", F.col("keys")[0]).alias("first_vector"),
         )
-        totals = F.col("totals")
-        means = F.transform("centres", lambda old, at: F.when(has_direction(totals[at]), unit(totals[at])).otherwise(old))
-        updated = centres.select(group, "centres").join(sums, group)
-        centres = stored.advance(updated.withColumns({"earlier": F.col("centres"), "centres": means}).drop("totals"))
-        if centres.agg(F.sum("moved") / F.sum("points")).first()[0] <= SETTLED_SHARE:
-            break
-    return centres.select(group, "centres")
-
+        fitted = materialize(per_group.where(F.col("points") >= min_points))
+        is_split = F.col("shards") > 1
+        if example := fitted.where(is_split).first():
+            refined = self._refine(fitted.where(is_split), len(example.first_vector))
+            fitted = fitted.where(~is_split).unionByName(refined)
+        ranked = F.transform("centres", lambda one: F.struct(-dot(one, F.col("first_vector")), one.alias("centre")))
+        self.centres = materialize(fitted.select(group, F.sort_array(ranked)["centre"].alias("centres")))
+
+    def _pack(self, points: DataFrame, key: list[str], restarts: int) -> DataFrame:
+        """One row per shard. A group that fits in a single shard is clustered completely on the way."""
+        group = self._group
+
+        def pack(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by([(name, "ascending") for name in key])
+            stored = to_matrix(shard["vector"])
+            vectors, is_first = unit_rows(stored.astype(np.float64)), shard["shard"][0].as_py() == 0
+            centres = _local_centres(vectors, shard["clusters"][0].as_py(), restarts if is_first else 0)
+            keys = shard.select(key).to_struct_array().combine_chunks()
+            return pa.table(
+                {
+                    group: shard[group][:1],
+                    "shard": shard["shard"][:1],
+                    "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
+                    "vectors": [stored.tobytes()],
+                    "first_vector": [vectors[0]],
+                    "centres": [list(centres)],
+                }
+            )
 
-def fit_centres(
-    points: DataFrame, group: str, key: Sequence[str], clusters: Column, min_points: int = 1, restarts: int = 1
-) -> DataFrame:
-    """The unit-length ``centres`` of each group with at least ``min_points`` points.
+        schema = f"""
+            {self._group_schema}, shard bigint, keys array<{points.select(*key).schema.simpleString()}>,
+            vectors binary, first_vector array<double>, centres array<array<double>>
+        """
+        shard = F.pmod(F.xxhash64(*key), F.ceil(F.col("size") / POINTS_PER_SHARD)).alias("shard")
+        dealt = points.select(group, shard, "clusters", *key, F.col("vector").cast("array<float>"))
+        together = dealt.repartition(wide_partitions(points.sparkSession), group, "shard")
+        return checkpoint(together.groupBy(group, "shard").applyInArrow(pack, schema))
+
+    def _cluster_totals(self, fitted: DataFrame, width: int) -> DataFrame:
+        """Per group: the summed points of each centre as ``totals``, and how many have ``moved`` since ``earlier``."""
+        group = self._group
+
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shards in batches:
+                sums, moved = [], []
+                for (points, centres), earlier in zip(_points_and_centres(shards), shards["earlier"]):
+                    nearest = _nearest(points, centres)
+                    before = _nearest(points, to_matrix(earlier.values)) if earlier.is_valid else -1
+                    sums.append(list(_cluster_sums(points, nearest, len(centres))))
+                    moved.append(np.count_nonzero(nearest != before))
+                yield pa.record_batch({group: shards[group], "sums": sums, "moved": moved})
+
+        return (
+            join_lookup(self._shards.drop("keys"), fitted.select(group, "centres", "earlier"), group)
+            .mapInArrow(summarize, f"{self._group_schema}, sums array<array<double>>, moved bigint")
+            .select(group, "moved", F.posexplode("sums").alias("cluster", "total"))
+            .groupBy(group, "cluster")
+            .agg(vector_sum("total", width).alias("total"), F.sum("moved").alias("moved"))
+            .groupBy(group, "moved")
+            .agg(F.sort_array(F.collect_list(F.struct("cluster", "total")))["total"].alias("totals"))
+        )
 
-    ``points`` is a stored table with a unique ``key`` and a unit ``vector``; ``clusters`` is an
-    aggregate that says how many centres a group gets if it has that many directions. A small group
-    is clustered inside one task. A large one gets only its starting centres there.
-    """
-    points = points.withColumn("direction", direction_key("vector"))
-    groups = points.groupBy(group).agg(
-        F.count("*").alias("points"),
-        clusters.alias("clusters"),
-        F.min("direction").alias("least"),
-        F.max("direction").alias("greatest"),
-    )
-    points = points.select(group, *key, "direction", "vector")
-    fitted = _fit_samples(points, materialize(groups.where(F.col("points") >= min_points)), group, key, restarts)
-    is_large = F.col("points") > POINTS_PER_TASK
-    large = fitted.where(is_large).first()
-    if large is None:
-        return fitted.drop("points")
-    refined = _refine(points.drop("direction"), fitted.where(is_large), group, len(large.centres[0]))
-    return fitted.where(~is_large).drop("points").unionByName(refined)
-
-
-def assign_clusters(points: DataFrame, centres: DataFrame, group: str) -> DataFrame:
-    """Add the number of the nearest centre, as ``cluster``, to the points of groups that have centres."""
-    return join_lookup(points, centres, group).withColumn("cluster", _nearest("centres")).drop("centres")
+    def _refine(self, started: DataFrame, width: int) -> DataFrame:
+        """Lloyd's iteration over all shards of the given groups, until few points change sides."""
+        stored, fitted = Iterations(), started.withColumn("earlier", F.lit(None).cast("array<array<double>>"))
+        means = F.zip_with("totals", "centres", lambda new, old: F.when(has_direction(new), unit(new)).otherwise(old))
+        for _ in range(MAX_DISTRIBUTED_PASSES):
+            summed = fitted.drop("moved").join(self._cluster_totals(fitted, width), self._group)
+            fitted = stored.advance(summed.withColumns({"earlier": F.col("centres"), "centres": means}).drop("totals"))
+            if fitted.agg(F.sum("moved") / F.sum("points")).first()[0] <= SETTLED_SHARE:
+                break
+        return fitted.select(*started.columns)
+
+    def labels(self) -> DataFrame:
+        """The group and key of each point, with the place of its nearest centre as ``cluster``."""
+
+        def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shards in batches:
+                nearest = pa.array([_nearest(*shard) for shard in _points_and_centres(shards)], pa.list_(pa.int64()))
+                yield shards.drop_columns(["vectors", "centres"]).append_column("cluster", nearest)
+
+        shards = join_lookup(self._shards, self.centres, self._group)
+        schema = f"{self._group_schema}, keys {shards.schema['keys'].dataType.simpleString()}, cluster array<bigint>"
+        points = shards.mapInArrow(label, schema).select(self._group, F.inline(F.arrays_zip("keys", "cluster")))
+        return points.select(self._group, "keys.*", F.col("cluster").cast("int"))

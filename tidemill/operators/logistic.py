@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tidemill.folders import Folder, written_aside
-
-VERSION = "version"
+from tidemill.folders import VERSION, Folder, newest_version, written_aside
 
 
 def _with_vectors(rows: DataFrame) -> DataFrame:
@@ -57,5 +55,8 @@ class Logistic:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Logistic":
-        newest = Folder(spark, f"{path}/{VERSION}={max(Folder(spark, path).numbered(VERSION))}/model")
-        return cls(LogisticRegressionModel.load(newest.path) if newest.exists() else None)
+        newest = newest_version(spark, path)
+        if newest is None:
+            raise FileNotFoundError(f"no model has been saved at {path}")
+        fitted = Folder(spark, f"{newest}/model")
+        return cls(LogisticRegressionModel.load(fitted.path) if fitted.exists() else None)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.vectors import vector_width
+from tidemill.plans.lineage import cached
 from tidemill.sinks.tables import publish, read_published
 from tidemill.sources.tables import small_table
 
@@ -36,17 +37,18 @@ class Softmax:
         cls, examples: DataFrame, features: str, label: str, penalty: float, iterations: int, tolerance: float
     ) -> "Softmax":
         """Minimise the mean log loss plus ``penalty`` times the sum of squared weights, on unscaled inputs."""
-        labels = sorted(row[0] for row in examples.select(label).distinct().take(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a softmax")
         label_type = examples.schema[label].dataType.simpleString()
-        if len(labels) < 2:
-            weights = np.zeros((len(labels), vector_width(examples, features)))
-            return cls(labels, weights, np.zeros(len(labels)), label_type)
         solver = LogisticRegression(
             family="multinomial", regParam=2 * penalty, standardization=False, maxIter=iterations, tol=tolerance
         )
-        model = solver.fit(examples.select(array_to_vector(F.col(features)).alias("features"), label_index(label, labels)))
+        with cached(examples.select(array_to_vector(F.col(features)).alias("features"), label)) as vectors:
+            labels = sorted(row[0] for row in vectors.select(label).distinct().take(MAX_LABELS + 1))
+            if len(labels) > MAX_LABELS:
+                raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a softmax")
+            if len(labels) < 2:
+                weights = np.zeros((len(labels), vector_width(examples, features)))
+                return cls(labels, weights, np.zeros(len(labels)), label_type)
+            model = solver.fit(vectors.select("features", label_index(label, labels)))
         return cls(labels, model.coefficientMatrix.toArray(), model.interceptVector.toArray(), label_type)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:

@@ -38,6 +38,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def is_known_small(rows: DataFrame) -> bool:
+    """Tell whether the size of the rows' files already passes Spark's own check for a broadcast join."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def fits_broadcast_join(rows: DataFrame) -> bool:
+    """Like :func:`fits_broadcast`, but without measuring what Spark would broadcast in any case."""
+    return is_known_small(rows) or fits_broadcast(rows)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if its measured size allows; otherwise the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """Mark a join side for broadcast if its size allows; otherwise the join shuffles."""
+    return F.broadcast(rows) if fits_broadcast_join(rows) else rows

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.folders import Folder
-from tidemill.session import is_local
+from tidemill.session import is_local, session_settings
 
 SPLIT_BYTES = 128 << 20
 CONCURRENT_JOBS = 8
@@ -29,6 +31,12 @@ def wide_partitions(spark: SparkSession) -> int:
     return cores(spark) if is_local(spark) else max(cores(spark), shuffle_partitions(spark))
 
 
+def planned_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run a long chain of like stages as one job, where adaptive execution would plan again after each."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(wide_partitions(spark))}
+    return session_settings(spark, settings)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small scan out to all cores by a unique key, ahead of work that is heavy per row.
 
@@ -49,5 +57,10 @@ def concurrently[Item, Result](
 ) -> list[Result]:
     """Run one Spark job per item side by side, so that small jobs fill the gaps that large ones leave."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

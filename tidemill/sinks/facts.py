@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.operators.joins import absent_from
 from tidemill.sinks.tables import AppendTable
 
 
@@ -33,12 +34,10 @@ class FactStore:
     def _unseen(self, rows: DataFrame) -> DataFrame:
         fact_id, date = self._columns.id, self._columns.date
         dated = rows.withColumn(date, F.col(self._columns.time).cast("date"))
-        distinct = dated.dropDuplicates([fact_id])
         if not self.table.batches():
-            return distinct
+            return dated.dropDuplicates([fact_id])
         dates = [row[date] for row in dated.select(date).distinct().collect()]
-        seen = self.table.read().where(F.col(date).isin(dates)).select(fact_id)
-        return distinct.join(seen, fact_id, "left_anti")
+        return absent_from(self.table.read().where(F.col(date).isin(dates)), dated, fact_id)
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store the facts of a batch that the store lacks."""

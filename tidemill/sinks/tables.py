@@ -1,20 +1,22 @@
 """Parquet folders that are appended to, replaced or upserted in numbered batches.
 
-A batch is written aside and then renamed to ``batch=<number>``. Readers therefore see all of it or
-none, and a batch that is delivered again is recognised by its number. Like Spark's own stream
-checkpoints, this needs a file system with atomic renames and one writer per folder.
+A batch is written aside and then renamed to ``batch=<number>``, or to ``version=<number>`` if it
+replaces the ones before it. Readers therefore see all of it or none, and a batch that is delivered
+again is recognised by its number. Like Spark's own stream checkpoints, this needs a file system
+with atomic renames and one writer per folder.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.folders import Folder, written_aside
+from tidemill.folders import VERSION, Folder, attempt_folder, newest_version, written_aside
 from tidemill.operators.joins import join_lookup
 from tidemill.operators.ranking import latest_per_key
+from tidemill.plans.parallelism import concurrently
 
 BATCH = "batch"
 Schema = StructType | str
@@ -24,15 +26,20 @@ Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 class AppendTable:
     """A table that only grows. ``schema`` includes the ``partition_by`` columns."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()):
-        self.spark, self.path, self.partition_by = spark, path, list(partition_by)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = (), number: str = BATCH
+    ):
+        self.spark, self.path, self.partition_by, self._number = spark, path, list(partition_by), number
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def _name(self, batch: int) -> str:
+        return f"{self._number}={batch}"
+
     def folder(self, batch: int) -> Folder:
-        return Folder(self.spark, f"{self.path}/{BATCH}={batch}")
+        return Folder(self.spark, f"{self.path}/{self._name(batch)}")
 
     def batches(self) -> list[int]:
-        return Folder(self.spark, self.path).numbered(BATCH)
+        return Folder(self.spark, self.path).numbered(self._number)
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -45,38 +52,55 @@ class AppendTable:
         if self.partition_by:
             # Few files per partition value, while a very large value is still split among tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        with written_aside(self.spark, self.path, f"{BATCH}={batch}") as attempt:
+        with written_aside(self.spark, self.path, self._name(batch)) as attempt:
             rows.write.partitionBy(*self.partition_by).parquet(attempt)
         return True
 
     def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default all, with their ``batch`` number."""
+        """The rows of the given batches, by default all, with their batch's number as the last column."""
         batches = self.batches() if batches is None else batches
-        schema = StructType(list(self.schema)).add(BATCH, "long")
+        schema = StructType(list(self.schema)).add(self._number, "long")
         if not batches:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{BATCH}={batch}" for batch in batches)).select(*schema.names)
+        return reader.parquet(*(f"{self.path}/{self._name(batch)}" for batch in batches)).select(*schema.names)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        return self.read_numbered(batches).drop(BATCH)
+        return self.read_numbered(batches).drop(self._number)
 
 
 class SplitTables:
     """One append-only table, with its own schema, for each listed value of a column."""
 
     def __init__(self, spark: SparkSession, path: str, column: str, schemas: Mapping[str, Schema]):
-        self._column = column
-        self._tables = {value: AppendTable(spark, f"{path}/{value}", schema) for value, schema in schemas.items()}
+        self._spark, self._path, self._column = spark, path, F.col(column)
+        self.tables = {value: AppendTable(spark, f"{path}/{value}", schema) for value, schema in schemas.items()}
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store each row in the table of its value. A retry completes the tables that were missed."""
-        for value, table in self._tables.items():
-            table.append(rows.where(F.col(self._column) == value), batch)
+    def _stored_columns(self) -> list[Column]:
+        """The columns of all tables, each of them null in the rows of a table that lacks it."""
+        owners: dict[str, list[str]] = {}
+        for value, table in self.tables.items():
+            for name in table.schema.names:
+                owners.setdefault(name, []).append(value)
+        return [F.when(self._column.isin(values), F.col(name)).alias(name) for name, values in owners.items()]
 
-    def read(self) -> DataFrame:
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store each row in the table of its value, in one pass. A retry completes the tables that were missed."""
+        missing = [value for value, table in self.tables.items() if not table.folder(batch).exists()]
+        if not missing:
+            return
+        wanted = rows.where(self._column.isin(missing)).select(*self._stored_columns(), self._column.alias("table"))
+        with attempt_folder(self._spark, self._path) as attempt:
+            wanted.write.partitionBy("table").parquet(attempt.path)
+            for value in missing:
+                part = Folder(self._spark, f"{attempt.path}/table={value}")
+                part.create()
+                part.move_to(self.tables[value].folder(batch))
+
+    def read(self, *values: str) -> DataFrame:
+        """The rows of the named tables, by default all."""
         unite = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(unite, (table.read() for table in self._tables.values()))
+        return reduce(unite, (self.tables[value].read() for value in values or self.tables))
 
 
 class SnapshotTable:
@@ -86,10 +110,8 @@ class SnapshotTable:
     are still under way. Versions from earlier runs are never touched.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = (), keep: int = 3
-    ):
-        self._versions = AppendTable(spark, path, schema, partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = (), keep: int = 3):
+        self._versions = AppendTable(spark, path, schema, partition_by, VERSION)
         self._keep = keep
         self._written: list[int] = []
 
@@ -119,12 +141,18 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return table.read()
 
 
+def publish_all(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish several tables side by side, each under its name in ``output``, and read them back."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, lambda name: publish(tables[name], f"{output}/{name}"), tables)))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a snapshot table whose schema the reader does not know."""
-    versions = Folder(spark, path).numbered(BATCH)
-    if not versions:
+    newest = newest_version(spark, path)
+    if newest is None:
         raise FileNotFoundError(f"nothing has been published at {path}")
-    return spark.read.parquet(f"{path}/{BATCH}={versions[-1]}")
+    return spark.read.parquet(newest)
 
 
 def greatest_by(*order: str) -> Fold:

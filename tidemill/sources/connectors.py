@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.folders import newest_version
 from tidemill.functions.times import to_utc_time
 
 CATALOG_PREFIX = "table:"
+JDBC_PREFIX = "jdbc:"
 
 
 def parse_topics(topics: str) -> list[str]:
@@ -40,9 +42,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_kafka(
-    spark: SparkSession, brokers: str, topics: str, records_per_trigger: int | None = None
-) -> DataFrame:
+def stream_kafka(spark: SparkSession, brokers: str, topics: str, records_per_trigger: int | None = None) -> DataFrame:
     """Stream the messages of a comma-separated list of topics."""
     options = kafka_options(brokers, topics, records_per_trigger)
     return kafka_messages(spark.readStream.format("kafka").options(**options).load())
@@ -56,15 +56,18 @@ def jdbc_options(location: str) -> dict[str, str]:
     """
     url, _, fragment = location.rpartition("#")
     table, *options = fragment.split("&")
-    if not url.startswith("jdbc:") or not table:
+    if not url.startswith(JDBC_PREFIX) or not table:
         raise ValueError("expected <JDBC URL>#<table>")
     return {"url": url, "dbtable": table, **dict(option.split("=", 1) for option in options)}
 
 
 def read_location(spark: SparkSession, location: str) -> DataFrame:
-    """Read ``jdbc:...#<table>`` from a database, ``table:<name>`` from the catalog, or a Parquet path."""
-    if location.startswith("jdbc:"):
+    """Read ``jdbc:...#<table>`` from a database, ``table:<name>`` from the catalog, or a Parquet path.
+
+    Of a path to which a job publishes versions, the newest is read.
+    """
+    if location.startswith(JDBC_PREFIX):
         return spark.read.format("jdbc").options(preferTimestampNTZ="true", **jdbc_options(location)).load()
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    return spark.read.parquet(location)
+    return spark.read.parquet(newest_version(spark, location) or location)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemill.sources.schemas import SCHEMAS
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: StructType | str) -> DataFrame:
     """A few rows that a job holds in memory, such as a report, as one partition of known size."""
@@ -17,7 +19,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
@@ -26,7 +28,7 @@ def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame
 
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Follow a table in place: the files it has now, then any that are added."""
-    reader = spark.readStream.schema(read_table(spark, tables, name).schema)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # The file source refuses the path of a single file, but takes a pattern that matches one.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemill.folders import Folder
 from tidemill.plans.parallelism import wide_partitions
 from tidemill.session import session_settings
 
@@ -22,6 +23,14 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+
+# Hadoop keeps checksums of local files itself, and its default way to rename them starts a process per file.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 POLL_SECONDS = 1
 
 
@@ -42,9 +51,11 @@ class StreamJob:
         return StreamJob(self.query, lambda: view(self.read()))
 
 
-def _unset_defaults(spark: SparkSession) -> dict[str, str]:
+def _unset_defaults(spark: SparkSession, output: str) -> dict[str, str]:
     """State settings that the session leaves open. A checkpoint fixes its partition count for good."""
     defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(wide_partitions(spark))}
+    if Folder(spark, output).is_on_local_disk():
+        defaults |= LOCAL_DISK_DEFAULTS
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
@@ -65,7 +76,7 @@ def start_query(
     spark = result.sparkSession
     writer = sink(result.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW else writer.trigger(processingTime=trigger)
-    with session_settings(spark, {**_unset_defaults(spark), **(settings or {})}):
+    with session_settings(spark, {**_unset_defaults(spark, output), **(settings or {})}):
         return writer.start(queryName=name)
 
 

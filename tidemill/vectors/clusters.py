@@ -1,15 +1,18 @@
 """Clustering by direction: words into a hierarchy, and each word's contexts into senses."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.corpus.vocabulary import word_statistics
 from tidemill.functions.vectors import unit
 from tidemill.operators.joins import join_lookup
-from tidemill.operators.kmeans import assign_clusters, direction_key, fit_centres
+from tidemill.operators.kmeans import GroupedKMeans, direction_key
 from tidemill.plans.lineage import materialize
 from tidemill.sinks.tables import publish
+from tidemill.sources.tables import small_table
 from tidemill.vectors.contexts import context_directions
 from tidemill.vectors.similarity import word_points
 
@@ -27,6 +30,20 @@ def share_out(sizes: Mapping[int, int], clusters: int) -> dict[int, int]:
     return shares
 
 
+def _split_clusters(points: DataFrame, clusters: int) -> DataFrame:
+    """Split the ``parent`` clusters into so many in all, and give each ``point`` its ``child``."""
+    sizes = dict(points.groupBy("parent").count().collect())
+    shares = share_out(sizes, clusters)
+    first_children = accumulate(shares.values(), initial=0)
+    parents = small_table(
+        points.sparkSession,
+        [(parent, sizes[parent], shares[parent], first) for parent, first in zip(shares, first_children)],
+        "parent int, size bigint, clusters int, first_child int",
+    )
+    labels = GroupedKMeans(points, parents, "parent", ["point"], restarts=HIERARCHY_RESTARTS).labels()
+    return join_lookup(labels, parents, "parent").selectExpr("point", "first_child + cluster AS child")
+
+
 def word_hierarchy(word_vectors: DataFrame, levels: Mapping[str, int] = LEVELS) -> DataFrame:
     """Each word's cluster at every level, each level splitting the clusters of the one above it.
 
@@ -36,12 +53,8 @@ def word_hierarchy(word_vectors: DataFrame, levels: Mapping[str, int] = LEVELS)
     words = words.withColumn("point", direction_key("vector"))
     points = materialize(words.drop("word").dropDuplicates(["point"]).withColumn("parent", F.lit(0)))
     for level, clusters in levels.items():
-        shares = share_out(dict(points.groupBy("parent").count().collect()), clusters)
-        children = [shares.get(parent, 0) for parent in range(max(shares, default=0) + 1)]
-        first_child = F.lit([sum(children[:parent]) for parent in range(len(children))])[F.col("parent")]
-        centres = fit_centres(points, "parent", ["point"], F.lit(children)[F.col("parent")], restarts=HIERARCHY_RESTARTS)
-        split = assign_clusters(points, centres, "parent").withColumn(level, first_child + F.col("cluster"))
-        points = materialize(split.withColumn("parent", F.col(level)).drop("cluster"))
+        split = points.drop("parent").join(_split_clusters(points, clusters), "point")
+        points = materialize(split.withColumn(level, F.col("child")).withColumnRenamed("child", "parent"))
     return join_lookup(words.drop("vector"), points.select("point", *levels), "point").drop("point")
 
 
@@ -50,13 +63,13 @@ def label_senses(texts: DataFrame, word_vectors: DataFrame, output: str, min_con
 
     Sense 0 is that of the word's first occurrence. Each word's centres are published in ``output``.
     """
-    function_words = word_vectors.where("is_function_word").select("word")
-    contexts = materialize(join_lookup(context_directions(texts, word_vectors), function_words, "word", "left_anti"))
-    centres = fit_centres(contexts, "word", ["article_id", "pos"], F.lit(SENSES), min_contexts)
-    clustered = materialize(assign_clusters(contexts, centres, "word").drop("vector"))
-
-    firsts = materialize(clustered.groupBy("word").agg(F.min_by("cluster", F.struct("article_id", "pos")).alias("first")))
-    sense = (F.col("cluster") != F.col("first")).cast("int").alias("sense")
-    numbered = centres.select("word", F.posexplode("centres").alias("cluster", "centre")).join(firsts, "word")
-    publish(numbered.select("word", sense, "centre"), output)
-    return join_lookup(clustered, firsts, "word").select("article_id", "pos", "word", sense)
+    statistics = word_statistics(texts)
+    frequent = (
+        statistics.where(F.col("occurrences") >= min_contexts)
+        .join(word_vectors.where("is_function_word"), "word", "left_anti")
+        .select("word", F.col("occurrences").alias("size"), F.lit(SENSES).alias("clusters"))
+    )
+    contexts = context_directions(texts, word_vectors, statistics)
+    senses = GroupedKMeans(contexts, frequent, "word", ["article_id", "pos"], min_contexts)
+    publish(senses.centres.select("word", F.posexplode("centres").alias("sense", "centre")), output)
+    return senses.labels().select("article_id", "pos", "word", F.col("cluster").alias("sense"))

@@ -15,9 +15,9 @@ CONTEXT_REACH = 5
 OCCURRENCE = "article_id bigint, pos int, word string"
 
 
-def _weighted_table(texts: DataFrame, word_vectors: DataFrame, vector: Column) -> tuple[DataFrame, int]:
+def _weighted_table(statistics: DataFrame, word_vectors: DataFrame, vector: Column) -> tuple[DataFrame, int]:
     """Per word its vector times its idf, then its idf, then 1; the sum of such rows gives mean and count."""
-    known = word_vectors.select("word", vector.alias("vector")).join(word_statistics(texts), "word")
+    known = word_vectors.select("word", vector.alias("vector")).join(statistics, "word")
     values = F.concat(F.transform("vector", lambda x: x * F.col("idf")), F.array("idf", F.lit(1.0)))
     table = materialize(known.select("word", values.alias("values")))
     return table, max(vector_width(table, "values"), 2)
@@ -35,7 +35,8 @@ def document_vectors(texts: DataFrame, word_vectors: DataFrame, vector: Column |
     def means(tokens: Tokens) -> list:
         return [tokens.texts["article_id"], *_counts_and_means(tokens.sums_per_text(tokens.values()))]
 
-    table, width = _weighted_table(texts, word_vectors, doubles("in_vec") if vector is None else vector)
+    vector = doubles("in_vec") if vector is None else vector
+    table, width = _weighted_table(word_statistics(texts), word_vectors, vector)
     return map_tokens(texts, table, width, means, "article_id bigint, known_tokens bigint, vector array<double>")
 
 
@@ -45,20 +46,22 @@ def context_vectors(texts: DataFrame, word_vectors: DataFrame, reach: int = CONT
     def means(tokens: Tokens) -> list:
         return [*tokens.occurrences(), *_counts_and_means(tokens.context_sums(reach))]
 
-    table, width = _weighted_table(texts, word_vectors, doubles("in_vec"))
+    table, width = _weighted_table(word_statistics(texts), word_vectors, doubles("in_vec"))
     return map_tokens(texts, table, width, means, f"{OCCURRENCE}, context_words int, vector array<double>")
 
 
-def context_directions(texts: DataFrame, word_vectors: DataFrame, reach: int = CONTEXT_REACH) -> DataFrame:
-    """The :func:`context_vectors` that have a direction, scaled to length 1."""
+def context_directions(
+    texts: DataFrame, word_vectors: DataFrame, statistics: DataFrame, reach: int = CONTEXT_REACH
+) -> DataFrame:
+    """The :func:`context_vectors` that have a direction, scaled to length 1, given the corpus's word statistics."""
 
     def directions(tokens: Tokens) -> list:
         sums = tokens.context_sums(reach)[:, :-2]
         usable = sums.any(axis=1)
-        return [*tokens.occurrences(usable), to_vectors(unit_rows(sums[usable]))]
+        return [*tokens.occurrences(usable), to_vectors(unit_rows(sums[usable]).astype(np.float32))]
 
-    table, width = _weighted_table(texts, word_vectors, doubles("in_vec"))
-    return map_tokens(texts, table, width, directions, f"{OCCURRENCE}, vector array<double>")
+    table, width = _weighted_table(statistics, word_vectors, doubles("in_vec"))
+    return map_tokens(texts, table, width, directions, f"{OCCURRENCE}, vector array<float>")
 
 
 def context_sums(texts: DataFrame, word_vectors: DataFrame, reach: int = CONTEXT_REACH) -> DataFrame:
