@@ -1,5 +1,7 @@
 """Comparing DataFrames with each other and with what DuckDB computes over the same tables."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,6 +57,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def by_query_name(value: object) -> str:
     """Test ids for parameters that pair a query with its SQL."""
     return getattr(value, "__name__", "sql")

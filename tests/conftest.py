@@ -19,6 +19,7 @@ def session(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
@@ -45,6 +46,13 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small shuffles divided as large ones would be."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

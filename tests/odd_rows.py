@@ -81,20 +81,23 @@ def feed_lines() -> list[tuple]:
     dates = ["2024-02-30", "2023-13-05", "2024-3-0", "1900-0-0", "2999-99-99", "1899-1-1", "3000-1-1", "2024-001-1"]
     dates += ["2024-02", "2024-1-1 ", "", "٢٠٢٤-1-1"]
     readings = [["d1", "phone", signal, "2024-1-1"] for signal in signals] + [["d2", "car", "11", day] for day in dates]
-    readings += [["", "", "12", "2024-1-1"], ["d3", "Phone", " 3 ", "2024-1-1"], ["d4", "kite", "1", "2024-1-1", "x", ""]]
-    readings += [["d5", "car", "1"], [""], *[["d1", "car", "6", "2024-1-1"]] * 25]
-    people = ["amy,30", "bob,x", "cy", "", "   ", ",", '"Lee, Jo",007', '"",+5', " pad , 5", "big,2147483648", "name,age"]
-    people += ["low,-2147483648,extra", "#hash,1", '"back\\",2', "digits,٣", 'quoted,"41"', "amy,30", "half,31.5"]
+    readings += [["", "", "12", "2024-1-1"], ["d3", "Phone", " 3 ", "2024-1-1"]]
+    readings += [["d4", "kite", "1", "2024-1-1", "x", ""], ["d5", "car", "1"], [""]]
+    readings += [["d1", "car", "6", "2024-1-1"]] * 25
+    people = ["amy,30", "bob,x", "cy", "", "   ", ",", '"Lee, Jo",007', '"",+5', " pad , 5", "big,2147483648"]
+    people += ["name,age", "low,-2147483648,extra", "#hash,1", '"back\\",2', "digits,٣", 'quoted,"41"']
+    people += ["amy,30", "half,31.5"]
 
     lines = [("words", text, sent, drop) for text, sent, drop in words]
     for feed, separator in [("device_file", "\t"), ("device_socket", " ")]:
-        lines += [(feed, separator.join(fields), at(n) if n % 9 else None, n // 30) for n, fields in enumerate(readings)]
+        for n, fields in enumerate(readings):
+            lines.append((feed, separator.join(fields), at(n) if n % 9 else None, n // 30))
     lines += [("people_csv", text, None, 0) for text in people]
     return [(n, feed, text, sent, at(n / 12), drop) for n, (feed, text, sent, drop) in enumerate(lines)]
 
 
 def device_types() -> list[tuple]:
-    return [("phone", "mobile", 4.0), ("phone", "mobile", 4.0), ("car", None, None), (None, "x", 1.0), ("idle", "y", 0.0)]
+    return [("phone", "mobile", 4.0)] * 2 + [("car", None, None), (None, "x", 1.0), ("idle", "y", 0.0)]
 
 
 def car_request(brand: object = "Alfa", **changes) -> str:
@@ -111,7 +114,7 @@ def car_messages() -> list[tuple]:
     values += [f"{good} x", f"{good}]", f"{good},{good}", f"[{good}]", good.replace('"', "'"), "{}", "null", "", None]
     keys = ["new", "new", "new", "L1", "R1", None]
     rows = [(n, "cars_web", 0, n, keys[n % 6], value, at(n // 3)) for n, value in enumerate(values)]
-    extra = [("cars_dealer", None), ("cars_dealer", "R1"), ("cars_dealer", "gone"), ("cars_test", "t"), ("CARS_WEB", "t")]
+    extra = [("cars_dealer", key) for key in (None, "R1", "gone")] + [("cars_test", "t"), ("CARS_WEB", "t")]
     return rows + [(100 + n, topic, 1, n, key, good, at(0)) for n, (topic, key) in enumerate(extra)]
 
 
@@ -192,30 +195,35 @@ def ad_events() -> list[tuple]:
 def articles() -> list[tuple]:
     draw = random.Random(3)
     topics = [[f"w{a}{b}" for b in "abcdefgh"] for a in "xyz"]
-    bodies = [None, "", "12 — !", "Solo", "the the the", "Straße ÉCOLE école w1w2 漢字。\U0001d4b3y", "unknown words only"]
+    bodies = [None, "", "12 — !", "Solo", "the the the", "Straße ÉCOLE école w1w2 漢字。\U0001d4b3y"]
+    bodies += ["unknown words only"]
     bodies += ["$1,234.567 ¥5 $,1 $12,34 $1.5 ￥9 $007", "2024-02-30 2024-1-2-2024-3-4 12024-1-1 2024-1-123 0000-1-1"]
-    bodies += [" ".join(draw.choices(["the", "of", "rare", *topics[n % 3]], k=draw.randrange(2, 60))) for n in range(45)]
+    for n in range(45):
+        bodies.append(" ".join(draw.choices(["the", "of", "rare", *topics[n % 3]], k=draw.randrange(2, 60))))
     bodies += [bodies[-1], bodies[-1].upper(), "wxa the " * 900]
 
     def labels(number: int, body: str | None) -> list | None:
         fitting = ["PER" if word == "wxa" else None if word == "of" else "O" for word in (body or "").split()]
         return [None, fitting, fitting, fitting + ["O"]][number % 4]
 
-    tags, most_ads, sentiments = [None, [], ["Cars", "food "], ["cars"]], [None, 0, 1, 2, 9, -1], [1, 0, 0, 1, 0, None, 2]
-    return [
-        (n, [1, 2, 3, 4, 9, 77][n % 6], at(days=n // 4), tags[n % 4], most_ads[n // 2 % 6], body, sentiments[n % 7], labels(n, body))
-        for n, body in enumerate(bodies, 1)
-    ]
+    def article(n: int, body: str | None) -> tuple:
+        author, tags = [1, 2, 3, 4, 9, 77][n % 6], [None, [], ["Cars", "food "], ["cars"]][n % 4]
+        most_ads, sentiment = [None, 0, 1, 2, 9, -1][n // 2 % 6], [1, 0, 0, 1, 0, None, 2][n % 7]
+        return n, author, at(days=n // 4), tags, most_ads, body, sentiment, labels(n, body)
+
+    return [article(n, body) for n, body in enumerate(bodies, 1)]
 
 
 def word_vectors() -> list[tuple]:
-    words = ["the", "of", "solo", "école", "unused", "zero", "twin", "Twin", *(f"w{a}{b}" for a in "xyz" for b in "abcdefg")]
+    words = ["the", "of", "solo", "école", "unused", "zero", "twin", "Twin"]
+    words += [f"w{a}{b}" for a in "xyz" for b in "abcdefg"]
     vectors = dict(zip(words, np.random.default_rng(4).normal(0, 0.3, (len(words), 2, 24)).astype(np.float32)))
     vectors["zero"][:] = vectors["wzg"][:] = 0
     vectors["twin"], vectors["Twin"] = vectors["wxa"], 2 * vectors["wxa"]
     related = {"wxa": "wya", "wxb": "wyb", "wxc": "absent", "zero": "wyd", "wxe": "zero", "wxf": "wxa"}
     relations = {word: ("pairing", other) for word, other in related.items()}
-    relations |= {"wza": ("lonely", "wzb"), "wzc": ("lonely", None), "wzd": ("lost", "absent"), "wze": ("lost", "zero")}
+    relations |= {"wza": ("lonely", "wzb"), "wzc": ("lonely", None)}
+    relations |= {"wzd": ("lost", "absent"), "wze": ("lost", "zero")}
     return [
         (word, *vectors[word].tolist(), word in ("the", "of"), *relations.get(word, (None, None))) for word in words
     ]
@@ -231,7 +239,8 @@ def game_frames() -> list[tuple]:
             played = at(days=draw.choice([0, 2, 3, 9]), micros=draw.randrange(2))
             reward = draw.choice([None, 0, 0, 1, -3, 10])
             screen = [state / 8, state % 3, 1.0, -state / 4]
-            rows.append((episode, frame, played, draw.randrange(3), state, screen, draw.randrange(4), reward, draw.random() < 0.1))
+            version, action, game_over = draw.randrange(3), draw.randrange(4), draw.random() < 0.1
+            rows.append((episode, frame, played, version, state, screen, action, reward, game_over))
     return rows + rows[::5]
 
 

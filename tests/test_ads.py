@@ -11,9 +11,11 @@ from tests.streams import deliveries, lose_last_commit
 from tidemill.ads import billing, claims, delivery, queries, ratings, sql
 from tidemill.sinks.tables import read_published
 from tidemill.sources.tables import read_table, read_tables, small_table
+from tidemill.streaming.control import COUNT_STATE_ROWS
 from tidemill.streaming.outputs import append_to_files
 
 STATED = [
+    (queries.claim_pool, sql.OPEN_ARTICLES),
     (queries.best_work, sql.BEST_WORKS),
     (queries.ad_event_dedup_stream, sql.DISTINCT_EVENTS),
     (queries.ad_delivery_stats_stream, sql.HOURLY_DELIVERY),
@@ -29,7 +31,7 @@ JOINS = [
     (queries.advertiser_running_balance, sql.RUNNING_BALANCES),
     (queries.ad_settlement, sql.LEDGER),
 ]
-EVENTS = "event_id bigint, campaign_id bigint, claim_id bigint, reader_id bigint, kind string, occurred_at timestamp_ntz"
+EVENTS = "event_id long, campaign_id long, claim_id long, reader_id long, kind string, occurred_at timestamp_ntz"
 
 
 def event(event_id: int, kind: str = "view", minutes: int = 0, days: int = 0) -> tuple:
@@ -73,7 +75,8 @@ def test_works_with_a_high_predicted_rate_are_clicked_more(spark, tables, sample
         assert row.is_best == (best.setdefault(row.article_id, row.claim_id) == row.claim_id)
 
     def click_rate(chosen) -> float:
-        return sum(works[row.claim_id]["clicks"] for row in chosen) / sum(works[row.claim_id]["views"] for row in chosen)
+        clicks, views = (sum(works[row.claim_id][name] for row in chosen) for name in ("clicks", "views"))
+        return clicks / views
 
     if tables == sample_tables:
         tests = [row for row in rows if row.held_out]
@@ -116,7 +119,7 @@ def test_attribution_waits_for_the_other_side_but_not_for_ever(spark, output):
     replay = deliveries(spark, EVENTS, [event(2, "click", 45)], [event(1), event(2, "click", 45)], far_on)
     while replay.waiting:
         replay.release()
-        job = append_to_files(delivery.attribute_clicks(replay.stream, salts=1), output)
+        job = append_to_files(delivery.attribute_clicks(replay.stream, salts=1), output, settings=COUNT_STATE_ROWS)
         pairs = job.finish()
     assert rows_of(pairs, "view_id", "click_id", "delay_ms") == [(1, 2, 45 * 60_000)]
     (join,) = (state for state in job.query.lastProgress.stateOperators if "Join" in state.operatorName)

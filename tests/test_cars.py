@@ -13,6 +13,8 @@ from tidemill.sources.tables import read_table, read_tables, small_table, stream
 STATED = [
     (queries.car_fact_incremental_load, sql.LOADED_FACTS),
     (queries.car_state_as_of, sql.STATE_IN_MID_MARCH),
+    (queries.car_listing_history, sql.LISTING_VERSIONS),
+    (queries.car_review_queue, sql.WAITING_FOR_REVIEW),
     (queries.car_view_repair, sql.REPAIRED_LISTINGS),
     (queries.car_serving_upsert_stream, sql.LIVE_LISTINGS),
     (queries.car_merged_view, sql.FACT_TOTALS),
@@ -58,7 +60,8 @@ class Labels:
 
 def split_labelled(tables: str) -> tuple[list[dict], list[dict]]:
     labelled = run_sql(sql.LABELLED_LISTINGS, tables).to_pylist()
-    return [row for row in labelled if row["writer"] != "review"], [row for row in labelled if row["writer"] == "review"]
+    reviewed = [row for row in labelled if row["writer"] == "review"]
+    return [row for row in labelled if row["writer"] != "review"], reviewed
 
 
 def test_forests_beat_the_commonest_model_on_held_out_listings(spark, tables, sample_tables):
@@ -69,8 +72,9 @@ def test_forests_beat_the_commonest_model_on_held_out_listings(spark, tables, sa
     for row in rows:
         labels.check(row.brand, row)
     if tables == sample_tables:
-        gain = sum((row.predicted_model == row.car_model) - (labels.commonest(row.brand) == row.car_model) for row in rows)
-        assert gain >= 0.3 * len(rows)
+        predicted_right = sum(row.predicted_model == row.car_model for row in rows)
+        guessed_right = sum(labels.commonest(row.brand) == row.car_model for row in rows)
+        assert predicted_right - guessed_right >= 0.3 * len(rows)
 
 
 def test_streamed_forest_predictions_agree_with_later_reviews(spark, tables, sample_tables):
@@ -154,7 +158,8 @@ def test_an_older_fact_never_undoes_a_newer_delete(spark, output):
 
 
 def test_a_repeated_trigger_keeps_its_first_predictions_in_every_store(spark, odd_tables, output):
-    requests = messages.validate(stream_table(spark, odd_tables, "car_messages"), read_table(spark, odd_tables, "car_brands"))
+    brands = read_table(spark, odd_tables, "car_brands")
+    requests = messages.validate(stream_table(spark, odd_tables, "car_messages"), brands)
 
     def run(confidence: float) -> list[tuple]:
         answer = {"predicted_model": F.lit("A"), "confidence": F.lit(confidence)}

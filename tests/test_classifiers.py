@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import Corpus, fit_softmax
 from tests.comparison import assert_same_rows, read_rows, rows_of, run_sql
 from tidemill.classifiers import labelled_vectors, names, queries, sentiment, sql
-from tidemill.corpus.queries import read_texts
+from tidemill.corpus.tokens import read_texts
 from tidemill.operators.logistic import Logistic
 from tidemill.operators.softmax import Softmax
 from tidemill.sinks.tables import read_published
@@ -70,7 +70,8 @@ def test_sentiment_is_mostly_right_on_held_out_articles(spark, tables, sample_ta
     assert len(rows) == len(given) and {row.article_id: row.sentiment for row in rows} == given
     assert all(0 <= row.positive_probability <= 1 and row.predicted == (row.positive_probability > 0.5) for row in rows)
     if tables == sample_tables:
-        assert np.mean([row.predicted == row.sentiment for row in rows if row.held_out and row.sentiment in (0, 1)]) >= 0.72
+        tests = [row for row in rows if row.held_out and row.sentiment in (0, 1)]
+        assert np.mean([row.predicted == row.sentiment for row in tests]) >= 0.72
 
 
 def test_sentiment_ignores_case_and_held_out_labels(spark, odd_tables, output):

@@ -1,14 +1,17 @@
 import math
 from collections import Counter
+from os.path import commonprefix
 
 import pytest
 
 from tests.brute_force import Corpus
-from tests.comparison import assert_same_rows, by_query_name, rows_of, run_sql
+from tests.comparison import assert_same_rows, by_query_name, read_rows, rows_of, run_sql
 from tests.streams import deliveries, lose_last_commit
-from tidemill.corpus import cooccurrence, queries, sampling, sql
+from tidemill.corpus import cooccurrence, queries, sampling, spelling, sql
 from tidemill.corpus.tokens import tokenize
 from tidemill.corpus.vocabulary import count_words
+from tidemill.plans.broadcasts import LIMIT_SETTING
+from tidemill.session import session_settings
 from tidemill.sources.tables import small_table
 
 STATED = [
@@ -82,3 +85,40 @@ def test_global_statistics_count_a_repeated_trigger_once(spark, output):
     replay.release()
     matrix = cooccurrence.start_global_statistics(replay.stream, output).finish()
     assert rows_of(matrix) == [("a", "a", 1.0), ("a", "b", 3.0), ("b", "a", 3.0)]
+
+
+def test_a_lookup_may_be_broadcast_for_some_words_and_joined_for_the_others(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("tidemill.corpus.lookup.TEXT_SAMPLE_SHARE", 0.5)
+    with session_settings(spark, {LIMIT_SETTING: "800"}):
+        assert_same_rows(queries.common_word_encoding(spark, odd_tables), run_sql(sql.COMMON_WORD_INDEXES, odd_tables))
+
+
+def test_search_takes_more_keywords_than_a_filter_could_list(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("tidemill.corpus.search.MAX_PUSHED_KEYWORDS", 1)
+    assert_same_rows(queries.keyword_search(spark, odd_tables), run_sql(sql.BEST_HITS, odd_tables))
+
+
+def is_one_slip(typed: str, meant: str) -> bool:
+    shared = len(commonprefix([typed, meant]))
+    typed, meant = typed[shared:], meant[shared:]
+    return meant in (typed[1:], typed[1::-1] + typed[2:]) or meant[1:] in (typed, typed[1:])
+
+
+def test_spelling_suggestions_match_a_comparison_of_all_words(spark, tables):
+    counts, dictionary = Corpus(tables).counts, {row["word"] for row in read_rows(tables, "word_vectors")}
+    known = sorted(counts.keys() & dictionary, key=lambda word: (-counts[word], word))
+    expected = []
+    for word in sorted(counts.keys() - dictionary):
+        close = (other for other in known if abs(len(other) - len(word)) <= 1 and is_one_slip(word, other))
+        if meant := next(close, None):
+            expected.append((word, counts[word], meant, counts[meant]))
+    assert rows_of(queries.spelling_suggestions(spark, tables)) == expected
+
+
+def test_each_kind_of_slip_leads_to_the_commonest_word_that_fits(spark):
+    # The misspellings are made up for the test.
+    meant = {"wprd": "word", "worrd": "word", "ord": "word", "wor": "work", "wodr": "word", "ecole": "école"}
+    counts = {"word": 5, "work": 9, "école": 1, "far": 1, "x" * 50_000: 1} | dict.fromkeys(meant, 1)
+    words = small_table(spark, counts.items(), "word string, occurrences bigint")
+    suggested = spelling.suggest_spellings(words, small_table(spark, zip(set(meant.values())), "word string"))
+    assert dict(rows_of(suggested, "word", "suggestion")) == meant

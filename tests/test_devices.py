@@ -78,7 +78,8 @@ def test_named_counts_follow_every_trigger(spark, output):
             query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(jobs.ask_device_counts(replay.stream, output, "SELECT max(readings) AS most FROM aggregates")) == [(2,)]
+    answer = jobs.ask_device_counts(replay.stream, output, "SELECT max(readings) AS most FROM aggregates")
+    assert rows_of(answer) == [(2,)]
 
 
 def test_type_averages_write_only_changes_and_take_a_trigger_twice(spark, output):
@@ -99,5 +100,6 @@ def test_strong_signals_refuse_a_mode_that_files_cannot_take(spark, output):
 
 
 def test_minute_counts_are_the_same_on_a_stream(spark, odd_tables, output):
-    streamed = analysis.events_per_minute(readings_of(stream_feed(spark, odd_tables, "device_socket"), SOCKET_SEPARATOR))
+    readings = readings_of(stream_feed(spark, odd_tables, "device_socket"), SOCKET_SEPARATOR)
+    streamed = analysis.events_per_minute(readings)
     assert_same_rows(publish_whole(streamed, output).finish(), queries.device_events_per_minute(spark, odd_tables))

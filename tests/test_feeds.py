@@ -92,9 +92,10 @@ def test_a_word_falls_in_every_window_that_holds_its_time(spark):
 
 
 def test_ordered_windows_are_stored_in_order(spark, tmp_path):
-    start = partial(word_windows.start_all_windows, output=str(tmp_path), windows=queries.LONG_EVENT_WINDOWS, ordered=True)
+    windows = queries.LONG_EVENT_WINDOWS
+    start = partial(word_windows.start_all_windows, output=str(tmp_path), windows=windows, ordered=True)
     deliveries(spark, TIMED_LINES, sum(LATE_ANIMALS, [])).play(start)
-    files = sorted(tmp_path.glob("batch=0/*.parquet"))
+    files = sorted(tmp_path.glob("version=0/*.parquet"))
     starts = [start for file in files for start in pq.read_table(file)["window_start"].to_pylist()]
     assert len(set(starts)) == 6 and starts == sorted(starts)
 

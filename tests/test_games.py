@@ -8,8 +8,8 @@ import pytest
 
 from tests.comparison import assert_same_rows, by_query_name, rows_of, run_sql
 from tests.odd_rows import at
-from tests.streams import deliveries
-from tidemill.games import memory, q_function, queries, returns, sql, transitions
+from tests.streams import deliveries, lose_last_commit
+from tidemill.games import memory, q_function, queries, returns, scores, sql, transitions, values
 from tidemill.sinks.tables import read_published
 from tidemill.sources.tables import read_table, small_table
 
@@ -20,6 +20,7 @@ STATED = [
     (queries.discounted_returns, sql.DISCOUNTED_RETURNS),
     (queries.agent_evaluation, sql.AGENT_MEANS),
     (queries.replay_memory_stream, sql.RECENT_TRANSITIONS),
+    (queries.episode_scores_stream, sql.EPISODE_SCORES),
     (queries.value_iteration, sql.VALUES_AFTER_TEN_UPDATES),
 ]
 JOINS = [
@@ -74,7 +75,8 @@ def test_sample_is_a_tenth_in_random_order(spark, tables):
         assert all(abs(sample.draw_no.corr(sample[name].rank())) <= 5 / math.sqrt(len(sample)) for name in FRAME)
         versions = run_sql("SELECT DISTINCT episode_id, frame_no, agent_version FROM game_frames", tables).to_pandas()
         drawn, whole = (Counter(rows.merge(versions).agent_version) for rows in (sample, population))
-        assert all(abs(drawn[version] - count / 10) <= 5 * math.sqrt(count / 10) + 2 for version, count in whole.items())
+        for version, count in whole.items():
+            assert abs(drawn[version] - count / 10) <= 5 * math.sqrt(count / 10) + 2
 
 
 def test_sample_depends_on_the_seed_but_not_on_the_layout(spark, odd_tables):
@@ -84,23 +86,47 @@ def test_sample_depends_on_the_seed_but_not_on_the_layout(spark, odd_tables):
     assert rows_of(memory.draw_mini_batches(steps, seed=1)) != sample
 
 
-def test_memory_pairs_frames_in_either_order_and_forgets_old_ones(spark, output):
+@pytest.mark.parametrize("purge_every", [1, memory.PURGE_EVERY])
+def test_memory_pairs_frames_in_either_order_and_forgets_old_ones(spark, output, purge_every):
     def frame(episode: int, number: int, days: int) -> tuple:
         return episode, number, at(days=days), 10 * episode + number, 0, None, False
 
     replay = deliveries(
         spark,
-        "episode_id long, frame_no int, played_at timestamp_ntz, state_id long, action_no int, reward int, game_over boolean",
+        """episode_id long, frame_no int, played_at timestamp_ntz, state_id long, action_no int, reward int,
+        game_over boolean""",
         [frame(1, 0, 0), frame(1, 1, 0), frame(2, 1, 1), frame(3, 0, 7)],
         [frame(3, 1, 7)],
         [frame(2, 0, 1), frame(1, 0, 0), frame(1, 1, 0), frame(3, 0, 7)],
     )
-    remembered = replay.play(partial(memory.start_replay_memory, output=output))
+    remembered = replay.play(partial(memory.start_replay_memory, output=output, purge_every=purge_every))
     assert rows_of(remembered, "state_id", "next_state_id") == [(20, 21), (30, 31)]
+    if purge_every == 1:
+        assert read_published(spark, f"{output}/compacted").where("state_id = 10").isEmpty()
+
+
+def test_scoreboard_counts_each_frame_once_across_restarts_and_a_repeated_trigger(spark, output):
+    first, last = (1, 0, 5, False), (1, 5000, 2, True)
+    schema = "episode_id long, frame_no int, reward int, game_over boolean"
+    replay = deliveries(spark, schema, [last], [first, first, last], [first, (1, 1, None, False)])
+    for number in range(3):
+        replay.release()
+        board = scores.start_scoreboard(replay.stream, output).finish()
+        if number == 1:
+            lose_last_commit(output)
+    assert rows_of(board) == [(1, 3, 7, True)]
+
+
+def test_values_are_the_same_when_a_hub_state_is_spread_over_many_tasks(spark, monkeypatch):
+    columns = ["id % 5000 AS state_id", "int(id % 7 % 3) AS action_no", "int(id % 11) AS reward"]
+    steps = spark.range(15_000).selectExpr(*columns, "IF(id % 3 = 0, 0, id % 5003) AS next_state_id")
+    in_one_task = values.ValueIteration(steps).advance(3).drop("best_action")
+    monkeypatch.setattr("tidemill.plans.parallelism.MOST_ROWS_PER_TASK", 2000)
+    assert_same_rows(values.ValueIteration(steps).advance(3).drop("best_action"), in_one_task)
 
 
 def test_q_values_track_the_returns_of_held_out_episodes(spark, tables, sample_tables):
-    held_out = run_sql(f"SELECT episode_id, frame_no, action_no FROM ({sql.TRANSITIONS}) WHERE episode_id % 5 = 0", tables)
+    held_out = run_sql(f"FROM ({sql.TRANSITIONS}) WHERE episode_id % 5 = 0", tables).select([*FRAME, "action_no"])
     rated = queries.fitted_q_function(spark, tables).toArrow()
     assert_same_rows(rated.select(held_out.column_names), held_out)
     screens = run_sql("SELECT DISTINCT episode_id, frame_no, screen::VARCHAR AS screen FROM game_frames", tables)

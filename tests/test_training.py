@@ -5,7 +5,7 @@ import pytest
 
 from tests.brute_force import Corpus, softmax
 from tests.comparison import assert_same_rows, read_rows, rows_of, run_sql
-from tidemill.corpus.queries import read_texts
+from tidemill.corpus.tokens import read_texts
 from tidemill.functions.matrices import sum_rows_by
 from tidemill.sinks.tables import read_published
 from tidemill.training import objectives, queries, sql

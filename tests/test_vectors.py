@@ -6,7 +6,7 @@ import pytest
 
 from tests.brute_force import Corpus, unit
 from tests.comparison import assert_same_rows, by_query_name, read_rows, rows_of, run_sql
-from tidemill.corpus.queries import read_texts
+from tidemill.corpus.tokens import read_texts
 from tidemill.sinks.tables import read_published
 from tidemill.sources.tables import read_table
 from tidemill.vectors import clusters, queries, sql

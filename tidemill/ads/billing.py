@@ -8,6 +8,7 @@ from tidemill.ads.delivery import EVENT_COLUMNS, distinct_events, is_view
 from tidemill.operators.joins import join_lookup
 from tidemill.operators.ranking import running_sum
 from tidemill.plans.lineage import materialize
+from tidemill.plans.parallelism import side_by_side
 from tidemill.sinks.facts import FactStore
 from tidemill.sinks.tables import SnapshotTable, publish
 from tidemill.streaming.control import StreamJob
@@ -124,11 +125,15 @@ def settle(
 
     A run replaces the whole ledger instead of adding to it, so running again pays nobody twice.
     """
-    published = publish(published_works(claims, articles, members, campaigns), f"{output}/works")
-    view_columns = ["claim_id", "campaign_id", "occurred_at"]
-    views = events.where(is_view()).select("event_id", *view_columns)
+    spark = events.sparkSession
+    published, views = side_by_side(
+        spark,
+        lambda: publish(published_works(claims, articles, members, campaigns), f"{output}/works"),
+        lambda: materialize(distinct_events(events.where(is_view()), "claim_id", "campaign_id", "occurred_at")),
+    )
     unbilled = join_lookup(views, published.select("claim_id"), "claim_id", "left_anti")
-    publish(distinct_events(unbilled, *view_columns), f"{output}/unbilled")
-    ledger = materialize(ledger_entries(distinct_events(views, "claim_id", "occurred_at"), published))
+    ledger, _ = side_by_side(
+        spark, lambda: materialize(ledger_entries(views, published)), lambda: publish(unbilled, f"{output}/unbilled")
+    )
     check_balanced(ledger)
     return publish(ledger, f"{output}/ledger", partition_by=["settle_date"])

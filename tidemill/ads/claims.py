@@ -8,7 +8,7 @@ from tidemill.functions.times import micros_between
 from tidemill.operators.joins import join_lookup
 from tidemill.operators.ranking import top_per_group
 from tidemill.plans.lineage import materialize
-from tidemill.sinks.tables import KeyedTable
+from tidemill.sinks.tables import KeyedTable, last_write_wins
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import for_each_batch
 
@@ -42,25 +42,50 @@ def judge_claims(claims: DataFrame, limit: int = CLAIMERS_PER_ARTICLE) -> DataFr
     return judged.select(*claims.columns, verdict.alias("verdict"), "slot")
 
 
+def _rivals(written: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored claims whose verdict the arrived ones can depend on or change, with that ``stored`` verdict.
+
+    A repeat stays a repeat, and a claim that found its article full never gets in. That leaves the
+    holders of the articles' slots and each arriving reformer's own first claim, so a much-claimed
+    article is not judged all over again at every trigger.
+    """
+
+    def current(rows: DataFrame, shared: list[str], key: list[str]) -> DataFrame:
+        return last_write_wins(join_lookup(rows, arrived.select(*shared).distinct(), shared, "left_semi"), key)
+
+    verdict = F.col("verdict")
+    holders = current(written.where(verdict == "accepted"), ["article_id"], ["article_id", "slot"])
+    turned_away = current(written.where(verdict != "repeat"), CLAIMER, CLAIMER).where(verdict == "full")
+    return holders.unionByName(turned_away).select(*arrived.columns, F.struct("verdict", "slot").alias("stored"))
+
+
 def start_claim_limit(claims: DataFrame, output: str, limit: int = CLAIMERS_PER_ARTICLE, **options) -> StreamJob:
     """Keep every claim's verdict, and revise stored verdicts when an earlier claim arrives late.
 
-    A repeat stays a repeat whatever comes later. So each trigger judges its claims together with
-    just the stored claimers of their articles, and writes only the verdicts that are new or changed.
+    Each trigger judges its claims together with their stored rivals, and writes only the verdicts
+    that are new or changed.
     """
     claims = claims.select(*CLAIMER, *CLAIM_ORDER)
-    schema = judge_claims(claims, limit).schema
-    verdicts = KeyedTable(claims.sparkSession, output, schema, ["article_id", "claim_id"])
+    verdicts = KeyedTable(claims.sparkSession, output, judge_claims(claims, limit).schema, ["claim_id"])
 
     def revise(arrived: DataFrame, batch: int) -> None:
-        rivals = verdicts.read(matching=arrived.select("article_id").distinct()).where(F.col("verdict") != "repeat")
-        rivals = rivals.select(*claims.columns, F.struct("verdict", "slot").alias("stored"))
-        judged = judge_claims(materialize(rivals.unionByName(arrived, allowMissingColumns=True)), limit)
-        verdicts.upsert(judged.where(~F.col("stored").eqNullSafe(F.struct("verdict", "slot"))), batch)
+        if not verdicts.has_applied(batch):
+            contest = _rivals(verdicts.unfolded(), arrived).unionByName(arrived, allowMissingColumns=True)
+            judged = judge_claims(materialize(contest), limit)
+            verdicts.upsert(judged.where(~F.col("stored").eqNullSafe(F.struct("verdict", "slot"))), batch)
 
     return StreamJob(for_each_batch(claims, revise, output, **options), verdicts.read)
 
 
+def open_articles(articles: DataFrame, claims: DataFrame, limit: int = CLAIMERS_PER_ARTICLE) -> DataFrame:
+    """The pool that reformers choose from: articles that allow ads, with their number of ``free_slots``."""
+    claimers = claims.groupBy("article_id").agg(F.count_distinct("reformer_id").alias("claimers"))
+    offered = articles.where(F.col("max_ads").isNull() | (F.col("max_ads") > 0))
+    counted = offered.select("article_id", "author_id", "submitted_at").join(claimers, "article_id", "left")
+    free_slots = limit - F.coalesce("claimers", F.lit(0))
+    return counted.where(free_slots > 0).withColumn("free_slots", free_slots.cast("int")).drop("claimers")
+
+
 def screen_claims(claims: DataFrame, articles: DataFrame, members: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each claim's ``verdict``: the first black list or standard that bars it, else ``ok``."""
 

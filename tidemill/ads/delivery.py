@@ -36,7 +36,7 @@ def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
 def start_event_store(events: DataFrame, output: str, **options) -> StreamJob:
     """Append each event once to the folder ``events``, divided by ``event_date``."""
     store = FactStore(events.sparkSession, f"{output}/events", events.schema, EVENT_COLUMNS)
-    return StreamJob(for_each_batch(events, store.add, output, **options), store.table.read)
+    return StreamJob(for_each_batch(events, store.add, output, **options), store.read)
 
 
 def _tally_hours(events: DataFrame) -> DataFrame:

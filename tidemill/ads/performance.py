@@ -25,21 +25,24 @@ def _features() -> Column:
     return F.array(rating, record, hours, *missing)
 
 
+def _examples(works: DataFrame, events: DataFrame) -> DataFrame:
+    """Each work with views as a weighted click and a weighted non-click."""
+    views, clicks = F.col("views"), F.col("clicks")
+    counted = distinct_events(events.where(is_view() | is_click()), "claim_id", "kind")
+    viewed = works.join(counted.groupBy("claim_id").agg(*views_and_clicks()).where(views > 0), "claim_id")
+    rate, trust = F.least(clicks / views, F.lit(1.0)), views / (views + TRUSTED_VIEWS)
+    outcomes = F.posexplode(F.array(trust * (1 - rate), trust * rate)).alias("label", "weight")
+    return viewed.select("features", outcomes).where(F.col("weight") > 0)
+
+
 def predict_click_rates(claims: DataFrame, members: DataFrame, events: DataFrame, output: str) -> DataFrame:
     """Give every work a ``predicted_rate`` and mark each article's best; save the model in ``output``.
 
-    The model is a logistic regression on the click rates of the works with views, except the fifth
-    that is ``held_out``. Each work enters it as a weighted click and a weighted non-click.
+    The model is a logistic regression on the click rates of the works, except the fifth that is ``held_out``.
     """
-    held_out = is_held_out("claim_id").alias("held_out")
-    works = materialize(works_of(claims, members).select("claim_id", "article_id", held_out, _features().alias("features")))
-    counts = distinct_events(events.where(is_view() | is_click()), "claim_id", "kind")
-    seen = works.where(~F.col("held_out")).join(counts.groupBy("claim_id").agg(*views_and_clicks()), "claim_id")
-    rate, trust = F.least(F.col("clicks") / F.col("views"), F.lit(1.0)), F.col("views") / (F.col("views") + TRUSTED_VIEWS)
-    examples = seen.where(F.col("views") > 0).select(
-        "features", F.posexplode(F.array(trust * (1 - rate), trust * rate)).alias("label", "weight")
-    )
-    model = Logistic.fit(materialize(examples.where(F.col("weight") > 0)), PENALTY)
+    inputs = [is_held_out("claim_id").alias("held_out"), _features().alias("features")]
+    works = materialize(works_of(claims, members).select("claim_id", "article_id", *inputs))
+    model = Logistic.fit(_examples(works.where(~F.col("held_out")), events), PENALTY)
     model.save(claims.sparkSession, output)
 
     predicted = model.predict(works, "predicted_rate")

@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.ads import billing, claims, delivery, performance, ratings, targeting
 from tidemill.folders import scratch_folder
-from tidemill.sources.replay import Replay
+from tidemill.sources.replay import StartJob, play_table
 from tidemill.sources.tables import read_table, read_tables, stream_table
 from tidemill.streaming.control import NO_IDLE_TRIGGERS
 from tidemill.streaming.outputs import append_to_files, publish_whole
 
+CAMPAIGN_EVENT = ["event_id", "campaign_id", "kind", "occurred_at"]
 
-def _replay_events(spark: SparkSession, tables: str, *unused: str) -> Replay:
-    return Replay.by_arrival(read_table(spark, tables, "ad_events").drop(*unused), "received_at")
+
+def _play_events(spark: SparkSession, tables: str, start: StartJob, *columns: str) -> DataFrame:
+    return play_table(spark, tables, "ad_events", start, "received_at", columns)
+
+
+def claim_pool(spark: SparkSession, tables: str) -> DataFrame:
+    """The articles that reformers can still claim, and how many of their three slots are free."""
+    return claims.open_articles(*read_tables(spark, tables, "articles", "claims"))
 
 
 def claim_limit_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Every claim's final verdict under the limit of three reformers, with claims streamed in id order."""
-    rows = read_table(spark, tables, "claims").select(*claims.CLAIMER, *claims.CLAIM_ORDER)
+    """Every claim's final verdict under the limit of three reformers, revised as late claims stream in."""
     start = partial(claims.start_claim_limit, output=scratch_folder(spark, "claim-verdicts"))
-    verdicts = Replay.by_arrival(rows, "claim_id").play(start)
+    verdicts = play_table(spark, tables, "claims", start, "claim_id", [*claims.CLAIMER, *claims.CLAIM_ORDER])
     return verdicts.select("claim_id", "article_id", "reformer_id", "verdict", "slot")
 
 
@@ -61,13 +67,13 @@ def article_ad_targeting(spark: SparkSession, tables: str) -> DataFrame:
 def ad_event_dedup_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The immutable event store after the delivery log has streamed into it: each event once."""
     start = partial(delivery.start_event_store, output=scratch_folder(spark, "event-store"))
-    return _replay_events(spark, tables).play(start)
+    return _play_events(spark, tables, start)
 
 
 def ad_delivery_stats_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Views, clicks and click rate per campaign and hour, kept up to date from the event stream."""
     start = partial(delivery.start_hourly_stats, output=scratch_folder(spark, "hourly-stats"))
-    return _replay_events(spark, tables, "claim_id", "reader_id").play(start)
+    return _play_events(spark, tables, start, *CAMPAIGN_EVENT)
 
 
 def ad_reach_approx_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,7 +92,7 @@ def advertiser_balance_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each advertiser's balance after the streamed views have been deducted, none of them twice."""
     campaigns, output = read_table(spark, tables, "campaigns"), scratch_folder(spark, "balances")
     start = partial(billing.start_balances, campaigns=campaigns, output=output)
-    return _replay_events(spark, tables, "claim_id", "reader_id").play(start)
+    return _play_events(spark, tables, start, *CAMPAIGN_EVENT)
 
 
 def advertiser_running_balance(spark: SparkSession, tables: str) -> DataFrame:

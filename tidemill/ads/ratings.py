@@ -42,7 +42,8 @@ def update_ratings(members: DataFrame, performance: DataFrame, output: str) -> D
     """
     ratings = SnapshotTable(members.sparkSession, output, RATINGS_SCHEMA)
     stored = ratings.read().select("member_id", "active_days", "new_rating", "rated_until")
-    days = performance.groupBy("member_id").agg(F.sort_array(F.collect_list(F.struct("day", "performance"))).alias("days"))
+    in_date_order = F.sort_array(F.collect_list(F.struct("day", "performance")))
+    days = performance.groupBy("member_id").agg(in_date_order.alias("days"))
     start = members.select("member_id", "member_role", F.coalesce("rating", F.lit(NEUTRAL_RATING)).alias("old_rating"))
     rows = start.join(stored, "member_id", "left").join(days, "member_id", "left")
 

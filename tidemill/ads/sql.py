@@ -15,6 +15,12 @@ SELECT claim_id, article_id, reformer_id,
 FROM ({_RANKED_CLAIMS})
 """
 
+OPEN_ARTICLES = f"""
+SELECT article_id, author_id, submitted_at, (3 - count(slot))::INT AS free_slots
+FROM articles LEFT JOIN ({CLAIM_VERDICTS}) USING (article_id)
+WHERE coalesce(max_ads, 1) > 0 GROUP BY ALL HAVING free_slots > 0
+"""
+
 SCREENED_CLAIMS = """
 SELECT claim_id, CASE
     WHEN author.member_id IS NULL OR reformer.member_id IS NULL OR ad.campaign_id IS NULL THEN 'unknown_party'

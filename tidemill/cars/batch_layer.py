@@ -7,13 +7,13 @@ from tidemill.cars import listings
 from tidemill.cars.listings import FACT_COLUMNS
 from tidemill.functions.times import utc_time
 from tidemill.sinks.facts import FactStore
-from tidemill.sinks.tables import BATCH, AppendTable, publish, publish_all
+from tidemill.sinks.tables import BATCH, publish, publish_all
 
 
-def _last_commit_time(warehouse: AppendTable) -> str | None:
+def _last_commit_time(warehouse: FactStore) -> str | None:
     """Where the last run ended: the newest commit time in the newest load that brought anything."""
     for load in reversed(warehouse.batches()):
-        newest = warehouse.read([load]).agg(F.max("committed_at").cast("string")).first()[0]
+        newest = warehouse.added_by(load).agg(F.max("committed_at").cast("string")).first()[0]
         if newest:
             return newest
     return None
@@ -26,10 +26,11 @@ def load_new_facts(source: DataFrame, warehouse: str) -> DataFrame:
     push down. That time itself is read again, because more facts may have been committed at it.
     """
     store = FactStore(source.sparkSession, warehouse, source.schema, FACT_COLUMNS)
-    loaded_until = _last_commit_time(store.table)
+    store.recover()
+    loaded_until = _last_commit_time(store)
     recent = source.where(F.col("committed_at") >= utc_time(loaded_until)) if loaded_until else source
-    store.add(recent, max(store.table.next_batch(), 1))
-    return store.table.read_numbered().withColumn("load_no", F.col(BATCH).cast("int")).drop(BATCH)
+    store.add(recent, max(store.batches(), default=0) + 1)
+    return store.read_numbered().withColumn("load_no", F.col(BATCH).cast("int")).drop(BATCH)
 
 
 def refresh_views(facts: DataFrame, brands: DataFrame, output: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tidemill.folders import scratch_folder
 from tidemill.functions.splits import is_held_out
 from tidemill.operators.softmax import label_index
 from tidemill.plans.lineage import materialize
-from tidemill.plans.parallelism import concurrently
+from tidemill.plans.parallelism import concurrently, worthwhile_tasks
 from tidemill.sinks.tables import publish, read_published
 from tidemill.sources.tables import small_table
 
@@ -56,15 +56,16 @@ class BrandForests:
     def train(cls, training: DataFrame, **settings) -> "BrandForests":
         """Learn ``car_model`` from the six features; ``settings`` override ``FOREST_SETTINGS``."""
         rows = _grouped_by_brand(training.select("brand", "car_model", *FEATURES))
-        catalog = rows.groupBy("brand").agg(F.sort_array(F.collect_set("car_model")).alias("labels"), F.count("*"))
+        labels = F.sort_array(F.collect_set("car_model")).alias("labels")
+        catalog = rows.groupBy("brand").agg(labels, F.count("*").alias("listings"))
 
         def fit(entry: Row) -> BrandForest:
-            examples = rows.where(F.col("brand") == entry.brand)
+            examples = rows.where(F.col("brand") == entry.brand).coalesce(worthwhile_tasks(entry.listings))
             examples = examples.select(_feature_vector(), label_index("car_model", entry.labels))
             model = RandomForestClassifier(**{**FOREST_SETTINGS, **settings}).fit(examples)
             return BrandForest(entry.brand, entry.labels, model)
 
-        largest_first = sorted(catalog.collect(), key=lambda entry: -entry[-1])
+        largest_first = sorted(catalog.collect(), key=lambda entry: -entry.listings)
         return cls(concurrently(training.sparkSession, fit, largest_first))
 
     def predict(self, cars: DataFrame) -> DataFrame:

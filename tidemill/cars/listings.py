@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.times import utc_time
 from tidemill.operators.joins import join_lookup
-from tidemill.operators.ranking import latest_per_key
+from tidemill.operators.ranking import following_value, latest_per_key
 from tidemill.sinks.facts import FactColumns
 
 FEATURES = ["build_year", "engine_cc", "power_kw", "length_mm", "seats", "price"]
@@ -47,6 +47,16 @@ def state_as_of(facts: DataFrame, moment: str) -> DataFrame:
     return latest_per_key(earlier, ["listing"], FACT_ORDER, F.count("*").alias("versions")).where(is_live())
 
 
+def listing_versions(facts: DataFrame) -> DataFrame:
+    """Every state that a listing has been in, from its ``changed_at`` until ``valid_until``, null if it still holds.
+
+    A state ends with the listing's next fact, be that an update or a delete. Each state names its
+    fact and writer, so a wrong value in any view can be traced to where it came from.
+    """
+    versions = following_value(facts.distinct(), "changed_at", FACT_ORDER, "valid_until", group=["listing"])
+    return versions.where(is_live())
+
+
 def compare_views(old: DataFrame, new: DataFrame) -> DataFrame:
     """The listings on which two views of live listings differ, with the fact and price of either."""
 

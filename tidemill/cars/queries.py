@@ -10,8 +10,9 @@ from tidemill.cars.listings import FEATURES
 from tidemill.folders import scratch_folder
 from tidemill.functions.times import utc_time
 from tidemill.plans.lineage import materialize
+from tidemill.plans.parallelism import spread
 from tidemill.sinks.tables import publish
-from tidemill.sources.replay import Replay
+from tidemill.sources.replay import play_table
 from tidemill.sources.tables import read_table, read_tables, stream_table
 from tidemill.streaming.outputs import append_to_files
 
@@ -31,11 +32,13 @@ def _training(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _streamed_requests(spark: SparkSession, tables: str) -> DataFrame:
-    return messages.validate(stream_table(spark, tables, "car_messages"), read_table(spark, tables, "car_brands"))
+    stored, brands = read_tables(spark, tables, "car_messages", "car_brands")
+    return messages.validate(spread(stream_table(spark, tables, "car_messages"), "message_id", stored=stored), brands)
 
 
 def _routed_by_baseline(spark: SparkSession, tables: str, training: DataFrame) -> DataFrame:
-    requests = messages.validate(*read_tables(spark, tables, "car_messages", "car_brands")).drop("msg_value")
+    stored, brands = read_tables(spark, tables, "car_messages", "car_brands")
+    requests = messages.validate(spread(stored, "message_id"), brands).drop("msg_value")
     return scoring.route(scoring.FrequencyBaseline(training).predict(requests))
 
 
@@ -60,6 +63,12 @@ def car_state_as_of(spark: SparkSession, tables: str) -> DataFrame:
     return listings.state_as_of(facts, MID_MARCH).select(*LISTING_COLUMNS, "versions")
 
 
+def car_listing_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every state of every listing, with the time during which it held and the writer that it came from."""
+    facts = read_table(spark, tables, "car_facts").select(*LISTING_COLUMNS, "writer", "op")
+    return listings.listing_versions(facts).drop("op")
+
+
 def car_view_repair(spark: SparkSession, tables: str) -> DataFrame:
     """The listings that change when the live view is rebuilt without the facts of a faulty release."""
     facts, output = read_table(spark, tables, "car_facts"), scratch_folder(spark, "car-views")
@@ -67,10 +76,9 @@ def car_view_repair(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def car_serving_upsert_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The serving table of live listings after the facts have been merged into it in commit order."""
-    facts = read_table(spark, tables, "car_facts").select(*LISTING_COLUMNS, "op", "committed_at")
+    """The serving table of live listings after the facts have been merged into it trigger by trigger."""
     start = partial(speed_layer.start_listing_upserts, output=scratch_folder(spark, "serving-listings"))
-    return Replay.by_arrival(facts, "committed_at").play(start).select(*LISTING_COLUMNS)
+    return play_table(spark, tables, "car_facts", start, "committed_at", [*LISTING_COLUMNS, "op"]).drop("op")
 
 
 def car_merged_view(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,8 +97,8 @@ def car_message_intake_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def car_feature_enrich_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Well-formed streamed requests with their brand's tier and the prices of comparable listings."""
-    enriched = speed_layer.add_market_features(_streamed_requests(spark, tables), read_table(spark, tables, "car_facts"))
-    features = enriched.select(
+    requests, facts = _streamed_requests(spark, tables), read_table(spark, tables, "car_facts")
+    features = speed_layer.add_market_features(requests, facts).select(
         "message_id", "brand", "build_year", "price", "known_brand", "market_tier", "peer_listings", "peer_avg_price"
     )
     return append_to_files(features, scratch_folder(spark, "car-features")).finish()
@@ -145,3 +153,10 @@ def car_model_gap_view(spark: SparkSession, tables: str) -> DataFrame:
     routed = _routed_by_baseline(spark, tables, _training(spark, tables))
     gaps = serving_layer.model_gaps(routed, read_table(spark, tables, "car_facts"))
     return publish(gaps, scratch_folder(spark, "model-gaps"))
+
+
+def car_review_queue(spark: SparkSession, tables: str) -> DataFrame:
+    """The listings that the baseline could not cover and no person has looked at, each with the reason."""
+    routed = _routed_by_baseline(spark, tables, _training(spark, tables))
+    waiting = serving_layer.review_queue(routed, read_table(spark, tables, "car_facts"))
+    return publish(waiting, scratch_folder(spark, "review-queue"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemill.cars.listings import is_reviewed
 from tidemill.cars.messages import ACCEPTED, UNKNOWN_BRAND, with_status
 from tidemill.cars.scoring import REVIEW, SET_ASIDE, WAREHOUSE
+from tidemill.operators.ranking import latest_per_key
 
 
 def merge_fact_totals(batch_view: DataFrame, speed_view: DataFrame) -> DataFrame:
@@ -18,15 +19,39 @@ def merge_fact_totals(batch_view: DataFrame, speed_view: DataFrame) -> DataFrame
     return both.groupBy("fact_date", "brand").agg(*counts, mean_price)
 
 
+def _reviewed_listings(facts: DataFrame) -> DataFrame:
+    return facts.where(is_reviewed()).select("listing").distinct()
+
+
+def review_queue(routed: DataFrame, facts: DataFrame) -> DataFrame:
+    """The listings that wait for a person: asked about without a confident answer, and never reviewed.
+
+    Each has its number of such ``requests``, the time of the first, and the car, the guess and the
+    ``reason`` of the latest.
+    """
+    reason = (
+        F.when(F.col("status") == UNKNOWN_BRAND, UNKNOWN_BRAND)
+        .when(F.col("predicted_model").isNull(), "no_prediction")
+        .otherwise("low_confidence")
+    )
+    order = ["received_at", "message_id"]
+    uncovered = (
+        with_status(routed, ACCEPTED, UNKNOWN_BRAND)
+        .where((F.col("route") != WAREHOUSE) & F.col("listing").isNotNull())
+        .select("listing", *order, "brand", "predicted_model", "confidence", reason.alias("reason"))
+    )
+    waiting = [F.count("*").alias("requests"), F.min("received_at").alias("waiting_since")]
+    latest = latest_per_key(uncovered, ["listing"], order, *waiting).drop(*order)
+    return latest.join(_reviewed_listings(facts), "listing", "left_anti")
+
+
 def model_gaps(routed: DataFrame, facts: DataFrame) -> DataFrame:
     """Per brand: where its requests went, and how many uncovered listings no person has looked at yet."""
     routes = {"unknown_brand": SET_ASIDE, "to_review": REVIEW, "to_warehouse": WAREHOUSE}
-    per_listing = (
-        with_status(routed, ACCEPTED, UNKNOWN_BRAND)
-        .groupBy("brand", "listing")
-        .agg(F.count("*").alias("messages"), *(F.count_if(F.col("route") == to).alias(name) for name, to in routes.items()))
-    )
-    reviewed = facts.where(is_reviewed()).select("listing", F.lit(True).alias("reviewed")).distinct()
+    per_route = [F.count_if(F.col("route") == route).alias(name) for name, route in routes.items()]
+    well_formed = with_status(routed, ACCEPTED, UNKNOWN_BRAND)
+    per_listing = well_formed.groupBy("brand", "listing").agg(F.count("*").alias("messages"), *per_route)
+    reviewed = _reviewed_listings(facts).withColumn("reviewed", F.lit(True))
     is_open = F.col("listing").isNotNull() & (F.col("to_warehouse") < F.col("messages")) & F.col("reviewed").isNull()
     return (
         per_listing.join(reviewed, "listing", "left")

@@ -1,8 +1,8 @@
 """The speed layer: streams of prediction requests and of new facts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.cars import listings, scoring
@@ -12,7 +12,7 @@ from tidemill.functions.times import utc_time
 from tidemill.operators.joins import join_lookup
 from tidemill.plans.lineage import cached, materialize
 from tidemill.sinks.database import DatabaseTable
-from tidemill.sinks.tables import AppendTable, KeyedTable, SplitTables, greatest_by
+from tidemill.sinks.tables import AppendTable, KeyedTable, SplitTables, add_up, greatest_by, read_keyed
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import accumulate_once, for_each_batch
 
@@ -20,15 +20,20 @@ _REQUEST = "message_id bigint, listing string, received_at timestamp_ntz, status
 _CAR = f"{_REQUEST}, brand string, {', '.join(f'{name} int' for name in FEATURES)}"
 _PREDICTION = f"{_CAR}, predicted_model string, confidence double, route string"
 _INTAKE_SCHEMAS = {ACCEPTED: _CAR, UNKNOWN_BRAND: _CAR, MALFORMED: f"{_REQUEST}, msg_value string"}
+_TOTALS_KEY = ["fact_date", "brand"]
 
 
-def _intake_tables(requests: DataFrame, output: str, statuses: Sequence[str]) -> SplitTables:
-    return SplitTables(requests.sparkSession, output, "status", {name: _INTAKE_SCHEMAS[name] for name in statuses})
+def _intake_tables(spark: SparkSession, output: str, *statuses: str) -> SplitTables:
+    return SplitTables(spark, output, "status", {name: _INTAKE_SCHEMAS[name] for name in statuses})
+
+
+def _route_tables(spark: SparkSession, output: str) -> SplitTables:
+    return SplitTables(spark, output, "route", dict.fromkeys([scoring.WAREHOUSE, scoring.REVIEW], _PREDICTION))
 
 
 def start_intake(requests: DataFrame, output: str, **options) -> StreamJob:
     """Sort validated requests into the tables ``accepted``, ``unknown_brand`` and ``malformed``."""
-    tables = _intake_tables(requests, output, [ACCEPTED, UNKNOWN_BRAND, MALFORMED])
+    tables = _intake_tables(requests.sparkSession, output, ACCEPTED, UNKNOWN_BRAND, MALFORMED)
     return StreamJob(for_each_batch(requests, tables.append, output, **options), tables.read)
 
 
@@ -47,9 +52,8 @@ def start_prediction(
     retry runs with newer models. Requests that cannot be scored go to ``unknown_brand`` or ``malformed``.
     """
     spark = requests.sparkSession
-    set_aside = _intake_tables(requests, output, [UNKNOWN_BRAND, MALFORMED])
+    set_aside, routed = _intake_tables(spark, output, UNKNOWN_BRAND, MALFORMED), _route_tables(spark, output)
     serving = AppendTable(spark, f"{output}/serving", _PREDICTION)
-    routed = SplitTables(spark, output, "route", dict.fromkeys([scoring.WAREHOUSE, scoring.REVIEW], _PREDICTION))
 
     def score(rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -59,11 +63,14 @@ def start_prediction(
         if database:
             database.append(serving.read([batch]), batch)
 
-    def read() -> DataFrame:
-        unscored = set_aside.read().withColumn("route", F.lit(scoring.SET_ASIDE))
-        return routed.read().unionByName(unscored, allowMissingColumns=True)
+    return StreamJob(for_each_batch(requests, score, output, **options), lambda: read_routed(spark, output))
 
-    return StreamJob(for_each_batch(requests, score, output, **options), read)
+
+def read_routed(spark: SparkSession, output: str) -> DataFrame:
+    """Every request that :func:`start_prediction` has stored so far, with the ``route`` that it took."""
+    unscored = _intake_tables(spark, output, UNKNOWN_BRAND, MALFORMED).read()
+    scored = _route_tables(spark, output).read()
+    return scored.unionByName(unscored.withColumn("route", F.lit(scoring.SET_ASIDE)), allowMissingColumns=True)
 
 
 def add_market_features(requests: DataFrame, facts: DataFrame) -> DataFrame:
@@ -89,7 +96,17 @@ def start_listing_upserts(facts: DataFrame, output: str, **options) -> StreamJob
     return StreamJob(for_each_batch(facts, merge, output, **options), lambda: table.read().where(listings.is_live()))
 
 
+def read_serving_listings(spark: SparkSession, output: str) -> DataFrame:
+    """The live listings that :func:`start_listing_upserts` has stored so far, for any other session."""
+    return read_keyed(spark, output, ["listing"], greatest_by(*FACT_ORDER)).where(listings.is_live())
+
+
 def start_fact_totals(facts: DataFrame, cut_off: str, output: str, **options) -> StreamJob:
     """Keep the totals per date and brand of the facts that the batch view, up to ``cut_off``, lacks."""
     recent = facts.where(F.col("committed_at") >= utc_time(cut_off)).select("fact_id", "changed_at", "brand", "price")
-    return accumulate_once(recent, FACT_COLUMNS, listings.tally_facts, ["fact_date", "brand"], output, **options)
+    return accumulate_once(recent, FACT_COLUMNS, listings.tally_facts, _TOTALS_KEY, output, **options)
+
+
+def read_fact_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The speed view that :func:`start_fact_totals` has stored so far, for any other session."""
+    return read_keyed(spark, f"{output}/totals", _TOTALS_KEY, add_up)

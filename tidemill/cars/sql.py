@@ -132,3 +132,19 @@ SELECT brand, count(*) AS messages, count(*) FILTER (status = 'unknown_brand') A
        ) AS open_listings
 FROM routed WHERE status <> 'malformed' GROUP BY brand
 """
+
+WAITING_FOR_REVIEW = f"""{_VIEWS}
+SELECT listing, count(*) OVER (PARTITION BY listing) AS requests,
+       min(received_at) OVER (PARTITION BY listing) AS waiting_since, brand, predicted_model, confidence,
+       CASE WHEN status = 'unknown_brand' THEN status WHEN agreeing IS NULL THEN 'no_prediction'
+            ELSE 'low_confidence' END AS reason
+FROM routed ANTI JOIN (SELECT listing FROM car_facts WHERE writer = 'review') USING (listing)
+WHERE status <> 'malformed' AND route <> 'warehouse' AND listing IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY listing ORDER BY received_at DESC, message_id DESC) = 1
+"""
+
+LISTING_VERSIONS = """
+SELECT listing, fact_id, changed_at, brand, car_model, price, writer,
+       lead(changed_at) OVER (PARTITION BY listing ORDER BY changed_at, fact_id) AS valid_until
+FROM (SELECT DISTINCT * FROM car_facts) QUALIFY op <> 'delete'
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.classifiers import labelled_vectors, names, sentiment
-from tidemill.corpus.queries import read_texts
+from tidemill.corpus.tokens import read_texts
 from tidemill.folders import scratch_folder
 from tidemill.sources.tables import read_table, read_tables
 

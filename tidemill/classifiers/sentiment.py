@@ -8,7 +8,7 @@ from tidemill.corpus.tokens import tokenize
 from tidemill.functions.splits import is_held_out
 from tidemill.functions.vectors import add, doubles, vector_width
 from tidemill.operators.logistic import Logistic
-from tidemill.plans.lineage import cached, materialize
+from tidemill.plans.lineage import materialize
 from tidemill.plans.parallelism import concurrently
 from tidemill.sinks.tables import publish
 from tidemill.sources.tables import small_table
@@ -46,11 +46,12 @@ def classify_sentiment(articles: DataFrame, output: str, hashed_words: int = HAS
     """
     held_out = is_held_out("article_id")
     training = word_presence(articles.where(_is_labelled() & ~held_out), hashed_words)
-    with cached(training.select("features", F.col("sentiment").alias("label"))) as examples:
-        model = Logistic.fit(examples, WORD_PENALTY, iterations=30, tolerance=1e-3)
+    examples = training.select("features", F.col("sentiment").alias("label"))
+    model = Logistic.fit(examples, WORD_PENALTY, iterations=30, tolerance=1e-3)
     model.save(articles.sparkSession, f"{output}/model")
 
-    scored = model.predict(word_presence(articles, hashed_words).withColumn("held_out", held_out), "positive_probability")
+    everything = word_presence(articles, hashed_words).withColumn("held_out", held_out)
+    scored = model.predict(everything, "positive_probability")
     predictions = publish(scored.withColumn("predicted", _verdict()), f"{output}/predictions")
     tests = predictions.where(_is_labelled() & F.col("held_out"))
     publish(tests.agg(F.count("*").alias("articles"), _accuracy()), f"{output}/report")
@@ -64,7 +65,8 @@ def compare_vector_variants(articles: DataFrame, word_vectors: DataFrame) -> Dat
     """
     size = vector_width(word_vectors, "in_vec")
     vectors = document_vectors(tokenize(articles), word_vectors, F.concat(doubles("in_vec"), doubles("out_vec")))
-    labels = articles.where(_is_labelled()).select("article_id", "sentiment", is_held_out("article_id").alias("held_out"))
+    held_out = is_held_out("article_id").alias("held_out")
+    labels = articles.where(_is_labelled()).select("article_id", "sentiment", held_out)
     rows = materialize(vectors.dropna(subset="vector").join(labels, "article_id"))
     train_rows, test_rows, positives = rows.selectExpr(
         "count_if(NOT held_out)", "count_if(held_out)", "count_if(NOT held_out AND sentiment = 1)"

@@ -30,11 +30,12 @@ def following_tokens(texts: DataFrame, reach: int, *carried: str) -> DataFrame:
     Null tokens keep their place but form no pair.
     """
     # Zipping shifted copies gives each position just its own window, never the whole text.
-    shifted = [F.slice("tokens", distance + 1, F.size("tokens")).alias(f"at_{distance}") for distance in range(reach + 1)]
+    places = [f"at_{distance}" for distance in range(reach + 1)]
+    shifted = [F.slice("tokens", start, F.size("tokens")).alias(place) for start, place in enumerate(places, 1)]
     zipped = texts.select(*carried, F.arrays_zip(*shifted).alias("windows"))
     windows = zipped.select(*carried, F.posexplode_outer("windows").alias("pos", "window"))
-    later = F.array(*(f"window.at_{distance}" for distance in range(1, reach + 1)))
-    pairs = windows.select(*carried, "pos", F.col("window.at_0").alias("first"), F.posexplode(later).alias("gap", "second"))
+    first, *later = (F.col("window")[place] for place in places)
+    pairs = windows.select(*carried, "pos", first.alias("first"), F.posexplode(F.array(*later)).alias("gap", "second"))
     whole = pairs.where(F.col("first").isNotNull() & F.col("second").isNotNull())
     return whole.withColumn("distance", F.col("gap") + 1).drop("gap")
 
@@ -42,9 +43,9 @@ def following_tokens(texts: DataFrame, reach: int, *carried: str) -> DataFrame:
 def _cells(texts: DataFrame, reach: int, *carried: str) -> DataFrame:
     """The following tokens with their cell. A word beside itself counts in both ``orders`` there."""
     first, second = F.col("first"), F.col("second")
-    return following_tokens(texts, reach, *carried).withColumns(
-        {"low": F.least(first, second), "high": F.greatest(first, second), "orders": F.when(first == second, 2).otherwise(1)}
-    )
+    cell = {"low": F.least(first, second), "high": F.greatest(first, second)}
+    orders = F.when(first == second, 2).otherwise(1)
+    return following_tokens(texts, reach, *carried).withColumns({**cell, "orders": orders})
 
 
 def half_matrix(texts: DataFrame, reach: int, **weights: Column) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Joining token by token would shuffle a vector per token just to bring neighbours together again.
 Here whole texts meet the table instead, and window arithmetic runs on numpy arrays in each task.
+
+A table within the broadcast limit is broadcast whole. Of a larger one, the commonest words are
+broadcast, which covers nearly all tokens, and each text is joined to the rows of its few rare words.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,10 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemill.functions.matrices import contiguous, sum_rows_by, to_matrix, to_numpy
-from tidemill.operators.joins import SaltedRows
-from tidemill.plans.broadcasts import fits_broadcast
+from tidemill.operators.ranking import running_sum
+from tidemill.plans.broadcasts import broadcast_limit, fits_broadcast, row_bytes
 
-TOKENS_PER_CALL = 16_384
+TOKENS_PER_CALL = 4096
+TEXT_SAMPLE_SHARE = 0.01
 UNKNOWN = -1
 
 
@@ -71,42 +75,54 @@ class Tokens:
 Kernel = Callable[[Tokens], Sequence[pa.Array | np.ndarray]]
 
 
-def _in_pieces(texts: pa.RecordBatch, words: pa.Array, table: np.ndarray) -> Iterator[Tokens]:
+def _in_pieces(texts: pa.RecordBatch, entries: Sequence[pa.Table | pa.RecordBatch], width: int) -> Iterator[Tokens]:
     """Look all tokens up, and hand them on in groups of whole texts that stay small in memory."""
+    words = pa.concat_arrays([contiguous(part["word"]) for part in entries])
+    values = [to_matrix(part["values"], width) for part in entries]
+    table = np.vstack([*values, np.zeros(width, values[0].dtype)])
     rows = to_numpy(pc.index_in(texts["tokens"].flatten(), words).fill_null(UNKNOWN))
-    table = np.vstack([table, np.zeros(table.shape[1], table.dtype)])
     bounds = np.concatenate([[0], np.cumsum(to_numpy(pc.list_value_length(texts["tokens"])))])
     _, firsts = np.unique(bounds[:-1] // TOKENS_PER_CALL, return_index=True)
     for first, last in pairwise([*firsts, len(texts)]):
         yield Tokens(texts.slice(first, last - first), rows[bounds[first] : bounds[last]], table)
 
 
-def _with_own_entries(texts: DataFrame, table: DataFrame) -> DataFrame:
-    """Attach to each text the table's ``entries`` for just its own words."""
+def _commonest_entries(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """As many entries as the broadcast limit admits, by their use in a sample of the texts.
+
+    The sample decides only which way an entry travels, never the result.
+    """
+    sampled = texts.sample(TEXT_SAMPLE_SHARE, seed=0).select(F.explode("tokens").alias("word"))
+    used = table.withColumn("bytes", row_bytes(table.schema)).join(sampled.groupBy("word").count(), "word")
+    ranked = running_sum(used, "bytes", [F.desc("count"), "word"], "bytes_so_far")
+    return ranked.where(F.col("bytes_so_far") <= broadcast_limit(texts.sparkSession)).select(*table.columns)
+
+
+def _with_rare_entries(texts: DataFrame, table: DataFrame, common: DataFrame) -> DataFrame:
+    """Attach to each text the ``entries`` of its words that are not common, so no word can skew the join."""
     used = texts.select("article_id", F.explode(F.array_distinct("tokens")).alias("word"))
-    entries = SaltedRows(used, ["word"]).join(table).groupBy("article_id")
-    return texts.join(entries.agg(F.collect_list(F.struct("word", "values")).alias("entries")), "article_id", "left")
+    rare = used.join(F.broadcast(common.select("word")), "word", "left_anti").join(table, "word")
+    entries = rare.groupBy("article_id").agg(F.collect_list(F.struct("word", "values")).alias("entries"))
+    return texts.join(entries, "article_id", "left")
 
 
 def map_tokens(texts: DataFrame, table: DataFrame, width: int, kernel: Kernel, schema: str) -> DataFrame:
     """Run ``kernel`` over all texts; it returns the columns of ``schema``.
 
-    ``table`` has a unique ``word`` and ``width`` numbers as ``values``. It is broadcast if its
-    measured size allows; otherwise each text is joined to the entries that it needs.
+    ``table`` has a unique ``word`` and ``width`` numbers as ``values``.
     """
     table, arrow_schema = table.select("word", "values"), to_arrow_schema(StructType.fromDDL(schema))
-    if fits_broadcast(table):
-        shared = texts.sparkSession.sparkContext.broadcast(table.toArrow())
-    else:
-        shared, texts = None, _with_own_entries(texts, table)
+    is_whole = fits_broadcast(table)
+    common = table if is_whole else _commonest_entries(texts, table)
+    shared = texts.sparkSession.sparkContext.broadcast(common.toArrow())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = shared.value if shared else pa.RecordBatch.from_struct_array(batch["entries"].flatten())
-            for tokens in _in_pieces(batch, contiguous(entries["word"]), to_matrix(entries["values"], width)):
+            rare = [] if is_whole else [pa.RecordBatch.from_struct_array(batch["entries"].flatten())]
+            for tokens in _in_pieces(batch, [shared.value, *rare], width):
                 yield pa.record_batch(list(kernel(tokens)), names=arrow_schema.names).cast(arrow_schema)
 
-    return texts.mapInArrow(run, schema)
+    return (texts if is_whole else _with_rare_entries(texts, table, common)).mapInArrow(run, schema)
 
 
 def encode(texts: DataFrame, indexed_words: DataFrame) -> DataFrame:

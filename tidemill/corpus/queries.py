@@ -5,20 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.corpus import cooccurrence, extraction, sampling, search
+from tidemill.corpus import cooccurrence, extraction, sampling, search, spelling
 from tidemill.corpus import vocabulary as words
-from tidemill.corpus.tokens import tokenize
+from tidemill.corpus.tokens import read_texts
 from tidemill.folders import scratch_folder
 from tidemill.plans.parallelism import spread
 from tidemill.sinks.tables import publish
-from tidemill.sources.replay import Replay
+from tidemill.sources.replay import play_table
 from tidemill.sources.tables import read_table
 
 
-def read_texts(spark: SparkSession, tables: str, *carried: str) -> DataFrame:
-    return tokenize(read_table(spark, tables, "articles"), *carried)
-
-
 def vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """The stored vocabulary: each word's one-hot index, counts and inverse document frequency."""
     indexed = words.index_words(words.word_statistics(read_texts(spark, tables)))
@@ -38,7 +34,11 @@ def word_document_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def vocabulary_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """How much of the word vector table the text of each learning task covers."""
-    tasks = {"sentiment": F.col("sentiment").isNotNull(), "names": F.col("token_labels").isNotNull(), "corpus": F.lit(True)}
+    tasks = {
+        "sentiment": F.col("sentiment").isNotNull(),
+        "names": F.col("token_labels").isNotNull(),
+        "corpus": F.lit(True),
+    }
     texts = read_texts(spark, tables, "sentiment", "token_labels")
     return words.table_coverage(texts, read_table(spark, tables, "word_vectors"), tasks)
 
@@ -66,9 +66,8 @@ def cooccurrence_pearson(spark: SparkSession, tables: str) -> DataFrame:
 
 def cooccurrence_global_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The distance-weighted co-occurrence matrix after all articles have streamed into it."""
-    articles = read_table(spark, tables, "articles").select("article_id", "submitted_at", "body")
     start = partial(cooccurrence.start_global_statistics, output=scratch_folder(spark, "cooccurrence"))
-    return Replay.by_arrival(articles, "submitted_at").play(start)
+    return play_table(spark, tables, "articles", start, "submitted_at", ["article_id", "body"])
 
 
 def keyword_search(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,6 +76,12 @@ def keyword_search(spark: SparkSession, tables: str) -> DataFrame:
     return search.search(index, read_table(spark, tables, "campaigns"), "campaign_id", "search_phrase")
 
 
+def spelling_suggestions(spark: SparkSession, tables: str) -> DataFrame:
+    """For each word that the dictionary lacks, the commonest dictionary word one typing slip away."""
+    counted = words.count_words(read_texts(spark, tables))
+    return spelling.suggest_spellings(counted, read_table(spark, tables, "word_vectors"))
+
+
 def price_date_extraction(spark: SparkSession, tables: str) -> DataFrame:
     """Every price and date that an article mentions."""
     articles = read_table(spark, tables, "articles").select("article_id", "body")

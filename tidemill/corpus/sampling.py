@@ -62,6 +62,7 @@ def add_negatives(pairs: DataFrame, words: DataFrame, count: int = NEGATIVES, se
     drawn, names = pairs, [f"negative_{draw}" for draw in range(count)]
     for draw, name in enumerate(names):
         ticket = F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "article_id", "pos", "context_pos"), F.lit(total))
-        matched = drawn.withColumn("ticket", ticket).withColumn("slot", F.expr(f"ticket DIV {slot_size}")).join(owners, "slot")
-        drawn = matched.where("since <= ticket AND ticket < until").select(*drawn.columns, F.col("owner").alias(name))
+        placed = drawn.withColumn("ticket", ticket).withColumn("slot", F.expr(f"ticket DIV {slot_size}"))
+        matched = placed.join(owners, "slot").where("since <= ticket AND ticket < until")
+        drawn = matched.select(*drawn.columns, F.col("owner").alias(name))
     return drawn.select(*pairs.columns, F.array(*names).alias("negatives"))

@@ -7,6 +7,7 @@ from tidemill.corpus.tokens import word_counts_per_text
 from tidemill.functions.text import letter_tokens
 from tidemill.operators.joins import join_lookup
 from tidemill.operators.ranking import top_per_group
+from tidemill.plans.parallelism import wide_partitions
 from tidemill.sinks.tables import publish
 
 HITS = 10
@@ -22,14 +23,24 @@ def write_index(texts: DataFrame, output: str) -> DataFrame:
     return publish(word_counts_per_text(texts).sortWithinPartitions("word"), output)
 
 
+def _entries_of(index: DataFrame, words: DataFrame) -> DataFrame:
+    """The index entries of some distinct words. A few of them become a filter that the scan can use."""
+    listed = words.take(MAX_PUSHED_KEYWORDS + 1)
+    if len(listed) > MAX_PUSHED_KEYWORDS:
+        return join_lookup(index, words, "word", "left_semi")
+    return index.where(F.col("word").isin([row.word for row in listed]))
+
+
 def search(index: DataFrame, searches: DataFrame, key: str, phrase: str, hits: int = HITS) -> DataFrame:
-    """The best articles for each search: by ``matched_words`` of its phrase, then by their occurrences."""
+    """The best articles for each search: by ``matched_words`` of its phrase, then by their occurrences.
+
+    Entries are divided by article before they fan out to all searches with their word, so hits are
+    scored where they arise and only each task's best are shuffled.
+    """
     keywords = searches.select(key, F.explode(F.array_distinct(letter_tokens(F.col(phrase)))).alias("word"))
-    wanted = keywords.select("word").distinct().take(MAX_PUSHED_KEYWORDS + 1)
-    if len(wanted) <= MAX_PUSHED_KEYWORDS:
-        index = index.where(F.col("word").isin([row.word for row in wanted]))
+    entries = _entries_of(index, keywords.select("word").distinct())
     scored = (
-        join_lookup(index, keywords, "word")
+        join_lookup(entries.repartition(wide_partitions(index.sparkSession), "article_id"), keywords, "word")
         .groupBy(key, "article_id")
         .agg(F.count("*").alias("matched_words"), F.sum("occurrences").alias("score"))
     )

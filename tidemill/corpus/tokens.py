@@ -1,10 +1,11 @@
 """Articles as ``tokens``: the runs of letters in the lower-cased body, in text order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import letter_tokens
 from tidemill.plans.parallelism import spread
+from tidemill.sources.tables import read_table
 
 
 def tokenize(articles: DataFrame, *carried: str) -> DataFrame:
@@ -13,13 +14,18 @@ def tokenize(articles: DataFrame, *carried: str) -> DataFrame:
     return rows.select("article_id", *carried, letter_tokens(F.col("body")).alias("tokens"))
 
 
+def read_texts(spark: SparkSession, tables: str, *carried: str) -> DataFrame:
+    """The tokenized ``articles`` of a folder of tables."""
+    return tokenize(read_table(spark, tables, "articles"), *carried)
+
+
 def with_counts(texts: DataFrame) -> DataFrame:
     """Replace ``tokens`` by each text's distinct non-null ``words`` and their ``counts``, without a shuffle."""
     ordered = texts.withColumn("tokens", F.sort_array(F.array_compact("tokens")))
     run_ends = F.expr("array_compact(transform(tokens, (word, i) -> IF(word <=> get(tokens, i + 1), NULL, i + 1L)))")
     run_lengths = F.expr("transform(ends, (last, i) -> last - coalesce(get(ends, i - 1), 0))")
-    counted = ordered.withColumn("ends", run_ends).withColumns({"words": F.array_distinct("tokens"), "counts": run_lengths})
-    return counted.drop("tokens", "ends")
+    runs = ordered.withColumn("ends", run_ends)
+    return runs.withColumns({"words": F.array_distinct("tokens"), "counts": run_lengths}).drop("tokens", "ends")
 
 
 def word_counts_per_text(texts: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def word_statistics(texts: DataFrame) -> DataFrame:
     Every text contributes its tokens and, after them, its distinct words. A text with any token has
     exactly one at position 0, which counts the texts for the idf on the way.
     """
-    listed = texts.select(F.size("tokens").alias("length"), F.concat("tokens", F.array_distinct("tokens")).alias("words"))
+    all_then_distinct = F.concat("tokens", F.array_distinct("tokens"))
+    listed = texts.select(F.size("tokens").alias("length"), all_then_distinct.alias("words"))
     entries = listed.select("length", F.posexplode_outer("words").alias("pos", "word")).dropna(subset="word")
     counts = materialize(
         entries.groupBy("word").agg(

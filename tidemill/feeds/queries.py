@@ -87,10 +87,13 @@ def watermark_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def people_csv_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The ``people_csv`` feed, placed in a folder as CSV files and streamed into typed rows."""
-    folder = scratch_folder(spark, "people")
-    people.place_csv_files(read_feed(spark, tables, "people_csv"), f"{folder}/inbox")
-    return people.start_people_intake(spark, f"{folder}/inbox", f"{folder}/people").finish()
+    """The ``people_csv`` feed as typed rows, streamed from CSV files that arrive before and after a restart."""
+    lines, folder = read_feed(spark, tables, "people_csv"), scratch_folder(spark, "people")
+    before_stop = F.col("drop_no") <= LAST_DROP_BEFORE_STOP
+    for arrived in (before_stop, ~before_stop):
+        people.place_csv_files(lines.where(arrived), f"{folder}/inbox")
+        stored = people.start_people_intake(spark, f"{folder}/inbox", f"{folder}/people").finish()
+    return stored
 
 
 def stream_progress_log(spark: SparkSession, tables: str) -> DataFrame:

@@ -28,5 +28,6 @@ def start_top_words(lines: DataFrame, output: str, count: int = TOP_WORDS, **opt
     """Keep the ``count`` most frequent non-empty words in ``output``, each with its ``place``."""
     order = [F.desc("word_count"), "word"]
     leaders = count_words(lines).where(F.col("word") != "").orderBy(*order).limit(count)
+    # The window without partitions sees only the ``count`` leaders.
     place = F.row_number().over(Window.orderBy(*order)).alias("place")
     return publish_whole(leaders, output, present=lambda rows: rows.select(place, "*"), **options)

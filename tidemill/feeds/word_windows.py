@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemill.feeds.word_counts import words_of
 from tidemill.functions.text import split_at_spaces
-from tidemill.functions.times import to_instant, to_utc_time
+from tidemill.functions.times import duration_micros, epoch_micros, from_epoch_micros, to_instant, to_utc_time
+from tidemill.operators.joins import join_lookup
+from tidemill.plans.lineage import materialize
 from tidemill.sinks.tables import KeyedTable
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import append_to_files, publish_whole, upsert_changes
@@ -44,12 +46,10 @@ def count_in_windows(lines: DataFrame, windows: Windows, *extra: Column) -> Data
     return counts.select(*bounds, "*").drop("window")
 
 
-def start_all_windows(
-    lines: DataFrame, output: str, windows: Windows, ordered: bool = False, **options
-) -> StreamJob:
+def start_all_windows(lines: DataFrame, output: str, windows: Windows, ordered: bool = False, **options) -> StreamJob:
     """Publish every window after every trigger. No window is closed, so any late line still counts."""
-    counts = count_in_windows(lines, windows)
-    return publish_whole(counts.orderBy("window_start", "word") if ordered else counts, output, **options)
+    present = (lambda counts: counts.orderBy("window_start", "word")) if ordered else None
+    return publish_whole(count_in_windows(lines, windows), output, present=present, **options)
 
 
 def start_finished_windows(lines: DataFrame, output: str, windows: Windows, **options) -> StreamJob:
@@ -64,7 +64,7 @@ def changed_window_counts(lines: DataFrame, output: str, windows: Windows) -> tu
     """
     delivery = [F.max("drop_no").alias("drop_no")] if "drop_no" in lines.columns else []
     counts = count_in_windows(lines, windows, *delivery)
-    return counts, KeyedTable(lines.sparkSession, output, counts.schema, ["window_start", "word"])
+    return counts, KeyedTable(lines.sparkSession, output, counts.schema, ["window_start", "word"], keep_changes=True)
 
 
 def start_changed_windows(lines: DataFrame, output: str, windows: Windows, **options) -> StreamJob:
@@ -80,25 +80,32 @@ def audit_watermark(lines: DataFrame, windows: Windows) -> DataFrame:
     and window that are ignored because the window has closed. No stream runs, so many delays can be
     tried quickly. Only one row per trigger is ordered globally.
     """
-    instant = to_instant(F.col(windows.time))
-    words = F.when(instant.isNotNull(), F.size(split_at_spaces(F.col("line_text")))).otherwise(0)
-    sized = lines.select("drop_no", instant.alias("instant"), words.alias("words"))
-
-    earlier = Window.orderBy("drop_no").rowsBetween(Window.unboundedPreceding, -1)
-    delay = F.lit(windows.delay).cast("interval")
-    triggers = (
-        sized.groupBy("drop_no")
-        .agg(F.max(F.when(F.col("words") > 0, F.unix_millis("instant"))).alias("newest"))
-        .select("drop_no", (to_utc_time(F.timestamp_millis(F.max("newest").over(earlier))) - delay).alias("watermark"))
+    length, slide, delay = map(duration_micros, (windows.length, windows.slide, windows.delay))
+    time, words, watermark = F.col("time"), F.col("words"), F.col("watermark")
+    sized = lines.withColumn("time", epoch_micros(F.col(windows.time))).withColumn(
+        "words", F.when(time.isNotNull(), F.size(split_at_spaces(F.col("line_text")))).otherwise(0)
     )
 
-    judged = sized.join(triggers, "drop_no").withColumn("late", to_utc_time(F.col("instant")) < F.col("watermark"))
-    ignored = (
-        judged.where("late")
-        .withColumn("window", F.window("instant", windows.length, windows.slide))
-        .where(to_utc_time(F.col("window.end")) <= F.col("watermark"))
-        .select("drop_no", "watermark", F.col("words").alias("ignored_pairs"))
+    in_whole_milliseconds = time - F.pmod(time, F.lit(1000))
+    newest = sized.groupBy("drop_no").agg(F.max(F.when(words > 0, in_whole_milliseconds)).alias("newest"))
+    earlier = Window.orderBy("drop_no").rowsBetween(Window.unboundedPreceding, -1)
+    triggers = materialize(newest.select("drop_no", (F.max("newest").over(earlier) - delay).alias("watermark")))
+
+    def windows_ended_by(moment: Column) -> Column:
+        latest_start = moment - length - F.pmod(moment - length, slide)
+        return F.call_function("div", latest_start, slide)
+
+    def sum_if_late(amount: Column) -> Column:
+        return F.sum(F.when(time < watermark, amount).otherwise(0))
+
+    closed_windows = windows_ended_by(F.least(time + length, watermark)) - windows_ended_by(time)
+    return (
+        join_lookup(sized.select("drop_no", "time", "words"), triggers, "drop_no")
+        .groupBy("drop_no", "watermark")
+        .agg(
+            F.sum(words).alias("words"),
+            sum_if_late(words).alias("late_words"),
+            sum_if_late(words * closed_windows).alias("ignored_pairs"),
+        )
+        .withColumn("watermark", from_epoch_micros(watermark))
     )
-    seen = judged.select("drop_no", "watermark", "words", F.when(F.col("late"), F.col("words")).alias("late_words"))
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("words", "late_words", "ignored_pairs")]
-    return seen.unionByName(ignored, allowMissingColumns=True).groupBy("drop_no", "watermark").agg(*totals)

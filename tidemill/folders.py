@@ -21,7 +21,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -37,13 +38,18 @@ class Folder:
         """Bytes stored under this path."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths under this folder that match a glob pattern."""
+        found = self._files.globStatus(self._hadoop_path(self._location, pattern)) or []
+        return [status.getPath().toString() for status in found]
+
+    def values(self, column: str) -> list[str]:
+        """The values of the subfolders named ``<column>=<value>``."""
+        return [path.rpartition("=")[2] for path in self.matching(f"{column}=*")]
+
     def numbered(self, column: str) -> list[int]:
         """The numbers of the subfolders named ``<column>=<number>``, ascending."""
-        if not self.exists():
-            return []
-        prefix = f"{column}="
-        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return sorted(map(int, self.values(column)))
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, so that its files appear at ``target`` all at once."""
@@ -94,6 +100,7 @@ def shared_root(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="tidemill-")
+        Folder(spark, root).remove_at_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -7,6 +7,9 @@ import pyarrow as pa
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# Keeps ``exp`` finite in single precision.
+_LARGEST_EXPONENT = 60
+
 
 def contiguous(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -71,4 +74,4 @@ def sum_rows_by(index: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
 
 
 def sigmoid(scores: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * scores)
+    return 1 / (1 + np.exp(np.minimum(-scores, _LARGEST_EXPONENT)))

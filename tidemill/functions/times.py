@@ -42,3 +42,8 @@ def to_utc_time(instant: Column) -> Column:
 def hour_start(time: Column) -> Column:
     """The start of the clock hour of a ``timestamp_ntz``."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+
+
+def duration_micros(duration: str) -> Column:
+    """The microseconds in a duration such as ``10 minutes``."""
+    return epoch_micros(utc_time(EPOCH) + F.lit(duration).cast("interval"))

@@ -1,44 +1,49 @@
 """The replay memory: recent transitions of all episodes, and random mini-batches drawn from transitions."""
 
 import math
+from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import utc_time
 from tidemill.games.transitions import FRAME, is_whole, join_halves, transition_halves, whole_transitions
 from tidemill.operators.ranking import number_rows
 from tidemill.plans.lineage import materialize
-from tidemill.sinks.tables import SnapshotTable
+from tidemill.sinks.tables import KeyedTable
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import for_each_batch
 
 MEMORY_SPAN = timedelta(days=7)
+PURGE_EVERY = 8
 SAMPLE_SHARE = Fraction(1, 10)
 MINI_BATCH_ROWS = 32
 
 
-def start_replay_memory(frames: DataFrame, output: str, span: timedelta = MEMORY_SPAN, **options) -> StreamJob:
+def _without_expired(joined: DataFrame, span: timedelta) -> DataFrame:
+    newest = joined.where(is_whole()).agg(F.max("played_at")).scalar()
+    # An end half has no time of its own, and must wait for however long its start takes.
+    return joined.where(F.coalesce(F.col("played_at") > newest - span, F.lit(True)))
+
+
+def start_replay_memory(
+    frames: DataFrame, output: str, span: timedelta = MEMORY_SPAN, purge_every: int = PURGE_EVERY, **options
+) -> StreamJob:
     """Keep the transitions that are less than ``span`` older than the newest, as frames come in any order.
 
-    The stored memory also holds the halves of transitions whose other frame has not arrived yet.
-    Each trigger joins its own halves in and drops what has expired, so its work is bounded by the
-    span rather than by the length of the log.
+    A trigger adds just its own transitions, and the halves of those whose other frame it lacks.
+    Expired ones vanish from the result at once, and from storage after ``purge_every`` triggers.
     """
-    halves = transition_halves(frames, carried=["played_at"])
-    memory = SnapshotTable(frames.sparkSession, output, halves.schema)
 
-    def unexpired(joined: DataFrame) -> Column:
-        newest = joined.where(is_whole()).agg(F.max("played_at").cast("string")).first()[0]
-        # An end half has no time of its own, and must wait for however long its start takes.
-        return F.coalesce(F.col("played_at") > utc_time(newest) - span, F.lit(True))
+    def fold(stored: DataFrame, _: Sequence[str]) -> DataFrame:
+        return _without_expired(join_halves(stored), span)
 
     def remember(arrived: DataFrame, batch: int) -> None:
-        joined = materialize(join_halves(memory.read().unionByName(arrived)))
-        memory.publish(joined.where(unexpired(joined)), batch)
+        memory.upsert(join_halves(arrived), batch)
 
+    halves = transition_halves(frames, carried=["played_at"])
+    memory = KeyedTable(frames.sparkSession, output, halves.schema, FRAME, fold, compact_every=purge_every)
     return StreamJob(for_each_batch(halves, remember, output, **options), lambda: whole_transitions(memory.read()))
 
 
@@ -50,13 +55,12 @@ def draw_mini_batches(
     The order is that of a seeded hash of each transition's key, so it is the same for any layout of
     the input. Only hashes under a cut a little above the share are sorted; the cut rises if too few are.
     """
-    ticket = F.xxhash64(F.lit(seed), *FRAME)
-    rows = materialize(transitions.withColumn("ticket", ticket))
+    rows = materialize(transitions.withColumn("ticket", F.xxhash64(F.lit(seed), *FRAME)))
     total = rows.count()
     wanted = math.ceil(total * share)
 
-    margin = 6 * math.sqrt(wanted) + 1
-    while (shortlist := rows.where(F.col("ticket") / 2.0**64 + 0.5 <= (wanted + margin) / max(total, 1))).count() < wanted:
+    expected_rank, margin = (F.col("ticket") / 2.0**64 + 0.5) * total, 6 * math.sqrt(wanted) + 1
+    while (shortlist := rows.where(expected_rank <= wanted + margin)).count() < wanted:
         margin *= 2
 
     drawn = number_rows(shortlist, ["ticket", *FRAME], "draw_no").where(F.col("draw_no") < wanted)

@@ -25,7 +25,10 @@ ITERATIONS = 8
 RIDGE = 1e-3
 
 # Each term of the polynomial, as the screen components that it multiplies.
-TERMS = [list(term) for degree in range(DEGREE + 1) for term in combinations_with_replacement(range(SCREEN_WIDTH), degree)]
+TERMS = [
+    list(term) for degree in range(DEGREE + 1) for term in combinations_with_replacement(range(SCREEN_WIDTH), degree)
+]
+
 # Screens are clipped to this many standard deviations, since a cubic runs away outside the data.
 SCREEN_RANGE = 4.0
 
@@ -40,11 +43,11 @@ class QFunction:
 
     def terms(self, screens: np.ndarray) -> np.ndarray:
         standard = np.clip((screens - self.centre) / self.scale, -SCREEN_RANGE, SCREEN_RANGE)
-        return np.stack([standard[:, term].prod(axis=1) for term in TERMS], axis=1)
+        return np.array([standard.T[term].prod(axis=0) for term in TERMS]).T
 
     def values(self, screens: np.ndarray) -> np.ndarray:
         """Q per screen and action, summed in a fixed order so that equal screens get equal values."""
-        return (self.terms(screens)[:, None, :] * self.weights).sum(axis=2)
+        return sum(np.outer(weights, term) for weights, term in zip(self.weights.T, self.terms(screens).T)).T
 
     def apply(self, transitions: DataFrame) -> DataFrame:
         """The ``q_value`` of each transition's action and the ``best_action`` on its screen.
@@ -64,7 +67,8 @@ class QFunction:
 
     def save(self, spark: SparkSession, path: str) -> None:
         row = (self.centre.tolist(), self.scale.tolist(), self.weights.tolist())
-        publish(small_table(spark, [row], "centre array<double>, scale array<double>, weights array<array<double>>"), path)
+        schema = "centre array<double>, scale array<double>, weights array<array<double>>"
+        publish(small_table(spark, [row], schema), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QFunction":
@@ -75,7 +79,8 @@ def _moments(batch: pa.RecordBatch, previous: QFunction, discount: float) -> np.
     """Per action, the weighted products of all terms and the target with each other."""
     going_on = to_numpy(batch["next_screen"].is_valid())
     target = to_numpy(batch["reward"]).astype(np.float64)
-    target[going_on] += discount * previous.values(to_matrix(batch["next_screen"].drop_null(), SCREEN_WIDTH)).max(axis=1)
+    next_screens = to_matrix(batch["next_screen"].drop_null(), SCREEN_WIDTH)
+    target[going_on] += discount * previous.values(next_screens).max(axis=1)
     columns = np.column_stack([previous.terms(to_matrix(batch["screen"], SCREEN_WIDTH)), target])
     weighted, actions = columns * to_numpy(batch["count"])[:, None], to_numpy(batch["action_no"])
     return np.stack([weighted[actions == action].T @ columns[actions == action] for action in range(ACTIONS)])

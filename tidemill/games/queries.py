@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.folders import scratch_folder
-from tidemill.games import memory, q_function, returns, transitions, values
+from tidemill.games import memory, q_function, returns, scores, transitions, values
 from tidemill.plans.lineage import materialize
 from tidemill.sinks.tables import publish
-from tidemill.sources.replay import Replay
+from tidemill.sources.replay import play_table
 from tidemill.sources.tables import read_table
 
 
@@ -51,6 +51,13 @@ def agent_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     return returns.compare_agents(episodes)
 
 
+def episode_scores_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each episode's frames and score as they stream in, every frame counted once by custom state."""
+    columns = [*transitions.FRAME, "reward", "game_over"]
+    start = partial(scores.start_scoreboard, output=scratch_folder(spark, "scoreboard"))
+    return play_table(spark, tables, "game_frames", start, "played_at", columns)
+
+
 def value_iteration(spark: SparkSession, tables: str) -> DataFrame:
     """Each state's value after ten Bellman updates, and how much the last one moved it."""
     state_values = values.ValueIteration(_transitions(spark, tables)).advance(values.UPDATES)
@@ -70,9 +77,9 @@ def bellman_targets(spark: SparkSession, tables: str) -> DataFrame:
 
 def replay_memory_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The replay memory of the last seven days' transitions after all frames have streamed in."""
-    frames = _frames(spark, tables).drop("screen", "agent_version")
+    columns = [*transitions.FRAME, *transitions.CHOICE, "played_at", "reward", "game_over"]
     start = partial(memory.start_replay_memory, output=scratch_folder(spark, "replay-memory"))
-    return Replay.by_arrival(frames, "played_at").play(start)
+    return play_table(spark, tables, "game_frames", start, "played_at", columns)
 
 
 def replay_sample(spark: SparkSession, tables: str) -> DataFrame:

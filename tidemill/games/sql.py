@@ -53,6 +53,11 @@ SELECT agent_version, count(*) AS episodes, count(*) FILTER (finished) AS finish
 FROM episodes GROUP BY agent_version
 """
 
+EPISODE_SCORES = f"""{_LOG}
+SELECT episode_id, count(*) AS frames, sum(reward)::BIGINT AS score, bool_or(game_over) AS finished
+FROM frames GROUP BY episode_id
+"""
+
 _TEN_UPDATES = "values_0 AS (SELECT DISTINCT state_id, 0::DOUBLE AS state_value FROM steps)" + "".join(
     f""",
     values_{done + 1} AS MATERIALIZED (

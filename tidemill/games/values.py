@@ -9,7 +9,7 @@ from tidemill.games.returns import DISCOUNT
 from tidemill.games.transitions import CHOICE, FRAME, count_outcomes
 from tidemill.operators.joins import SaltedRows, join_lookup
 from tidemill.plans.lineage import Iterations, materialize
-from tidemill.plans.parallelism import planned_once
+from tidemill.plans.parallelism import loop_partitions, planned_once
 from tidemill.sinks.tables import publish_all
 from tidemill.sources.tables import small_table
 
@@ -31,14 +31,16 @@ class ValueIteration:
     def __init__(self, transitions: DataFrame, discount: float = DISCOUNT):
         self.discount, self.updates = discount, 0
         self.values = small_table(transitions.sparkSession, [], "state_id bigint, state_value double")
-        self._outcomes = SaltedRows(materialize(count_outcomes(transitions)), ["next_state_id"])
+        outcomes = materialize(count_outcomes(transitions))
+        self._partitions = loop_partitions(transitions.sparkSession, outcomes.count())
+        self._outcomes = SaltedRows(outcomes, ["next_state_id"], self._partitions)
         self._stored = Iterations()
 
     def _update(self, values: DataFrame) -> DataFrame:
         ahead = values.selectExpr("state_id AS next_state_id", "state_value AS next_value")
         returns = f"total_reward + {self.discount!r}D * transitions * coalesce(next_value, 0D)"
         return (
-            self._outcomes.join(ahead.hint("merge"), "left")
+            self._outcomes.join(ahead.hint("shuffle_hash"), "left")
             .groupBy(*CHOICE)
             .agg(F.expr(f"sum({returns}) / sum(transitions) AS worth"))
             .groupBy("state_id")
@@ -55,10 +57,10 @@ class ValueIteration:
             after = self.values
             for _ in range(min(UPDATES_PER_PLAN, updates - done)):
                 before, after = after, self._update(after)
-            earlier = before.selectExpr("state_id", "state_value AS earlier").hint("merge")
+            earlier = before.selectExpr("state_id", "state_value AS earlier").hint("shuffle_hash")
             change = F.col("state_value") - F.coalesce("earlier", F.lit(0.0))
             compared = after.join(earlier, "state_id", "left").withColumn("last_change", change).drop("earlier")
-            with planned_once(compared.sparkSession):
+            with planned_once(compared.sparkSession, self._partitions):
                 self.values = self._stored.advance(compared)
         self.updates += updates
         return self.values

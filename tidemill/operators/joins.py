@@ -26,18 +26,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast_join(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    lookup = lookup.hint("merge")
     return rows.join(lookup, key, how) if rows.isStreaming else SaltedRows(rows, key).join(lookup, how)
 
 
 def absent_from(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` a history lacks, one per key.
+    """The distinct rows whose ``key`` a history lacks.
 
     A long history is first narrowed to the keys of a small batch, so it is scanned but not shuffled.
     """
     seen, keys = history.select(key), rows.select(key)
     if not is_known_small(seen) and fits_broadcast_join(keys):
         seen = seen.join(F.broadcast(keys), key, "left_semi")
-    return rows.dropDuplicates([key]).join(seen, key, "left_anti")
+    return rows.distinct().join(seen, key, "left_anti")
 
 
 class SaltedRows:
@@ -47,15 +48,19 @@ class SaltedRows:
     There are at most as many hot keys as shuffle partitions, which bounds their broadcast.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: Sequence[str], partitions: int | None = None):
         self._rows, self._key = rows, list(key)
         self._hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
-        partitions = shuffle_partitions(rows.sparkSession)
-        sample = rows.select(self._hash.alias("hash")).sample(KEY_SAMPLE_SHARE, seed=0)
+        partitions = partitions or shuffle_partitions(rows.sparkSession)
+        self._hot = self._find_hot_keys(partitions) if partitions > 1 else []
+
+    def _find_hot_keys(self, partitions: int) -> list[tuple[int, int]]:
+        """The hash of each key that fills more than one partition, and how many it fills."""
+        sample = self._rows.select(self._hash.alias("hash")).sample(KEY_SAMPLE_SHARE, seed=0)
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(partitions + 1))
         total = counts.pop(None, 0)
         parts = {hashed: math.ceil(count * partitions / total) for hashed, count in counts.items()}
-        self._hot = [(hashed, count) for hashed, count in parts.items() if count > 1]
+        return [(hashed, count) for hashed, count in parts.items() if count > 1]
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         parts = small_table(rows.sparkSession, self._hot, "_hash bigint, _parts int")

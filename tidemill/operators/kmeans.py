@@ -21,6 +21,9 @@ POINTS_PER_SHARD = 8192
 SAME_DIRECTION = 1e-12
 MAX_LOCAL_PASSES = 100
 MAX_DISTRIBUTED_PASSES = 20
+
+# Passes end when at most this share of the points changes sides: within one shard, and over all shards.
+LOCALLY_SETTLED_SHARE = 0.005
 SETTLED_SHARE = 0.02
 
 
@@ -48,7 +51,7 @@ def _seed_centres(points: np.ndarray, count: int, random: np.random.Generator) -
 
 
 def _lloyd(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move the centres until no point changes sides, but never so far that a centre loses all points."""
+    """Move the centres until few points change sides, but never so far that a centre loses all points."""
     nearest = _nearest(points, centres)
     for _ in range(MAX_LOCAL_PASSES):
         moved = unit_rows(_cluster_sums(points, nearest, len(centres)))
@@ -56,7 +59,7 @@ def _lloyd(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         if not np.bincount(nearest, minlength=len(centres)).all():
             break
         centres = moved
-        if np.array_equal(earlier, nearest):
+        if np.count_nonzero(earlier != nearest) <= LOCALLY_SETTLED_SHARE * len(points):
             break
     return centres
 

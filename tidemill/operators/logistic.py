@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tidemill.folders import VERSION, Folder, newest_version, written_aside
+from tidemill.plans.lineage import cached
+from tidemill.plans.parallelism import worthwhile_tasks
 
 
 def _with_vectors(rows: DataFrame) -> DataFrame:
@@ -29,14 +31,14 @@ class Logistic:
 
         Examples have a ``label`` of 0 or 1 and optionally a ``weight``.
         """
-        if examples.isEmpty():
-            return cls(None)
         solver = LogisticRegression(
             family="binomial", regParam=2 * penalty, standardization=False, maxIter=iterations, tol=tolerance
         )
         if "weight" in examples.columns:
             solver.setWeightCol("weight")
-        return cls(solver.fit(_with_vectors(examples)))
+        with cached(examples):
+            count = examples.count()
+            return cls(solver.fit(_with_vectors(examples.coalesce(worthwhile_tasks(count)))) if count else None)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace the features by the probability of label 1, which is one half without a model."""

@@ -79,15 +79,14 @@ def exact_neighbours(queries: DataFrame, candidates: DataFrame, count: int) -> D
     return top_per_group(found.drop("excluded"), key, order, count)
 
 
-def _search_tables(points: DataFrame, sample: np.ndarray, tables: range, count: int) -> DataFrame:
-    """Sort the points by one random-hyperplane signature per table and search each one's surroundings.
+def _sign(points: DataFrame, sample: np.ndarray, tables: range) -> DataFrame:
+    """Each point once per hash table, with a ``signature`` of the table's number and random-hyperplane bits.
 
-    The planes pass through the sample's mean and follow its spread. Every point meets a fixed
-    number of others, so a crowd of near copies costs no more than as many scattered points.
+    The planes pass through the mean of a sample of unit vectors and follow its spread.
     """
-    centre = sample.mean(axis=0)
-    planes = {table: np.random.default_rng(table).normal(size=(SIGNATURE_BITS, len(sample))) @ (sample - centre) for table in tables}
-    bit_values = 1 << np.arange(SIGNATURE_BITS)
+    centre, bit_values = sample.mean(axis=0), 1 << np.arange(SIGNATURE_BITS)
+    mixtures = {table: np.random.default_rng(table).normal(size=(SIGNATURE_BITS, len(sample))) for table in tables}
+    planes = {table: mixture @ (sample - centre) for table, mixture in mixtures.items()}
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,8 +95,18 @@ def _search_tables(points: DataFrame, sample: np.ndarray, tables: range, count:
                 signatures = (table << SIGNATURE_BITS) + (offsets @ normals.T > 0) @ bit_values
                 yield batch.append_column("signature", pa.array(signatures))
 
+    return points.mapInArrow(sign, "id bigint, vector array<double>, signature bigint")
+
+
+def _search_surroundings(signed: DataFrame, count: int) -> DataFrame:
+    """Sort the points by signature and find each one's best among those that come to lie around it.
+
+    Every point meets a fixed number of others, so a crowd of near copies costs no more than as many
+    scattered points.
+    """
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in regroup(batches, 4 * TILE_ROWS):
+        for part in regroup(batches, TILE_ROWS):
             ids, vectors = to_numpy(part["id"]), unit_rows(to_matrix(part["vector"]))
             rows, columns = [], []
             for start in range(0, len(ids), QUERIES_PER_PRODUCT):
@@ -106,36 +115,40 @@ def _search_tables(points: DataFrame, sample: np.ndarray, tables: range, count:
                 rows.append(start + np.repeat(np.arange(len(best)), best.shape[1]))
                 columns.append(first + best.ravel())
             rows, columns = np.concatenate(rows), np.concatenate(columns)
-            yield pa.record_batch({"id": ids[rows], "neighbour": ids[columns], "cosine": row_dots(vectors[rows], vectors[columns])})
+            cosines = row_dots(vectors[rows], vectors[columns])
+            yield pa.record_batch({"id": ids[rows], "neighbour": ids[columns], "cosine": cosines})
 
-    signed = points.mapInArrow(sign, "id bigint, vector array<double>, signature bigint")
-    ordered = signed.repartitionByRange(wide_partitions(points.sparkSession), "signature", "id")
-    found = ordered.sortWithinPartitions("signature", "id").mapInArrow(search, "id bigint, neighbour bigint, cosine double")
-    return found.where(F.col("id") != F.col("neighbour"))
+    ranges = signed.repartitionByRange(wide_partitions(signed.sparkSession), "signature", "id")
+    ordered = ranges.sortWithinPartitions("signature", "id")
+    return ordered.mapInArrow(search, "id bigint, neighbour bigint, cosine double").where("id <> neighbour")
 
 
-def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.9) -> tuple[DataFrame, float]:
-    """Up to ``count`` near points for each point (a bigint ``id`` and a ``vector``), and the estimated recall.
+def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.9) -> DataFrame:
+    """Up to ``count`` near points for each point, which is a bigint ``id`` and a ``vector``.
 
     Sorted locality-sensitive hashing costs the same for every point. Hash tables are added in waves
     until a few probe points, whose true neighbours are found exactly, show the wanted ``recall``.
+    Points that are very few, or too scattered for hashing to get there, are searched exactly.
     """
     points = materialize(points.select("id", "vector"))
+
+    def search_exactly(asking: DataFrame) -> DataFrame:
+        return exact_neighbours(asking.withColumn("excluded", F.array("id")), points, count)
+
     probes = materialize(points.orderBy(F.xxhash64("id")).limit(PROBES))
-    exact = exact_neighbours(probes.withColumn("excluded", F.array("id")), points, count)
     sample = probes.toArrow()["vector"]
     if len(sample) < PROBES:
-        return exact, 1.0
+        return search_exactly(points)
 
-    truth = materialize(exact.groupBy("id").agg(F.min("cosine").alias("least")))
-    stored, best, reached = Iterations(), None, 0.0
+    truth = materialize(search_exactly(probes).groupBy("id").agg(F.min("cosine").alias("least")))
+    stored, best = Iterations(), None
     for wave in range(MAX_WAVES):
         tables = range(wave * TABLES_PER_WAVE, (wave + 1) * TABLES_PER_WAVE)
-        found = _search_tables(points, unit_rows(to_matrix(sample)), tables, count)
+        found = _search_surroundings(_sign(points, unit_rows(to_matrix(sample)), tables), count)
         found = found if best is None else found.unionByName(best.drop("place"))
         distinct = found.repartition("id").dropDuplicates(["id", "neighbour"])
         best = stored.advance(top_per_group(distinct, ["id"], [F.desc("cosine"), "neighbour"], count))
         hits = best.join(F.broadcast(truth), "id").where(F.col("cosine") >= F.col("least") - 10**-TIE_DECIMALS)
-        if (reached := hits.count() / (PROBES * count)) >= recall:
-            break
-    return best, reached
+        if hits.count() >= recall * PROBES * count:
+            return best
+    return search_exactly(points)

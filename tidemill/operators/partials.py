@@ -43,7 +43,8 @@ def reduce_partitions(
     while count > fan_in:
         count = -(-count // fan_in)
         parent = (F.spark_partition_id() / fan_in).cast("int").alias("parent")
-        partials = partials.select("partial", parent).repartitionById(count, "parent").mapInArrow(next_level, "partial binary")
+        siblings = partials.select("partial", parent).repartitionById(count, "parent")
+        partials = siblings.mapInArrow(next_level, "partial binary")
     return merged(row.partial for row in partials.collect())
 
 

@@ -1,4 +1,4 @@
-"""Latest rows, top rows, row numbers and running sums that never gather a whole group in one task."""
+"""Latest rows, top rows, row numbers, running sums and successors that never gather a whole group in one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -78,3 +78,16 @@ def running_sum(rows: DataFrame, value: str, order: Order, name: str, group: Seq
     else:
         summed = summed.withColumn("_offset", _sum_of_earlier_ranges(ranges, F.col(value)))
     return summed.select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
+
+
+def following_value(rows: DataFrame, value: str, order: Order, name: str, group: Sequence[str]) -> DataFrame:
+    """Add the next row's ``value`` within each group, as ``lead`` does; null in a group's last row.
+
+    A large group is cut into sorted ranges, and each range borrows the first row of the one after it.
+    """
+    ranges = _sorted_ranges(rows, [*group, *order])
+    last_of_previous = {"_range": F.lag("_range").over(Window.orderBy("_range")), "_place": F.lit(_PLACE_MASK)}
+    borrowed = ranges.where(F.col("_place") == 0).withColumns(last_of_previous)
+    following = F.lead(value).over(Window.partitionBy(*group, "_range").orderBy("_place"))
+    extended = ranges.unionByName(borrowed).withColumn(name, following)
+    return extended.where(F.col("_place") != _PLACE_MASK).select(*rows.columns, name)

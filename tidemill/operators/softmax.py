@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.vectors import vector_width
 from tidemill.plans.lineage import cached
+from tidemill.plans.parallelism import worthwhile_tasks
 from tidemill.sinks.tables import publish, read_published
 from tidemill.sources.tables import small_table
 
@@ -42,13 +43,15 @@ class Softmax:
             family="multinomial", regParam=2 * penalty, standardization=False, maxIter=iterations, tol=tolerance
         )
         with cached(examples.select(array_to_vector(F.col(features)).alias("features"), label)) as vectors:
-            labels = sorted(row[0] for row in vectors.select(label).distinct().take(MAX_LABELS + 1))
+            counts = dict(vectors.groupBy(label).count().take(MAX_LABELS + 1))
+            labels = sorted(counts)
             if len(labels) > MAX_LABELS:
                 raise ValueError(f"{label} has more than {MAX_LABELS} values, too many for a softmax")
             if len(labels) < 2:
                 weights = np.zeros((len(labels), vector_width(examples, features)))
                 return cls(labels, weights, np.zeros(len(labels)), label_type)
-            model = solver.fit(vectors.select("features", label_index(label, labels)))
+            indexed = vectors.select("features", label_index(label, labels))
+            model = solver.fit(indexed.coalesce(worthwhile_tasks(sum(counts.values()))))
         return cls(labels, model.coefficientMatrix.toArray(), model.interceptVector.toArray(), label_type)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:

@@ -20,7 +20,13 @@ MAX_PRODUCTS = 60
 def _product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, count: int) -> np.ndarray:
     """A matrix of ``count`` rows, given by its cells, times a dense one."""
     rows, columns = rows.astype(np.intp), columns.astype(np.intp)
-    return np.stack([np.bincount(rows, values * vector[columns], count) for vector in dense.T.copy()], axis=1)
+    result, terms = np.empty((dense.shape[1], count)), np.empty(len(values))
+    for place, vector in enumerate(dense.T):
+        # One buffer serves all vectors, since fresh memory would cost more than the arithmetic.
+        vector.take(columns, out=terms, mode="clip")
+        terms *= values
+        result[place] = np.bincount(rows, terms, count)
+    return result.T
 
 
 class SymmetricMatrix:

@@ -1,6 +1,6 @@
 """The size check that stands before every broadcast of data that can grow."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,21 +27,27 @@ def _payload_bytes(value: str, kind: T.DataType) -> str:
     return "0"
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of the rows, from one pass that shuffles a single number per task."""
-    fixed = ROW_OVERHEAD_BYTES + FIELD_BYTES * len(rows.schema)
-    payloads = [_payload_bytes(f"`{field.name}`", field.dataType) for field in rows.schema]
-    return rows.selectExpr(f"coalesce(sum({fixed}L + {' + '.join(payloads)}), 0)").first()[0]
+def row_bytes(schema: T.StructType) -> Column:
+    """The bytes that a row of these columns takes in memory."""
+    fixed = ROW_OVERHEAD_BYTES + FIELD_BYTES * len(schema)
+    payloads = [_payload_bytes(f"`{field.name}`", field.dataType) for field in schema]
+    return F.expr(" + ".join([f"{fixed}L", *payloads]))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    return measured_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Measure the rows against the limit, in one pass that shuffles a single number per task."""
+    measured = rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
+    return measured <= broadcast_limit(rows.sparkSession)
 
 
 def is_known_small(rows: DataFrame) -> bool:
-    """Tell whether the size of the rows' files already passes Spark's own check for a broadcast join."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Tell whether the size of the rows' files already passes Spark's own check for a broadcast join.
+
+    That estimate ignores how far ``explode`` multiplies rows, so it is not trusted for such plans.
+    """
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
+    threshold = min(spark._jconf.autoBroadcastJoinThreshold(), broadcast_limit(spark))
+    return plan.stats().sizeInBytes() <= threshold and "Generate " not in plan.toString()
 
 
 def fits_broadcast_join(rows: DataFrame) -> bool:
@@ -50,5 +56,5 @@ def fits_broadcast_join(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if its size allows; otherwise the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast_join(rows) else rows
+    """Mark a join side for broadcast if its size allows, and for a shuffle join otherwise."""
+    return F.broadcast(rows) if fits_broadcast_join(rows) else rows.hint("merge")

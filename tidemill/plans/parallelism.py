@@ -1,9 +1,11 @@
 """Keeping all cores busy."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from contextvars import copy_context
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,10 @@ from tidemill.session import is_local, session_settings
 SPLIT_BYTES = 128 << 20
 CONCURRENT_JOBS = 8
 
+# In a loop, a task with fewer rows costs more to start than to run; one with more may outgrow its memory.
+LEAST_ROWS_PER_TASK = 25_000
+MOST_ROWS_PER_TASK = 4_000_000
+
 
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
@@ -31,23 +37,37 @@ def wide_partitions(spark: SparkSession) -> int:
     return cores(spark) if is_local(spark) else max(cores(spark), shuffle_partitions(spark))
 
 
-def planned_once(spark: SparkSession) -> AbstractContextManager[None]:
-    """Run a long chain of like stages as one job, where adaptive execution would plan again after each."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(wide_partitions(spark))}
+def worthwhile_tasks(row_count: int) -> int:
+    """The most tasks that pay off when so many rows are read again and again."""
+    return max(1, row_count // LEAST_ROWS_PER_TASK)
+
+
+def loop_partitions(spark: SparkSession, row_count: int) -> int:
+    """The partition count for a loop that shuffles so many rows in every step."""
+    return max(min(worthwhile_tasks(row_count), wide_partitions(spark)), math.ceil(row_count / MOST_ROWS_PER_TASK))
+
+
+def planned_once(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Run a long chain of like stages as one job, without planning and compiling again after each."""
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
     return session_settings(spark, settings)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, stored: DataFrame | None = None) -> DataFrame:
     """Deal a small scan out to all cores by a unique key, ahead of work that is heavy per row.
 
     Input with a file or a full split for every core is returned as it is, so large tables never
-    pay for this shuffle.
+    pay for this shuffle. A stream is judged by the ``stored`` table that it follows.
     """
     spark = rows.sparkSession
-    files, tasks = rows.inputFiles(), cores(spark)
+    files, tasks = (rows if stored is None else stored).inputFiles(), cores(spark)
     if not files or len(files) >= tasks:
         return rows
-    if sum(Folder(spark, file).size() for file in files) >= tasks * SPLIT_BYTES:
+    if sum(Folder(spark, unquote(file)).size() for file in files) >= tasks * SPLIT_BYTES:
         return rows
     return rows.repartition(tasks, *key)
 

@@ -24,9 +24,8 @@ def build_session(name: str = "tidemill", settings: Mapping[str, str] | None = N
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether all tasks run in this machine's own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    """Tell whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

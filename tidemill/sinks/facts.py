@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemill.folders import Folder
 from tidemill.operators.joins import absent_from
-from tidemill.sinks.tables import AppendTable
+from tidemill.sinks.tables import BATCH, AppendTable
+from tidemill.sources.tables import read_partitions
 
 
 @dataclass(frozen=True)
@@ -20,30 +22,62 @@ class FactColumns:
 
 
 class FactStore:
-    """Facts in a Parquet folder divided by date. Rows with the same id must be copies.
+    """Facts in a Parquet folder, as ``<date>=.../batch=...``. Rows with the same id must be copies.
 
     The stored ids are the memory of what has been seen, so a stream needs neither a watermark nor
-    state that grows for ever. A copy has the date of its original, so a batch is compared only with
-    the ids of the dates that it touches.
+    state that grows for ever. A copy has the date of its original, so a batch lists and reads only
+    the dates that it touches, however long the history is.
+
+    A batch is first written whole under ``_batches``, which settles its content, and is then moved
+    out date by date. An interrupted move is completed by :meth:`recover` or by the same batch again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, columns: FactColumns):
-        self._columns = columns
-        self.table = AppendTable(spark, path, StructType(list(schema)).add(columns.date, "date"), [columns.date])
+        self._spark, self._folder, self._columns = spark, Folder(spark, path), columns
+        dated = StructType(list(schema)).add(columns.date, "date")
+        self._schema = StructType(list(dated)).add(BATCH, "long")
+        self._written = AppendTable(spark, f"{path}/_batches", dated, [columns.date])
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        fact_id, date = self._columns.id, self._columns.date
-        dated = rows.withColumn(date, F.col(self._columns.time).cast("date"))
-        if not self.table.batches():
-            return dated.dropDuplicates([fact_id])
-        dates = [row[date] for row in dated.select(date).distinct().collect()]
-        return absent_from(self.table.read().where(F.col(date).isin(dates)), dated, fact_id)
+    def batches(self) -> list[int]:
+        return self._written.batches()
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store the facts of a batch that the store lacks."""
-        if not self.table.folder(batch).exists():
-            self.table.append(self._unseen(rows), batch)
+        if not self._written.folder(batch).exists():
+            self._written.append(self._unseen(rows), batch)
+        self._move_to_dates(batch)
+
+    def recover(self) -> None:
+        """Complete the last batch, in case the run that wrote it was interrupted."""
+        for batch in self.batches()[-1:]:
+            self._move_to_dates(batch)
 
     def added_by(self, batch: int) -> DataFrame:
         """The facts that a batch was the first to bring; the same ones if the batch is repeated."""
-        return self.table.read([batch])
+        return self._read(self._folder.matching(f"{self._columns.date}=*/{BATCH}={batch}")).drop(BATCH)
+
+    def read_numbered(self) -> DataFrame:
+        """All facts, each with its date and the ``batch`` that brought it."""
+        return self._read(self._folder.matching(f"{self._columns.date}=*"))
+
+    def read(self) -> DataFrame:
+        return self.read_numbered().drop(BATCH)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return read_partitions(self._spark, self._folder.path, folders, self._schema)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        fact_id, date = self._columns.id, self._columns.date
+        dated = rows.withColumn(date, F.col(self._columns.time).cast("date"))
+        stored = set(self._folder.values(date))
+        if not stored:
+            return dated.distinct()
+        touched = {day for (day,) in dated.select(date).distinct().select(F.col(date).cast("string")).collect()}
+        history = self._read([f"{self._folder.path}/{date}={day}" for day in sorted(stored & touched)])
+        return absent_from(history, dated, fact_id)
+
+    def _move_to_dates(self, batch: int) -> None:
+        date, written = self._columns.date, self._written.folder(batch)
+        for day in written.values(date):
+            target = Folder(self._spark, f"{self._folder.path}/{date}={day}/{BATCH}={batch}")
+            Folder(self._spark, f"{written.path}/{date}={day}").move_to(target)

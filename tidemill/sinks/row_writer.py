@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tidemill.folders import Folder
 
 WRITE_BUFFER_BYTES = 1 << 20
+_JSON = json.JSONEncoder(default=str)
 
 
 class TransactionalWriter(ABC):
@@ -81,7 +82,7 @@ class JsonFolderWriter(TransactionalWriter):
         self._output = self._files.open_output_stream(self._attempt, buffer_size=WRITE_BUFFER_BYTES)
 
     def process(self, row: Row) -> None:
-        self._output.write(f"{json.dumps(row.asDict(), default=str)}\n".encode())
+        self._output.write(f"{_JSON.encode(row.asDict())}\n".encode())
 
     def commit(self) -> None:
         self._output.close()

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.folders import VERSION, Folder, attempt_folder, newest_version, written_aside
-from tidemill.operators.joins import join_lookup
 from tidemill.operators.ranking import latest_per_key
 from tidemill.plans.parallelism import concurrently
+from tidemill.sources.tables import read_partitions
 
 BATCH = "batch"
 Schema = StructType | str
@@ -60,10 +60,7 @@ class AppendTable:
         """The rows of the given batches, by default all, with their batch's number as the last column."""
         batches = self.batches() if batches is None else batches
         schema = StructType(list(self.schema)).add(self._number, "long")
-        if not batches:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{self._name(batch)}" for batch in batches)).select(*schema.names)
+        return read_partitions(self.spark, self.path, [f"{self.path}/{self._name(batch)}" for batch in batches], schema)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         return self.read_numbered(batches).drop(self._number)
@@ -120,9 +117,9 @@ class SnapshotTable:
         return self._versions.next_batch() - 1
 
     def publish(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Store a version, by default the next; return false if it is stored already."""
+        """Store a version, by default the next; return false if it or a newer one is stored already."""
         version = self._versions.next_batch() if version is None else version
-        if not self._versions.append(rows, version):
+        if version <= self.version() or not self._versions.append(rows, version):
             return False
         self._written.append(version)
         while len(self._written) > self._keep:
@@ -174,6 +171,7 @@ class KeyedTable:
 
     An upsert writes only its changes, so its cost does not grow with the table. Reading folds the
     changes into the last compacted state, which is renewed after every ``compact_every`` batches.
+    Unless they are kept as a log, the changes that this object wrote go one compaction later.
     """
 
     def __init__(
@@ -184,29 +182,47 @@ class KeyedTable:
         key: Sequence[str],
         fold: Fold = last_write_wins,
         compact_every: int = 16,
+        keep_changes: bool = False,
     ):
         self.changes = AppendTable(spark, f"{path}/changes", schema)
         self._compacted = SnapshotTable(spark, f"{path}/compacted", schema)
-        self._key, self._fold, self._compact_every = list(key), fold, compact_every
+        self._key, self._fold = list(key), fold
+        self._compact_every, self._keep_changes = compact_every, keep_changes
+        self._written: list[int] = []
 
-    def _changes_after(self, version: int) -> list[int]:
-        return [batch for batch in self.changes.batches() if batch > version]
+    def has_applied(self, batch: int) -> bool:
+        return self.changes.folder(batch).exists() or batch <= self._compacted.version()
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> bool:
         """Apply a batch, by default the next; return false if it has been applied already."""
         batch = self.changes.next_batch() if batch is None else batch
-        if not self.changes.append(changes, batch):
+        version = self._compacted.version()
+        if batch <= version or not self.changes.append(changes, batch):
             return False
-        pending = self._changes_after(self._compacted.version())
-        if len(pending) >= self._compact_every:
-            self._compacted.publish(self.read(), pending[-1])
+        if not self._keep_changes:
+            self._written.append(batch)
+        if batch - version >= self._compact_every:
+            self._compacted.publish(self.read(), batch)
+            while self._written and self._written[0] <= version:
+                self.changes.folder(self._written.pop(0)).remove()
         return True
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those whose key columns agree with a row of it."""
+    def unfolded(self) -> DataFrame:
+        """The compacted rows and all changes since, each with its ``batch``."""
         version = self._compacted.version()
-        compacted = self._compacted.read(version).withColumn(BATCH, F.lit(version))
-        rows = compacted.unionByName(self.changes.read_numbered(self._changes_after(version)))
-        if matching is not None:
-            rows = join_lookup(rows, matching, matching.columns, "left_semi")
-        return self._fold(rows, self._key).select(*self.changes.schema.names)
+        changes = self.changes.read_numbered([batch for batch in self.changes.batches() if batch > version])
+        if version < 0:
+            return changes
+        return changes.unionByName(self._compacted.read(version).withColumn(BATCH, F.lit(version)))
+
+    def read(self) -> DataFrame:
+        return self._fold(self.unfolded(), self._key).select(*self.changes.schema.names)
+
+
+def read_keyed(spark: SparkSession, path: str, key: Sequence[str], fold: Fold = last_write_wins) -> DataFrame:
+    """The current rows of a keyed table whose schema the reader does not know."""
+    batches = Folder(spark, f"{path}/changes").numbered(BATCH)
+    if not batches:
+        raise FileNotFoundError(f"nothing has been upserted at {path}")
+    schema = spark.read.parquet(f"{path}/changes/{BATCH}={batches[-1]}").schema
+    return KeyedTable(spark, path, schema, key, fold).read()

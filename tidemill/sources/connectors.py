@@ -8,6 +8,7 @@ from tidemill.functions.times import to_utc_time
 
 CATALOG_PREFIX = "table:"
 JDBC_PREFIX = "jdbc:"
+KAFKA_PREFIX = "kafka://"
 
 
 def parse_topics(topics: str) -> list[str]:

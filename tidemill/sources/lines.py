@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import to_utc_time
+from tidemill.sources.tables import stream_feed
 
 SOCKET_SCHEME = "socket"
+FEED_PREFIX = "feed:"
 
 
 def socket_options(address: str) -> dict[str, str]:
@@ -23,7 +25,11 @@ def stream_lines(spark: SparkSession, source: str, files_per_trigger: int | None
 
     A file's lines arrive at its modification time, which stays the same when a trigger is repeated.
     A socket cannot deliver lines again, so only a folder gives exactly-once results after a failure.
+    ``feed:<tables>#<name>`` follows a stored feed instead, whose lines also have a ``sent_at``.
     """
+    if source.startswith(FEED_PREFIX):
+        tables, _, feed = source.removeprefix(FEED_PREFIX).rpartition("#")
+        return stream_feed(spark, tables, feed, files_per_trigger)
     if urlsplit(source).scheme == SOCKET_SCHEME:
         lines = spark.readStream.format("socket").options(**socket_options(source)).load()
         arrival = F.col("timestamp")

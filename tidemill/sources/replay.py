@@ -1,17 +1,20 @@
 """Replaying stored rows through a streaming job, one delivery per trigger."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tidemill.folders import Folder, scratch_folder
 from tidemill.functions.times import epoch_micros
 from tidemill.session import session_settings
+from tidemill.sources.tables import read_table, stream_table
 from tidemill.streaming.control import AVAILABLE_NOW, NO_IDLE_TRIGGERS, UNTIL_STOPPED, StreamJob
 
 DEFAULT_DELIVERIES = 3
+StartJob = Callable[..., StreamJob]
 
 
 class Replay:
@@ -53,7 +56,7 @@ class Replay:
         while self.waiting and self.waiting[0] <= last:
             self.release()
 
-    def play(self, start: Callable[..., StreamJob]) -> DataFrame:
+    def play(self, start: StartJob) -> DataFrame:
         """Run ``start(stream, trigger=...)`` over all deliveries and return the job's result.
 
         The job runs without idle triggers while more is known to follow. It is then stopped, and
@@ -70,3 +73,20 @@ class Replay:
                 query.stop()
         self.release()
         return start(self.stream, trigger=AVAILABLE_NOW).finish()
+
+
+def play_table(
+    spark: SparkSession, tables: str, name: str, start: StartJob, arrival: str, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Stream some ``columns`` of a stored table, by default all, through a job in several triggers.
+
+    A table of many files is followed where it lies, a share of its files per trigger. Only one with
+    too few files for that is copied into deliveries, by its ``arrival`` column.
+    """
+    stored = read_table(spark, tables, name)
+    columns, files = list(columns or stored.columns), len(stored.inputFiles())
+    if files >= DEFAULT_DELIVERIES:
+        stream = stream_table(spark, tables, name, files_per_trigger=math.ceil(files / DEFAULT_DELIVERIES))
+        return start(stream.select(*columns), trigger=AVAILABLE_NOW).finish()
+    replay = Replay.by_arrival(stored.select(*dict.fromkeys([*columns, arrival])), arrival)
+    return replay.play(lambda stream, trigger: start(stream.select(*columns), trigger=trigger))

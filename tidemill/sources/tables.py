@@ -18,6 +18,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema).coalesce(1)
 
 
+def read_partitions(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Some partition folders of the table at ``path``, without listing the files of the others."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
@@ -40,6 +47,6 @@ def read_feed(spark: SparkSession, tables: str, feed: str) -> DataFrame:
     return read_table(spark, tables, "feed_lines").where(F.col("feed") == feed)
 
 
-def stream_feed(spark: SparkSession, tables: str, feed: str) -> DataFrame:
+def stream_feed(spark: SparkSession, tables: str, feed: str, files_per_trigger: int | None = None) -> DataFrame:
     """The lines of one feed as a stream."""
-    return stream_table(spark, tables, "feed_lines").where(F.col("feed") == feed)
+    return stream_table(spark, tables, "feed_lines", files_per_trigger).where(F.col("feed") == feed)

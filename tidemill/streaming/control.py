@@ -16,12 +16,17 @@ UNTIL_STOPPED = "0 seconds"
 
 NO_IDLE_TRIGGERS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# Reporting the number of state rows costs a read before every write, so it is off unless asked for.
+_STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+COUNT_STATE_ROWS = {_STATE_ROWS_SETTING: "true"}
+
 # State lives off the heap and on disk, and each trigger uploads only its changes.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _STATE_ROWS_SETTING: "false",
 }
 
 # Hadoop keeps checksums of local files itself, and its default way to rename them starts a process per file.
@@ -70,6 +75,8 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint that it keeps inside ``output``.
 
+    ``trigger`` is ``AVAILABLE_NOW``, ``UNTIL_STOPPED`` or an interval; ``settings`` hold for this query only.
+
     Results and checkpoint share a folder because batch numbers mean nothing without their
     checkpoint. Spark refuses an output ``mode`` that the query or the sink cannot support.
     """

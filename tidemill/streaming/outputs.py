@@ -1,12 +1,14 @@
 """The ways in which a streaming result reaches storage. ``options`` are those of ``start_query``."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.folders import Folder, scratch_scope
-from tidemill.plans.lineage import cached
+from tidemill.plans.lineage import cached, materialize
 from tidemill.plans.parallelism import cores
 from tidemill.sinks.facts import FactColumns, FactStore
 from tidemill.sinks.row_writer import TransactionalWriter
@@ -33,14 +35,17 @@ def publish_whole(
     result: DataFrame,
     output: str,
     view: str | None = None,
+    order: Sequence[str] = (),
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     **options,
 ) -> StreamJob:
     """Replace a stored table with the whole result after every trigger.
 
-    ``present`` is a last step that streams cannot express, such as numbering rows. With ``view``,
-    the session's SQL sees the newest result under that name; unlike the memory sink's, the rows
-    behind the name stay in distributed storage.
+    With an ``order``, a cached copy is sorted: a sort reads its input twice, and inside the stream it
+    would update the state twice as well. ``present`` is a last step that streams cannot express.
+
+    With ``view``, the session's SQL sees the newest result under that name. Unlike the memory sink's,
+    the rows behind the name stay in distributed storage.
     """
     table = SnapshotTable(result.sparkSession, output, present(result).schema)
 
@@ -49,8 +54,9 @@ def publish_whole(
             table.read().createOrReplaceTempView(view)
 
     def replace(rows: DataFrame, batch: int) -> None:
-        if not table.publish(present(rows), batch):
-            consume(rows)
+        with cached(rows) if order else nullcontext():
+            if not table.publish(present(rows.orderBy(*order) if order else rows), batch):
+                consume(rows)
         refresh_view()
 
     refresh_view()
@@ -129,8 +135,8 @@ def show_on_console(result: DataFrame, output: str, mode: str, rows: int = 20, *
     """
 
     def show(batch_rows: DataFrame, batch: int) -> None:
-        with cached(batch_rows):
-            print(f"Batch {batch}: {batch_rows.count()} rows")
-            batch_rows.show(rows, truncate=False)
+        stored = materialize(batch_rows.withColumn("_place", F.monotonically_increasing_id()))
+        print(f"Batch {batch}: {stored.count()} rows")
+        stored.orderBy("_place").drop("_place").show(rows, truncate=False)
 
     return for_each_batch(result, show, output, mode, **options)

@@ -2,13 +2,16 @@
 
 import threading
 from collections.abc import Collection
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
+from tidemill.session import session_settings
 from tidemill.sinks.tables import AppendTable
 from tidemill.sources.tables import small_table
+from tidemill.streaming.control import COUNT_STATE_ROWS
 
 EVENT_SCHEMA = """
     query_name string, run_id string, event string, trigger_no bigint, input_rows bigint,
@@ -19,25 +22,28 @@ END_EVENT_WAIT_SECONDS = 60
 
 
 class ProgressLog(StreamingQueryListener):
-    """Writes the ``started``, ``progress`` and ``ended`` events of the named queries to a table.
+    """Writes the ``started``, ``progress`` and ``ended`` events of the named queries, by default all, to a table.
 
     Use it as a context manager around the queries' lives. Events are written in groups of
     ``flush_every``, so a long-running query does not pile them up in memory. ``observed`` holds
     the values that a query computes with ``DataFrame.observe``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, names: Collection[str], flush_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, names: Collection[str] = (), flush_every: int = 100):
         self._session, self._names, self._flush_every = spark, set(names), flush_every
+        self._settings = ExitStack()
         self._table = AppendTable(spark, path, EVENT_SCHEMA)
         self._running: dict[str, str] = {}
         self._unwritten: list[dict] = []
         self._changed = threading.Condition()
 
     def __enter__(self) -> "ProgressLog":
+        self._settings.enter_context(session_settings(self._session, COUNT_STATE_ROWS))
         self._session.streams.addListener(self)
         return self
 
     def __exit__(self, *failure) -> None:
+        self._settings.close()
         # Events arrive in order but on another thread, so a query's log is whole once it has ended.
         with self._changed:
             complete = self._changed.wait_for(lambda: not self._running, END_EVENT_WAIT_SECONDS)
@@ -51,9 +57,9 @@ class ProgressLog(StreamingQueryListener):
         return self._table.read()
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        if event.name in self._names:
+        if not self._names or event.name in self._names:
             with self._changed:
-                self._running[str(event.runId)] = event.name
+                self._running[str(event.runId)] = event.name or str(event.id)
                 self._record(str(event.runId), "started")
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:

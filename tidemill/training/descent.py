@@ -36,7 +36,8 @@ class Descent:
         """
 
         def start(ids: np.ndarray) -> np.ndarray:
-            return np.column_stack([START_RANGE * hashed_uniforms(ids, width, self.seed), np.full(len(ids), START_HISTORY)])
+            weights = START_RANGE * hashed_uniforms(ids, width, self.seed)
+            return np.column_stack([weights, np.full(len(ids), START_HISTORY)])
 
         state, losses = Weights.generate(blocks.sparkSession, count, start, width + 4), []
         for number in range(self.passes):

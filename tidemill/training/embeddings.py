@@ -57,7 +57,8 @@ def _text_blocks(encoded: DataFrame, shared_ids: range = range(0)) -> DataFrame:
 def _cell_blocks(cells: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         for part in regroup(batches, EXAMPLES_PER_BLOCK):
-            ids, words = np.unique(np.column_stack([to_numpy(part["low"]), to_numpy(part["high"])]), return_inverse=True)
+            pairs = np.column_stack([to_numpy(part["low"]), to_numpy(part["high"])])
+            ids, words = np.unique(pairs, return_inverse=True)
             weights = to_numpy(part["weight"]).astype(np.float32)
             trust = np.minimum(weights / FULLY_TRUSTED_WEIGHT, 1) ** 0.75
             yield Block(ids, {"words": words.astype(np.int32), "target": np.log(weights), "trust": trust})
@@ -98,14 +99,16 @@ class Trainer:
         words = index_words(word_statistics(texts), self.min_occurrences)
         table = words.select("word", F.array("word_index", "idf").alias("values"))
         encoded = map_tokens(texts, table, 2, indexes_and_idfs, "tokens array<int>, idfs array<double>")
-        gate_ids = range(words.count(), words.count() + len(OFFSETS))
-        return self._fit(objectives.global_context, _text_blocks(encoded, gate_ids), words, output, len(gate_ids))
+        first_gate = words.count()
+        blocks = _text_blocks(encoded, shared_ids=range(first_gate, first_gate + len(OFFSETS)))
+        return self._fit(objectives.global_context, blocks, words, output, gates=len(OFFSETS))
 
     def _fit(
-        self, objective: Objective, blocks: DataFrame, words: DataFrame, output: str, extra_rows: int = 0, biases: int = 0
+        self, objective: Objective, blocks: DataFrame, words: DataFrame, output: str, gates: int = 0, biases: int = 0
     ) -> DataFrame:
+        """Learn a row per word and per gate; each half of a row is a vector followed by its ``biases``."""
         size, half = self.dimensions, self.dimensions + biases
-        weights, losses = self.descent.minimise(objective, blocks, words.count() + extra_rows, 2 * half)
+        weights, losses = self.descent.minimise(objective, blocks, words.count() + gates, 2 * half)
         publish(small_table(words.sparkSession, enumerate(losses, 1), "pass_no int, loss double"), f"{output}/losses")
         summed = weights.map(lambda rows: rows[:, :size] + rows[:, half : half + size]).to_frame()
         named = words.join(summed.toDF("word_index", "vector"), "word_index")

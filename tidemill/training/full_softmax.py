@@ -86,8 +86,10 @@ class SoftmaxSkipGram:
             result[tile.arrays["contexts"], size:] = pairs.T @ centres[:, :size]
             return result
 
-        extended = self._weights.map(lambda rows, seen, logs: np.hstack([rows, seen[:, -1:], logs]), observed, normalisers)
-        return extended.sweep(self._tiles, expect, 2 * size)
+        def with_pairs_and_normaliser(rows: np.ndarray, seen: np.ndarray, logs: np.ndarray) -> np.ndarray:
+            return np.hstack([rows, seen[:, -1:], logs])
+
+        return self._weights.map(with_pairs_and_normaliser, observed, normalisers).sweep(self._tiles, expect, 2 * size)
 
     def _losses(self, observed: Weights, normalisers: Weights) -> Weights:
         """Per centre word, the summed loss of its pairs and their number."""
@@ -100,16 +102,17 @@ class SoftmaxSkipGram:
 
     def cross_entropy(self) -> DataFrame:
         """Per centre word with pairs: the entropy of its contexts, the model's cross-entropy, and the gap."""
-        count = F.col("value")
-        spread = mirror(self._pairs).groupBy(F.col("word").alias("id")).agg(
-            F.sum(count).alias("pairs"),
-            F.when(F.count("*") > 1, F.log(F.sum(count)) - F.sum(count * F.log(count)) / F.sum(count)).otherwise(0.0).alias("entropy"),
-        )
+        count, pairs = F.col("value"), F.sum("value")
+        entropy = F.when(F.count("*") > 1, F.log(pairs) - F.sum(count * F.log(count)) / pairs).otherwise(0.0)
+        centres = mirror(self._pairs).groupBy(F.col("word").alias("id"))
         losses = self._losses(self._observed(), self._log_normalisers()).to_frame()
-        cross_entropy = F.col("row")[0] / F.col("pairs")
-        divergence = F.greatest(cross_entropy - F.col("entropy"), F.lit(0.0))
-        report = spread.join(losses, "id").join(self._words, "id")
-        return report.select("word", "pairs", "entropy", cross_entropy.alias("cross_entropy"), divergence.alias("divergence"))
+        return (
+            centres.agg(pairs.alias("pairs"), entropy.alias("entropy"))
+            .join(losses, "id")
+            .join(self._words, "id")
+            .select("word", "pairs", "entropy", (F.col("row")[0] / F.col("pairs")).alias("cross_entropy"))
+            .withColumn("divergence", F.greatest(F.col("cross_entropy") - F.col("entropy"), F.lit(0.0)))
+        )
 
     def step(self, step_size: float) -> float | None:
         """Move all vectors against the exact gradient; return the mean loss before the move."""
@@ -127,7 +130,8 @@ class SoftmaxSkipGram:
         return float(loss / pairs)
 
     def vectors(self) -> DataFrame:
-        halves = [F.slice("row", 1 + half * self._size, self._size).alias(name) for half, name in enumerate(["in_vec", "out_vec"])]
+        size = self._size
+        halves = [F.slice("row", 1, size).alias("in_vec"), F.slice("row", size + 1, size).alias("out_vec")]
         return self._words.join(self._weights.to_frame(), "id").select("word", *halves)
 
 

@@ -18,7 +18,7 @@ OFFSETS = [offset for offset in range(-REACH, REACH + 1) if offset]
 NEGATIVES = 5
 SHARED_NOISE_WORDS = 64
 TOKENS_PER_STEP = 512
-CELLS_PER_STEP = 4096
+CELLS_PER_STEP = 1024
 
 Arrays = Mapping[str, np.ndarray]
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.corpus.queries import read_texts
+from tidemill.corpus.tokens import read_texts
 from tidemill.folders import scratch_folder
 from tidemill.sources.tables import read_table
 from tidemill.training import full_softmax, senses
@@ -35,7 +35,7 @@ def global_context_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def word_sense_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """A skip-gram vector for each sense of each word."""
-    return senses.train_sense_vectors(*_texts_and_vectors(spark, tables), scratch_folder(spark, "senses"))
+    return senses.train_sense_vectors(*_texts_and_vectors(spark, tables), scratch_folder(spark, "senses"), Trainer())
 
 
 def skipgram_cross_entropy(spark: SparkSession, tables: str) -> DataFrame:

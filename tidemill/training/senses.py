@@ -26,7 +26,7 @@ def relabel(texts: DataFrame, senses: DataFrame) -> DataFrame:
     return marked.select("article_id", tokens.alias("tokens"))
 
 
-def train_sense_vectors(texts: DataFrame, word_vectors: DataFrame, output: str, trainer: Trainer = Trainer()) -> DataFrame:
+def train_sense_vectors(texts: DataFrame, word_vectors: DataFrame, output: str, trainer: Trainer) -> DataFrame:
     """Cluster the contexts, relabel the corpus and train skip-gram vectors on it.
 
     Publishes the ``centres``, the relabelled ``corpus`` and the lookup table ``senses``, which it

@@ -20,7 +20,9 @@ def _publish_values(spark: SparkSession, values: np.ndarray, output: str) -> Non
     publish(table, f"{output}/singular_values")
 
 
-def svd_word_vectors(texts: DataFrame, output: str, rank: int = RANK, min_occurrences: int = MIN_OCCURRENCES) -> DataFrame:
+def svd_word_vectors(
+    texts: DataFrame, output: str, rank: int = RANK, min_occurrences: int = MIN_OCCURRENCES
+) -> DataFrame:
     """Decompose the capped co-occurrence counts of frequent words; publish ``vectors`` and ``singular_values``."""
     words = index_words(count_words(texts), min_occurrences)
     counts = half_matrix(encode(texts, words), REACH, value=F.lit(1))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.corpus.queries import read_texts
+from tidemill.corpus.tokens import read_texts
 from tidemill.folders import scratch_folder
 from tidemill.functions.vectors import has_direction
 from tidemill.operators.neighbours import approximate_neighbours
@@ -49,7 +49,7 @@ def document_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def similar_articles_approx(spark: SparkSession, tables: str) -> DataFrame:
     """About the five nearest articles of each article, found without comparing all pairs."""
     vectors = document_vectors(spark, tables).where(has_direction(F.col("vector")))
-    found, _ = approximate_neighbours(vectors.withColumnRenamed("article_id", "id"), similarity.NEIGHBOURS)
+    found = approximate_neighbours(vectors.withColumnRenamed("article_id", "id"), similarity.NEIGHBOURS)
     return found.select("id", "place", "neighbour", "cosine").toDF("article_id", "place", "neighbour_id", "cosine")
 
 

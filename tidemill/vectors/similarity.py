@@ -48,8 +48,8 @@ def solve_analogies(word_vectors: DataFrame) -> DataFrame:
     targets = questions.where(F.col("word_a") != F.col("word_c")).withColumns(
         {"vector": add(subtract(F.col("b"), F.col("a")), F.col("c")), "excluded": F.array("word_a", "word_b", "word_c")}
     )
-    answers = exact_neighbours(materialize(targets.drop("a", "b", "c").where(has_direction(F.col("vector")))), points, 1)
-    return answers.select(
+    answerable = materialize(targets.drop("a", "b", "c").where(has_direction(F.col("vector"))))
+    return exact_neighbours(answerable, points, 1).select(
         "word_a", "word_c", "word_b", "relation_name", F.col("neighbour").alias("answer"), "cosine", "expected"
     )
 
