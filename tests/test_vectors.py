@@ -22,7 +22,7 @@ JOINS = [
     (queries.context_vectors, sql.CONTEXT_VECTORS),
     (queries.cbow_context_sums, sql.CONTEXT_SUMS),
 ]
-HAS_DIRECTION = "list_dot_product(vector, vector) > 0"
+HAS_DIRECTION = "(list_min(vector) <> 0 OR list_max(vector) <> 0)"
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED + JOINS, ids=by_query_name)

@@ -17,6 +17,7 @@ from tidemill.streaming.outputs import append_to_files, publish_whole, upsert_ch
 # By default Spark judges lateness by the watermark of the trigger before, which chained stateful
 # steps need. These jobs have one such step and judge by the current trigger's watermark.
 CURRENT_WATERMARK_RULE = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+COUNT_KEY = ["window_start", "word"]
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,7 @@ def count_in_windows(lines: DataFrame, windows: Windows, *extra: Column) -> Data
 
 def start_all_windows(lines: DataFrame, output: str, windows: Windows, ordered: bool = False, **options) -> StreamJob:
     """Publish every window after every trigger. No window is closed, so any late line still counts."""
-    present = (lambda counts: counts.orderBy("window_start", "word")) if ordered else None
-    return publish_whole(count_in_windows(lines, windows), output, present=present, **options)
+    return publish_whole(count_in_windows(lines, windows), output, order=COUNT_KEY if ordered else (), **options)
 
 
 def start_finished_windows(lines: DataFrame, output: str, windows: Windows, **options) -> StreamJob:
@@ -64,7 +64,7 @@ def changed_window_counts(lines: DataFrame, output: str, windows: Windows) -> tu
     """
     delivery = [F.max("drop_no").alias("drop_no")] if "drop_no" in lines.columns else []
     counts = count_in_windows(lines, windows, *delivery)
-    return counts, KeyedTable(lines.sparkSession, output, counts.schema, ["window_start", "word"], keep_changes=True)
+    return counts, KeyedTable(lines.sparkSession, output, counts.schema, COUNT_KEY, keep_changes=True)
 
 
 def start_changed_windows(lines: DataFrame, output: str, windows: Windows, **options) -> StreamJob:

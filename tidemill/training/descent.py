@@ -16,9 +16,8 @@ Objective = Callable[[Arrays, np.ndarray, np.random.Generator], Iterator[Step]]
 START_RANGE = 0.1
 START_HISTORY = 0.01
 
-# The mean of many blocks' moves is calmer than any one of them, so it is followed further. Below a
-# factor of 2 this cannot leave a word further from its optimum than it started.
-MERGED_STRIDE = 1.8
+# After its weights, a block answers per row: gradient history, uses, loss and examples.
+_BOOKKEEPING_COLUMNS = 4
 
 
 @dataclass(frozen=True)
@@ -31,38 +30,38 @@ class Descent:
         """Learn ``count`` rows of ``width`` weights from a random start; also return each pass's mean loss.
 
         In a pass, every block runs AdaGrad over its own examples on its own copy of the rows that
-        it uses. A row then takes the mean move of those blocks, so a rare word is not diluted by
-        the blocks that lack it. A row's gradient history travels with it as a last column.
+        it uses. A row then takes the mean of the blocks' moves, weighted by how often each used it,
+        so a rare word is not diluted. A row's gradient history travels with it as a last column.
         """
-
-        def start(ids: np.ndarray) -> np.ndarray:
-            weights = START_RANGE * hashed_uniforms(ids, width, self.seed)
-            return np.column_stack([weights, np.full(len(ids), START_HISTORY)])
-
-        state, losses = Weights.generate(blocks.sparkSession, count, start, width + 4), []
+        widest, losses = width + _BOOKKEEPING_COLUMNS, []
+        state = Weights.generate(blocks.sparkSession, count, partial(_start, width, self.seed), widest)
         for number in range(self.passes):
-            outcome = state.sweep(blocks, partial(_learn, objective, self.rate, [self.seed, number]), width + 4)
+            outcome = state.sweep(blocks, partial(_learn, objective, self.rate, [self.seed, number]), widest)
             loss, examples = outcome.total(lambda sums: sums[:, -2:].sum(axis=0))
             losses.append(float(loss / examples) if examples else 0.0)
             state = state.map(_merge_moves, outcome)
         return state.map(lambda rows: rows[:, :-1]), losses
 
 
+def _start(width: int, seed: int, ids: np.ndarray) -> np.ndarray:
+    return np.column_stack([START_RANGE * hashed_uniforms(ids, width, seed), np.full(len(ids), START_HISTORY)])
+
+
 def _learn(objective: Objective, rate: float, seed: list[int], block: Block, state: np.ndarray) -> np.ndarray:
-    """Per row of one block: the change of its state, a 1, and equal shares of the loss and the examples."""
+    """Per row of one block: its change times its uses, those uses, and equal shares of loss and examples."""
     weights = np.pad(state[:, :-1], [(0, 1), (0, 0)]).astype(np.float32)
-    history, totals = np.append(state[:, -1], np.inf), np.zeros(2)
+    history, uses, totals = np.append(state[:, -1], np.inf), np.zeros(len(weights)), np.zeros(2)
     for step in objective(block.arrays, weights, np.random.default_rng([*seed, block.number])):
-        touched, places = np.unique(step.rows, return_inverse=True)
+        touched, places, counts = np.unique(step.rows, return_inverse=True, return_counts=True)
         gradient = sum_rows_by(places, step.gradient, len(touched))
         history[touched] += row_dots(gradient, gradient) / gradient.shape[1]
         weights[touched] -= gradient * (rate / np.sqrt(history[touched]))[:, None]
+        uses[touched] += counts
         totals += step.loss, step.examples
-    change = np.column_stack([weights, history])[:-1] - state
-    return np.hstack([change, np.tile([1, *totals / len(state)], (len(state), 1))])
+    change, uses = np.column_stack([weights, history])[:-1] - state, uses[:-1, None]
+    return np.hstack([change * uses, uses, np.tile(totals / len(state), (len(state), 1))])
 
 
 def _merge_moves(state: np.ndarray, outcome: np.ndarray) -> np.ndarray:
-    blocks = np.maximum(outcome[:, -3:-2], 1)
-    mean_change = outcome[:, :-3] / blocks
-    return state + np.hstack([mean_change[:, :-1] * np.minimum(blocks, MERGED_STRIDE), mean_change[:, -1:]])
+    changes, uses = outcome[:, :-3], outcome[:, -3:-2]
+    return state + changes / np.maximum(uses, 1)

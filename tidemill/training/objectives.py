@@ -131,7 +131,7 @@ def log_cooccurrence(block: Arrays, weights: np.ndarray, random: np.random.Gener
     """Dot products plus biases fit the logarithms of co-occurrence weights (Pennington et al. 2014).
 
     Each half of a row ends in its bias. A cell stands for both orders of its two ``words``, has a
-    ``target``, and counts as much as its ``trust``.
+    ``target``, and counts as much as its ``trust``. The loss is half the squared error.
     """
     order = random.permutation(len(block["target"]))
     for cells in np.array_split(order, -(-len(order) // CELLS_PER_STEP)):
@@ -143,4 +143,5 @@ def log_cooccurrence(block: Arrays, weights: np.ndarray, random: np.random.Gener
         error = trust * (fitted - target)
         inputs[..., -1] = outputs[..., -1] = 1
         gradient = np.concatenate([error[..., None] * partners, (error[..., None] * inputs)[::-1]], axis=2)
-        yield Step(rows.ravel(), gradient.reshape(rows.size, -1), (error * (fitted - target)).sum(), 2 * trust.sum())
+        loss = (error * (fitted - target)).sum() / 2
+        yield Step(rows.ravel(), gradient.reshape(rows.size, -1), loss, 2 * trust.sum())
