@@ -18,6 +18,46 @@ from tidemill.sources.connectors import read_location
 
 ONCE = ["--trigger", "available-now"]
 
+# Commands that only hand their arguments to a job whose results are tested with its package.
+WIRED_STREAMS = [
+    "feeds count {inbox} {output} --console",
+    "feeds top-words {inbox} {output} --words 1",
+    "feeds count-windows feed:{tables}#words {output} --time sent_at --mode update",
+    "feeds people {inbox} {output}",
+    "devices type-averages {readings} {output}",
+    "devices strong-signals {readings} {output} --above 5",
+    "devices alarms {readings} {tables}/device_types.parquet {output}",
+    "devices export {readings} {output}/store {output}",
+    "cars intake {tables} {tables}/car_brands.parquet {output}",
+    "ads limit-claims {tables} {output}",
+    "ads store-events {tables} {output}",
+    "ads hourly-stats {tables} {output}",
+    "ads reach {tables} {output} --error 0.05",
+    "ads attribute-clicks {tables} {output} --seconds 60",
+    "ads balances {tables} {output}",
+    "text track-cooccurrence {tables} {output} --reach 2",
+    "games remember {tables} {output} --days 1",
+    "games scoreboard {tables} {output}",
+]
+WIRED_BATCHES = [
+    "feeds count-at-rest {inbox} {output}",
+    "feeds audit-watermark {tables}",
+    "devices ask {readings} {output}",
+    "cars repair {tables}/car_facts.parquet {output} sync-1.4",
+    "cars as-of {tables}/car_facts.parquet 2024-03-15 {output}",
+    "ads settle {tables} {output}",
+    "ads predict-clicks {tables} {output}",
+    "text decompose {tables} {output} --rank 3",
+    "text find-topics {tables} {output} --rank 3",
+    "models sense-vectors {tables} {output} --passes 1",
+    "models improve {tables} {output} --steps 1",
+    "models softmax {tables} {output}",
+    "models tag-names {tables} {output}",
+    "models sentiment {tables} {output}",
+    "games policy {tables} {output} --tolerance 100",
+    "games fit-q-function {tables} {output}",
+]
+
 
 @pytest.fixture
 def tidemill(spark):
@@ -39,6 +79,15 @@ def test_every_command_and_query_says_what_it_does():
     assert all(function.__doc__ for function in [*commands, *QUERIES.values()])
 
 
+@pytest.mark.parametrize("command", WIRED_STREAMS + WIRED_BATCHES, ids=lambda command: "-".join(command.split()[:2]))
+def test_command_runs_its_job_and_shows_rows(tidemill, odd_tables, inbox, output, capsys, command):
+    places = {"tables": odd_tables, "inbox": inbox, "output": output, "readings": f"feed:{odd_tables}#device_socket"}
+    arguments = [argument.format(**places) for argument in command.split()]
+    tidemill("--show", 1, *arguments, *(ONCE if command in WIRED_STREAMS else []))
+    header, *rows = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+    assert header and rows
+
+
 def test_a_running_count_is_logged_and_open_to_sql(spark, tidemill, inbox, tmp_path, output, capsys):
     tidemill("--progress", tmp_path / "log", "feeds", "count", inbox, output, *ONCE)
     tidemill("--show", 1, "tables", "sql", "SELECT word FROM counts WHERE word_count = 2", f"counts={output}")

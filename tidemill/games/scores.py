@@ -1,8 +1,8 @@
 """A live scoreboard of the episodes, from frames that arrive in any order and any number of times.
 
 No built-in aggregate sums each frame once, and ``dropDuplicates`` would keep a state row per frame.
-The custom state here is one bit per frame, kept per span of frames so that a long episode spreads
-over many tasks.
+The custom state here is one bit per frame, in tiles of neighbouring episodes and frame numbers: short
+episodes share the cost of a Python call, and a long one spreads over many tasks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,37 +17,35 @@ from tidemill.sinks.tables import KeyedTable, add_up
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import upsert_changes
 
-SPAN_FRAMES = 1024
+TILE_EPISODES = 64
+TILE_FRAMES = 256
 _GAINS = "episode_id bigint, frames bigint, score bigint, endings bigint"
 
 
-def _count_new_frames(key: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the frames that one span sees for the first time add to their episode."""
-    bitmap = state.get[0] if state.exists else bytes(SPAN_FRAMES // 8)
+def _count_new_frames(_: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the frames that one tile sees for the first time add to their episodes."""
+    bitmap = state.get[0] if state.exists else bytes(TILE_EPISODES * TILE_FRAMES // 8)
     seen = np.unpackbits(np.frombuffer(bitmap, np.uint8))
-    gains = {"frames": 0, "score": 0, "endings": 0}
     for frames in arrived:
-        places, firsts = np.unique(frames["place"], return_index=True)
-        new = firsts[seen[places] == 0]
-        seen[places] = 1
-        gains["frames"] += len(new)
-        gains["score"] += int(frames["reward"].to_numpy()[new].sum())
-        gains["endings"] += int(frames["game_over"].to_numpy()[new].sum())
-    if gains["frames"]:
-        state.update((np.packbits(seen).tobytes(),))
-        yield pd.DataFrame([{"episode_id": key[0], **gains}])
+        new = frames[seen[frames["place"]] == 0].drop_duplicates("place")
+        seen[new["place"]] = 1
+        yield new.groupby("episode_id", as_index=False)[["frames", "score", "endings"]].sum()
+    state.update((np.packbits(seen).tobytes(),))
 
 
 def start_scoreboard(frames: DataFrame, output: str, **options) -> StreamJob:
     """Keep each episode's number of ``frames``, its ``score`` and whether it has ``finished``."""
+    row, column = F.pmod("episode_id", F.lit(TILE_EPISODES)), F.pmod("frame_no", F.lit(TILE_FRAMES))
     placed = frames.select(
+        (F.col("episode_id") - row).alias("first_episode"),
+        (F.col("frame_no") - column).alias("first_frame"),
+        (row * TILE_FRAMES + column).alias("place"),
         "episode_id",
-        F.floor(F.col("frame_no") / SPAN_FRAMES).alias("span"),
-        F.pmod("frame_no", F.lit(SPAN_FRAMES)).alias("place"),
-        F.coalesce("reward", F.lit(0)).alias("reward"),
-        "game_over",
+        F.lit(1).cast("bigint").alias("frames"),
+        F.coalesce("reward", F.lit(0)).cast("bigint").alias("score"),
+        F.col("game_over").cast("bigint").alias("endings"),
     )
-    gains = placed.groupBy("episode_id", "span").applyInPandasWithState(
+    gains = placed.groupBy("first_episode", "first_frame").applyInPandasWithState(
         _count_new_frames, _GAINS, "seen binary", "update", GroupStateTimeout.NoTimeout
     )
     totals = KeyedTable(frames.sparkSession, output, _GAINS, ["episode_id"], add_up)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.plans.broadcasts import fits_broadcast_join, is_known_small
@@ -51,28 +51,29 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, key: Sequence[str], partitions: int | None = None):
         self._rows, self._key = rows, list(key)
         self._hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
-        partitions = partitions or shuffle_partitions(rows.sparkSession)
-        self._hot = self._find_hot_keys(partitions) if partitions > 1 else []
+        self._hot = self._find_hot_keys(partitions or shuffle_partitions(rows.sparkSession))
+        if self._hot is not None:
+            # A row's part follows from its content, so that a retried task agrees with the first attempt.
+            self._rows = self._with_salt(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_parts")).cast("int"))
 
-    def _find_hot_keys(self, partitions: int) -> list[tuple[int, int]]:
+    def _find_hot_keys(self, partitions: int) -> DataFrame | None:
         """The hash of each key that fills more than one partition, and how many it fills."""
+        if partitions == 1:
+            return None
         sample = self._rows.select(self._hash.alias("hash")).sample(KEY_SAMPLE_SHARE, seed=0)
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(partitions + 1))
         total = counts.pop(None, 0)
         parts = {hashed: math.ceil(count * partitions / total) for hashed, count in counts.items()}
-        return [(hashed, count) for hashed, count in parts.items() if count > 1]
+        hot = [(hashed, count) for hashed, count in parts.items() if count > 1]
+        return small_table(self._rows.sparkSession, hot, "_hash bigint, _parts int") if hot else None
 
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
-        parts = small_table(rows.sparkSession, self._hot, "_hash bigint, _parts int")
-        return rows.join(F.broadcast(parts), self._hash == F.col("_hash"), "left").drop("_hash").fillna({"_parts": 1})
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(self._hot), self._hash == F.col("_hash"), "left").fillna({"_parts": 1})
+        return marked.withColumn("_salt", salt).drop("_hash", "_parts")
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join to a table with few rows per key, which are repeated for every part of a hot key."""
-        if not self._hot:
+        if self._hot is None:
             return self._rows.join(lookup, self._key, how)
-        # A row's part follows from its content, so that a retried task agrees with the first attempt.
-        own_part = F.pmod(F.xxhash64(*self._rows.columns), F.col("_parts")).cast("int")
-        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        scattered = self._with_parts(self._rows).withColumn("_salt", own_part).drop("_parts")
-        repeated = self._with_parts(lookup).withColumn("_salt", every_part).drop("_parts")
-        return scattered.join(repeated, [*self._key, "_salt"], how).drop("_salt")
+        repeated = self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        return self._rows.join(repeated, [*self._key, "_salt"], how).drop("_salt")
