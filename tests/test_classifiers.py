@@ -74,6 +74,12 @@ def test_sentiment_is_mostly_right_on_held_out_articles(spark, tables, sample_ta
         assert np.mean([row.predicted == row.sentiment for row in tests]) >= 0.72
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_sentiment_with_a_single_label_predicts_that_label(spark, odd_tables, output, label):
+    articles = read_table(spark, odd_tables, "articles").withColumn("sentiment", F.lit(label))
+    assert set(rows_of(sentiment.classify_sentiment(articles, output), "positive_probability")) == {(label,)}
+
+
 def test_sentiment_ignores_case_and_held_out_labels(spark, odd_tables, output):
     articles, answer = read_table(spark, odd_tables, "articles"), ["article_id", "positive_probability"]
     flipped = articles.withColumn("sentiment", F.expr("IF(article_id % 5 = 0, 1 - sentiment, sentiment)"))

@@ -111,7 +111,7 @@ def test_an_interrupt_stops_the_stream(spark, tidemill, inbox, output, monkeypat
     def interrupt(*_):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(cli.StreamingQuery, "awaitTermination", interrupt)
+    monkeypatch.setattr(cli.StreamingQuery, "isActive", property(interrupt))
     tidemill("devices", "count", inbox, output, expect=cli.INTERRUPTED)
     assert not spark.streams.active
 

@@ -4,15 +4,16 @@ from contextlib import suppress
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.streams import deliveries
 from tidemill.session import session_settings
+from tidemill.sinks.row_writer import JsonFolderWriter
 from tidemill.sources.tables import small_table
-from tidemill.streaming.control import STATE_DEFAULTS, await_all, start_query
-from tidemill.streaming.outputs import append_to_files, publish_whole, show_on_console
+from tidemill.streaming.control import STATE_DEFAULTS, await_end, start_query
+from tidemill.streaming.outputs import append_to_files, deliver_rows, publish_whole, show_on_console
 from tidemill.streaming.progress import ProgressLog
 
 WORDS = "word string, sent timestamp, received timestamp"
@@ -60,7 +61,7 @@ def test_a_query_starts_only_in_the_modes_that_it_supports(spark, tmp_path, kind
     result, started = build(spark.readStream.schema(WORDS).parquet(str(tmp_path / "empty"))), set()
     for mode in ("append", "complete", "update"):
         with suppress(AnalysisException):
-            await_all(start_query(result, lambda writer: writer.format("noop"), str(tmp_path / mode), mode))
+            await_end(start_query(result, lambda writer: writer.format("noop"), str(tmp_path / mode), mode))
             started.add(mode)
     assert started == supported
 
@@ -77,11 +78,26 @@ def test_files_can_be_divided_by_a_column(spark, words, output):
 
 
 def test_the_console_shows_a_bounded_part_of_every_trigger(words, output, capsys):
-    await_all(show_on_console(words.groupBy("word").count().orderBy("word"), output, "complete", rows=1))
+    await_end(show_on_console(words.groupBy("word").count().orderBy("word"), output, "complete", rows=1))
     printed = capsys.readouterr().out
     assert "Batch 0: 2 rows" in printed and "dog" in printed and "owl" not in printed
 
 
+def test_rows_are_delivered_once_after_a_trigger_failed_halfway(spark, words, tmp_path, output):
+    class FailingWriter(JsonFolderWriter):
+        def process(self, row):
+            super().process(row)
+            if row.word == "owl":
+                raise OSError("made-up outage")
+
+    rows, store = words.select("word"), str(tmp_path / "store")
+    with pytest.raises(StreamingQueryException, match="outage"):
+        await_end(deliver_rows(rows, FailingWriter(store), output))
+    assert ("owl",) not in rows_of(JsonFolderWriter(store).read(spark, rows.schema))
+    await_end(deliver_rows(rows, JsonFolderWriter(store), output))
+    assert rows_of(JsonFolderWriter(store).read(spark, rows.schema)) == [("dog",), ("dog",), ("owl",)]
+
+
 def test_a_named_query_runs_at_its_interval_until_it_is_stopped(spark, words, tmp_path, output):
     with ProgressLog(spark, str(tmp_path / "log")) as log:
         query = append_to_files(words, output, name="animals", trigger="100 milliseconds").query

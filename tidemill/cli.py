@@ -20,7 +20,7 @@ from tidemill.commands import ads, cars, devices, feeds, games, models, tables,
 from tidemill.commands.discovery import public_functions
 from tidemill.folders import scratch_scope
 from tidemill.session import build_session
-from tidemill.streaming.control import StreamJob, await_all
+from tidemill.streaming.control import StreamJob, await_end
 from tidemill.streaming.progress import ProgressLog
 
 GROUPS = {
@@ -91,7 +91,7 @@ def _execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(arguments.command)}
     result = arguments.command(spark, **values)
     if isinstance(result, StreamingQuery):
-        await_all(result)
+        await_end(result)
         return
     rows = result.finish() if isinstance(result, StreamJob) else result
     if rows is not None and arguments.show:

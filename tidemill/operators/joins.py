@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.plans.broadcasts import fits_broadcast_join, is_known_small
+from tidemill.plans.broadcasts import fits_broadcast_join
+from tidemill.plans.estimates import is_costly, is_known_small
+from tidemill.plans.lineage import materialize
 from tidemill.plans.parallelism import shuffle_partitions
 from tidemill.sources.tables import small_table
 
@@ -26,19 +28,21 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast_join(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    lookup = lookup.hint("merge")
-    return rows.join(lookup, key, how) if rows.isStreaming else SaltedRows(rows, key).join(lookup, how)
+    if rows.isStreaming:
+        return rows.join(lookup.hint("merge"), key, how)
+    # Finding the hot keys reads the rows once more, which in a chain of joins would repeat all earlier ones.
+    return SaltedRows(materialize(rows) if is_costly(rows) else rows, key).join(lookup.hint("merge"), how)
 
 
 def absent_from(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The distinct rows whose ``key`` a history lacks.
+    """The rows whose ``key`` a history lacks, one per key.
 
     A long history is first narrowed to the keys of a small batch, so it is scanned but not shuffled.
     """
     seen, keys = history.select(key), rows.select(key)
     if not is_known_small(seen) and fits_broadcast_join(keys):
         seen = seen.join(F.broadcast(keys), key, "left_semi")
-    return rows.distinct().join(seen, key, "left_anti")
+    return rows.dropDuplicates([key]).join(seen, key, "left_anti")
 
 
 class SaltedRows:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemill.plans.estimates import is_known_small
+
 LIMIT_SETTING = "spark.tidemill.broadcastBytes"
 DEFAULT_LIMIT = 64 << 20
 FIELD_BYTES = 8
@@ -40,16 +42,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return measured <= broadcast_limit(rows.sparkSession)
 
 
-def is_known_small(rows: DataFrame) -> bool:
-    """Tell whether the size of the rows' files already passes Spark's own check for a broadcast join.
-
-    That estimate ignores how far ``explode`` multiplies rows, so it is not trusted for such plans.
-    """
-    spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
-    threshold = min(spark._jconf.autoBroadcastJoinThreshold(), broadcast_limit(spark))
-    return plan.stats().sizeInBytes() <= threshold and "Generate " not in plan.toString()
-
-
 def fits_broadcast_join(rows: DataFrame) -> bool:
     """Like :func:`fits_broadcast`, but without measuring what Spark would broadcast in any case."""
     return is_known_small(rows) or fits_broadcast(rows)

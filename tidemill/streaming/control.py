@@ -1,5 +1,6 @@
 """The one place where streaming queries are started and awaited."""
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ LOCAL_DISK_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-POLL_SECONDS = 1
+POLL_SECONDS = 0.02
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class StreamJob:
 
     def finish(self) -> DataFrame:
         """Wait until the query ends, raising its failure if it has one, and read the result."""
-        await_all(self.query)
+        await_end(self.query)
         return self.read()
 
     def viewed_as(self, view: Callable[[DataFrame], DataFrame]) -> "StreamJob":
@@ -87,12 +88,13 @@ def start_query(
         return writer.start(queryName=name)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for queries to end. On a failure or an interrupt, stop them all and raise it."""
-    running = list(queries)
+def await_end(query: StreamingQuery) -> None:
+    """Wait for a query to end and raise its failure, if any. An interrupt stops the query."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
-    finally:
-        for query in running:
-            query.stop()
+        # Waiting in Python rather than in the JVM lets an interrupt through without breaking the connection.
+        while query.isActive:
+            time.sleep(POLL_SECONDS)
+    except KeyboardInterrupt:
+        query.stop()
+        raise
+    query.awaitTermination()
