@@ -5,7 +5,7 @@ from os.path import commonprefix
 import pytest
 
 from tests.brute_force import Corpus
-from tests.comparison import assert_same_rows, by_query_name, read_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, by_query_name, rows_of, run_sql
 from tests.streams import deliveries, lose_last_commit
 from tidemill.corpus import cooccurrence, queries, sampling, spelling, sql
 from tidemill.corpus.tokens import tokenize
@@ -104,21 +104,21 @@ def is_one_slip(typed: str, meant: str) -> bool:
     return meant in (typed[1:], typed[1::-1] + typed[2:]) or meant[1:] in (typed, typed[1:])
 
 
-def test_spelling_suggestions_match_a_comparison_of_all_words(spark, tables):
-    counts, dictionary = Corpus(tables).counts, {row["word"] for row in read_rows(tables, "word_vectors")}
-    known = sorted(counts.keys() & dictionary, key=lambda word: (-counts[word], word))
-    expected = []
-    for word in sorted(counts.keys() - dictionary):
+def test_spelling_suggestions_match_a_comparison_of_all_words(spark, tables, sample_tables):
+    corpus = Corpus(tables)
+    counts, expected = corpus.counts, []
+    known = sorted(corpus.frequent, key=lambda word: -counts[word])
+    for word in sorted(counts.keys() - known):
         close = (other for other in known if abs(len(other) - len(word)) <= 1 and is_one_slip(word, other))
         if meant := next(close, None):
             expected.append((word, counts[word], meant, counts[meant]))
     assert rows_of(queries.spelling_suggestions(spark, tables)) == expected
+    assert expected or tables != sample_tables
 
 
 def test_each_kind_of_slip_leads_to_the_commonest_word_that_fits(spark):
     # The misspellings are made up for the test.
     meant = {"wprd": "word", "worrd": "word", "ord": "word", "wor": "work", "wodr": "word", "ecole": "école"}
-    counts = {"word": 5, "work": 9, "école": 1, "far": 1, "x" * 50_000: 1} | dict.fromkeys(meant, 1)
+    counts = {"word": 5, "work": 9, "école": 5, "far": 1, "x" * 50_000: 1} | dict.fromkeys(meant, 1)
     words = small_table(spark, counts.items(), "word string, occurrences bigint")
-    suggested = spelling.suggest_spellings(words, small_table(spark, zip(set(meant.values())), "word string"))
-    assert dict(rows_of(suggested, "word", "suggestion")) == meant
+    assert dict(rows_of(spelling.suggest_spellings(words), "word", "suggestion")) == meant

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import unit
 from tests.comparison import assert_same_rows, rows_of
 from tidemill.operators import kmeans, neighbours, partials, ranking
+from tidemill.operators.copies import thin_out_copies
 from tidemill.operators.joins import LOOKUP_JOINS, absent_from, join_lookup
 from tidemill.session import session_settings
 from tidemill.sources.tables import small_table
@@ -34,7 +35,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, without_broa
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, without_broadcasts):
     joined = join_lookup(skewed, spark.range(1000).toDF("key"), "key").withColumn("task", F.spark_partition_id())
-    assert joined.groupBy("task").count().agg(F.max("count")).first()[0] < ROWS / 3
+    assert joined.groupBy("task").count().agg(F.max("count")).first()[0] < ROWS / 4
 
 
 def test_a_lookup_join_cannot_keep_the_lookup_side(spark):
@@ -48,6 +49,13 @@ def test_absent_rows_are_found_in_a_history_too_long_to_broadcast(spark):
         assert rows_of(absent_from(spark.range(ROWS), arrived, "id")) == [(-1,), (ROWS,)]
 
 
+def test_thinning_keeps_every_row_but_few_of_its_copies(spark):
+    rows = spark.range(ROWS, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS id", "'view' AS kind")
+    thinned = thin_out_copies(rows)
+    assert_same_rows(thinned.distinct(), rows.distinct())
+    assert thinned.where("id IS NULL").count() == 2
+
+
 def test_row_numbers_continue_across_ranges(skewed):
     number = F.row_number().over(Window.orderBy(F.desc("key"), "id")).cast("bigint") - 1
     assert_same_rows(ranking.number_rows(skewed, [F.desc("key"), "id"], "n"), skewed.withColumn("n", number))
@@ -59,6 +67,12 @@ def test_running_sums_continue_across_ranges(skewed, group):
     assert_same_rows(ranking.running_sum(skewed, "amount", ["id"], "total", group), expected)
 
 
+def test_a_running_sum_spreads_the_hot_group(skewed):
+    summed = ranking.running_sum(skewed, "amount", ["id"], "total", ["key"])
+    tasks = summed.select("total", F.spark_partition_id().alias("task")).toArrow()["task"]
+    assert np.bincount(tasks).max() < ROWS / 4
+
+
 def test_following_values_reach_across_ranges(skewed):
     expected = skewed.withColumn("next", F.lead("amount").over(Window.partitionBy("key").orderBy("id")))
     assert_same_rows(ranking.following_value(skewed, "amount", ["id"], "next", ["key"]), expected)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import hour_start, to_instant
+from tidemill.operators.copies import thin_out_copies
 from tidemill.sinks.facts import FactColumns, FactStore
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import accumulate_once, for_each_batch
@@ -81,7 +82,7 @@ def attribute_clicks(
         timed = chosen.select(
             F.col("event_id").alias(f"{name}_id"), "reader_id", "claim_id", to_instant(F.col("occurred_at")).alias(time)
         )
-        distinct = timed.withWatermark(time, lateness).dropDuplicates([f"{name}_id", time])
+        distinct = thin_out_copies(timed).withWatermark(time, lateness).dropDuplicates([f"{name}_id", time])
         return distinct.withColumn("period", F.floor(F.unix_seconds(time) / seconds))
 
     views = side(is_view(), "view").withColumn("salt", F.pmod(F.hash("view_id"), F.lit(salts)))

@@ -77,9 +77,8 @@ def keyword_search(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def spelling_suggestions(spark: SparkSession, tables: str) -> DataFrame:
-    """For each word that the dictionary lacks, the commonest dictionary word one typing slip away."""
-    counted = words.count_words(read_texts(spark, tables))
-    return spelling.suggest_spellings(counted, read_table(spark, tables, "word_vectors"))
+    """For each rare word, the commonest frequent word that is one typing slip away."""
+    return spelling.suggest_spellings(words.count_words(read_texts(spark, tables)))
 
 
 def price_date_extraction(spark: SparkSession, tables: str) -> DataFrame:

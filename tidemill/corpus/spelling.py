@@ -1,12 +1,13 @@
-"""Spell checking against a dictionary, by equi-joins on patterns instead of comparing words pairwise.
+"""Spell checking with the corpus as its own dictionary, by equi-joins instead of comparing words pairwise.
 
-A pattern is a word, possibly with ``*`` in place of one letter. Only the commonest dictionary word of
+Words meet on patterns: a word, possibly with ``*`` in place of one letter. Only the commonest word of
 each pattern can be suggested, so every pattern joins one row however many words share it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.corpus.vocabulary import MIN_OCCURRENCES
 from tidemill.plans.lineage import materialize
 
 # The pattern of the word that was meant, for each slip at letter ``i`` of ``word``.
@@ -24,22 +25,21 @@ def _each_pattern(*patterns: str) -> Column:
     return F.explode(F.array_distinct(F.flatten(at_every_letter))).alias("pattern")
 
 
-def suggest_spellings(words: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """A ``suggestion`` for each counted word that the dictionary lacks, if there is one.
+def suggest_spellings(words: DataFrame, min_occurrences: int = MIN_OCCURRENCES) -> DataFrame:
+    """A ``suggestion`` for each counted word with fewer than ``min_occurrences``, if there is one.
 
-    It is the commonest counted dictionary word that differs by one wrong, extra or missing letter or
-    by two swapped neighbours; ties go to the first by code points.
+    It is the commonest of the other words that differs by one wrong, extra or missing letter or by
+    two swapped neighbours; ties go to the first by code points.
     """
-    listed = dictionary.select("word", F.lit(True).alias("listed"))
-    marked = materialize(words.join(listed, "word", "left").fillna({"listed": False}))
-    known = marked.where("listed")
+    words, is_known = materialize(words), F.col("occurrences") >= min_occurrences
+    known = words.where(is_known)
     rank = F.struct((-F.col("occurrences")).alias("rarity"), "word")
     offers = known.select(_each_pattern("word", _SLIPS["wrong letter"]), rank.alias("rank"))
     best_offers = offers.groupBy("pattern").agg(F.min("rank").alias("rank"))
 
     # A word that is longer than this is more than one slip away from every known word.
     longest = known.agg(F.max(F.length("word")) + 1).scalar()
-    doubtful = marked.where(~F.col("listed") & (F.length("word") <= longest))
+    doubtful = words.where(~is_known & (F.length("word") <= longest))
     matched = doubtful.select("word", "occurrences", _each_pattern(*_SLIPS.values())).join(best_offers, "pattern")
     best = F.min("rank")
     return matched.groupBy("word", "occurrences").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemill.operators.copies import thin_out_copies
 from tidemill.sinks.tables import KeyedTable, add_up
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import upsert_changes
@@ -45,7 +46,7 @@ def start_scoreboard(frames: DataFrame, output: str, **options) -> StreamJob:
         F.coalesce("reward", F.lit(0)).cast("bigint").alias("score"),
         F.col("game_over").cast("bigint").alias("endings"),
     )
-    gains = placed.groupBy("first_episode", "first_frame").applyInPandasWithState(
+    gains = thin_out_copies(placed).groupBy("first_episode", "first_frame").applyInPandasWithState(
         _count_new_frames, _GAINS, "seen binary", "update", GroupStateTimeout.NoTimeout
     )
     totals = KeyedTable(frames.sparkSession, output, _GAINS, ["episode_id"], add_up)

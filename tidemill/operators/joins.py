@@ -15,6 +15,9 @@ from tidemill.sources.tables import small_table
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 KEY_SAMPLE_SHARE = 0.01
 
+# Parts land in partitions by hash and on top of the ordinary keys, so they must be well below a partition's size.
+PARTS_PER_PARTITION = 8
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a large table or a stream to a static table that has few rows per key.
@@ -46,10 +49,10 @@ def absent_from(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 class SaltedRows:
-    """One side of shuffle joins, with every key that would overfill a partition cut into parts.
+    """One side of shuffle joins, with every key that would unbalance its partition cut into parts.
 
     Shares are estimated from a sample, which steers only the placement of rows, never the result.
-    There are at most as many hot keys as shuffle partitions, which bounds their broadcast.
+    There are at most ``PARTS_PER_PARTITION`` hot keys per shuffle partition, which bounds their broadcast.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], partitions: int | None = None):
@@ -61,13 +64,14 @@ class SaltedRows:
             self._rows = self._with_salt(rows, F.pmod(F.xxhash64(*rows.columns), F.col("_parts")).cast("int"))
 
     def _find_hot_keys(self, partitions: int) -> DataFrame | None:
-        """The hash of each key that fills more than one partition, and how many it fills."""
+        """The hash of each key that fills more than one part, and how many it fills."""
         if partitions == 1:
             return None
+        all_parts = PARTS_PER_PARTITION * partitions
         sample = self._rows.select(self._hash.alias("hash")).sample(KEY_SAMPLE_SHARE, seed=0)
-        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(partitions + 1))
+        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(all_parts + 1))
         total = counts.pop(None, 0)
-        parts = {hashed: math.ceil(count * partitions / total) for hashed, count in counts.items()}
+        parts = {hashed: math.ceil(count * all_parts / total) for hashed, count in counts.items()}
         hot = [(hashed, count) for hashed, count in parts.items() if count > 1]
         return small_table(self._rows.sparkSession, hot, "_hash bigint, _parts int") if hot else None
 

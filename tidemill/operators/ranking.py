@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.plans.lineage import materialize
+from tidemill.plans.parallelism import shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -44,6 +45,11 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_place": place}))
 
 
+def _task_per_range(ranges: DataFrame) -> DataFrame:
+    """Left to a window's own hashing, several ranges of a large group could meet in one task again."""
+    return ranges.repartitionById(shuffle_partitions(ranges.sparkSession), "_range")
+
+
 def _sum_of_earlier_ranges(ranges: DataFrame, value: Column) -> Column:
     """The total of ``value`` over the ranges before a row's own, from one number per range."""
     per_range = ranges.groupBy("_range").agg(F.sum(value).alias("total"))
@@ -69,12 +75,13 @@ def running_sum(rows: DataFrame, value: str, order: Order, name: str, group: Seq
     ranges = _sorted_ranges(rows, [*group, *order])
     piece = [*group, "_range"]
     within = Window.partitionBy(*piece).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranges.withColumn(name, F.sum(value).over(within))
+    summed = _task_per_range(ranges).withColumn(name, F.sum(value).over(within))
     if group:
         earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
         totals = ranges.groupBy(*piece).agg(F.sum(value).alias(value))
-        offsets = totals.select(*piece, F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias("_offset"))
-        summed = summed.join(offsets, piece)
+        # Only a range's first group can have begun in an earlier one, so this is at most a row per range.
+        offsets = totals.select(*piece, F.sum(value).over(earlier).alias("_offset")).dropna(subset="_offset")
+        summed = summed.join(F.broadcast(offsets), piece, "left").fillna({"_offset": 0})
     else:
         summed = summed.withColumn("_offset", _sum_of_earlier_ranges(ranges, F.col(value)))
     return summed.select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
@@ -89,5 +96,5 @@ def following_value(rows: DataFrame, value: str, order: Order, name: str, group:
     last_of_previous = {"_range": F.lag("_range").over(Window.orderBy("_range")), "_place": F.lit(_PLACE_MASK)}
     borrowed = ranges.where(F.col("_place") == 0).withColumns(last_of_previous)
     following = F.lead(value).over(Window.partitionBy(*group, "_range").orderBy("_place"))
-    extended = ranges.unionByName(borrowed).withColumn(name, following)
+    extended = _task_per_range(ranges.unionByName(borrowed)).withColumn(name, following)
     return extended.where(F.col("_place") != _PLACE_MASK).select(*rows.columns, name)
