@@ -52,6 +52,13 @@ def test_compaction_neither_loses_nor_repeats_a_change(spark, output, keep_chang
     assert table.changes.batches() == batches_left
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, output):
+    table = KeyedTable(spark, output, "id bigint", ["id"], compact_every=1)
+    for changes in (spark.range(100_000), ids(spark, -1), ids(spark, 0)):
+        table.upsert(changes)
+    assert names_in(f"{output}/compacted") == ["version=0"] and table.read().count() == 100_001
+
+
 def test_reading_a_table_that_was_never_written_says_so(spark, output):
     with pytest.raises(FileNotFoundError):
         read_published(spark, output)

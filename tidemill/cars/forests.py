@@ -14,7 +14,7 @@ from tidemill.folders import scratch_folder
 from tidemill.functions.splits import is_held_out
 from tidemill.operators.softmax import label_index
 from tidemill.plans.lineage import materialize
-from tidemill.plans.parallelism import concurrently, worthwhile_tasks
+from tidemill.plans.parallelism import concurrently, side_by_side, worthwhile_tasks
 from tidemill.sinks.tables import publish, read_published
 from tidemill.sources.tables import small_table
 
@@ -26,9 +26,19 @@ def _feature_vector() -> Column:
     return array_to_vector(F.array(*FEATURES).cast("array<double>")).alias("features")
 
 
-def _grouped_by_brand(rows: DataFrame) -> DataFrame:
-    """Store rows sorted by brand within each file, so that a brand's job skips the pages of the others."""
-    return materialize(rows.sortWithinPartitions("brand"))
+class CarsByBrand:
+    """Cars stored in a folder per brand, so that one brand's job reads no others.
+
+    Folders are named by a hash, because a path cannot tell every two brand names apart.
+    """
+
+    def __init__(self, cars: DataFrame):
+        self._stored = materialize(cars.withColumn("brand_hash", F.xxhash64("brand")), partition_by=["brand_hash"])
+        self.all = self._stored.drop("brand_hash")
+
+    def of(self, brand: str) -> DataFrame:
+        in_folder = self._stored.where(F.col("brand_hash") == F.xxhash64(F.lit(brand)))
+        return in_folder.where(F.col("brand") == brand).drop("brand_hash")
 
 
 @dataclass(frozen=True)
@@ -38,7 +48,7 @@ class BrandForest:
     model: RandomForestClassificationModel
 
     def predict(self, cars: DataFrame) -> DataFrame:
-        scored = self.model.transform(cars.where(F.col("brand") == self.brand).select("*", _feature_vector()))
+        scored = self.model.transform(cars.select("*", _feature_vector()))
         return scored.select(
             *cars.columns,
             F.lit(self.labels)[F.col("prediction").cast("int")].alias("predicted_model"),
@@ -55,12 +65,12 @@ class BrandForests:
     @classmethod
     def train(cls, training: DataFrame, **settings) -> "BrandForests":
         """Learn ``car_model`` from the six features; ``settings`` override ``FOREST_SETTINGS``."""
-        rows = _grouped_by_brand(training.select("brand", "car_model", *FEATURES))
+        stored = CarsByBrand(training.select("brand", "car_model", *FEATURES))
         labels = F.sort_array(F.collect_set("car_model")).alias("labels")
-        catalog = rows.groupBy("brand").agg(labels, F.count("*").alias("listings"))
+        catalog = stored.all.groupBy("brand").agg(labels, F.count("*").alias("listings"))
 
         def fit(entry: Row) -> BrandForest:
-            examples = rows.where(F.col("brand") == entry.brand).coalesce(worthwhile_tasks(entry.listings))
+            examples = stored.of(entry.brand).coalesce(worthwhile_tasks(entry.listings))
             examples = examples.select(_feature_vector(), label_index("car_model", entry.labels))
             model = RandomForestClassifier(**{**FOREST_SETTINGS, **settings}).fit(examples)
             return BrandForest(entry.brand, entry.labels, model)
@@ -73,12 +83,16 @@ class BrandForests:
 
         Each brand is scored by its own job, so that a task is sent one forest rather than all.
         """
-        spark, rows = cars.sparkSession, _grouped_by_brand(cars)
+        spark, stored = cars.sparkSession, CarsByBrand(cars)
         has_forest = F.coalesce(F.col("brand").isin([forest.brand for forest in self.forests]), F.lit(False))
         nothing = {"predicted_model": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        unscored = rows.where(~has_forest).withColumns(nothing)
+        unscored = stored.all.where(~has_forest).withColumns(nothing)
         folder = scratch_folder(spark, "predictions")
-        concurrently(spark, lambda forest: forest.predict(rows).write.parquet(f"{folder}/{uuid4().hex}"), self.forests)
+
+        def score(forest: BrandForest) -> None:
+            forest.predict(stored.of(forest.brand)).write.parquet(f"{folder}/{uuid4().hex}")
+
+        concurrently(spark, score, self.forests)
         return unscored.unionByName(spark.read.schema(unscored.schema).parquet(folder, recursiveFileLookup=True))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -106,9 +120,10 @@ def train_and_test(training: DataFrame, output: str) -> DataFrame:
     Saves the forests as ``models`` and publishes the accuracy per brand as ``report``.
     """
     training = materialize(training.select("listing", "fact_id", "brand", "car_model", *FEATURES))
-    held_out = is_held_out("fact_id")
+    spark, held_out = training.sparkSession, is_held_out("fact_id")
     forests = BrandForests.train(training.where(~held_out))
-    forests.save(training.sparkSession, f"{output}/models")
-    predictions = forests.predict(training.where(held_out))
+    predictions, _ = side_by_side(
+        spark, lambda: forests.predict(training.where(held_out)), lambda: forests.save(spark, f"{output}/models")
+    )
     publish(accuracy_report(predictions, "brand"), f"{output}/report")
     return predictions.select("listing", "brand", "car_model", "predicted_model", "confidence")

@@ -44,7 +44,7 @@ def classify_vectors(embeddings: DataFrame, output: str, width: int = WIDTH, pen
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     held_out = (is_held_out("vec_id") | F.col("label").isNull()).alias("held_out")
     rows = embeddings.where((F.size("embedding") == width) & finite).select("vec_id", "label", held_out, "embedding")
-    model = Softmax.fit(rows.where(~F.col("held_out")), "embedding", "label", penalty, iterations=500, tolerance=1e-8)
+    model = Softmax.fit(rows.where(~F.col("held_out")), "embedding", "label", penalty, iterations=500, tolerance=1e-6)
     model.save(rows.sparkSession, f"{output}/model")
 
     predictions = publish(_classify(rows, model, width), f"{output}/predictions")

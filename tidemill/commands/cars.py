@@ -84,7 +84,8 @@ def predict(
     """Score requests with the saved forests; confident ones go to the warehouse, the others to review.
 
     SOURCE is kafka://<brokers> or a folder of tables with car_messages. With --database, every
-    prediction is also appended to table:<name> or <JDBC URL>#<table>.
+    prediction is also appended to table:<name> or <JDBC URL>#<table>. Retrained forests take
+    effect when the stream is started again.
     """
     saved, requests = forests.BrandForests.load(spark, models), _requests(spark, source, brands, topics)
     table = DatabaseTable(spark, database) if database else None

@@ -33,7 +33,8 @@ def start_replay_memory(
     """Keep the transitions that are less than ``span`` older than the newest, as frames come in any order.
 
     A trigger adds just its own transitions, and the halves of those whose other frame it lacks.
-    Expired ones vanish from the result at once, and from storage after ``purge_every`` triggers.
+    Expired ones vanish from the result at once, and from storage when the table is compacted,
+    which is considered after every ``purge_every`` triggers.
     """
 
     def fold(stored: DataFrame, _: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cutting lineage in shared storage, so that a lost executor costs no more than its running tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from tidemill.folders import Folder, scratch_folder, shared_root
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a scratch table, which later plans can prune and whose size they know."""
-    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows", partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from tidemill.plans.parallelism import concurrently
 from tidemill.sources.tables import read_partitions
 
 BATCH = "batch"
+COMPACTION_SHARE = 0.1
+
 Schema = StructType | str
 Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -116,6 +118,10 @@ class SnapshotTable:
         """The newest version, or -1 before the first."""
         return self._versions.next_batch() - 1
 
+    def size(self) -> int:
+        """The bytes of the newest version."""
+        return sum(self._versions.folder(version).size() for version in self._versions.batches()[-1:])
+
     def publish(self, rows: DataFrame, version: int | None = None) -> bool:
         """Store a version, by default the next; return false if it or a newer one is stored already."""
         version = self._versions.next_batch() if version is None else version
@@ -170,7 +176,8 @@ class KeyedTable:
     """A table with one row per key, into which batches of changes are upserted.
 
     An upsert writes only its changes, so its cost does not grow with the table. Reading folds the
-    changes into the last compacted state, which is renewed after every ``compact_every`` batches.
+    changes into the last compacted state. Every ``compact_every`` batches that state is renewed, if
+    the changes have reached ``COMPACTION_SHARE`` of its size, so rewriting stays in proportion to them.
     Unless they are kept as a log, the changes that this object wrote go one compaction later.
     """
 
@@ -190,6 +197,13 @@ class KeyedTable:
         self._compact_every, self._keep_changes = compact_every, keep_changes
         self._written: list[int] = []
 
+    def _batches_after(self, version: int) -> list[int]:
+        return [batch for batch in self.changes.batches() if batch > version]
+
+    def _is_worth_compacting(self, version: int) -> bool:
+        changed = sum(self.changes.folder(batch).size() for batch in self._batches_after(version))
+        return changed >= COMPACTION_SHARE * self._compacted.size()
+
     def has_applied(self, batch: int) -> bool:
         return self.changes.folder(batch).exists() or batch <= self._compacted.version()
 
@@ -201,7 +215,7 @@ class KeyedTable:
             return False
         if not self._keep_changes:
             self._written.append(batch)
-        if batch - version >= self._compact_every:
+        if (batch - version) % self._compact_every == 0 and self._is_worth_compacting(version):
             self._compacted.publish(self.read(), batch)
             while self._written and self._written[0] <= version:
                 self.changes.folder(self._written.pop(0)).remove()
@@ -210,7 +224,7 @@ class KeyedTable:
     def unfolded(self) -> DataFrame:
         """The compacted rows and all changes since, each with its ``batch``."""
         version = self._compacted.version()
-        changes = self.changes.read_numbered([batch for batch in self.changes.batches() if batch > version])
+        changes = self.changes.read_numbered(self._batches_after(version))
         if version < 0:
             return changes
         return changes.unionByName(self._compacted.read(version).withColumn(BATCH, F.lit(version)))
