@@ -1,14 +1,15 @@
 """Spell checking with the corpus as its own dictionary, by equi-joins instead of comparing words pairwise.
 
 Words meet on patterns: a word, possibly with ``*`` in place of one letter. Only the commonest word of
-each pattern can be suggested, so every pattern joins one row however many words share it.
+each pattern can be suggested, so every pattern joins one row however many words share it. Patterns
+travel as hashes and words as indexes, so a long word is not repeated for each of its letters.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.corpus.vocabulary import MIN_OCCURRENCES
-from tidemill.plans.lineage import materialize
+from tidemill.corpus.vocabulary import MIN_OCCURRENCES, index_words
+from tidemill.operators.joins import join_lookup
 
 # The pattern of the word that was meant, for each slip at letter ``i`` of ``word``.
 _SLIPS = {
@@ -21,7 +22,8 @@ _SLIPS = {
 
 
 def _each_pattern(*patterns: str) -> Column:
-    at_every_letter = F.expr(f"transform(sequence(1, length(word)), i -> array({', '.join(patterns)}))")
+    hashes = ", ".join(f"xxhash64({pattern})" for pattern in patterns)
+    at_every_letter = F.expr(f"transform(sequence(1, length(word)), i -> array({hashes}))")
     return F.explode(F.array_distinct(F.flatten(at_every_letter))).alias("pattern")
 
 
@@ -31,17 +33,16 @@ def suggest_spellings(words: DataFrame, min_occurrences: int = MIN_OCCURRENCES)
     It is the commonest of the other words that differs by one wrong, extra or missing letter or by
     two swapped neighbours; ties go to the first by code points.
     """
-    words, is_known = materialize(words), F.col("occurrences") >= min_occurrences
-    known = words.where(is_known)
-    rank = F.struct((-F.col("occurrences")).alias("rarity"), "word")
-    offers = known.select(_each_pattern("word", _SLIPS["wrong letter"]), rank.alias("rank"))
-    best_offers = offers.groupBy("pattern").agg(F.min("rank").alias("rank"))
+    indexed, is_known = index_words(words), F.col("occurrences") >= min_occurrences
+    known = indexed.where(is_known)
+    offers = known.select("word_index", _each_pattern("word", _SLIPS["wrong letter"]))
+    best_offers = offers.groupBy("pattern").agg(F.min("word_index").alias("offered"))
 
     # A word that is longer than this is more than one slip away from every known word.
     longest = known.agg(F.max(F.length("word")) + 1).scalar()
-    doubtful = words.where(~is_known & (F.length("word") <= longest))
-    matched = doubtful.select("word", "occurrences", _each_pattern(*_SLIPS.values())).join(best_offers, "pattern")
-    best = F.min("rank")
-    return matched.groupBy("word", "occurrences").agg(
-        best["word"].alias("suggestion"), (-best["rarity"]).alias("suggestion_occurrences")
-    )
+    doubtful = indexed.where(~is_known & (F.length("word") <= longest))
+    matched = doubtful.select("word_index", _each_pattern(*_SLIPS.values())).join(best_offers, "pattern")
+    chosen = matched.groupBy("word_index").agg(F.min("offered").alias("offered")).join(indexed, "word_index")
+    details = ["suggestion", "suggestion_occurrences"]
+    suggestions = known.select("word_index", "word", "occurrences").toDF("offered", *details)
+    return join_lookup(chosen, suggestions, "offered").select("word", "occurrences", *details)

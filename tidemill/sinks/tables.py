@@ -230,6 +230,9 @@ class KeyedTable:
         return changes.unionByName(self._compacted.read(version).withColumn(BATCH, F.lit(version)))
 
     def read(self) -> DataFrame:
+        version = self._compacted.version()
+        if not self._batches_after(version):
+            return self._compacted.read(version)
         return self._fold(self.unfolded(), self._key).select(*self.changes.schema.names)
 
 
