@@ -59,7 +59,8 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's quality measures, the rules that it breaks, and whether it is kept."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(read_documents(spark, tables)).select("doc_id", *measures, base_failed, "kept", "failed_rules")
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judge_quality(read_documents(spark, tables)).select("doc_id", *measures, base_failed, "kept", reasons)
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
