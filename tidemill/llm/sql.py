@@ -8,7 +8,7 @@ _STOP_LIST = sorted({word for listed in STOP_WORDS.values() for word in listed})
 QUALITY_VERDICTS = rf"""
 WITH split AS (
     SELECT doc_id, lang, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words,
-        list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '{WORD}')) AS lines
+        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '{WORD}')) AS lines
     FROM documents
 ), tokens AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
@@ -25,9 +25,9 @@ WITH split AS (
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines) AS dup_lines,
         coalesce(words_covered, 0) AS n_repeat_words, len(regexp_extract_all(body, '\p{{Lu}}')) AS capitals,
         CASE WHEN lang IN {tuple(STOP_WORDS)}
-            THEN len(list_filter(words, word -> list_contains({_STOP_LIST}, lower(word)))) END AS stops,
-        len(lines) AS n_lines, len(list_filter(lines, line -> regexp_matches(line, '^\s*[-*•‣◦▪]'))) AS bullets,
-        len(list_filter(lines, line -> regexp_matches(line, '(\.\.\.|…)[ \t\r]*$'))) AS ellipses
+            THEN len(list_filter(words, lambda word: list_contains({_STOP_LIST}, lower(word)))) END AS stops,
+        len(lines) AS n_lines, len(list_filter(lines, lambda line: regexp_matches(line, '^\s*[-*•‣◦▪]'))) AS bullets,
+        len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)[ \t\r]*$'))) AS ellipses
     FROM split LEFT JOIN covered USING (doc_id)
 ), judged AS (
     SELECT *, list_filter([
@@ -40,7 +40,7 @@ WITH split AS (
         CASE WHEN 2 * dup_lines > n_lines THEN 'repeated_lines' END,
         CASE WHEN 10 * bullets > 9 * n_lines THEN 'bullet_lines' END,
         CASE WHEN 10 * ellipses > 3 * n_lines THEN 'ellipsis_lines' END
-    ], name -> name IS NOT NULL) AS failed_rules
+    ], lambda name: name IS NOT NULL) AS failed_rules
     FROM measured
 )
 SELECT doc_id, n_words, word_chars, n_symbols, dup_lines::BIGINT AS n_dup_lines, n_repeat_words,
@@ -51,11 +51,11 @@ FROM judged
 
 HIGHEST_INNER_PRODUCTS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)::BIGINT) AS weights
-    FROM embeddings WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS weights
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT asking.vec_id AS query_id, other.vec_id,
-        coalesce(list_sum(list_transform(list_zip(asking.weights, other.weights), p -> p[1] * p[2])), 0) AS total
+        coalesce(list_sum(list_transform(list_zip(asking.weights, other.weights), lambda p: p[1] * p[2])), 0) AS total
     FROM vectors AS asking JOIN vectors AS other ON asking.vec_id <> other.vec_id
     WHERE asking.vec_id % 20 = 0
 )
