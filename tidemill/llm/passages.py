@@ -3,8 +3,8 @@
 No task could sort all suffixes of a corpus, and shuffling each with its first bytes would multiply
 the corpus by their number. So the suffix array is built in parts that need nothing from each other:
 
-1. Documents are dealt into blocks of bounded size. This is the only shuffle of whole texts; the
-   three steps that read the blocks share it.
+1. Documents are dealt into blocks of bounded size, likely copies together. The three steps that read
+   the blocks share this one shuffle of whole texts.
 2. Blocks compare their anchors (see ``anchors``), at four bytes each. A suffix whose anchor is in no
    other document cannot start a match.
 3. The other suffixes meet by anchor, in runs, each distinct run once per block. A task sorts them and
@@ -30,12 +30,16 @@ from tidemill.llm.anchors import Runs, anchored_runs
 from tidemill.llm.arrays import byte_view, from_bytes, offsets_of, ranges, run_starts, to_lists
 from tidemill.llm.documents import LAST_ID, text_or_empty
 from tidemill.llm.suffixes import longest_previous_factors, sort_suffixes
+from tidemill.operators.joins import join_lookup
+from tidemill.plans.lineage import materialize
 from tidemill.plans.parallelism import cores, shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 CROWDED_RUNS = 8192
 
 _ROW_BYTES = 64
+_OPENING_CHARS = 32
+_FAMILY_PARTS_PER_BLOCK = 4
 _RUNS_COPIED_AT_ONCE = 1 << 14
 
 # What a block is told about each of its anchors, as bits.
@@ -203,6 +207,26 @@ def _later_spans(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         yield from _factor_spans(runs, width)
 
 
+def _deal(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The ids and bytes of the documents with their ``block``, and the number of blocks.
+
+    A block sends a run only once, so copies should share blocks. They mostly have the same family: the
+    least hash among the openings of their lines. A large family is divided like any other hot key.
+    """
+    openings = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.xxhash64(line.substr(1, _OPENING_CHARS)))
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        text_or_empty().cast("binary").alias("text"),
+        F.array_min(F.array_remove(openings, F.xxhash64(F.lit("")))).alias("family"),
+    ).fillna({"family": 0})
+    sizes = materialize(texts.groupBy("family").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")))
+    count = max(cores(docs.sparkSession), math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / block_bytes))
+    parts = sizes.select("family", F.ceil(F.col("size") * _FAMILY_PARTS_PER_BLOCK / block_bytes).alias("parts"))
+    divided = join_lookup(texts, parts.where("parts > 1"), "family", "left")
+    block = F.pmod(F.xxhash64("family", F.pmod(F.xxhash64("doc_id", "text"), F.col("parts"))), F.lit(count))
+    return divided.select("doc_id", "text", block.cast("int").alias("block")), count
+
+
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, crowded_runs: int = CROWDED_RUNS
 ) -> DataFrame:
@@ -220,12 +244,9 @@ def remove_repeated_passages(
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("text"))
-    total = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
-    count = max(cores(spark), math.ceil(total / block_bytes))
+    texts, count = _deal(docs, block_bytes)
     tasks = min(count, max(cores(spark), shuffle_partitions(spark)))
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    dealt = texts.withColumn("block", number).repartition(tasks, "block")
+    dealt = texts.repartition(tasks, "block")
 
     def blocks():
         """Renamed columns let a step take the blocks beside what was derived from them."""
