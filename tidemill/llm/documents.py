@@ -40,11 +40,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def unpack_rows(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns of ``row`` again, and new ones, which replace any of the same name."""
-    row = F.col("row")
-    for name, value in columns.items():
-        row = row.withField(name, value)
-    # As a generator, this also keeps later filters from copying the expressions of the new columns.
-    return rows.select(F.inline(F.array(row)))
+    given = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return rows.select(*(given | {name.lower(): value.alias(name) for name, value in columns.items()}).values())
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
