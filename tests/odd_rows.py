@@ -86,7 +86,7 @@ def feed_lines() -> list[tuple]:
     readings += [["d1", "car", "6", "2024-1-1"]] * 25
     people = ["amy,30", "bob,x", "cy", "", "   ", ",", '"Lee, Jo",007', '"",+5', " pad , 5", "big,2147483648"]
     people += ["name,age", "low,-2147483648,extra", "#hash,1", '"back\\",2', "digits,٣", 'quoted,"41"']
-    people += ["amy,30", "half,31.5"]
+    people += ["amy,30", "half,31.5", "\t", "\f"]
 
     lines = [("words", text, sent, drop) for text, sent, drop in words]
     for feed, separator in [("device_file", "\t"), ("device_socket", " ")]:
@@ -112,6 +112,8 @@ def car_messages() -> list[tuple]:
     values += [car_request(price=price) for price in ["900", 900.0, None, MAX_INT, MAX_INT + 1, -MAX_INT - 1, True]]
     values += [car_request(note={"brand": 1, "price": "x"}), f" {good}\n", good.replace("900", "9e2"), good[:-1]]
     values += [f"{good} x", f"{good}]", f"{good},{good}", f"[{good}]", good.replace('"', "'"), "{}", "null", "", None]
+    # Made-up attempts to close the object early and pass what follows off as the end of the message.
+    values += [f'{good},{{"_end":{mark}}}]' for mark in ("true", '"true"')]
     keys = ["new", "new", "new", "L1", "R1", None]
     rows = [(n, "cars_web", 0, n, keys[n % 6], value, at(n // 3)) for n, value in enumerate(values)]
     extra = [("cars_dealer", key) for key in (None, "R1", "gone")] + [("cars_test", "t"), ("CARS_WEB", "t")]

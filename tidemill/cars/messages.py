@@ -1,5 +1,7 @@
 """Validating prediction requests, whose value is a JSON object with a brand and the six features."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ REQUEST_TOPICS = "cars_web,cars_dealer"
 ACCEPTED, UNKNOWN_BRAND, MALFORMED = "accepted", "unknown_brand", "malformed"
 
 # The brand is read as a variant because a string field would also take numbers and objects, as text.
-_FIELDS = ", ".join(["brand: variant", *(f"{name}: int" for name in FEATURES), "_end: boolean"])
+_FIELDS = ", ".join(["brand: variant", *(f"{name}: int" for name in FEATURES), "_end: string"])
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -19,10 +21,13 @@ def _json_object(value: Column) -> Column:
     """A one-element array with the fields of a value that is exactly one JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first of
-    two array elements, and counts only if the second one is reached intact.
+    two array elements, and counts only if the second one is reached intact. That one holds a fresh
+    random mark, which no sender can imitate.
     """
-    both = F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":true}]')), f"array<struct<{_FIELDS}>>", _STRICT_JSON)
-    return F.transform(F.array(both), lambda items: F.when((F.size(items) == 2) & items[1]["_end"], items[0]))
+    mark = secrets.token_hex(16)
+    listed = F.concat(F.lit("["), value, F.lit(f',{{"_end":"{mark}"}}]'))
+    both = F.array(F.from_json(listed, f"array<struct<{_FIELDS}>>", _STRICT_JSON))
+    return F.transform(both, lambda items: F.when((F.size(items) == 2) & (items[1]["_end"] == mark), items[0]))
 
 
 def validate(messages: DataFrame, brands: DataFrame, topics: str = REQUEST_TOPICS) -> DataFrame:

@@ -8,8 +8,9 @@ import argparse
 import inspect
 import signal
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.errors import PySparkException
@@ -19,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemill.commands import ads, cars, devices, feeds, games, models, tables, text
 from tidemill.commands.discovery import public_functions
 from tidemill.folders import scratch_scope
-from tidemill.session import build_session
+from tidemill.session import build_session, session_settings
+from tidemill.sources.bounds import COMMAND_BOUNDS, FILES_SETTING, RECORDS_SETTING
 from tidemill.streaming.control import StreamJob, await_end
 from tidemill.streaming.progress import ProgressLog
 
@@ -67,7 +69,7 @@ def _help_from(documented: object) -> dict:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(command_groups: Mapping[str, ModuleType] = GROUPS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tidemill",
         description="Batch and streaming analytics jobs on Spark.",
@@ -76,8 +78,11 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="print so many rows of the result")
     parser.add_argument("--progress", metavar="FOLDER", help="record the progress of streams in this table")
+    for unit, setting in (("files", FILES_SETTING), ("records", RECORDS_SETTING)):
+        meaning = f"the most {unit} that a trigger reads from a source; default: {COMMAND_BOUNDS[setting]}"
+        parser.add_argument(f"--{unit}-per-trigger", type=int, dest=setting, metavar=unit.upper(), help=meaning)
     groups = parser.add_subparsers(required=True, metavar="group")
-    for group, module in GROUPS.items():
+    for group, module in command_groups.items():
         commands = groups.add_parser(group, **_help_from(module)).add_subparsers(required=True, metavar="command")
         for name, command in public_functions(module).items():
             command_parser = commands.add_parser(name.replace("_", "-"), **_help_from(command))
@@ -89,7 +94,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(arguments.command)}
-    result = arguments.command(spark, **values)
+    bounds = {
+        setting: str(getattr(arguments, setting) or spark.conf.get(setting, None) or default)
+        for setting, default in COMMAND_BOUNDS.items()
+    }
+    with session_settings(spark, bounds):
+        result = arguments.command(spark, **values)
     if isinstance(result, StreamingQuery):
         await_end(result)
         return
@@ -106,14 +116,14 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     except KeyboardInterrupt:
         print("tidemill: stopped", file=sys.stderr)
         return INTERRUPTED
-    except (PySparkException, OSError, ValueError) as failure:
+    except (PySparkException, ArithmeticError, OSError, ValueError) as failure:
         print(f"tidemill: failed: {failure}", file=sys.stderr)
         return FAILED
     return SUCCEEDED
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, command_groups: Mapping[str, ModuleType] = GROUPS) -> int:
+    arguments = build_parser(command_groups).parse_args(argv)
     with build_session(f"tidemill {arguments.command.__name__}") as spark:
         # Schedulers ask a job to end with SIGTERM, which should stop streams as cleanly as Ctrl-C does.
         signal.signal(signal.SIGTERM, signal.default_int_handler)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemill.folders import newest_version
 from tidemill.functions.times import to_utc_time
+from tidemill.sources.bounds import RECORDS_SETTING
 
 CATALOG_PREFIX = "table:"
 JDBC_PREFIX = "jdbc:"
@@ -44,8 +45,8 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 
 def stream_kafka(spark: SparkSession, brokers: str, topics: str, records_per_trigger: int | None = None) -> DataFrame:
-    """Stream the messages of a comma-separated list of topics."""
-    options = kafka_options(brokers, topics, records_per_trigger)
+    """Stream the messages of a comma-separated list of topics, by default within the session's bound."""
+    options = kafka_options(brokers, topics, records_per_trigger or spark.conf.get(RECORDS_SETTING, None))
     return kafka_messages(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import to_utc_time
+from tidemill.sources.bounds import file_stream
 from tidemill.sources.tables import stream_feed
 
 SOCKET_SCHEME = "socket"
@@ -34,10 +35,7 @@ def stream_lines(spark: SparkSession, source: str, files_per_trigger: int | None
         lines = spark.readStream.format("socket").options(**socket_options(source)).load()
         arrival = F.col("timestamp")
     else:
-        reader = spark.readStream.schema("value string")
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        lines = reader.text(source)
+        lines = file_stream(spark, "value string", files_per_trigger).text(source)
         arrival = F.col("_metadata.file_modification_time")
     return lines.select(F.col("value").alias("line_text"), to_utc_time(arrival).alias("received_at"))
 
@@ -58,5 +56,10 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: str, separator: str = ",") -> DataFrame:
-    """Stream headerless CSV files that are placed whole in a folder; unreadable fields become null."""
-    return spark.readStream.schema(schema).options(sep=separator, escape='"', mode="PERMISSIVE").csv(folder)
+    """Stream headerless CSV files that are placed whole in a folder; unreadable fields become null.
+
+    Only empty lines and lines of spaces are skipped. Spark's CSV source would also skip a line of tabs.
+    """
+    lines = file_stream(spark, "value string").text(folder).where(F.trim("value") != "")
+    record = F.from_csv("value", schema, {"sep": separator, "escape": '"', "mode": "PERMISSIVE"})
+    return lines.select(F.inline(F.array(record)))

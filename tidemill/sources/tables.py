@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemill.sources.bounds import file_stream
 from tidemill.sources.schemas import SCHEMAS
 
 
@@ -18,11 +19,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema).coalesce(1)
 
 
+def select_fields(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of a schema in its order, also those with a dot in their name."""
+    return rows.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
+
+
 def read_partitions(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
     """Some partition folders of the table at ``path``, without listing the files of the others."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+    return select_fields(spark.read.schema(schema).option("basePath", path).parquet(*folders), schema)
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -35,11 +41,8 @@ def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame
 
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Follow a table in place: the files it has now, then any that are added."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{tables}/{{{name}.parquet}}")
+    return file_stream(spark, SCHEMAS[name], files_per_trigger).parquet(f"{tables}/{{{name}.parquet}}")
 
 
 def read_feed(spark: SparkSession, tables: str, feed: str) -> DataFrame:
