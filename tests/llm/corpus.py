@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, prose(8)),
         (None, prose(7)),
         (None, None),
-        (-9, f"{prose(9)}\n\n{prose(9)}\r\n   x\x00y 🙂 <|endoftext|> it's"),
+        (-9, f"{prose(9)}\n\n{prose(9)}\r\n\u00a0\u2003 x\x00y 🙂 <|endoftext|> it's"),
         (1 << 40, "\n".join(prose(seed, 300) for seed in range(100, 300))),
     ]
 

@@ -26,12 +26,13 @@ def test_the_query_finds_the_notices_and_nothing_else(spark, sample_tables):
 
 def test_layout_and_spelling_are_ignored_but_wording_is_not(spark):
     mit, bsd = TEXTS["MIT"][0], TEXTS["BSD-3-Clause"][0]
+    renumbered = bsd.replace("1.", "*").replace("2.", "(b)")
     # The copyright holders are made up.
     cases = [
         (f"MIT License\r\n\r\nCopyright (c) 2031 Nobody\r\n{mit.upper()}", ["MIT"], True),
         ("/* © 2031 Nobody\n" + textwrap.indent(textwrap.fill(mit, 23), " * ") + "\n */", ["MIT"], True),
         (mit.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "), ["MIT"], True),
-        (f"Copyright 2031 Nobody\nAll rights reserved.\n{bsd}".replace("1.", "*").replace("2.", "(b)"), ["BSD-3-Clause"], True),
+        (f"Copyright 2031 Nobody\nAll rights reserved.\n{renumbered}", ["BSD-3-Clause"], True),
         (bsd.replace("copyright holder", "copyright\nowner"), ["BSD-3-Clause"], True),
         (mit.replace("without restriction", "with restriction"), [], False),
         (f"{mit} Not for sale.".replace("\n\n", "\n"), [], False),

@@ -40,8 +40,9 @@ def by_brute_force(rows, max_edits, min_length):
     letters = {line: Counter(line) for line in places}
 
     def similar(first, second):
-        possible = abs(len(first) - len(second)) <= max_edits and (letters[first] - letters[second]).total() <= max_edits
-        return possible and min(len(first), len(second)) >= min_length and edit_distance(first, second) <= max_edits
+        if abs(len(first) - len(second)) > max_edits or min(len(first), len(second)) < min_length:
+            return False
+        return (letters[first] - letters[second]).total() <= max_edits and edit_distance(first, second) <= max_edits
 
     firsts = {line: min(map(places.get, members)) for line, members in classes(places, similar).items()}
     for doc_id, text in rows:

@@ -48,7 +48,7 @@ def test_the_query_meets_every_target_in_the_order_of_first_use(spark, sample_ta
 
 def test_odd_rows_give_the_same_mix_however_they_are_partitioned(spark, many_partitions, without_broadcasts):
     rows = [*odd_rows(), *((100 + seed, prose(seed, 1 + seed)) for seed in range(60))]
-    sources = ["only empty", *random.Random(0).choices([None, "", "B", "a", "￿", "🙂"], k=len(rows) - 1)]
+    sources = ["only empty", *random.Random(0).choices([None, "", "B", "a", "\uffff", "🙂"], k=len(rows) - 1)]
     sources[5] = sources[4]
     tables = [frame(spark, rows, partitions, source=sources) for partitions in (1, 5)]
     plan, again = (plan_curriculum(docs, rotating_schedules(docs)) for docs in tables)

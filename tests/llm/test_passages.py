@@ -3,6 +3,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -52,9 +53,9 @@ def test_factors_are_the_longest_earlier_matches(text, least):
 def test_runs_hold_every_window_once_and_equal_windows_share_an_anchor(texts, width):
     data, offsets = "".join(texts).encode(), offsets_of(np.array([len(text) for text in texts], int))
     runs = anchored_runs(np.frombuffer(data, np.uint8), offsets, width, 1 << 40).cut(1)
-    assert runs.start.tolist() == [at for first, end in zip(offsets, offsets[1:]) for at in range(first, end - width + 1)]
-    anchors = {}
-    assert all(anchors.setdefault(data[at : at + width], anchor) == anchor for at, anchor in zip(runs.start, runs.anchor))
+    assert runs.start.tolist() == [at for first, end in pairwise(offsets) for at in range(first, end - width + 1)]
+    windows = [data[at : at + width] for at in runs.start]
+    assert len(set(zip(windows, runs.anchor))) == len(set(windows))
 
 
 def test_the_query_matches_brute_force(spark, sample_tables):
@@ -77,14 +78,15 @@ def test_small_blocks_and_crowded_anchors_change_nothing(spark, width, crowded_r
     def noise():
         return "".join(draw.choices("ab", k=draw.randrange(70)))
 
-    rows = [(draw.randrange(400), noise() + draw.choice(["", common, common[:40], "a" * 200]) + noise()) for _ in range(300)]
+    middles = ["", common, common[:40], "a" * 200]
+    rows = [(draw.randrange(400), noise() + draw.choice(middles) + noise()) for _ in range(300)]
     assert_like_brute_force(spark, rows, width, block_bytes=4000, crowded_runs=crowded_runs)
 
 
 def test_the_first_copy_and_repeats_within_a_document_stay(spark):
     rows = [(2, "xx0123456789é"), (1, "0123456789è 0123456789"), (3, "01234"), (4, "56789")]
     texts = dict(remove_repeated_passages(frame(spark, rows), 10).select("doc_id", "text").collect())
-    assert texts == {1: "0123456789è 0123456789", 2: "xx�", 3: "01234", 4: "56789"}
+    assert texts == {1: "0123456789è 0123456789", 2: "xx\ufffd", 3: "01234", 4: "56789"}
 
 
 def test_texts_are_shuffled_once(spark, sample_tables):

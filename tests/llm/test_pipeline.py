@@ -41,6 +41,7 @@ def test_every_stage_takes_effect(spark):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_a_whole_run_on_odd_rows(spark, tmp_path, rows):
-    frame(spark, rows, source=[None] * len(rows), lang=[None] * len(rows)).write.parquet(f"{tmp_path}/documents.parquet")
+    nulls = [None] * len(rows)
+    frame(spark, rows, source=nulls, lang=nulls).write.parquet(f"{tmp_path}/documents.parquet")
     packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert packed == ({5, 7, None, 1 << 40} if rows else set())

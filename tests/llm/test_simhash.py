@@ -56,7 +56,8 @@ def test_one_row_of_each_group_stays(spark, without_broadcasts):
 def test_links_connect_what_all_pairs_would(spark, distance, bucket_rows):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(150)]
-    values = {centre ^ sum(1 << bit for bit in draw.sample(range(64), flips)) for centre in centres for flips in (0, 3, 6)}
+    bits = [1 << place for place in range(64)]
+    values = {centre ^ sum(draw.sample(bits, flips)) for centre in centres for flips in (0, 3, 6)}
     values |= {centres[0] ^ draw.getrandbits(24) for _ in range(400)}
     signed = [value - (1 << 63) for value in values]
     links = link_fingerprints(small_table(spark, zip(signed), "node long"), distance, bucket_rows).collect()

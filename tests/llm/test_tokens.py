@@ -20,8 +20,8 @@ from tidemill.llm.token_counts import count_tokens, frequent_lengths
 from tidemill.llm.tokenizing import Encoder, default_tokenizer
 
 FRAGMENTS = [
-    " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", " ", " ", "　", "﻿", "\0",
-    "a", "Word", "é", "水", "🙂", "é", "7", "²", "'", "'s", "'ll", ".", "!?", "<|", "<|endoftext|>", "x" * 23,
+    " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2029", "\u3000", "\ufeff", "\0",
+    "a", "Word", "é", "水", "🙂", "e\u0301", "7", "²", "'", "'s", "'ll", ".", "!?", "<|", "<|endoftext|>", "x" * 23,
 ]
 
 
@@ -48,7 +48,8 @@ def test_cached_encoding_equals_the_library(texts):
 
 
 def test_the_count_query_equals_the_library(spark, sample_tables):
-    sizes = [(doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in stored_rows(sample_tables)]
+    rows = stored_rows(sample_tables)
+    sizes = [(doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text in rows]
     found = queries.token_counts(spark, sample_tables).collect()
     assert sorted(map(tuple, found)) == sorted((*row, row[2] > 1024) for row in sizes)
 
@@ -87,7 +88,7 @@ def test_the_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
 
 def test_pieces_tile_documents_and_sequences_and_neighbours_are_alike(spark, sample_tables):
     ids = {doc_id: [*library_ids(text), 0] for doc_id, text in stored_rows(sample_tables)}
-    pieces = sorted(queries.packed_pieces(spark, sample_tables).collect(), key=lambda row: (row.sequence_id, row.offset))
+    pieces = queries.packed_pieces(spark, sample_tables).orderBy("sequence_id", "offset").collect()
     done, filled = Counter(), 0
     for piece in pieces:
         assert (piece.sequence_id, piece.offset) == divmod(filled, 1024) and 0 < piece.length <= 1024 - piece.offset
@@ -105,7 +106,8 @@ def test_pieces_tile_documents_and_sequences_and_neighbours_are_alike(spark, sam
 
 
 def test_odd_rows_come_back_from_their_sequences_however_they_are_partitioned(spark, many_partitions):
-    packings = [pack_along_curve(frame(spark, odd_rows(), count), sequence_length=100, end_id=50256) for count in (1, 5)]
+    layouts = [frame(spark, odd_rows(), partitions) for partitions in (1, 5)]
+    packings = [pack_along_curve(docs, sequence_length=100, end_id=50256) for docs in layouts]
     first, second = (packing.sequences(pad_id=7).orderBy("sequence_id").collect() for packing in packings)
     assert first == second
     stream, owners = [], []

@@ -10,7 +10,6 @@ A crowded bucket, as a template makes it, is split by a second pigeonhole rule,
 is compared in tiles of bounded size.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import from_bytes, text_slices
@@ -20,7 +20,7 @@ from tidemill.llm.tokenizing import SharedTokenizer, encodable_text
 from tidemill.operators.ranking import running_sum
 from tidemill.plans.lineage import materialize
 
-_TOKENIZED = "document struct<id: long, digest: long>, curve_key long, doc_tokens long, ids binary"
+_TOKENIZED = "document struct<id: long, digest: long>, phase long, curve_key long, doc_tokens long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -50,29 +50,37 @@ class Packing:
         )
 
 
-def _tokenize(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, seed: int) -> DataFrame:
+def _tokenize(docs: DataFrame, phase: Column, tokenizer: SharedTokenizer, end_id: int, seed: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             ids, offsets = tokenizer.encoder().encode(batch["text"])
             ended, bounds = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch({
                 "document": batch["document"],
+                "phase": batch["phase"],
                 "curve_key": curve_keys(ids, offsets, seed),
                 "doc_tokens": np.diff(bounds),
                 "ids": from_bytes(ended, bounds * ended.itemsize).cast(pa.binary()),
             })
 
-    return docs.select(document_key(), encodable_text()).mapInArrow(encode, _TOKENIZED)
+    texts = docs.select(document_key(), F.floor(phase).cast("long").alias("phase"), encodable_text())
+    return texts.mapInArrow(encode, _TOKENIZED).withColumn("row", F.monotonically_increasing_id())
 
 
 def pack_along_curve(
-    docs: DataFrame, tokenizer_path: str | None = None, sequence_length: int = 1024, end_id: int = 0, seed: int = 0
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    sequence_length: int = 1024,
+    end_id: int = 0,
+    phase: Column | None = None,
+    seed: int = 0,
 ) -> Packing:
     """Cut the documents' ids, each followed by ``end_id``, into pieces of sequences numbered from 0.
 
     A piece has ``doc_id``, ``copy``, its ``start`` and ``length`` among the document's ``doc_tokens``,
     its ``sequence_id`` and ``offset`` there, the document's ``curve_key`` and its own ``ids``. The
-    result does not depend on how the input is partitioned.
+    result does not depend on how the input is partitioned. With a ``phase``, such as a scaled position in
+    a curriculum, the documents of each of its whole numbers are packed before those of the next.
 
     A null or empty text is just the end id, and a long one fills as many sequences as it needs. Equal
     keys are ordered by id, null last. Repeated rows, as a mix makes them, are all packed and numbered
@@ -85,11 +93,11 @@ def pack_along_curve(
     id_type = tokenizer.encoder().id_type
     if not 0 <= end_id <= np.iinfo(id_type).max:
         raise ValueError(f"end_id {end_id} does not fit the vocabulary's ids")
-    tokenized = materialize(_tokenize(docs, tokenizer, end_id, seed).withColumn("row", F.monotonically_increasing_id()))
+    tokenized = materialize(_tokenize(docs, F.lit(0) if phase is None else phase, tokenizer, end_id, seed))
 
     sizes = tokenized.drop("ids").withColumn("one", F.lit(1))
-    lapped = running_sum(sizes, "one", ["row"], "lap", group=["document"])
-    placed = running_sum(lapped, "doc_tokens", ["lap", "curve_key", "document"], "end")
+    lapped = running_sum(sizes, "one", ["phase", "row"], "lap", group=["document"])
+    placed = running_sum(lapped, "doc_tokens", ["phase", "lap", "curve_key", "document"], "end")
     places = placed.select("row", "lap", "end", (F.col("end") - F.col("doc_tokens")).alias("begin"))
 
     touched = F.expr(f"sequence(`begin` div {sequence_length}, (`end` - 1) div {sequence_length})")

@@ -6,7 +6,7 @@ Each text is split once and measured within its own row, so there is no shuffle
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm.documents import WORD, bind, text_or_empty, unpack_rows, words
@@ -55,6 +55,13 @@ DEFAULT_RULES = (
 )
 
 
+def read_rules(spark: SparkSession, path: str) -> list[Rule]:
+    """A hand-kept table of thresholds from a CSV file whose header names the fields of :class:`Rule`."""
+    schema = "name string, measure string, per string, least double, most double"
+    sheet = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return [Rule(*row) for row in sheet.collect()]
+
+
 def _words_in_repeats(windows: Column) -> Column:
     """The words covered by windows that occur twice or more. Sorting brings equal windows together."""
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidemill.functions.matrices import contiguous, to_numpy
@@ -59,9 +59,8 @@ class _Postings:
 
 def _score_type(queries: pa.Table, shard: pa.Table) -> type:
     """The narrowest type that holds every partial sum."""
-    largest = [
-        np.abs(to_numpy(contiguous(side["weights"]).flatten()).astype(float)).max(initial=1) for side in (queries, shard)
-    ]
+    weights = (to_numpy(contiguous(side["weights"]).flatten()) for side in (queries, shard))
+    largest = [np.abs(side.astype(float)).max(initial=1) for side in weights]
     bound = math.prod(largest) * to_numpy(contiguous(queries["terms"]).value_lengths()).max(initial=1)
     return np.int32 if bound < 2.0**30 else np.int64 if bound < 2.0**62 else object
 
@@ -148,10 +147,11 @@ def top_inner_products(
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    asking, asked = (
-        side.withColumns({"block": block, "shard": shard}).repartition(tasks, "block", "shard").groupBy("block", "shard")
-        for side, block, shard in ((queries, own(blocks), every(shards)), (candidates, every(blocks), own(shards)))
-    )
+    def tiled(side: DataFrame, **tile: Column) -> GroupedData:
+        return side.withColumns(tile).repartition(tasks, *tile).groupBy(*tile)
+
+    asking = tiled(queries, block=own(blocks), shard=every(shards))
+    asked = tiled(candidates, block=every(blocks), shard=own(shards))
     best = asking.cogroup(asked).applyInArrow(
         lambda block, shard: _best_in_shard(block, shard, count, exclude_own), "query_id long, vec_id long, score long"
     )
