@@ -65,6 +65,10 @@ class ByteLevelCutter:
 
     def __call__(self, texts: ArrowColumn) -> PreTokens:
         data, offsets = byte_view(texts)
+        return _cut_at(data, offsets, self.sure_cuts(data))
+
+    def sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For every place in the bytes, their end included, whether the tokenizer is sure to cut there."""
         places = np.flatnonzero(self._kind[data] > 0)
         before = np.concatenate([np.zeros(2, np.uint8), data])
         cuts = np.zeros(len(data) + 1, bool)
@@ -74,7 +78,7 @@ class ByteLevelCutter:
             while found:
                 cuts[found.start() : found.end() + 1] = False
                 found = token.search(data, found.start() + 1)
-        return _cut_at(data, offsets, cuts)
+        return cuts
 
 
 def exact_keys(pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:

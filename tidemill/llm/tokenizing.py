@@ -13,14 +13,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidemill.functions.matrices import ArrowColumn, to_numpy
-from tidemill.llm.arrays import to_lists
+from tidemill.llm.arrays import byte_view, from_bytes, offsets_of, to_lists
 from tidemill.llm.documents import text_or_empty
 from tidemill.llm.pretokens import ByteLevelCutter, SlotTable, exact_keys, whole_texts
 
 CACHE_SLOTS = 1 << 20
 CACHED_IDS = 11
 
-_ENCODED_AT_ONCE = 512
+_ENCODED_AT_ONCE = 64
+_JOINED_AT_ONCE = 256
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -42,12 +43,12 @@ def _is_plain_byte_level(settings: dict) -> bool:
 class Encoder:
     """A ``tokenizers`` (.json) or ``sentencepiece`` (.model) vocabulary, without special tokens, padding or truncation.
 
-    The ids are always the library's own. Plain byte-level BPE is asked for one pre-token at a time, so
-    that its answers can be cached; other tokenizers look across spaces and are given whole texts.
+    The ids are always the library's own. Plain byte-level BPE encodes each pre-token on its own, so
+    its answers can be cached; other tokenizers look across spaces and are given whole texts.
     """
 
     def __init__(self, definition: bytes, suffix: str, cache_slots: int = CACHE_SLOTS):
-        self.cut = whole_texts
+        self.cut, self._token_bytes = whole_texts, None
         if suffix == ".model":
             processor = SentencePieceProcessor(model_proto=definition)
             self._library, size = lambda texts: processor.encode(texts, num_threads=1), len(processor)
@@ -58,9 +59,12 @@ class Encoder:
             self._library = lambda texts: [
                 encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ]
-            size = max(tokenizer.get_vocab().values()) + 1
+            vocabulary = tokenizer.get_vocab()
+            size = max(vocabulary.values()) + 1
             if _is_plain_byte_level(settings):
                 self.cut = ByteLevelCutter([token["content"] for token in settings.get("added_tokens", [])])
+                # A byte-level vocabulary spells each byte as one character.
+                self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
         else:
             raise ValueError(f"a tokenizer file ends in .json or .model, not in {suffix!r}")
         self.id_type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
@@ -72,6 +76,20 @@ class Encoder:
         ids = chain.from_iterable(self._library(list(some)) for some in batched(texts, _ENCODED_AT_ONCE))
         return pa.array(list(ids), pa.list_(pa.from_numpy_dtype(self.id_type)))
 
+    def _encode_missed(self, pretokens: pa.Array) -> pa.ListArray:
+        """The library is slow to start on a text, so pre-tokens are joined wherever it is sure to cut them again."""
+        if self._token_bytes is None:
+            return self._ask_library(pretokens)
+        data, offsets = byte_view(pretokens)
+        apart = ~self.cut.sure_cuts(data)[offsets]
+        apart[::_JOINED_AT_ONCE] = True
+        ids = self._ask_library(from_bytes(data, offsets[apart])).flatten()
+        bounds = offsets_of(self._token_bytes[to_numpy(ids)])
+        if bounds[-1] != len(data):
+            # A token stands for more than it spells, as an added one may, so lengths cannot divide the ids.
+            return self._ask_library(pretokens)
+        return to_lists(ids, np.diff(np.searchsorted(bounds, offsets)))
+
     def _remember(self, keys: np.ndarray, ids: pa.ListArray) -> None:
         counts = to_numpy(ids.value_lengths())
         fits = counts <= CACHED_IDS
@@ -89,7 +107,7 @@ class Encoder:
         missed = np.delete(np.arange(len(pretokens)), short[known])
         source = np.empty(len(pretokens), np.int64)
         source[np.concatenate([short[known], missed])] = np.arange(len(pretokens))
-        ids = pa.concat_arrays([cached, self._ask_library(pretokens.take(missed))]).take(source)
+        ids = pa.concat_arrays([cached, self._encode_missed(pretokens.take(missed))]).take(source)
         self._remember(keys[~known], ids.take(short[~known]))
         return ids
 
