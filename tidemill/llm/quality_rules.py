@@ -76,16 +76,26 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    total = bind(bind(F.sort_array(numbered), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), total).otherwise(0)
+    return bind(bind(F.sort_array(numbered), repeated_starts), covered)
+
+
+def _window_hashes(items: Column, width: int = 1) -> Column:
+    """A hash of the window that starts at each word, built by doubling the ``width`` that the items cover."""
+    if 2 * width > WINDOW_WORDS:
+        return items
+    doubled = F.zip_with(items, F.slice(items, width + 1, F.size(items)), lambda head, tail: F.xxhash64(head, tail))
+    return bind(doubled, lambda hashes: _window_hashes(hashes, 2 * width))
 
 
 def _repeat_words(tokens: Column) -> Column:
+    """Most texts have no two windows with the same hash, and only the others are compared word by word."""
+
     def window(start: Column) -> Column:
         return F.concat_ws(" ", F.array(*(tokens[start + place] for place in range(WINDOW_WORDS))))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - WINDOW_WORDS), window)
-    return F.when(F.size(tokens) > WINDOW_WORDS, bind(windows, _words_in_repeats)).otherwise(0)
+    may_repeat = F.size(F.array_distinct(_window_hashes(tokens))) < F.size(tokens)
+    return F.when((F.size(tokens) > WINDOW_WORDS) & may_repeat, bind(windows, _words_in_repeats)).otherwise(0)
 
 
 def _measures(text: Column, language: Column, stop_words: Mapping[str, Sequence[str]]) -> Column:
