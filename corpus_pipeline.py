@@ -7,13 +7,13 @@ All but the last return the columns that they were given. Odd rows are treated a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.folders import Folder, scratch_folder, scratch_scope
 from tidemill.llm.lines import drop_repeated_lines
 from tidemill.llm.mixing import order_for_training, plan_curriculum, rotating_schedules
 from tidemill.llm.packing import pack_along_curve
 from tidemill.llm.quality_rules import keep_good_documents
 from tidemill.llm.queries import SEQUENCE_LENGTH, with_checksums
 from tidemill.llm.simhash import drop_near_duplicates
-from tidemill.plans.lineage import Iterations
 from tidemill.plans.parallelism import spread
 
 
@@ -54,8 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs, results = spark.read.parquet(f"{sf_dir}/documents.parquet"), Iterations()
-    for _, stage in STAGES:
-        docs = results.advance(stage(spark, docs, sf_dir))
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read by the next stage.
+
+    When a stage is done, its own scratch tables and the result of the stage before it are removed.
+    """
+    docs, previous = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
+    for name, stage in STAGES:
+        folder = Folder(spark, scratch_folder(spark, name))
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{folder.path}/rows"), folder
     return docs
