@@ -10,6 +10,7 @@ from tidemill.games.transitions import CHOICE, FRAME, count_outcomes
 from tidemill.operators.joins import SaltedRows, join_lookup
 from tidemill.plans.lineage import Iterations, materialize
 from tidemill.plans.parallelism import loop_partitions, planned_once
+from tidemill.session import move_to
 from tidemill.sinks.tables import publish_all
 from tidemill.sources.tables import small_table
 
@@ -60,8 +61,8 @@ class ValueIteration:
             earlier = before.selectExpr("state_id", "state_value AS earlier").hint("shuffle_hash")
             change = F.col("state_value") - F.coalesce("earlier", F.lit(0.0))
             compared = after.join(earlier, "state_id", "left").withColumn("last_change", change).drop("earlier")
-            with planned_once(compared.sparkSession, self._partitions):
-                self.values = self._stored.advance(compared)
+            stored = self._stored.advance(planned_once(compared, self._partitions))
+            self.values = move_to(compared.sparkSession, stored)
         self.updates += updates
         return self.values
 

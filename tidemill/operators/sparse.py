@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.functions.matrices import contiguous, hashed_uniforms, regroup, to_numpy, to_vectors
 from tidemill.operators.weights import Block, Weights, make_blocks
+from tidemill.plans.lineage import Iterations
 
 CELLS_PER_BLOCK = 1_000_000
 EXTRA_DIRECTIONS = 12
 RESIDUAL_TOLERANCE = 0.01
-RANK_TOLERANCE = 1e-10
 MAX_PRODUCTS = 60
 
+# Lengths come from inner products, so they are reliable to about the root of the machine's precision.
+RANK_TOLERANCE = 1e-6
+
 
 def _product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, count: int) -> np.ndarray:
     """A matrix of ``count`` rows, given by its cells, times a dense one."""
@@ -50,7 +53,7 @@ class SymmetricMatrix:
 
     def decompose(self, rank: int) -> tuple[np.ndarray, DataFrame]:
         """The leading singular values, and per ``id`` the ``row`` of singular vectors times those values."""
-        values, vectors = leading_eigenvectors(self.blocks.sparkSession, self.times, self.size, rank)
+        values, vectors = leading_eigenvectors(self.blocks.spark, self.times, self.size, rank)
         return np.abs(values), vectors.map(lambda rows: rows * np.abs(values)).to_frame()
 
 
@@ -86,33 +89,26 @@ class TallMatrix:
         def gram_times(dense: Weights) -> Weights:
             return dense.sweep(self.blocks, there_and_back, dense.width)
 
-        squares, right = leading_eigenvectors(self.blocks.sparkSession, gram_times, self.width, rank)
+        squares, right = leading_eigenvectors(self.blocks.spark, gram_times, self.width, rank)
         left = right.apply(self.blocks, left_rows, "id bigint, row array<double>")
         return np.sqrt(np.abs(squares)), left, right.to_frame()
 
 
-def _inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.T @ right
-
-
-def _mixed(vectors: Weights, mixing: np.ndarray) -> Weights:
-    return vectors.map(lambda rows: rows @ mixing)
+def _orthonormal(gram: np.ndarray) -> np.ndarray:
+    """The mixing that makes columns of at most unit length orthonormal, given their inner products."""
+    squares, axes = np.linalg.eigh(gram)
+    independent = squares > RANK_TOLERANCE
+    return axes[:, independent] / np.sqrt(squares[independent])
 
 
-def _beside(left: Weights, right: Weights) -> Weights:
-    return left.map(lambda *parts: np.hstack(parts), right)
+def _extend(state: Weights, kept: np.ndarray, fresh: np.ndarray, multiply: Callable[[Weights], Weights]) -> Weights:
+    """Some ``kept`` and ``fresh`` mixtures of the state's columns, followed by their images under the matrix.
 
-
-def _orthonormal(vectors: Weights, against: Weights | None = None) -> Weights:
-    """An orthonormal basis of what columns of about unit length add to ``against``; twice, for accuracy."""
-    for _ in range(2):
-        if against:
-            overlap = against.total(_inner, vectors)
-            vectors = vectors.map(lambda new, old: new - old @ overlap, against)
-        squares, axes = np.linalg.eigh(vectors.total(lambda rows: rows.T @ rows))
-        independent = squares > RANK_TOLERANCE
-        vectors = _mixed(vectors, axes[:, independent] / np.sqrt(squares[independent]))
-    return vectors
+    A state is vectors followed by their images, and the kept ones mix only its vectors.
+    """
+    mixing = np.hstack([kept, fresh, np.roll(kept, len(kept) // 2, axis=0)])
+    images = multiply(state.map(lambda rows: rows @ fresh))
+    return state.map(lambda rows, new: np.hstack([rows @ mixing, new]), images)
 
 
 def leading_eigenvectors(
@@ -121,25 +117,28 @@ def leading_eigenvectors(
     """The ``count`` eigenvalues of greatest magnitude of a symmetric matrix, and their vectors.
 
     This is a restarted block Krylov iteration: the best vectors so far are extended by their
-    residuals, at the cost of one pass over the matrix, until all residuals are within 1%. Values
-    and vectors beyond the matrix's rank are zero.
+    residuals until all of these are within 1%. Vectors and images share one table, and everything
+    else follows from the inner products of its columns. So an iteration is one pass over the matrix,
+    one stored table and one sum. Values and vectors beyond the matrix's rank are zero.
     """
-    block = count + EXTRA_DIRECTIONS
-    start = Weights.generate(spark, size, lambda ids: hashed_uniforms(ids, block, 0) / np.sqrt(size), 3 * block)
+    block, loop = count + EXTRA_DIRECTIONS, Iterations()
+    state = Weights.generate(spark, size, lambda ids: hashed_uniforms(ids, block, 0) / np.sqrt(size), 6 * block)
     if size == 0:
-        return np.zeros(count), _mixed(start, np.zeros((block, count)))
-    basis = _orthonormal(start)
-    image = multiply(basis)
+        return np.zeros(count), state.map(lambda rows: rows[:, :count])
+    kept, fresh = np.zeros((block, 0)), np.eye(block)
     for _ in range(MAX_PRODUCTS):
-        values, rotation = np.linalg.eigh(basis.total(_inner, image))
+        state = _extend(state, kept, fresh, multiply).stored(loop)
+        gram, half = state.total(lambda rows: rows.T @ rows), state.width // 2
+        basis = _orthonormal(gram[:half, :half])
+        values, rotation = np.linalg.eigh(basis.T @ gram[:half, half:] @ basis)
         best = np.argsort(-np.abs(values))[: 2 * block]
-        values, basis, image = values[best], _mixed(basis, rotation[:, best]), _mixed(image, rotation[:, best])
-        noise = RANK_TOLERANCE * abs(values[0])
-        residuals = basis.map(lambda vectors, images: (images - vectors * values)[:, :block], image)
-        lengths = np.sqrt(residuals.total(lambda rows: (rows**2).sum(axis=0)))
+        values, kept = values[best], np.pad(basis @ rotation[:, best], [(0, half), (0, 0)])
+
+        residuals = (np.roll(kept, half, axis=0) - kept * values)[:, :block]
+        lengths, noise = np.sqrt(np.abs(np.diag(residuals.T @ gram @ residuals))), RANK_TOLERANCE * abs(values[0])
         if np.all(lengths[:count] <= RESIDUAL_TOLERANCE * np.abs(values[:count]) + noise):
-            kept = np.eye(len(values), count) * (np.abs(values) > noise)[:, None]
-            return values @ kept, _mixed(basis, kept)
-        fresh = _orthonormal(_mixed(residuals, np.diag(1 / np.maximum(lengths, noise))), basis)
-        basis, image = _beside(basis, fresh), _beside(image, multiply(fresh))
+            chosen = np.eye(len(values), count) * (np.abs(values) > noise)[:, None]
+            return values @ chosen, state.map(lambda rows: rows @ (kept @ chosen))
+        directions = residuals[:, lengths > noise] / lengths[lengths > noise]
+        fresh = directions @ _orthonormal(directions.T @ gram @ directions)
     raise ArithmeticError(f"the decomposition has not converged after {MAX_PRODUCTS} passes")

@@ -5,12 +5,14 @@ pass hands every block just those rows of the weights and merges what the blocks
 id stands once in a block's list however often it occurs there, so a very common word makes no skew.
 
 Weights within the broadcast limit are broadcast for each pass. Larger ones stay in a table that is
-joined to the blocks. Algorithms are written once, against :class:`Weights`.
+joined to the blocks; their operations compose into one plan until an algorithm stores the result.
+Algorithms are written once, against :class:`Weights`.
 """
 
 import io
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 from tidemill.functions.matrices import to_matrix, to_numpy, to_vectors
 from tidemill.operators.partials import reduce_partitions, sum_partials
 from tidemill.plans.broadcasts import broadcast_limit
-from tidemill.plans.lineage import checkpoint, materialize
+from tidemill.plans.lineage import Iterations, checkpoint, materialize
+from tidemill.plans.parallelism import planned_once
+from tidemill.session import move_to
 
 ROW_SCHEMA = "id bigint, row array<double>"
 
@@ -32,6 +36,7 @@ class Block(NamedTuple):
     ids: np.ndarray
     arrays: Mapping[str, np.ndarray]
     number: int = 0
+    part: int = 0
 
 
 class Merge(NamedTuple):
@@ -49,22 +54,49 @@ LOG_SUM_EXP = Merge(
     "aggregate(collect_list({value}), -1e300, (a, b) -> greatest(a, b) + log1p(exp(-abs(a - b))))",
 )
 
+Build = Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
 RowKernel = Callable[[Block, np.ndarray], pa.RecordBatch]
 MatrixFunction = Callable[..., np.ndarray]
 
 
-def make_blocks(rows: DataFrame, build: Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]) -> DataFrame:
+class Blocks:
+    """Stored blocks, one in each of the ``rows``."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows, self.spark = rows, rows.sparkSession
+
+    @cached_property
+    def by_number(self) -> DataFrame:
+        """The blocks hashed by number for good, so that a pass shuffles only the weights to them.
+
+        A checkpoint remembers its partitioning only if its plan was not adaptive.
+        """
+        partitions = max(1, self.rows.rdd.getNumPartitions())
+        placed = planned_once(self.rows, partitions).repartition("number").sortWithinPartitions("number")
+        return move_to(self.spark, checkpoint(placed))
+
+
+def make_blocks(rows: DataFrame, build: Build) -> Blocks:
     """Turn each partition into blocks, one per row, and checkpoint them for the passes to come."""
+    return Blocks(checkpoint(_pack(rows, build).drop("part")))
+
 
+def make_parts(rows: DataFrame, build: Build, count: int) -> list[Blocks]:
+    """Like :func:`make_blocks`, but stored apart by their ``part`` below ``count``, so that each is read on its own."""
+    stored = materialize(_pack(rows, build), partition_by=["part"])
+    return [Blocks(stored.where(F.col("part") == part).drop("part")) for part in range(count)]
+
+
+def _pack(rows: DataFrame, build: Build) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in build(batches):
-            arrays = io.BytesIO()
+            arrays, ids = io.BytesIO(), to_vectors(block.ids.astype(np.int64)[None])
             np.savez(arrays, **block.arrays)
-            yield pa.record_batch({"ids": to_vectors(block.ids.astype(np.int64)[None]), "arrays": [arrays.getvalue()]})
+            yield pa.record_batch({"ids": ids, "arrays": [arrays.getvalue()], "part": [block.part]})
 
-    packed = rows.mapInArrow(pack, "ids array<bigint>, arrays binary")
-    return checkpoint(packed.withColumn("number", F.monotonically_increasing_id()))
+    packed = rows.mapInArrow(pack, "ids array<bigint>, arrays binary, part bigint")
+    return packed.withColumn("number", F.monotonically_increasing_id())
 
 
 def _unpack(packed: pa.RecordBatch | pa.Table) -> Iterator[Block]:
@@ -105,13 +137,17 @@ class Weights(ABC):
         """Compute a small array that is a sum over the rows, such as ``a.T @ b``."""
 
     @abstractmethod
-    def sweep(self, blocks: DataFrame, kernel: Kernel, width: int, merge: Merge = SUM) -> "Weights":
+    def sweep(self, blocks: Blocks, kernel: Kernel, width: int, merge: Merge = SUM) -> "Weights":
         """Merge per id the ``width`` numbers that ``kernel(block, rows)`` answers for each of a block's ids."""
 
     @abstractmethod
-    def apply(self, blocks: DataFrame, kernel: RowKernel, schema: str) -> DataFrame:
+    def apply(self, blocks: Blocks, kernel: RowKernel, schema: str) -> DataFrame:
         """The rows that ``kernel(block, rows)`` makes of each block."""
 
+    @abstractmethod
+    def stored(self, loop: Iterations) -> "Weights":
+        """The same weights, computed once. They replace those that were last stored in this ``loop``."""
+
     @abstractmethod
     def to_frame(self) -> DataFrame:
         """The weights as ``id`` and ``row``."""
@@ -143,7 +179,7 @@ class BroadcastWeights(Weights):
             return merged
 
         try:
-            return BroadcastWeights(self._spark, reduce_partitions(blocks, summarize, shape, *merge[:2]))
+            return BroadcastWeights(self._spark, reduce_partitions(blocks.rows, summarize, shape, *merge[:2]))
         finally:
             shared.destroy()
 
@@ -153,7 +189,10 @@ class BroadcastWeights(Weights):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (kernel(block, shared.value[block.ids]) for batch in batches for block in _unpack(batch))
 
-        return blocks.mapInArrow(run, schema)
+        return blocks.rows.mapInArrow(run, schema)
+
+    def stored(self, loop):
+        return self
 
     def to_frame(self):
         rows = pa.Table.from_batches([_rows(np.arange(len(self.matrix)), self.matrix)])
@@ -161,7 +200,7 @@ class BroadcastWeights(Weights):
 
 
 class JoinedWeights(Weights):
-    """Weights of any size, as a stored table of ``id`` and ``row``."""
+    """Weights of any size, as a table of ``id`` and ``row``."""
 
     def __init__(self, rows: DataFrame, width: int):
         self.rows, self.width = rows, width
@@ -180,7 +219,7 @@ class JoinedWeights(Weights):
     def map(self, function, *others):
         rows, on_batch, empty = self._aligned(function, others)
         mapped = rows.mapInArrow(lambda batches: (_rows(batch["id"], on_batch(batch)) for batch in batches), ROW_SCHEMA)
-        return JoinedWeights(materialize(mapped), empty.shape[1])
+        return JoinedWeights(mapped, empty.shape[1])
 
     def total(self, function, *others):
         return sum_partials(*self._aligned(function, others))
@@ -190,7 +229,7 @@ class JoinedWeights(Weights):
         every_id = self.rows.select("id", F.array_repeat(F.lit(merge.identity), width).alias("row"))
         columns = ", ".join(merge.aggregate.format(value=f"row[{place}]") for place in range(width))
         merged = answers.unionByName(every_id).groupBy("id").agg(F.expr(f"array({columns})").alias("row"))
-        return JoinedWeights(materialize(merged), width)
+        return JoinedWeights(merged, width)
 
     def apply(self, blocks, kernel, schema):
         width = self.width
@@ -199,8 +238,11 @@ class JoinedWeights(Weights):
             rows = to_matrix(fetched.sort_by("id")["row"], width).copy()
             return pa.Table.from_batches([kernel(next(_unpack(packed)), rows)])
 
-        wanted = blocks.select(F.col("number").alias("block"), F.explode("ids").alias("id")).join(self.rows, "id")
-        return blocks.groupBy("number").cogroup(wanted.groupBy("block")).applyInArrow(run, schema)
+        wanted = blocks.rows.select(F.col("number").alias("block"), F.explode("ids").alias("id")).join(self.rows, "id")
+        return blocks.by_number.groupBy("number").cogroup(wanted.groupBy("block")).applyInArrow(run, schema)
+
+    def stored(self, loop):
+        return JoinedWeights(loop.advance(self.rows), self.width)
 
     def to_frame(self):
         return self.rows

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
 from contextvars import copy_context
 from urllib.parse import unquote
 
@@ -11,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.folders import Folder
-from tidemill.session import is_local, session_settings
+from tidemill.session import is_local, move_to, side_session
 
 SPLIT_BYTES = 128 << 20
 CONCURRENT_JOBS = 8
@@ -47,14 +46,14 @@ def loop_partitions(spark: SparkSession, row_count: int) -> int:
     return max(min(worthwhile_tasks(row_count), wide_partitions(spark)), math.ceil(row_count / MOST_ROWS_PER_TASK))
 
 
-def planned_once(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Run a long chain of like stages as one job, without planning and compiling again after each."""
+def planned_once(rows: DataFrame, partitions: int) -> DataFrame:
+    """The rows in a session that runs a long chain of like stages as one job, without planning again after each."""
     settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.shuffle.partitions": str(partitions),
     }
-    return session_settings(spark, settings)
+    return move_to(side_session(rows.sparkSession, settings), rows)
 
 
 def spread(rows: DataFrame, *key: str, stored: DataFrame | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Spark sessions and settings that hold for one step only."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -28,6 +29,25 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings, which jobs on other threads therefore never see."""
+    side = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if side.conf.isModifiable(key):
+            side.conf.set(key, value)
+    return side
+
+
+def move_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan, to be run by another session of this application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and restore the earlier values afterwards."""

@@ -1,67 +1,90 @@
-"""Distributed stochastic gradient descent: blocks learn side by side, and their moves are merged per word."""
+"""Distributed gradient descent whose result does not depend on how the examples are divided into blocks.
 
-from collections.abc import Callable, Iterator
+The examples come in a few parts. For each part, all its blocks compute their gradients at the same
+weights, these are summed per word, and one optimiser state moves the weights. A sum is the same for
+any number of blocks, whereas blocks that learn on their own and are averaged learn less the more they are.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from tidemill.functions.matrices import hashed_uniforms, row_dots, sum_rows_by
-from tidemill.operators.weights import Block, Weights
+from tidemill.functions.matrices import hashed_uniforms, sum_rows_by
+from tidemill.operators.weights import Block, Blocks, Weights
+from tidemill.plans.lineage import Iterations
 from tidemill.training.objectives import Arrays, Step
 
 Objective = Callable[[Arrays, np.ndarray, np.random.Generator], Iterator[Step]]
 
 START_RANGE = 0.1
-START_HISTORY = 0.01
+MOMENTUM = 0.5
+SCALE_MEMORY = 0.5
 
-# After its weights, a block answers per row: gradient history, uses, loss and examples.
-_BOOKKEEPING_COLUMNS = 4
+_STEPS_SUMMED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
 class Descent:
-    passes: int = 5
-    rate: float = 0.2
+    """Training takes at most ``passes``, and ends sooner once a pass changes the loss by less than ``tolerance``."""
+
+    passes: int = 6
+    parts: int = 4
+    rate: float = 0.15
+    tolerance: float = 1e-4
     seed: int = 0
 
-    def minimise(self, objective: Objective, blocks: DataFrame, count: int, width: int) -> tuple[Weights, list[float]]:
+    def minimise(
+        self, objective: Objective, parts: Sequence[Blocks], count: int, width: int
+    ) -> tuple[Weights, list[float]]:
         """Learn ``count`` rows of ``width`` weights from a random start; also return each pass's mean loss.
 
-        In a pass, every block runs AdaGrad over its own examples on its own copy of the rows that
-        it uses. A row then takes the mean of the blocks' moves, weighted by how often each used it,
-        so a rare word is not diluted. A row's gradient history travels with it as a last column.
+        The optimiser is Adam with one scale per row, so a rare word moves as far as a common one. A row of
+        the state holds the weights, their momentum, that scale, and its shares of a part's loss and examples.
         """
-        widest, losses = width + _BOOKKEEPING_COLUMNS, []
-        state = Weights.generate(blocks.sparkSession, count, partial(_start, width, self.seed), widest)
-        for number in range(self.passes):
-            outcome = state.sweep(blocks, partial(_learn, objective, self.rate, [self.seed, number]), widest)
-            loss, examples = outcome.total(lambda sums: sums[:, -2:].sum(axis=0))
-            losses.append(float(loss / examples) if examples else 0.0)
-            state = state.map(_merge_moves, outcome)
-        return state.map(lambda rows: rows[:, :-1]), losses
+        state = Weights.generate(parts[0].spark, count, partial(_start, width, self.seed), 2 * width + 3)
+        loop, losses, updates = Iterations(), [], 0
+
+        def weights_of(rows: np.ndarray) -> np.ndarray:
+            return rows[:, :width]
+
+        while len(losses) < self.passes and not self._has_settled(losses):
+            totals = np.zeros(2)
+            for blocks in parts:
+                updates += 1
+                kernel = partial(_gradient, objective, [self.seed, updates])
+                gradient = state.map(weights_of).sweep(blocks, kernel, width + 2)
+                rate = self.rate * min(1.0, 2 - 2 * (updates - 1) / (self.passes * len(parts)))
+                state = state.map(partial(_move, rate, updates), gradient).stored(loop)
+                totals += state.total(lambda rows: rows[:, -2:].sum(axis=0))
+            losses.append(float(totals[0] / totals[1]) if totals[1] else 0.0)
+        return state.map(weights_of), losses
+
+    def _has_settled(self, losses: list[float]) -> bool:
+        return len(losses) > 1 and abs(losses[-2] - losses[-1]) <= self.tolerance * losses[-2]
 
 
 def _start(width: int, seed: int, ids: np.ndarray) -> np.ndarray:
-    return np.column_stack([START_RANGE * hashed_uniforms(ids, width, seed), np.full(len(ids), START_HISTORY)])
-
-
-def _learn(objective: Objective, rate: float, seed: list[int], block: Block, state: np.ndarray) -> np.ndarray:
-    """Per row of one block: its change times its uses, those uses, and equal shares of loss and examples."""
-    weights = np.pad(state[:, :-1], [(0, 1), (0, 0)]).astype(np.float32)
-    history, uses, totals = np.append(state[:, -1], np.inf), np.zeros(len(weights)), np.zeros(2)
-    for step in objective(block.arrays, weights, np.random.default_rng([*seed, block.number])):
-        touched, places, counts = np.unique(step.rows, return_inverse=True, return_counts=True)
-        gradient = sum_rows_by(places, step.gradient, len(touched))
-        history[touched] += row_dots(gradient, gradient) / gradient.shape[1]
-        weights[touched] -= gradient * (rate / np.sqrt(history[touched]))[:, None]
-        uses[touched] += counts
-        totals += step.loss, step.examples
-    change, uses = np.column_stack([weights, history])[:-1] - state, uses[:-1, None]
-    return np.hstack([change * uses, uses, np.tile(totals / len(state), (len(state), 1))])
-
-
-def _merge_moves(state: np.ndarray, outcome: np.ndarray) -> np.ndarray:
-    changes, uses = outcome[:, :-3], outcome[:, -3:-2]
-    return state + changes / np.maximum(uses, 1)
+    return np.pad(START_RANGE * hashed_uniforms(ids, width, seed), [(0, 0), (0, width + 3)])
+
+
+def _gradient(objective: Objective, seed: list[int], block: Block, rows: np.ndarray) -> np.ndarray:
+    """Per row of one block: its summed gradient, and equal shares of the block's loss and examples."""
+    weights = np.pad(rows, [(0, 1), (0, 0)]).astype(np.float32)
+    gradient, totals = np.zeros(weights.shape), np.zeros(2)
+    steps = objective(block.arrays, weights, np.random.default_rng([*seed, block.number]))
+    for some in batched(steps, _STEPS_SUMMED_AT_ONCE):
+        touched, places = np.unique(np.concatenate([step.rows for step in some]), return_inverse=True)
+        gradient[touched] += sum_rows_by(places, np.concatenate([step.gradient for step in some]), len(touched))
+        totals += np.sum([(step.loss, step.examples) for step in some], axis=0)
+    return np.hstack([gradient[:-1], np.tile(totals / len(rows), (len(rows), 1))])
+
+
+def _move(rate: float, updates: int, state: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    gradient, (weights, momentum) = sums[:, :-2], np.hsplit(state[:, :-3], 2)
+    momentum = MOMENTUM * momentum + (1 - MOMENTUM) * gradient
+    scale = SCALE_MEMORY * state[:, -3:-2] + (1 - SCALE_MEMORY) * np.mean(gradient**2, axis=1, keepdims=True)
+    direction = momentum / (1 - MOMENTUM**updates) / np.sqrt(scale / (1 - SCALE_MEMORY**updates) + 1e-12)
+    return np.hstack([weights - rate * direction, momentum, scale, sums[:, -2:]])

@@ -5,7 +5,7 @@ and returns the vectors. Words that are too rare get no vector but keep their pl
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,54 +16,73 @@ from pyspark.sql import functions as F
 from tidemill.corpus.cooccurrence import harmonic_weights
 from tidemill.corpus.lookup import Tokens, encode, map_tokens
 from tidemill.corpus.vocabulary import MIN_OCCURRENCES, count_words, index_words, word_statistics
-from tidemill.functions.matrices import contiguous, regroup, to_numpy
-from tidemill.operators.weights import Block, make_blocks
+from tidemill.functions.matrices import contiguous, hashed_uniforms, regroup, to_numpy
+from tidemill.operators.weights import Block, Blocks, make_parts
 from tidemill.sinks.tables import publish
 from tidemill.sources.tables import small_table
 from tidemill.training import objectives
 from tidemill.training.descent import Descent, Objective
+from tidemill.training.noise import NoiseBands
 from tidemill.training.objectives import GAP, OFFSETS, REACH
 
 DIMENSIONS = 24
-EXAMPLES_PER_BLOCK = 500_000
+EXAMPLES_PER_BLOCK = 250_000
+LEAST_NOISE_DRAWS = 512
+TOKENS_PER_NOISE_DRAW = 2
+
+# A sum of ten vectors moves much further than one, so its words take steps of this share of the rate.
+SUMMED_INPUTS_RATE = 0.4
 
 # Co-occurrence weights below this count less, by their share of it to the power 0.75.
 FULLY_TRUSTED_WEIGHT = 10.0
 
 
-def _text_blocks(encoded: DataFrame, shared_ids: range = range(0)) -> DataFrame:
+def _in_parts(stretches: Iterator[pa.Table], parts: int, *key: str) -> Iterator[tuple[int, pa.Table]]:
+    """Divide each stretch by a hash of its rows' keys, so that a row's part does not depend on the layout."""
+    for rows in stretches:
+        hashes = sum(hashed_uniforms(to_numpy(rows[name]).astype(np.int64), 1, seed) for seed, name in enumerate(key))
+        numbers = (hashes[:, 0] % 1 * parts).astype(int) % parts
+        yield from ((int(part), rows.filter(numbers == part)) for part in np.unique(numbers))
+
+
+def _text_blocks(encoded: DataFrame, words: DataFrame, descent: Descent, shared_ids: range = range(0)) -> list[Blocks]:
     """Pack encoded texts, with gaps between them that no window can span. All blocks use ``shared_ids``."""
+    bands, parts, seed = NoiseBands.of(words), descent.parts, descent.seed
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-        for part in regroup(batches, EXAMPLES_PER_BLOCK, lambda batch: len(batch["tokens"].flatten())):
-            texts = contiguous(part["tokens"])
-            words, text = to_numpy(texts.flatten().fill_null(GAP)), to_numpy(pc.list_parent_indices(texts))
-            places = np.flatnonzero(words != GAP)
+        stretches = regroup(batches, parts * EXAMPLES_PER_BLOCK, lambda batch: len(batch["tokens"].flatten()))
+        for part, rows in _in_parts(stretches, parts, "article_id"):
+            texts = contiguous(rows["tokens"])
+            indexes, text = to_numpy(texts.flatten().fill_null(GAP)), to_numpy(pc.list_parent_indices(texts))
+            places = np.flatnonzero(indexes != GAP)
             if not len(places):
                 continue
-            ids, firsts, rows = np.unique(words[places], return_index=True, return_inverse=True)
-            tokens, articles = np.full((2, len(words) + REACH * (len(texts) + 1)), [[GAP], [0]], np.int32)
+            random = np.random.default_rng([seed, abs(rows["article_id"][0].as_py())])
+            noise = bands.draw(max(LEAST_NOISE_DRAWS, len(places) // TOKENS_PER_NOISE_DRAW), random)
+            ids, local = np.unique(np.concatenate([indexes[places], noise]), return_inverse=True)
+            tokens, articles = np.full((2, len(indexes) + REACH * (len(texts) + 1)), [[GAP], [0]], np.int32)
             padded = places + REACH * (text[places] + 1)
-            tokens[padded], articles[padded] = rows, text[places]
-            arrays = {"tokens": tokens}
-            if "idfs" in part.column_names:
-                idf = to_numpy(pc.list_flatten(part["idfs"]))[places[firsts]]
+            tokens[padded], articles[padded] = local[: len(places)], text[places]
+            arrays = {"tokens": tokens, "noise": local[len(places) :].astype(np.int32)}
+            if "idfs" in rows.column_names:
+                idf = np.zeros(len(ids))
+                idf[tokens[padded]] = to_numpy(pc.list_flatten(rows["idfs"]))[places]
                 arrays |= {"idf": idf, "articles": np.maximum.accumulate(articles)}
-            yield Block(np.append(ids, np.array(shared_ids, int)), arrays)
+            yield Block(np.append(ids, np.array(shared_ids, int)), arrays, part=part)
 
-    return make_blocks(encoded, build)
+    return make_parts(encoded, build, parts)
 
 
-def _cell_blocks(cells: DataFrame) -> DataFrame:
+def _cell_blocks(cells: DataFrame, parts: int) -> list[Blocks]:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-        for part in regroup(batches, EXAMPLES_PER_BLOCK):
-            pairs = np.column_stack([to_numpy(part["low"]), to_numpy(part["high"])])
+        for part, rows in _in_parts(regroup(batches, parts * EXAMPLES_PER_BLOCK), parts, "low", "high"):
+            pairs = np.column_stack([to_numpy(rows["low"]), to_numpy(rows["high"])])
             ids, words = np.unique(pairs, return_inverse=True)
-            weights = to_numpy(part["weight"]).astype(np.float32)
+            weights = to_numpy(rows["weight"]).astype(np.float32)
             trust = np.minimum(weights / FULLY_TRUSTED_WEIGHT, 1) ** 0.75
-            yield Block(ids, {"words": words.astype(np.int32), "target": np.log(weights), "trust": trust})
+            yield Block(ids, {"words": words.astype(np.int32), "target": np.log(weights), "trust": trust}, part=part)
 
-    return make_blocks(cells, build)
+    return make_parts(cells, build, parts)
 
 
 @dataclass(frozen=True)
@@ -75,17 +94,18 @@ class Trainer:
     def skip_gram(self, texts: DataFrame, output: str) -> DataFrame:
         """Vectors with which each word predicts the five words on either side."""
         words = index_words(count_words(texts), self.min_occurrences)
-        return self._fit(objectives.skip_gram, _text_blocks(encode(texts, words)), words, output)
+        return self._fit(objectives.skip_gram, self._encoded(texts, words), words, output)
 
     def bag_of_words(self, texts: DataFrame, output: str) -> DataFrame:
         """Vectors whose sum over five words on either side predicts the word in the middle."""
         words = index_words(count_words(texts), self.min_occurrences)
-        return self._fit(objectives.bag_of_words, _text_blocks(encode(texts, words)), words, output)
+        careful = replace(self, descent=replace(self.descent, rate=self.descent.rate * SUMMED_INPUTS_RATE))
+        return careful._fit(objectives.bag_of_words, self._encoded(texts, words), words, output)
 
     def glove(self, texts: DataFrame, output: str) -> DataFrame:
         """Vectors fitted to the global co-occurrence weights, which are far fewer than the tokens."""
         words = index_words(count_words(texts), self.min_occurrences)
-        blocks = _cell_blocks(harmonic_weights(encode(texts, words)))
+        blocks = _cell_blocks(harmonic_weights(encode(texts, words)), self.descent.parts)
         return self._fit(objectives.log_cooccurrence, blocks, words, output, biases=1)
 
     def global_context(self, texts: DataFrame, output: str) -> DataFrame:
@@ -94,17 +114,20 @@ class Trainer:
         def indexes_and_idfs(tokens: Tokens) -> list:
             index, idf = tokens.values().T
             per_token = [pa.array(index.astype(np.int32), mask=~tokens.known), pa.array(idf)]
-            return [tokens.lists_per_text(column) for column in per_token]
+            return [tokens.texts["article_id"], *map(tokens.lists_per_text, per_token)]
 
         words = index_words(word_statistics(texts), self.min_occurrences)
         table = words.select("word", F.array("word_index", "idf").alias("values"))
-        encoded = map_tokens(texts, table, 2, indexes_and_idfs, "tokens array<int>, idfs array<double>")
-        first_gate = words.count()
-        blocks = _text_blocks(encoded, shared_ids=range(first_gate, first_gate + len(OFFSETS)))
+        schema = "article_id bigint, tokens array<int>, idfs array<double>"
+        encoded, first_gate = map_tokens(texts, table, 2, indexes_and_idfs, schema), words.count()
+        blocks = _text_blocks(encoded, words, self.descent, shared_ids=range(first_gate, first_gate + len(OFFSETS)))
         return self._fit(objectives.global_context, blocks, words, output, gates=len(OFFSETS))
 
+    def _encoded(self, texts: DataFrame, words: DataFrame) -> list[Blocks]:
+        return _text_blocks(encode(texts, words), words, self.descent)
+
     def _fit(
-        self, objective: Objective, blocks: DataFrame, words: DataFrame, output: str, gates: int = 0, biases: int = 0
+        self, objective: Objective, blocks: list[Blocks], words: DataFrame, output: str, gates: int = 0, biases: int = 0
     ) -> DataFrame:
         """Learn a row per word and per gate; each half of a row is a vector followed by its ``biases``."""
         size, half = self.dimensions, self.dimensions + biases

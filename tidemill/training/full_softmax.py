@@ -6,6 +6,7 @@ sums per word leave a task.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,8 @@ from tidemill.functions.matrices import row_dots
 from tidemill.functions.vectors import doubles, vector_width
 from tidemill.operators.ranking import number_rows
 from tidemill.operators.sparse import SymmetricMatrix
-from tidemill.operators.weights import LOG_SUM_EXP, Block, Weights, make_blocks
-from tidemill.plans.lineage import materialize
+from tidemill.operators.weights import LOG_SUM_EXP, Block, Blocks, Weights, make_blocks
+from tidemill.plans.lineage import Iterations, materialize
 from tidemill.sinks.tables import publish
 from tidemill.sources.tables import small_table
 
@@ -30,7 +31,7 @@ STEPS = 5
 STEP_SIZE = 10.0
 
 
-def _tiles(spark: SparkSession, words: int) -> DataFrame:
+def _tiles(spark: SparkSession, words: int) -> Blocks:
     across = math.ceil(words / TILE_CONTEXTS)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -58,6 +59,7 @@ class SoftmaxSkipGram:
         encoded = encode(texts, self._words.withColumnRenamed("id", "word_index"))
         self._pairs = materialize(half_matrix(encoded, 1, value=F.lit(1)))
         self._counts, self._tiles = SymmetricMatrix(self._pairs, count), _tiles(texts.sparkSession, count)
+        self._loops = defaultdict(Iterations)
 
     def _observed(self) -> Weights:
         """Per word, the sum of the rows of its partners over all its pairs, and then the number of pairs."""
@@ -116,7 +118,8 @@ class SoftmaxSkipGram:
 
     def step(self, step_size: float) -> float | None:
         """Move all vectors against the exact gradient; return the mean loss before the move."""
-        observed, normalisers = self._observed(), self._log_normalisers()
+        observed = self._observed().stored(self._loops["observed"])
+        normalisers = self._log_normalisers().stored(self._loops["normalisers"])
         loss, pairs = self._losses(observed, normalisers).total(lambda rows: rows.sum(axis=0))
         if not pairs:
             return None
@@ -126,7 +129,8 @@ class SoftmaxSkipGram:
             # An input vector is drawn to its partners' output vectors, and the other way about.
             return rows - step_size / pairs * (expected - np.roll(seen[:, :-1], size, axis=1))
 
-        self._weights = self._weights.map(moved, observed, self._expected(observed, normalisers))
+        improved = self._weights.map(moved, observed, self._expected(observed, normalisers))
+        self._weights = improved.stored(self._loops["weights"])
         return float(loss / pairs)
 
     def vectors(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The losses by which word vectors are learned, each as the gradients of one block's mini-batches.
+"""The losses by which word vectors are learned, each as the gradients of a block, a few examples at a time.
 
 A row of ``weights`` holds a word's input vector and then its output vector. In a block of text,
 ``tokens`` index these rows. Rare words and the padding around every article are ``GAP``, which
@@ -16,7 +16,7 @@ GAP = -1
 REACH = 5
 OFFSETS = [offset for offset in range(-REACH, REACH + 1) if offset]
 NEGATIVES = 5
-SHARED_NOISE_WORDS = 64
+SHARED_NOISE_WORDS = 128
 TOKENS_PER_STEP = 512
 CELLS_PER_STEP = 1024
 
@@ -64,17 +64,17 @@ class _Run:
         return Step(self.rows, np.hstack([self.input_gradient, self.output_gradient]), loss, examples)
 
 
-def _runs(tokens: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> Iterator[tuple[int, _Run]]:
-    """All of a block's text in runs, in random order; noise follows the word counts to the power 0.75."""
-    noise_bounds = np.cumsum(np.bincount(tokens[tokens != GAP]) ** 0.75)
-    for start in random.permutation(np.arange(REACH, len(tokens) - REACH, TOKENS_PER_STEP)):
-        noise = np.searchsorted(noise_bounds, random.random(SHARED_NOISE_WORDS) * noise_bounds[-1])
+def _runs(block: Arrays, weights: np.ndarray, random: np.random.Generator) -> Iterator[tuple[int, _Run]]:
+    """All of a block's text in runs, each with some of the block's ``noise``: draws from the whole corpus."""
+    tokens = block["tokens"]
+    for start in range(REACH, len(tokens) - REACH, TOKENS_PER_STEP):
+        noise = random.choice(block["noise"], SHARED_NOISE_WORDS)
         yield start, _Run(tokens[start - REACH : start + TOKENS_PER_STEP + REACH], noise, weights)
 
 
 def skip_gram(block: Arrays, weights: np.ndarray, random: np.random.Generator) -> Iterator[Step]:
     """Each word predicts every word around it, with negative sampling (Mikolov et al. 2013)."""
-    for _, run in _runs(block["tokens"], weights, random):
+    for _, run in _runs(block, weights, random):
         centres = run.inputs[run.centre]
         pairs = [run.present[run.centre] * run.present[run.at(offset)] for offset in OFFSETS]
         terms = [run.attract(centres, run.at(offset), counts) for offset, counts in zip(OFFSETS, pairs)]
@@ -85,7 +85,7 @@ def skip_gram(block: Arrays, weights: np.ndarray, random: np.random.Generator) -
 
 def bag_of_words(block: Arrays, weights: np.ndarray, random: np.random.Generator) -> Iterator[Step]:
     """The sum of the words around a place predicts the word at it, with negative sampling."""
-    for _, run in _runs(block["tokens"], weights, random):
+    for _, run in _runs(block, weights, random):
         context, counts = sum(run.inputs[run.at(offset)] for offset in OFFSETS), run.present[run.centre]
         gradient, loss = map(sum, zip(run.attract(context, run.centre, counts), run.repel(context, counts)))
         for offset in OFFSETS:
@@ -107,7 +107,7 @@ def global_context(block: Arrays, weights: np.ndarray, random: np.random.Generat
     topics = sum_rows_by(articles, shares * weights[tokens, :width], articles[-1] + 1).astype(weights.dtype)
     topic_gradient = np.zeros_like(topics)
 
-    for start, run in _runs(tokens, weights, random):
+    for start, run in _runs(block, weights, random):
         gates, counts = 1 + weights[gate_rows, :width], run.present[run.centre]
         article = articles[start : start + len(counts)]
         local = sum(gate * run.inputs[run.at(offset)] for gate, offset in zip(gates, OFFSETS))
@@ -133,8 +133,8 @@ def log_cooccurrence(block: Arrays, weights: np.ndarray, random: np.random.Gener
     Each half of a row ends in its bias. A cell stands for both orders of its two ``words``, has a
     ``target``, and counts as much as its ``trust``. The loss is half the squared error.
     """
-    order = random.permutation(len(block["target"]))
-    for cells in np.array_split(order, -(-len(order) // CELLS_PER_STEP)):
+    for first in range(0, len(block["target"]), CELLS_PER_STEP):
+        cells = slice(first, first + CELLS_PER_STEP)
         rows = block["words"][cells].T
         target, trust = block["target"][cells], block["trust"][cells]
         inputs, outputs = np.split(weights[rows], 2, axis=2)
