@@ -73,6 +73,8 @@ def test_negatives_depend_on_the_seed_but_not_on_layout_or_join_method(spark, od
     texts = queries.read_texts(spark, odd_tables)
     first = draw(texts)
     assert draw(texts, seed=1) != first
+    with session_settings(spark, {LIMIT_SETTING: "800"}):
+        assert draw(texts) == first
     request.getfixturevalue("without_broadcasts")
     assert draw(texts.repartition(3)) == first
 

@@ -2,14 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.brute_force import unit
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tidemill.operators import kmeans, neighbours, partials, ranking
 from tidemill.operators.copies import thin_out_copies
-from tidemill.operators.joins import LOOKUP_JOINS, absent_from, join_lookup
+from tidemill.operators.joins import LOOKUP_JOINS, absent_from, join_lookup, ranges_touched
 from tidemill.session import session_settings
 from tidemill.sources.tables import small_table
 
@@ -49,6 +50,14 @@ def test_absent_rows_are_found_in_a_history_too_long_to_broadcast(spark):
         assert rows_of(absent_from(spark.range(ROWS), arrived, "id")) == [(-1,), (ROWS,)]
 
 
+def test_the_ranges_that_rows_touch_reach_the_scan(spark, output):
+    spark.range(-10, ROWS).write.parquet(output)
+    touched = ranges_touched(small_table(spark, zip([-3, 7000, 7002, ROWS - 1]), "id bigint"), "id")
+    nearby = spark.read.parquet(output).where(touched)
+    assert rows_of(nearby) == list(zip([-3, 7000, 7001, 7002, ROWS - 1]))
+    assert "GreaterThanOrEqual(id,7000)" in plan_of(nearby)
+
+
 def test_thinning_keeps_every_row_but_few_of_its_copies(spark):
     rows = spark.range(ROWS, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS id", "'view' AS kind")
     thinned = thin_out_copies(rows)
@@ -95,12 +104,32 @@ def test_neighbours_from_many_tiles_are_the_true_ones(spark, monkeypatch):
     assert [row[2] for row in rows_of(found, "id", "place", "neighbour")] == nearest.ravel().tolist()
 
 
-@pytest.mark.parametrize("waves", [neighbours.MAX_WAVES, 0], ids=["hashed", "exact"])
-def test_every_point_of_a_crowd_of_copies_finds_copies(spark, monkeypatch, waves):
-    monkeypatch.setattr(neighbours, "MAX_WAVES", waves)
+def test_places_from_many_tiles_are_those_of_a_full_sort(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 16)
+    table = points(spark, np.tile(np.random.default_rng(0).normal(size=(20, 5)), (2, 1)))
+    asking = table.withColumns({"excluded": F.array("id"), "expected": F.col("id") * 7 % 41})
+    in_order = neighbours.exact_neighbours(asking, table, 40).where("neighbour = expected")
+    assert rows_of(neighbours.exact_places(asking, table), "id", "place") == rows_of(in_order, "id", "place")
+
+
+def test_hashing_reaches_its_recall_on_scattered_points_and_reports_it(spark):
+    vectors = unit(np.random.default_rng(0).normal(size=(20_000, 24)))
+    search = neighbours.approximate_neighbours(points(spark, vectors), 5)
+    fifth = np.partition(vectors[:500] @ vectors.T, -6)[:, -6]
+    hits = sum(row.cosine >= fifth[row.id] - 1e-6 for row in search.found.where("id < 500").collect())
+    assert search.recall >= 0.9 and hits / 2500 == pytest.approx(search.recall, abs=0.04)
+
+
+def test_a_search_that_cannot_reach_its_recall_says_so(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_TABLES_FACTOR", 1)
+    with pytest.raises(ArithmeticError, match="4 hash tables reach a recall of 0"):
+        neighbours.approximate_neighbours(points(spark, np.random.default_rng(0).normal(size=(8000, 64))), 5, 0.99)
+
+
+def test_every_point_of_a_crowd_of_copies_finds_copies(spark):
     vectors = np.random.default_rng(0).normal(size=(900, 8))
     vectors[::3] = vectors[0]
-    found = neighbours.approximate_neighbours(points(spark, vectors), 5).toArrow().to_pandas()
+    found = neighbours.approximate_neighbours(points(spark, vectors), 5).found.toArrow().to_pandas()
     assert len(found) == 5 * len(vectors) and (found.id != found.neighbour).all()
     assert (found.neighbour[found.id % 3 == 0] % 3 == 0).all()
 
@@ -113,3 +142,19 @@ def test_a_group_of_many_shards_is_clustered_as_a_whole(spark, monkeypatch):
     groups = small_table(spark, [("large", 400, 2), ("small", 30, 2)], "name string, size bigint, clusters int")
     labels = kmeans.GroupedKMeans(grouped, groups, "name", ["id"]).labels()
     assert rows_of(labels, "id", "cluster") == list(enumerate(sides))
+
+
+def test_a_large_settled_group_does_not_hide_an_unsettled_one(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "POINTS_PER_SHARD", 40)
+    scattered = unit(np.random.default_rng(3).normal(size=(120, 12)))
+    grouped = points(spark, np.vstack([scattered, np.eye(12)[np.arange(6000) % 2]]))
+    grouped = grouped.withColumn("name", F.expr("IF(id < 120, 'scattered', 'clear')"))
+    groups = small_table(spark, [("scattered", 120, 2), ("clear", 6000, 2)], "name string, size bigint, clusters int")
+    labels = kmeans.GroupedKMeans(grouped, groups, "name", ["id"]).labels().where("id < 120")
+    sides = np.array([cluster for _, cluster in rows_of(labels, "id", "cluster")])
+    centres = unit(np.array([scattered[sides == side].sum(axis=0) for side in (0, 1)]))
+    assert np.count_nonzero((scattered @ centres.T).argmax(axis=1) != sides) <= 1
+
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises((ArithmeticError, PythonException), match="not settled"):
+        kmeans.GroupedKMeans(grouped, groups, "name", ["id"])

@@ -1,5 +1,6 @@
 """The shapes of plans on which the jobs rely at scale, and the rules for shared scratch space."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,10 +12,13 @@ from tidemill import folders
 from tidemill.ads import queries as ads
 from tidemill.cars import queries as cars
 from tidemill.corpus import cooccurrence, sampling
+from tidemill.corpus.vocabulary import count_words
 from tidemill.devices import queries as devices
 from tidemill.feeds import queries as feeds
 from tidemill.games import queries as games
 from tidemill.operators.joins import join_lookup
+from tidemill.operators.sparse import SymmetricMatrix
+from tidemill.operators.weights import Weights
 from tidemill.plans import parallelism
 from tidemill.plans.broadcasts import LIMIT_SETTING
 from tidemill.plans.lineage import Iterations, materialize
@@ -50,6 +54,26 @@ def test_word_pairs_need_no_join_and_their_counts_one_shuffle(spark):
     assert counting.count(") Exchange") == 1 and "Join" not in counting
 
 
+def test_negative_draws_shuffle_the_pairs_at_most_once(spark, without_broadcasts):
+    texts = spark.range(100).selectExpr("id AS article_id", "split(string(id), '') AS tokens")
+    plan = plan_of(sampling.add_negatives(sampling.skip_gram_pairs(texts), count_words(texts)))
+    assert len(re.findall(r"\) Exchange\nInput .*centre", plan)) == 1
+
+
+def test_a_pass_with_joined_weights_leaves_the_blocks_where_they_are(spark, without_broadcasts):
+    matrix = SymmetricMatrix(spark.range(100).selectExpr("id AS low", "id AS high", "2D AS value"), 100)
+    doubled = matrix.times(Weights.generate(spark, 100, lambda ids: ids[:, None] * 1.0, 1)).to_frame()
+    assert not re.search(r"\) Exchange\nInput .*arrays", plan_of(doubled))
+    assert all(row == [2 * number] for number, row in doubled.collect())
+
+
+def test_a_loop_that_is_planned_once_leaves_the_session_as_it_is(spark):
+    counts = parallelism.planned_once(spark.range(100).groupBy(F.col("id") % 7).count(), 3)
+    assert "AdaptiveSparkPlan" not in plan_of(counts) and counts.rdd.getNumPartitions() == 3
+    assert counts.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 @pytest.mark.parametrize("query", MATCHING_QUERIES)
 def test_large_tables_meet_only_in_equi_joins(spark, without_broadcasts, odd_tables, query):
     plan = plan_of(query(spark, odd_tables))

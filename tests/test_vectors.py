@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from tests.comparison import assert_same_rows, by_query_name, read_rows, rows_of
 from tidemill.corpus.tokens import read_texts
 from tidemill.sinks.tables import read_published
 from tidemill.sources.tables import read_table
-from tidemill.vectors import clusters, queries, sql
+from tidemill.vectors import clusters, decomposition, hierarchy, queries, sql
 
 STATED = [
     (queries.combined_word_vectors, sql.COMBINED_VECTORS),
@@ -53,13 +54,13 @@ def test_hierarchy_is_nested_and_ever_tighter(spark, sample_tables):
     words = {row["word"]: row["in_vec"] for row in read_rows(sample_tables, "word_vectors") if any(row["in_vec"])}
     rows = queries.word_hierarchy(spark, sample_tables).toArrow().to_pandas()
     assert sorted(rows.word) == sorted(words)
-    assert [rows[level].nunique() for level in clusters.LEVELS] == [4, 16, 64]
-    assert all(rows.groupby(child)[parent].nunique().max() == 1 for parent, child in pairwise(clusters.LEVELS))
+    assert [rows[level].nunique() for level in hierarchy.LEVELS] == [4, 16, 64]
+    assert all(rows.groupby(child)[parent].nunique().max() == 1 for parent, child in pairwise(hierarchy.LEVELS))
 
     vectors, fine = unit(np.array([words[word] for word in rows.word])), rows.fine.to_numpy()
     tightness = [
         sum(np.linalg.norm(vectors[members].sum(axis=0)) for members in rows.groupby(level).indices.values())
-        for level in clusters.LEVELS
+        for level in hierarchy.LEVELS
     ]
     assert tightness[0] < tightness[1] < tightness[2]
     nearest = (vectors @ vectors.T - 3 * np.eye(len(vectors))).argmax(axis=1)
@@ -136,5 +137,20 @@ def test_decomposition_matches_a_dense_one(spark, tables, check):
 
 
 @pytest.mark.parametrize("check", [check_word_decomposition, check_article_decomposition])
-def test_decomposition_needs_no_broadcast(spark, without_broadcasts, odd_tables, check):
+def test_decomposition_needs_no_broadcast_and_leaves_few_tables(spark, without_broadcasts, odd_tables, check):
     check(spark, odd_tables)
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("tidemill-*"))) <= 6
+
+
+def test_singular_values_and_topic_words_are_stored_with_the_vectors(spark, odd_tables, output):
+    texts, nothing = read_texts(spark, odd_tables), read_table(spark, odd_tables, "word_vectors").limit(0)
+    results = {
+        "words": decomposition.svd_word_vectors(texts, f"{output}/words", rank=3),
+        "topics": decomposition.article_topics(texts, nothing, f"{output}/topics", rank=3),
+    }
+    for name, vectors in results.items():
+        values = [value for _, value in rows_of(read_published(spark, f"{output}/{name}/singular_values"))]
+        np.testing.assert_allclose(np.linalg.norm([row.vector for row in vectors.collect()], axis=0), values)
+    weights = dict(read_published(spark, f"{output}/topics/topic_words").collect())
+    assert weights.keys() == Corpus(odd_tables).counts.keys()
+    np.testing.assert_allclose(np.linalg.norm(list(weights.values()), axis=0), np.ones(3))

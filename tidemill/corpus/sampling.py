@@ -1,14 +1,19 @@
 """What a skip-gram model learns from: pairs of centre and context, and noise words to contrast them with."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.corpus.cooccurrence import following_tokens
 from tidemill.corpus.vocabulary import commonest_first, count_words
+from tidemill.functions.matrices import contiguous, to_numpy
 from tidemill.operators.ranking import running_sum
-from tidemill.plans.broadcasts import broadcast_if_small
+from tidemill.plans.broadcasts import broadcast_limit, fits_broadcast, row_bytes
 from tidemill.plans.lineage import materialize
 
 # The noise exponent and the number of negatives of Mikolov et al. 2013.
@@ -17,6 +22,8 @@ NEGATIVES = 5
 
 TICKETS_OF_RAREST_WORD = 4096
 
+_PLACE = ["article_id", "pos", "context_pos"]
+
 
 def skip_gram_pairs(texts: DataFrame, reach: int = 1) -> DataFrame:
     """Every token as ``centre`` with each ``context`` up to ``reach`` positions before or after it."""
@@ -42,27 +49,55 @@ def noise_distribution(texts: DataFrame) -> DataFrame:
     )
 
 
+def _commonest_runs(runs: DataFrame) -> pa.Table:
+    if not fits_broadcast(runs):
+        sized = running_sum(runs.withColumn("bytes", row_bytes(runs.schema)), "bytes", ["until"], "bytes_so_far")
+        runs = sized.where(F.col("bytes_so_far") <= broadcast_limit(runs.sparkSession))
+    return runs.select("word", "until").toArrow().sort_by("until")
+
+
+def _owners_among(spark: SparkSession, runs: pa.Table) -> Callable[[Column], Column]:
+    """A function from an array of tickets to their owners, which are null beyond the given first runs."""
+    shared = spark.sparkContext.broadcast(runs.combine_chunks())
+
+    @F.arrow_udf("array<string>")
+    def owners(tickets: pa.Array) -> pa.Array:
+        places = np.searchsorted(to_numpy(shared.value["until"]), to_numpy(tickets.flatten()), "right")
+        found = contiguous(shared.value["word"]).take(pa.array(places, mask=places == len(shared.value)))
+        return pa.ListArray.from_arrays(pc.subtract(tickets.offsets, tickets.offsets[0]), found)
+
+    return owners
+
+
+def _join_owners(draws: DataFrame, runs: DataFrame, slot_size: int) -> DataFrame:
+    """Cutting the tickets into equal slots turns finding their owners into an equi-join on a key without skew."""
+    touched = F.expr(f"sequence((until - tickets) DIV {slot_size}, (until - 1) DIV {slot_size})")
+    slots = runs.withColumn("slot", F.explode(touched))
+    placed = draws.withColumn("slot", F.expr(f"ticket DIV {slot_size}"))
+    return placed.join(slots, "slot").where("until - tickets <= ticket AND ticket < until")
+
+
 def add_negatives(pairs: DataFrame, words: DataFrame, count: int = NEGATIVES, seed: int = 0) -> DataFrame:
     """Add ``count`` independent draws from the noise distribution of the counted ``words`` to each pair.
 
-    Every word owns a run of whole-numbered tickets, and a draw is a hash of the seed and the pair's
-    place, so the result does not depend on the layout of the input. Tickets are cut into equal
-    slots, which turns finding a ticket's owner into an equi-join on a key without skew.
+    Every word owns a run of whole-numbered tickets, the commonest first, and a draw is a hash of the seed
+    and the pair's place, so the result does not depend on the layout of the input. The runs of as many
+    words as the broadcast limit admits are searched where the pairs lie. Only the draws beyond them go
+    through a narrow join, after which the pairs are shuffled once to meet them.
     """
     owned = words.withColumn("tickets", (F.pow("occurrences", NOISE_POWER) * TICKETS_OF_RAREST_WORD).cast("bigint"))
-    runs = materialize(running_sum(owned, "tickets", ["word"], "until"))
+    runs = materialize(running_sum(owned, "tickets", commonest_first(), "until").select("word", "tickets", "until"))
     word_count, total = runs.agg(F.count("*"), F.coalesce(F.max("until"), F.lit(1))).first()
-    slot_size = math.ceil(total / max(word_count, 1))
-    owners = broadcast_if_small(
-        runs.selectExpr("word AS owner", "until - tickets AS since", "until").withColumn(
-            "slot", F.expr(f"explode(sequence(since DIV {slot_size}, (until - 1) DIV {slot_size}))")
-        )
-    )
+    tickets = F.array(*(F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), *_PLACE), F.lit(total)) for draw in range(count)))
 
-    drawn, names = pairs, [f"negative_{draw}" for draw in range(count)]
-    for draw, name in enumerate(names):
-        ticket = F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "article_id", "pos", "context_pos"), F.lit(total))
-        placed = drawn.withColumn("ticket", ticket).withColumn("slot", F.expr(f"ticket DIV {slot_size}"))
-        matched = placed.join(owners, "slot").where("since <= ticket AND ticket < until")
-        drawn = matched.select(*drawn.columns, F.col("owner").alias(name))
-    return drawn.select(*pairs.columns, F.array(*names).alias("negatives"))
+    common = _commonest_runs(runs)
+    drawn = pairs.withColumn("negatives", _owners_among(pairs.sparkSession, common)(tickets))
+    if len(common) == word_count:
+        return drawn
+    covered = common["until"][-1].as_py() if len(common) else 0
+    draws = pairs.select(*_PLACE, F.posexplode(tickets).alias("draw", "ticket")).where(F.col("ticket") >= covered)
+    slot_size = math.ceil((total - covered) / (word_count - len(common)))
+    owners = _join_owners(draws, runs.where(F.col("until") > covered), slot_size)
+    rare = owners.groupBy(*_PLACE).agg(F.map_from_entries(F.collect_list(F.struct("draw", "word"))).alias("rare"))
+    completed = F.transform("negatives", lambda word, draw: F.coalesce(word, F.col("rare")[draw]))
+    return drawn.join(rare, _PLACE, "left").select(*pairs.columns, completed.alias("negatives"))

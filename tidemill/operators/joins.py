@@ -14,6 +14,7 @@ from tidemill.sources.tables import small_table
 
 LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 KEY_SAMPLE_SHARE = 0.01
+PUSHED_RANGES = 64
 
 # Parts land in partitions by hash and on top of the ordinary keys, so they must be well below a partition's size.
 PARTS_PER_PARTITION = 8
@@ -48,6 +49,16 @@ def absent_from(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return rows.dropDuplicates([key]).join(seen, key, "left_anti")
 
 
+def ranges_touched(rows: DataFrame, key: str) -> Column:
+    """A filter that holds for all values of an integer ``key`` in the rows, as a few ranges that a scan can use."""
+    least, most = rows.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return F.lit(False)
+    stretch = F.expr(f"{key} DIV {(most - least) // PUSHED_RANGES + 1}")
+    ranges = rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for _, first, last in ranges))
+
+
 class SaltedRows:
     """One side of shuffle joins, with every key that would unbalance its partition cut into parts.
 

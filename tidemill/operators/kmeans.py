@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.matrices import to_matrix, unit_rows
@@ -19,17 +19,10 @@ from tidemill.plans.parallelism import wide_partitions
 
 POINTS_PER_SHARD = 8192
 SAME_DIRECTION = 1e-12
-MAX_LOCAL_PASSES = 100
-MAX_DISTRIBUTED_PASSES = 20
+MAX_PASSES = 300
 
-# Passes end when at most this share of the points changes sides: within one shard, and over all shards.
-LOCALLY_SETTLED_SHARE = 0.005
-SETTLED_SHARE = 0.02
-
-
-def direction_key(vector: str) -> Column:
-    """A hash that unit vectors share if they differ by no more than rounding noise."""
-    return F.xxhash64(F.col(vector).cast("array<float>"))
+# A group of any size is settled when a pass moves at most this share of its own points to another centre.
+SETTLED_SHARE = 0.01
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -53,24 +46,15 @@ def _seed_centres(points: np.ndarray, count: int, random: np.random.Generator) -
 def _lloyd(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move the centres until few points change sides, but never so far that a centre loses all points."""
     nearest = _nearest(points, centres)
-    for _ in range(MAX_LOCAL_PASSES):
+    for _ in range(MAX_PASSES):
         moved = unit_rows(_cluster_sums(points, nearest, len(centres)))
         earlier, nearest = nearest, _nearest(points, moved)
         if not np.bincount(nearest, minlength=len(centres)).all():
-            break
+            return centres
         centres = moved
-        if np.count_nonzero(earlier != nearest) <= LOCALLY_SETTLED_SHARE * len(points):
-            break
-    return centres
-
-
-def _local_centres(points: np.ndarray, count: int, restarts: int) -> np.ndarray:
-    """The tightest of several clusterings of one shard; with no restarts, just seeds."""
-    random = np.random.default_rng(0)
-    if not restarts:
-        return _seed_centres(points, count, random)
-    tries = [_lloyd(points, _seed_centres(points, count, random)) for _ in range(restarts)]
-    return max(tries, key=lambda centres: (points @ centres.T).max(axis=1).sum())
+        if np.count_nonzero(earlier != nearest) <= SETTLED_SHARE * len(points):
+            return centres
+    raise ArithmeticError(f"a group has not settled after {MAX_PASSES} passes")
 
 
 def _points_and_centres(shards: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -89,17 +73,9 @@ class GroupedKMeans:
     :attr:`centres` holds each group's unit-length ``centres``, beginning with that of its first point.
     """
 
-    def __init__(
-        self,
-        points: DataFrame,
-        groups: DataFrame,
-        group: str,
-        key: Sequence[str],
-        min_points: int = 1,
-        restarts: int = 1,
-    ):
+    def __init__(self, points: DataFrame, groups: DataFrame, group: str, key: Sequence[str], min_points: int = 1):
         self._group, self._group_schema = group, f"{group} {points.schema[group].dataType.simpleString()}"
-        packed = self._pack(join_lookup(points.select(group, *key, "vector"), groups, group), list(key), restarts)
+        packed = self._pack(join_lookup(points.select(group, *key, "vector"), groups, group), list(key))
         self._shards = packed.select(group, "keys", "vectors")
 
         # Shard 0 gives the starting centres, unless another has found more different directions.
@@ -117,7 +93,7 @@ class GroupedKMeans:
         ranked = F.transform("centres", lambda one: F.struct(-dot(one, F.col("first_vector")), one.alias("centre")))
         self.centres = materialize(fitted.select(group, F.sort_array(ranked)["centre"].alias("centres")))
 
-    def _pack(self, points: DataFrame, key: list[str], restarts: int) -> DataFrame:
+    def _pack(self, points: DataFrame, key: list[str]) -> DataFrame:
         """One row per shard. A group that fits in a single shard is clustered completely on the way."""
         group = self._group
 
@@ -125,7 +101,8 @@ class GroupedKMeans:
             shard = shard.sort_by([(name, "ascending") for name in key])
             stored = to_matrix(shard["vector"])
             vectors, is_first = unit_rows(stored.astype(np.float64)), shard["shard"][0].as_py() == 0
-            centres = _local_centres(vectors, shard["clusters"][0].as_py(), restarts if is_first else 0)
+            seeds = _seed_centres(vectors, shard["clusters"][0].as_py(), np.random.default_rng(0))
+            centres = _lloyd(vectors, seeds) if is_first else seeds
             keys = shard.select(key).to_struct_array().combine_chunks()
             return pa.table(
                 {
@@ -172,15 +149,19 @@ class GroupedKMeans:
         )
 
     def _refine(self, started: DataFrame, width: int) -> DataFrame:
-        """Lloyd's iteration over all shards of the given groups, until few points change sides."""
-        stored, fitted = Iterations(), started.withColumn("earlier", F.lit(None).cast("array<array<double>>"))
+        """Lloyd's iteration over all shards of the given groups. A group that has settled takes no further part."""
+        unknown = {"earlier": F.lit(None).cast("array<array<double>>"), "moved": F.col("points")}
+        stored, fitted = Iterations(), started.withColumns(unknown)
+        is_settled = F.col("moved") <= SETTLED_SHARE * F.col("points")
         means = F.zip_with("totals", "centres", lambda new, old: F.when(has_direction(new), unit(new)).otherwise(old))
-        for _ in range(MAX_DISTRIBUTED_PASSES):
-            summed = fitted.drop("moved").join(self._cluster_totals(fitted, width), self._group)
-            fitted = stored.advance(summed.withColumns({"earlier": F.col("centres"), "centres": means}).drop("totals"))
-            if fitted.agg(F.sum("moved") / F.sum("points")).first()[0] <= SETTLED_SHARE:
-                break
-        return fitted.select(*started.columns)
+        for _ in range(MAX_PASSES):
+            moving = fitted.where(~is_settled)
+            summed = moving.drop("moved").join(self._cluster_totals(moving, width), self._group)
+            advanced = summed.withColumns({"earlier": F.col("centres"), "centres": means}).drop("totals")
+            fitted = stored.advance(fitted.where(is_settled).unionByName(advanced))
+            if not (unsettled := fitted.where(~is_settled).select(self._group).first()):
+                return fitted.select(*started.columns)
+        raise ArithmeticError(f"group {unsettled[0]} has not settled after {MAX_PASSES} passes")
 
     def labels(self) -> DataFrame:
         """The group and key of each point, with the place of its nearest centre as ``cluster``."""

@@ -4,15 +4,19 @@ Scores are computed as matrix products inside tasks, and only the best few per q
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemill.functions.matrices import regroup, row_dots, to_matrix, to_numpy, unit_rows
+from tidemill.functions.matrices import contiguous, regroup, row_dots, to_matrix, to_numpy, unit_rows
+from tidemill.operators.joins import join_lookup
 from tidemill.operators.ranking import top_per_group
 from tidemill.plans.lineage import Iterations, materialize
 from tidemill.plans.parallelism import cores, wide_partitions
@@ -22,9 +26,11 @@ QUERIES_PER_PRODUCT = 128
 TIE_DECIMALS = 9
 
 SIGNATURE_BITS = 48
-CANDIDATES_PER_SIDE = 384
-TABLES_PER_WAVE = 4
-MAX_WAVES = 16
+CANDIDATES_PER_BIT = 24
+# The first hash tables number this power of the points in thousands; a search may add so many times as many.
+TABLES_POWER = 0.5
+LEAST_TABLES = 4
+MOST_TABLES_FACTOR = 16
 PROBES = 256
 
 
@@ -37,6 +43,27 @@ def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
     return np.stack(picked, axis=1)
 
 
+def _in_tiles(
+    queries: DataFrame, key: list[str], candidates: DataFrame, score: Callable[..., pa.Table], schema: StructType
+) -> DataFrame:
+    """Cut both sides into blocks, and call ``score`` on every block of queries with every block of candidates."""
+    spark, query_count = queries.sparkSession, queries.count()
+    across = math.ceil(candidates.count() / TILE_ROWS) or 1
+    down = max(math.ceil(query_count / TILE_ROWS), min(cores(spark) // across, query_count // QUERIES_PER_PRODUCT), 1)
+
+    def tiled(rows: DataFrame, by: list[str], own: str, own_blocks: int, other: str, other_blocks: int):
+        placed = rows.withColumn(own, F.pmod(F.hash(*by), F.lit(own_blocks)))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        tasks = min(down * across, wide_partitions(spark))
+        return repeated.repartition(tasks, "_down", "_across").groupBy("_down", "_across")
+
+    def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return score(asking, offered.sort_by("id")) if len(asking) and len(offered) else pa.table({})
+
+    offers = tiled(candidates.select("id", "vector"), ["id"], "_across", across, "_down", down)
+    return tiled(queries, key, "_down", down, "_across", across).cogroup(offers).applyInArrow(score_tile, schema)
+
+
 def exact_neighbours(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """For each query, the ``count`` nearest candidates as ``neighbour``, ``cosine`` and ``place``.
 
@@ -45,38 +72,50 @@ def exact_neighbours(queries: DataFrame, candidates: DataFrame, count: int) -> D
     tied and ordered by id. Both sides are cut into blocks, and each task scores one block against
     another, so memory stays bounded while the work grows with the product of the two sizes.
     """
-    spark, key = queries.sparkSession, [name for name in queries.columns if name not in ("vector", "excluded")]
-    query_count, most_excluded = queries.agg(F.count("*"), F.max(F.size("excluded"))).first()
-    across = math.ceil(candidates.count() / TILE_ROWS) or 1
-    down = max(math.ceil(query_count / TILE_ROWS), min(cores(spark) // across, query_count // QUERIES_PER_PRODUCT), 1)
-    kept = count + (most_excluded or 0)
-    schema = StructType(list(queries.drop("vector").schema)).add("neighbour", candidates.schema["id"].dataType)
+    key = [name for name in queries.columns if name not in ("vector", "excluded")]
+    carried = queries.select(*key, "excluded").schema
+    schema = StructType(list(carried)).add("neighbour", candidates.schema["id"].dataType)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered, rows, columns, cosines = offered.sort_by("id"), np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-        if len(asking) and len(offered):
-            left, right = (unit_rows(to_matrix(side["vector"])) for side in (asking, offered))
-            parts = np.array_split(left, math.ceil(len(left) / QUERIES_PER_PRODUCT))
-            best = np.vstack([_best_columns(np.rint(part @ right.T * 10**TIE_DECIMALS), kept) for part in parts])
-            rows, columns = np.repeat(np.arange(len(left)), best.shape[1]), best.ravel()
-            cosines = row_dots(left[rows], right[columns])
+        kept = count + pc.max(pc.list_value_length(asking["excluded"])).as_py()
+        left, right = (unit_rows(to_matrix(side["vector"])) for side in (asking, offered))
+        parts = np.array_split(left, math.ceil(len(left) / QUERIES_PER_PRODUCT))
+        best = np.vstack([_best_columns(np.rint(part @ right.T * 10**TIE_DECIMALS), kept) for part in parts])
+        rows, columns = np.repeat(np.arange(len(left)), best.shape[1]), best.ravel()
         found = asking.select([*key, "excluded"]).take(rows).append_column("neighbour", offered["id"].take(columns))
-        return found.append_column("cosine", pa.array(cosines))
+        return found.append_column("cosine", pa.array(row_dots(left[rows], right[columns])))
 
-    def tiled(rows: DataFrame, by: list[str], own: str, own_blocks: int, other: str, other_blocks: int):
-        placed = rows.withColumn(own, F.pmod(F.hash(*by), F.lit(own_blocks)))
-        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        tasks = min(down * across, wide_partitions(spark))
-        return repeated.repartition(tasks, "_down", "_across").groupBy("_down", "_across")
+    found = _in_tiles(queries, key, candidates, search, schema.add("cosine", "double"))
+    allowed = found.where(~F.array_contains("excluded", F.col("neighbour"))).drop("excluded")
+    return top_per_group(allowed, key, [F.rint(F.col("cosine") * 10**TIE_DECIMALS).desc(), "neighbour"], count)
+
+
+def exact_places(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``place`` that :func:`exact_neighbours` would give the candidate whose id a query has as ``expected``.
 
-    found = (
-        tiled(queries, key, "_down", down, "_across", across)
-        .cogroup(tiled(candidates.select("id", "vector"), ["id"], "_across", across, "_down", down))
-        .applyInArrow(search, schema.add("cosine", "double"))
-        .where(~F.array_contains("excluded", F.col("neighbour")))
-    )
-    order = [F.rint(F.col("cosine") * 10**TIE_DECIMALS).desc(), "neighbour"]
-    return top_per_group(found.drop("excluded"), key, order, count)
+    Tasks only count the better candidates. A query whose expected id is excluded or no candidate gives no row.
+    """
+    key = [name for name in queries.columns if name not in ("vector", "excluded")]
+    targets = candidates.select(F.col("id").alias("expected"), F.col("vector").alias("target"))
+    asked = join_lookup(queries.where(~F.array_contains("excluded", F.col("expected"))), targets, "expected")
+
+    def count_better(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        ids, right, counts = to_numpy(offered["id"]), unit_rows(to_matrix(offered["vector"])), []
+        for part in asking.to_batches(QUERIES_PER_PRODUCT):
+            left, target = (unit_rows(to_matrix(part[name], right.shape[1])) for name in ("vector", "target"))
+            scores, own = (np.rint(x * 10**TIE_DECIMALS) for x in (left @ right.T, row_dots(left, target)[:, None]))
+            wins_ties = np.arange(len(ids)) < np.searchsorted(ids, to_numpy(part["expected"]))[:, None]
+            better = (scores > own) | (scores == own) & wins_ties
+            columns = pc.index_in(part["excluded"].flatten(), contiguous(offered["id"]))
+            rows = np.repeat(np.arange(len(part)), part["excluded"].value_lengths())
+            better[rows[to_numpy(columns.is_valid())], to_numpy(columns.drop_null())] = False
+            counts.append(better.sum(axis=1))
+        return asking.select(key).append_column("better", pa.array(np.concatenate(counts)))
+
+    rivals = materialize(asked.withColumn("excluded", F.array_append("excluded", F.col("expected"))))
+    schema = StructType(list(rivals.select(*key).schema)).add("better", "long")
+    counted = _in_tiles(rivals, key, candidates, count_better, schema)
+    return counted.groupBy(*key).agg((F.sum("better") + 1).alias("place"))
 
 
 def _sign(points: DataFrame, sample: np.ndarray, tables: range) -> DataFrame:
@@ -98,57 +137,74 @@ def _sign(points: DataFrame, sample: np.ndarray, tables: range) -> DataFrame:
     return points.mapInArrow(sign, "id bigint, vector array<double>, signature bigint")
 
 
-def _search_surroundings(signed: DataFrame, count: int) -> DataFrame:
-    """Sort the points by signature and find each one's best among those that come to lie around it.
+def _per_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Stretches of sorted points that lie within one hash table."""
+    for part in regroup(batches, TILE_ROWS):
+        _, firsts = np.unique(to_numpy(part["signature"]) >> SIGNATURE_BITS, return_index=True)
+        yield from (part.slice(first, end - first) for first, end in pairwise([*firsts, len(part)]))
+
+
+def _search_surroundings(signed: DataFrame, count: int, reach: int, tasks: int) -> DataFrame:
+    """Sort the points by signature and find each one's best among the ``reach`` that come to lie on either side.
 
     Every point meets a fixed number of others, so a crowd of near copies costs no more than as many
     scattered points.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in regroup(batches, TILE_ROWS):
+        for part in _per_table(batches):
             ids, vectors = to_numpy(part["id"]), unit_rows(to_matrix(part["vector"]))
             rows, columns = [], []
             for start in range(0, len(ids), QUERIES_PER_PRODUCT):
-                end, first = start + QUERIES_PER_PRODUCT, max(start - CANDIDATES_PER_SIDE, 0)
-                best = _best_columns(vectors[start:end] @ vectors[first : end + CANDIDATES_PER_SIDE].T, count + 1)
+                end, first = start + QUERIES_PER_PRODUCT, max(start - reach, 0)
+                best = _best_columns(vectors[start:end] @ vectors[first : end + reach].T, count + 1)
                 rows.append(start + np.repeat(np.arange(len(best)), best.shape[1]))
                 columns.append(first + best.ravel())
             rows, columns = np.concatenate(rows), np.concatenate(columns)
             cosines = row_dots(vectors[rows], vectors[columns])
             yield pa.record_batch({"id": ids[rows], "neighbour": ids[columns], "cosine": cosines})
 
-    ranges = signed.repartitionByRange(wide_partitions(signed.sparkSession), "signature", "id")
-    ordered = ranges.sortWithinPartitions("signature", "id")
+    ordered = signed.repartitionByRange(tasks, "signature", "id").sortWithinPartitions("signature", "id")
     return ordered.mapInArrow(search, "id bigint, neighbour bigint, cosine double").where("id <> neighbour")
 
 
-def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.9) -> DataFrame:
-    """Up to ``count`` near points for each point, which is a bigint ``id`` and a ``vector``.
+class NeighbourSearch(NamedTuple):
+    """What a hashed search has ``found``, its measured ``recall``, and the number of hash ``tables`` that it took."""
 
-    Sorted locality-sensitive hashing costs the same for every point. Hash tables are added in waves
-    until a few probe points, whose true neighbours are found exactly, show the wanted ``recall``.
-    Points that are very few, or too scattered for hashing to get there, are searched exactly.
-    """
-    points = materialize(points.select("id", "vector"))
+    found: DataFrame
+    recall: float
+    tables: int
 
-    def search_exactly(asking: DataFrame) -> DataFrame:
-        return exact_neighbours(asking.withColumn("excluded", F.array("id")), points, count)
 
-    probes = materialize(points.orderBy(F.xxhash64("id")).limit(PROBES))
-    sample = probes.toArrow()["vector"]
-    if len(sample) < PROBES:
-        return search_exactly(points)
+def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.9) -> NeighbourSearch:
+    """Up to ``count`` near points for each point, which is a bigint ``id`` and a ``vector``.
 
-    truth = materialize(search_exactly(probes).groupBy("id").agg(F.min("cosine").alias("least")))
-    stored, best = Iterations(), None
-    for wave in range(MAX_WAVES):
-        tables = range(wave * TABLES_PER_WAVE, (wave + 1) * TABLES_PER_WAVE)
-        found = _search_surroundings(_sign(points, unit_rows(to_matrix(sample)), tables), count)
+    Sorted locality-sensitive hashing costs the same for every point; its reach and its first tables
+    follow from the number of points. More tables are added until a few probe points, whose true
+    neighbours are found exactly, show the wanted ``recall``. If the points are too scattered for that,
+    an ``ArithmeticError`` tells the recall that was reached.
+    """
+    spark, points = points.sparkSession, materialize(points.select("id", "vector"))
+    size, probes = points.count(), materialize(points.orderBy(F.xxhash64("id")).limit(PROBES))
+    nearest = exact_neighbours(probes.withColumn("excluded", F.array("id")), points, count)
+    if not size:
+        return NeighbourSearch(nearest, 1.0, 0)
+    truth = materialize(nearest.groupBy("id").agg(F.min("cosine").alias("least")))
+    sample = unit_rows(to_matrix(probes.toArrow()["vector"]))
+    wanted, reach = len(sample) * min(count, size - 1), CANDIDATES_PER_BIT * size.bit_length()
+
+    tables = range(max(LEAST_TABLES, math.ceil((size / 1000) ** TABLES_POWER)))
+    stored, best, most = Iterations(), None, min(MOST_TABLES_FACTOR * len(tables), 1 << 63 - SIGNATURE_BITS)
+    while True:
+        tasks = min(wide_partitions(spark), math.ceil(size * len(tables) / (8 * reach)))
+        found = _search_surroundings(_sign(points, sample, tables), count, reach, tasks)
         found = found if best is None else found.unionByName(best.drop("place"))
         distinct = found.repartition("id").dropDuplicates(["id", "neighbour"])
         best = stored.advance(top_per_group(distinct, ["id"], [F.desc("cosine"), "neighbour"], count))
         hits = best.join(F.broadcast(truth), "id").where(F.col("cosine") >= F.col("least") - 10**-TIE_DECIMALS)
-        if hits.count() >= recall * PROBES * count:
-            return best
-    return search_exactly(points)
+        reached = hits.count() / wanted if wanted else 1.0
+        if reached >= recall:
+            return NeighbourSearch(best, reached, tables.stop)
+        if tables.stop >= most:
+            raise ArithmeticError(f"{tables.stop} hash tables reach a recall of {reached:.2f}, not of {recall}")
+        tables = range(tables.stop, min(2 * tables.stop, most))

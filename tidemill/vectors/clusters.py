@@ -1,63 +1,17 @@
-"""Clustering by direction: words into a hierarchy, and each word's contexts into senses."""
-
-from collections.abc import Mapping
-from itertools import accumulate
+"""Clustering each word's contexts by direction, into its senses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.corpus.vocabulary import word_statistics
-from tidemill.functions.vectors import unit
-from tidemill.operators.joins import join_lookup
-from tidemill.operators.kmeans import GroupedKMeans, direction_key
-from tidemill.plans.lineage import materialize
+from tidemill.operators.kmeans import GroupedKMeans
 from tidemill.sinks.tables import publish
-from tidemill.sources.tables import small_table
 from tidemill.vectors.contexts import context_directions
-from tidemill.vectors.similarity import word_points
 
-LEVELS = {"coarse": 4, "middle": 16, "fine": 64}
-HIERARCHY_RESTARTS = 4
 SENSES = 2
 MIN_CONTEXTS = 20
 
 
-def share_out(sizes: Mapping[int, int], clusters: int) -> dict[int, int]:
-    """Give each parent one child cluster, and the rest to those whose children would be largest."""
-    shares = dict.fromkeys(sorted(sizes), 1)
-    for _ in range(min(clusters, sum(sizes.values())) - len(shares)):
-        shares[max(shares, key=lambda parent: sizes[parent] / shares[parent])] += 1
-    return shares
-
-
-def _split_clusters(points: DataFrame, clusters: int) -> DataFrame:
-    """Split the ``parent`` clusters into so many in all, and give each ``point`` its ``child``."""
-    sizes = dict(points.groupBy("parent").count().collect())
-    shares = share_out(sizes, clusters)
-    first_children = accumulate(shares.values(), initial=0)
-    parents = small_table(
-        points.sparkSession,
-        [(parent, sizes[parent], shares[parent], first) for parent, first in zip(shares, first_children)],
-        "parent int, size bigint, clusters int, first_child int",
-    )
-    labels = GroupedKMeans(points, parents, "parent", ["point"], restarts=HIERARCHY_RESTARTS).labels()
-    return join_lookup(labels, parents, "parent").selectExpr("point", "first_child + cluster AS child")
-
-
-def word_hierarchy(word_vectors: DataFrame, levels: Mapping[str, int] = LEVELS) -> DataFrame:
-    """Each word's cluster at every level, each level splitting the clusters of the one above it.
-
-    Words with the same direction are clustered as one point, so they are never torn apart.
-    """
-    words = word_points(word_vectors).select(F.col("id").alias("word"), unit(F.col("vector")).alias("vector"))
-    words = words.withColumn("point", direction_key("vector"))
-    points = materialize(words.drop("word").dropDuplicates(["point"]).withColumn("parent", F.lit(0)))
-    for level, clusters in levels.items():
-        split = points.drop("parent").join(_split_clusters(points, clusters), "point")
-        points = materialize(split.withColumn(level, F.col("child")).withColumnRenamed("child", "parent"))
-    return join_lookup(words.drop("vector"), points.select("point", *levels), "point").drop("point")
-
-
 def label_senses(texts: DataFrame, word_vectors: DataFrame, output: str, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """Give the occurrences of each frequent content word a ``sense``, 0 or 1, by the direction of their context.
 

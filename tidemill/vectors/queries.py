@@ -8,8 +8,8 @@ from tidemill.folders import scratch_folder
 from tidemill.functions.vectors import has_direction
 from tidemill.operators.neighbours import approximate_neighbours
 from tidemill.sinks.tables import publish
-from tidemill.sources.tables import read_table
-from tidemill.vectors import clusters, contexts, decomposition, similarity
+from tidemill.sources.tables import read_table, small_table
+from tidemill.vectors import clusters, contexts, decomposition, hierarchy, similarity
 
 
 def _word_vectors(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,7 +38,7 @@ def analogy_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 
 def word_hierarchy(spark: SparkSession, tables: str) -> DataFrame:
     """Each word's place in nested groupings of 4, 16 and 64 clusters of similar words."""
-    return clusters.word_hierarchy(_word_vectors(spark, tables))
+    return hierarchy.word_hierarchy(_word_vectors(spark, tables))
 
 
 def document_vectors(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +49,8 @@ def document_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def similar_articles_approx(spark: SparkSession, tables: str) -> DataFrame:
     """About the five nearest articles of each article, found without comparing all pairs."""
     vectors = document_vectors(spark, tables).where(has_direction(F.col("vector")))
-    found = approximate_neighbours(vectors.withColumnRenamed("article_id", "id"), similarity.NEIGHBOURS)
+    found, *report = approximate_neighbours(vectors.withColumnRenamed("article_id", "id"), similarity.NEIGHBOURS)
+    publish(small_table(spark, [report], "recall double, hash_tables int"), scratch_folder(spark, "search-report"))
     return found.select("id", "place", "neighbour", "cosine").toDF("article_id", "place", "neighbour_id", "cosine")
 
 

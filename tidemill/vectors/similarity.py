@@ -1,11 +1,11 @@
 """Synonyms and analogies in a table of word vectors, and the intrinsic evaluation that they allow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.vectors import add, doubles, has_direction, subtract
 from tidemill.operators.joins import join_lookup
-from tidemill.operators.neighbours import exact_neighbours
+from tidemill.operators.neighbours import exact_neighbours, exact_places
 from tidemill.plans.lineage import materialize
 
 NEIGHBOURS = 5
@@ -34,32 +34,53 @@ def _relation_entries(word_vectors: DataFrame) -> DataFrame:
     return word_vectors.dropna(subset=["relation_name", "related_word"])
 
 
-def solve_analogies(word_vectors: DataFrame) -> DataFrame:
-    """Answer "a is to b as c is to what?" with the other word nearest to b - a + c.
+def _questions(dictionary: DataFrame, points: DataFrame) -> DataFrame:
+    """The answerable questions "a is to b as c is to ``expected``", stored, each with its ``vector`` b - a + c.
 
-    Any two dictionary entries (a, b) and (c, ``expected``) of one relation make a question, so this
-    is meant for a hand-made evaluation list rather than for relations with very many entries.
+    Any two dictionary entries of one relation make a question, so this is meant for a hand-made
+    evaluation list rather than for relations with very many entries.
     """
-    points = word_points(word_vectors)
-    entries = _relation_entries(word_vectors).where(has_direction(F.col("in_vec")))
-    entries = entries.select("relation_name", "word", "related_word", doubles("in_vec"))
-    examples = join_lookup(entries.toDF("relation_name", "word_a", "word_b", "a"), points.toDF("word_b", "b"), "word_b")
-    questions = join_lookup(examples, entries.toDF("relation_name", "word_c", "expected", "c"), "relation_name")
+    entries = _relation_entries(dictionary).select("word", "relation_name", "related_word")
+    entries = entries.join(points.toDF("word", "vector"), "word")
+    examples = join_lookup(entries.toDF("word_a", "relation_name", "word_b", "a"), points.toDF("word_b", "b"), "word_b")
+    questions = join_lookup(examples, entries.toDF("word_c", "relation_name", "expected", "c"), "relation_name")
     targets = questions.where(F.col("word_a") != F.col("word_c")).withColumns(
         {"vector": add(subtract(F.col("b"), F.col("a")), F.col("c")), "excluded": F.array("word_a", "word_b", "word_c")}
     )
-    answerable = materialize(targets.drop("a", "b", "c").where(has_direction(F.col("vector"))))
-    return exact_neighbours(answerable, points, 1).select(
+    return materialize(targets.drop("a", "b", "c").where(has_direction(F.col("vector"))))
+
+
+def _answers(questions: DataFrame, points: DataFrame) -> DataFrame:
+    return exact_neighbours(questions, points, 1).select(
         "word_a", "word_c", "word_b", "relation_name", F.col("neighbour").alias("answer"), "cosine", "expected"
     )
 
 
-def analogy_accuracy(word_vectors: DataFrame) -> DataFrame:
-    """Per relation: its questions, how many have an answer, and how many of these are right."""
-    entries = _relation_entries(word_vectors).groupBy("relation_name").count().where(F.col("count") > 1)
+def solve_analogies(word_vectors: DataFrame) -> DataFrame:
+    """Answer "a is to b as c is to what?" with the other word nearest to b - a + c."""
+    points = word_points(word_vectors)
+    return _answers(_questions(word_vectors, points), points)
+
+
+def graded_analogies(dictionary: DataFrame, vectors: DataFrame) -> DataFrame:
+    """A dictionary's questions as other ``vectors`` answer them, with the expected word's ``place`` if it has one."""
+    points = word_points(vectors.select("word", F.col("vector").alias("in_vec")))
+    questions = _questions(dictionary, points)
+    places = exact_places(questions, points).select("word_a", "word_c", "place")
+    return _answers(questions, points).join(places, ["word_a", "word_c"], "left")
+
+
+def accuracy_per_relation(dictionary: DataFrame, answers: DataFrame, *more: Column) -> DataFrame:
+    """Per relation: its questions, how many have an answer, how many of these are right, and ``more`` aggregates."""
+    entries = _relation_entries(dictionary).groupBy("relation_name").count().where(F.col("count") > 1)
     asked = entries.select("relation_name", (F.col("count") * (F.col("count") - 1)).alias("questions"))
-    results = solve_analogies(word_vectors).groupBy("relation_name").agg(
-        F.count("*").alias("answered"), F.count_if(F.col("answer") == F.col("expected")).alias("correct")
+    answered, correct = F.count("*"), F.count_if(F.col("answer") == F.col("expected"))
+    results = answers.groupBy("relation_name").agg(
+        answered.alias("answered"), correct.alias("correct"), (correct / answered).alias("accuracy"), *more
     )
-    report = asked.join(results, "relation_name", "left").fillna(0)
-    return report.withColumn("accuracy", F.try_divide("correct", "answered"))
+    return asked.join(results, "relation_name", "left").fillna({"answered": 0, "correct": 0})
+
+
+def analogy_accuracy(word_vectors: DataFrame) -> DataFrame:
+    """How well a lookup table answers the questions of its own dictionary."""
+    return accuracy_per_relation(word_vectors, solve_analogies(word_vectors))
