@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -85,8 +87,40 @@ def test_sentiment_ignores_case_and_held_out_labels(spark, odd_tables, output):
     flipped = articles.withColumn("sentiment", F.expr("IF(article_id % 5 = 0, 1 - sentiment, sentiment)"))
     first, second = (sentiment.classify_sentiment(rows, output).select(*answer) for rows in (articles, flipped))
     assert_same_rows(second, first)
-    shouted = sentiment.word_presence(articles.withColumn("body", F.upper("body")))
-    assert_same_rows(Logistic.load(spark, f"{output}/model").predict(shouted, answer[1]).select(*answer), second)
+    saved = Logistic.load(spark, f"{output}/model")
+    shouted = sentiment.word_presence(articles.withColumn("body", F.upper("body")), saved.model.numFeatures)
+    assert_same_rows(saved.predict(shouted, answer[1]).select(*answer), second)
+
+
+def test_sentiment_features_grow_with_the_vocabulary(spark):
+    def articles(words: int):
+        body = "translate(string(id), '0123456789', 'abcdefghij') AS body"
+        return spark.range(words).selectExpr("id AS article_id", body, "1 AS sentiment")
+
+    assert [sentiment.feature_count(articles(words)) for words in (100, 100_000)] == [1 << 10, 1 << 20]
+
+
+def test_retrained_vectors_serve_the_task_better_and_unseen_words_stay(spark, tables, sample_tables, tmp_path):
+    def labelled_vectors(folder):
+        chosen = "vector IS NOT NULL AND sentiment IN (0, 1)"
+        return run_sql(f"FROM ({DOCUMENT_VECTORS}) JOIN articles USING (article_id) WHERE {chosen}", str(folder))
+
+    def best_accuracy(articles) -> float:
+        labels, tests = articles["sentiment"].to_numpy(), articles["article_id"].to_numpy() % 5 == 0
+        features = np.array(articles["vector"].to_pylist())
+        return (fit_softmax(features[~tests], labels[~tests], 0.001)(features[tests]).argmax(1) == labels[tests]).mean()
+
+    given = {row["word"]: row["in_vec"] for row in read_rows(tables, "word_vectors")}
+    before, texts = labelled_vectors(tables), Corpus(tables).texts
+    seen = Counter(word for article in before["article_id"].to_pylist() if article % 5 for word in texts[article])
+    retrained = queries.word_vectors_retrained(spark, tables)
+    assert rows_of(retrained, "word", "train_occurrences") == sorted((word, seen[word]) for word in given)
+    for word, occurrences, vector in retrained.collect():
+        assert len(vector) == 24 and np.isfinite(vector).all() and (occurrences or vector == given[word])
+    if tables == sample_tables:
+        retrained.withColumnRenamed("vector", "in_vec").write.parquet(f"{tmp_path}/word_vectors.parquet")
+        (tmp_path / "articles.parquet").symlink_to(f"{tables}/articles.parquet")
+        assert best_accuracy(labelled_vectors(tmp_path)) >= best_accuracy(before) + 0.05
 
 
 def test_vector_variants_score_like_the_exact_optimum(spark, tables):

@@ -1,16 +1,21 @@
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
 
-from tests.brute_force import Corpus, softmax
+from tests.brute_force import Corpus, softmax, unit
 from tests.comparison import assert_same_rows, read_rows, rows_of, run_sql
 from tidemill.corpus.tokens import read_texts
 from tidemill.functions.matrices import sum_rows_by
+from tidemill.session import session_settings
 from tidemill.sinks.tables import read_published
+from tidemill.sources.tables import read_tables, small_table
 from tidemill.training import objectives, queries, sql
+from tidemill.training.comparison import compare_methods
 from tidemill.training.descent import Descent
 from tidemill.training.embeddings import Trainer
+from tidemill.training.noise import NoiseBands
 
 LEARNED = [queries.skipgram_vectors, queries.cbow_vectors, queries.glove_vectors, queries.global_context_vectors]
 
@@ -28,6 +33,50 @@ def test_correlated_words_get_near_vectors(spark, tables, sample_tables, query):
         assert corpus.cosine_lift({row.word: row.vector for row in rows}) >= 0.15
 
 
+@pytest.mark.parametrize("method", [Trainer.skip_gram, Trainer.bag_of_words, Trainer.glove])
+def test_many_blocks_learn_as_much_as_few(spark, many_partitions, sample_tables, output, method):
+    corpus, lifts = Corpus(sample_tables), []
+    for partitions in (4, 64):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            vectors = method(Trainer(), read_texts(spark, sample_tables).repartition(partitions, "article_id"), output)
+            lifts.append(corpus.cosine_lift(dict(vectors.select("word", "vector").collect())))
+    assert lifts[1] == pytest.approx(lifts[0], abs=0.05)
+
+
+def test_noise_follows_the_counts_of_the_corpus(spark):
+    counts = [100_000, 1004, 1000, 50, 5, 5, 5]
+    bands = NoiseBands.of(small_table(spark, enumerate(counts), "word_index bigint, occurrences bigint"))
+    drawn, weights = np.bincount(bands.draw(2_000_000, np.random.default_rng(0))), np.power(counts, 0.75)
+    np.testing.assert_allclose(drawn / drawn.sum(), weights / weights.sum(), rtol=0.1)
+
+
+def test_methods_are_compared_on_the_same_questions(spark, tables, output):
+    report = compare_methods(*read_tables(spark, tables, "articles", "word_vectors"), output, Trainer()).collect()
+    entries = [row for row in read_rows(tables, "word_vectors") if row["relation_name"] and row["related_word"]]
+    expected = {}
+    for method in ("svd", "skipgram", "glove"):
+        stored = rows_of(read_published(spark, f"{output}/{method}/vectors"), "word", "vector")
+        vectors = {word: np.array(vector) for word, vector in stored if any(vector)}
+        words, directions = np.array(list(vectors)), unit(np.array(list(vectors.values())))
+        for a, c in permutations(entries, 2):
+            if a["relation_name"] == c["relation_name"]:
+                given, outcome = [a["word"], a["related_word"], c["word"]], None
+                if vectors.keys() >= set(given):
+                    cosines = directions @ unit(vectors[given[1]] - vectors[given[0]] + vectors[given[2]])
+                    ranking = words[np.argsort(-cosines.round(9), kind="stable")]
+                    outcome = list(1 + np.flatnonzero(ranking[~np.isin(ranking, given)] == c["related_word"]))
+                expected.setdefault((method, a["relation_name"]), []).append(outcome)
+
+    assert sorted(row[:2] for row in report) == sorted(expected)
+    for row in report:
+        answered = [outcome for outcome in expected[row[:2]] if outcome is not None]
+        places = [place for outcome in answered for place in outcome]
+        accuracy, mean = places.count(1) / len(answered) if answered else None, np.mean(places) if places else None
+        assert (row.questions, row.answered, row.ranked) == (len(expected[row[:2]]), len(answered), len(places))
+        assert (row.correct, row.accuracy, row.mean_rank) == pytest.approx((places.count(1), accuracy, mean))
+    assert read_published(spark, f"{output}/sentiment").count() == 3
+
+
 def test_each_sense_gets_its_own_vector(spark, tables, sample_tables):
     corpus, rows = Corpus(tables), queries.word_sense_vectors(spark, tables).collect()
     occurrences, main_sense = Counter(), {}
@@ -57,6 +106,7 @@ def test_gradients_match_finite_differences(objective):
     random, gap, words = np.random.default_rng(0), [objectives.GAP] * objectives.REACH, 4
     block = {
         "tokens": np.array([*gap, 0, 1, 2, objectives.GAP, 1, *gap, 3, 0, *gap]),
+        "noise": np.arange(words),
         "articles": np.repeat([0, 1], [15, 7]),
         "idf": random.random(words),
         "words": np.array([[0, 1], [1, 1], [2, 3]]),

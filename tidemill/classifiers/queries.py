@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.classifiers import labelled_vectors, names, sentiment
+from tidemill.classifiers import labelled_vectors, names, retraining, sentiment
 from tidemill.corpus.tokens import read_texts
 from tidemill.folders import scratch_folder
 from tidemill.sources.tables import read_table, read_tables
@@ -33,3 +33,9 @@ def sentiment_classifier(spark: SparkSession, tables: str) -> DataFrame:
 def extrinsic_vector_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """The sentiment accuracy that each variant of the word vectors achieves."""
     return sentiment.compare_vector_variants(*read_tables(spark, tables, "articles", "word_vectors"))
+
+
+def word_vectors_retrained(spark: SparkSession, tables: str) -> DataFrame:
+    """The lookup table after its vectors have been trained together with the sentiment classifier."""
+    inputs = read_tables(spark, tables, "articles", "word_vectors")
+    return retraining.retrain_vectors(*inputs, scratch_folder(spark, "retrained-vectors"))

@@ -8,13 +8,14 @@ from tidemill.corpus.tokens import tokenize
 from tidemill.functions.splits import is_held_out
 from tidemill.functions.vectors import add, doubles, vector_width
 from tidemill.operators.logistic import Logistic
+from tidemill.plans.broadcasts import require_broadcast
 from tidemill.plans.lineage import materialize
 from tidemill.plans.parallelism import concurrently
 from tidemill.sinks.tables import publish
 from tidemill.sources.tables import small_table
 from tidemill.vectors.contexts import document_vectors
 
-HASHED_WORDS = 1 << 16
+FEATURES_PER_WORD = 8
 WORD_PENALTY = 0.005
 VECTOR_PENALTY = 0.0005
 
@@ -31,21 +32,34 @@ def _accuracy() -> Column:
     return F.avg((_verdict() == F.col("sentiment")).cast("double")).alias("accuracy")
 
 
-def word_presence(articles: DataFrame, hashed_words: int = HASHED_WORDS) -> DataFrame:
-    """Which words each article holds, as hashed ``features``: the model's size is fixed for any vocabulary."""
+def _folded_texts(articles: DataFrame) -> DataFrame:
     # Going through upper case folds letters such as the sharp s, which lower-casing alone leaves apart.
-    texts = tokenize(articles.withColumn("body", F.upper("body")), "sentiment")
+    return tokenize(articles.withColumn("body", F.upper("body")), "sentiment")
+
+
+def feature_count(articles: DataFrame) -> int:
+    """A power of two so far above the number of the articles' different words that few of them share a feature."""
+    words = _folded_texts(articles).select(F.explode_outer("tokens").alias("word"))
+    return 1 << (FEATURES_PER_WORD * words.agg(F.approx_count_distinct("word")).first()[0]).bit_length()
+
+
+def word_presence(articles: DataFrame, hashed_words: int) -> DataFrame:
+    """Which words each article holds, as so many hashed ``features``."""
     hashing = HashingTF(numFeatures=hashed_words, binary=True, inputCol="tokens", outputCol="features")
-    return hashing.transform(texts).drop("tokens")
+    return hashing.transform(_folded_texts(articles)).drop("tokens")
 
 
-def classify_sentiment(articles: DataFrame, output: str, hashed_words: int = HASHED_WORDS) -> DataFrame:
+def classify_sentiment(articles: DataFrame, output: str, hashed_words: int | None = None) -> DataFrame:
     """Learn from four fifths of the labelled articles and classify all articles.
 
-    Saves the ``model`` and publishes the ``predictions`` and the held-out accuracy as ``report``.
+    Unless given, the number of features follows the training vocabulary. Saves the ``model`` and
+    publishes the ``predictions`` and the held-out accuracy as ``report``.
     """
     held_out = is_held_out("article_id")
-    training = word_presence(articles.where(_is_labelled() & ~held_out), hashed_words)
+    learned_from = articles.where(_is_labelled() & ~held_out)
+    hashed_words = hashed_words or feature_count(learned_from)
+    require_broadcast(articles.sparkSession, 8 * hashed_words, f"a model of {hashed_words} hashed words")
+    training = word_presence(learned_from, hashed_words)
     examples = training.select("features", F.col("sentiment").alias("label"))
     model = Logistic.fit(examples, WORD_PENALTY, iterations=30, tolerance=1e-3)
     model.save(articles.sparkSession, f"{output}/model")
@@ -58,32 +72,48 @@ def classify_sentiment(articles: DataFrame, output: str, hashed_words: int = HAS
     return predictions
 
 
+class VectorTask:
+    """The labelled articles that have a mean ``vector``, as stored ``rows``: the task on which vectors are judged."""
+
+    def __init__(self, articles: DataFrame, word_vectors: DataFrame, vector: Column):
+        vectors = document_vectors(tokenize(articles), word_vectors, vector).dropna(subset="vector")
+        held_out = is_held_out("article_id").alias("held_out")
+        labels = articles.where(_is_labelled()).select("article_id", "sentiment", held_out)
+        self.rows = materialize(vectors.join(labels, "article_id"))
+        self.train_rows, self.test_rows, positives = self.rows.selectExpr(
+            "count_if(NOT held_out)", "count_if(held_out)", "count_if(NOT held_out AND sentiment = 1)"
+        ).first()
+        self.has_both_labels = 0 < positives < self.train_rows
+
+    def _examples(self, features: Column | str) -> DataFrame:
+        chosen = self.rows.select("held_out", "sentiment", features).toDF("held_out", "sentiment", "features")
+        return chosen.withColumn("label", F.col("sentiment"))
+
+    def fit(self, features: Column | str = "vector") -> Logistic:
+        """The classifier of the training rows; it has no model unless they have both labels."""
+        training = self._examples(features).where(~F.col("held_out"))
+        return Logistic.fit(training, VECTOR_PENALTY) if self.has_both_labels else Logistic(None)
+
+    def accuracy(self, features: Column | str = "vector", classifier: Logistic | None = None) -> float | None:
+        """The share of the test rows that the classifier gets right, if there is anything to learn and to test."""
+        if not self.test_rows or not self.has_both_labels:
+            return None
+        tests = self._examples(features).where("held_out")
+        return (classifier or self.fit(features)).predict(tests, "positive_probability").agg(_accuracy()).first()[0]
+
+
 def compare_vector_variants(articles: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """Extrinsic evaluation: the same classifier's accuracy on input, output, summed and joined vectors.
 
     A weighted mean is linear, so one pass with the joined vectors yields all four variants.
     """
     size = vector_width(word_vectors, "in_vec")
-    vectors = document_vectors(tokenize(articles), word_vectors, F.concat(doubles("in_vec"), doubles("out_vec")))
-    held_out = is_held_out("article_id").alias("held_out")
-    labels = articles.where(_is_labelled()).select("article_id", "sentiment", held_out)
-    rows = materialize(vectors.dropna(subset="vector").join(labels, "article_id"))
-    train_rows, test_rows, positives = rows.selectExpr(
-        "count_if(NOT held_out)", "count_if(held_out)", "count_if(NOT held_out AND sentiment = 1)"
-    ).first()
-
-    def accuracy(features: Column) -> float | None:
-        if not test_rows or positives in (0, train_rows):
-            return None
-        examples = rows.select("held_out", "sentiment", F.col("sentiment").alias("label"), features.alias("features"))
-        model = Logistic.fit(examples.where(~F.col("held_out")), VECTOR_PENALTY)
-        return model.predict(examples.where("held_out"), "positive_probability").agg(_accuracy()).first()[0]
-
+    task = VectorTask(articles, word_vectors, F.concat(doubles("in_vec"), doubles("out_vec")))
     inputs, outputs = F.slice("vector", 1, size), F.slice("vector", size + 1, size)
     variants = {"in": inputs, "out": outputs, "sum": add(inputs, outputs), "concat": F.col("vector")}
-    scores = dict(zip(variants, concurrently(articles.sparkSession, accuracy, variants.values())))
+    scores = dict(zip(variants, concurrently(articles.sparkSession, task.accuracy, variants.values())))
     report = [
-        (variant, train_rows, test_rows, score, None if score is None else score - scores["in"])
+        (variant, task.train_rows, task.test_rows, score, None if score is None else score - scores["in"])
         for variant, score in scores.items()
     ]
     schema = "variant string, train_rows bigint, test_rows bigint, accuracy double, gain double"

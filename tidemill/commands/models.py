@@ -4,12 +4,13 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.classifiers import labelled_vectors, names
+from tidemill.classifiers import labelled_vectors, names, retraining
 from tidemill.classifiers.sentiment import classify_sentiment
 from tidemill.corpus.tokens import read_texts
 from tidemill.corpus.vocabulary import MIN_OCCURRENCES
 from tidemill.sinks.tables import publish
-from tidemill.sources.tables import read_table
+from tidemill.sources.tables import read_table, read_tables
+from tidemill.training.comparison import compare_methods
 from tidemill.training.descent import Descent
 from tidemill.training.embeddings import DIMENSIONS, Trainer
 from tidemill.training.full_softmax import STEP_SIZE, STEPS, improve_vectors
@@ -70,6 +71,20 @@ def tag_names(spark: SparkSession, tables: str, output: str) -> DataFrame:
     return publish(names.train_and_tag(texts, given, output), f"{output}/tags")
 
 
-def sentiment(spark: SparkSession, tables: str, output: str) -> DataFrame:
-    """Learn to tell positive from negative articles, and classify them all."""
-    return classify_sentiment(read_table(spark, tables, "articles"), output)
+def sentiment(spark: SparkSession, tables: str, output: str, *, hashed_words: int | None = None) -> DataFrame:
+    """Learn to tell positive from negative articles, and classify them all.
+
+    The number of features follows the training vocabulary, unless --hashed-words fixes it.
+    """
+    return classify_sentiment(read_table(spark, tables, "articles"), output, hashed_words)
+
+
+def retrain(spark: SparkSession, tables: str, output: str, *, mobility: float = retraining.MOBILITY) -> DataFrame:
+    """Retrain the given word vectors together with the sentiment classifier, and report what that gains."""
+    return retraining.retrain_vectors(*read_tables(spark, tables, "articles", "word_vectors"), output, mobility)
+
+
+def compare(spark: SparkSession, tables: str, output: str, *, passes: int = Descent.passes) -> DataFrame:
+    """Train decomposed, skip-gram and GloVe vectors, and judge them on analogies and on sentiment."""
+    inputs = read_tables(spark, tables, "articles", "word_vectors")
+    return compare_methods(*inputs, output, Trainer(descent=Descent(passes=passes)))

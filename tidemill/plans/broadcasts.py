@@ -17,6 +17,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
 
 
+def require_broadcast(spark: SparkSession, size: int, what: str) -> None:
+    """Refuse to build something of ``size`` bytes that every executor would need whole, if that exceeds the limit."""
+    if size > broadcast_limit(spark):
+        raise ValueError(f"{what} takes {size} bytes, more than {LIMIT_SETTING} allows")
+
+
 def _payload_bytes(value: str, kind: T.DataType) -> str:
     """SQL for the bytes that a value takes in memory beyond its own field."""
     if isinstance(kind, T.StringType | T.BinaryType):

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.corpus.tokens import read_texts
 from tidemill.folders import scratch_folder
-from tidemill.sources.tables import read_table
-from tidemill.training import full_softmax, senses
+from tidemill.sources.tables import read_table, read_tables
+from tidemill.training import comparison, full_softmax, senses
 from tidemill.training.embeddings import Trainer
 
 
@@ -46,3 +46,9 @@ def skipgram_cross_entropy(spark: SparkSession, tables: str) -> DataFrame:
 def skipgram_gradient_descent(spark: SparkSession, tables: str) -> DataFrame:
     """The given word vectors after five full-batch gradient steps on the skip-gram loss."""
     return full_softmax.improve_vectors(*_texts_and_vectors(spark, tables), scratch_folder(spark, "descent"))
+
+
+def vector_method_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """How decomposed, skip-gram and GloVe vectors of the corpus answer the same analogies."""
+    inputs = read_tables(spark, tables, "articles", "word_vectors")
+    return comparison.compare_methods(*inputs, scratch_folder(spark, "comparison"), Trainer())
