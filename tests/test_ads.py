@@ -1,17 +1,19 @@
 from datetime import date
 from functools import partial
+from pathlib import Path
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, by_query_name, rows_of, run_sql
-from tests.odd_rows import at
+from tests.comparison import assert_same_rows, by_query_name, plan_of, rows_of, run_sql
+from tests.odd_rows import at, write_tables
 from tests.streams import deliveries, lose_last_commit
 from tidemill.ads import billing, claims, delivery, queries, ratings, sql
+from tidemill.session import session_settings
 from tidemill.sinks.tables import read_published
 from tidemill.sources.tables import read_table, read_tables, small_table
-from tidemill.streaming.control import COUNT_STATE_ROWS
+from tidemill.streaming.control import COUNT_STATE_ROWS, UNTIL_STOPPED
 from tidemill.streaming.outputs import append_to_files
 
 STATED = [
@@ -30,6 +32,7 @@ JOINS = [
     (queries.article_ad_targeting, sql.PICKED_ADS),
     (queries.advertiser_running_balance, sql.RUNNING_BALANCES),
     (queries.ad_settlement, sql.LEDGER),
+    (queries.ad_screened_settlement, sql.SCREENED_CHARGES),
 ]
 EVENTS = "event_id long, campaign_id long, claim_id long, reader_id long, kind string, occurred_at timestamp_ntz"
 
@@ -126,6 +129,60 @@ def test_attribution_waits_for_the_other_side_but_not_for_ever(spark, output):
     assert join.numRowsTotal == 3
 
 
+def test_a_trigger_reads_no_history_however_long_the_stream_has_run(spark, output):
+    replay = deliveries(spark, EVENTS, *([event(number), event(0)] for number in range(30)))
+    with (
+        session_settings(spark, {"spark.sql.shuffle.partitions": "1"}),
+        delivery.start_event_store(replay.stream.drop("drop_no"), output, trigger=UNTIL_STOPPED) as job,
+    ):
+        stored = {}
+        while replay.waiting:
+            replay.release()
+            job.query.processAllAvailable()
+            for file in set(Path(output).glob("events/*/*.parquet")) - stored.keys():
+                stored[file] = file.read_bytes()
+                file.write_text("deliberately corrupted for the test, so that reading it would fail")
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert len(stored) == 30 and rows_of(job.read(), "event_id") == list(zip(range(30)))
+
+
+def test_an_event_too_late_for_attribution_is_stored_apart(spark, output):
+    moving_on = [[event(10 + days, days=days), event(20 + days, "click", days=days)] for days in (5, 6)]
+    replay = deliveries(spark, EVENTS, [event(1)], *moving_on, [event(2, "click", 10), event(3, "click", 10, days=5)])
+    pairs = replay.play(partial(delivery.start_attribution, output=output, salts=1))
+    assert rows_of(pairs, "view_id", "click_id") == [(15, 3), (15, 25), (16, 26)]
+    assert rows_of(spark.read.parquet(f"{output}/late"), "event_id", "kind") == [(2, "click")]
+
+
+def test_a_barred_claim_takes_no_slot_and_is_not_paid(spark, tmp_path, output):
+    tables = write_tables(
+        tmp_path,
+        members=[
+            (1, "author", "author", 10, None, None, None, ["barred"], None),
+            (2, "barred", "reformer", None, 10.0, 0, None, None, None),
+            *((number, f"r{number}", "reformer", None, float(number), 0, None, None, None) for number in (3, 4, 5)),
+        ],
+        campaigns=[(1, 9, "ad", 100, None, None, None, None, None, None)],
+        articles=[(1, 1, at(), None, None, None, None, None)],
+        claims=[(number, 1, number, 1, at(number), at(number), True) for number in (2, 3, 4, 5)],
+        ad_events=[(number, 1, claim, 1, "view", at(), at()) for number, claim in enumerate([2, 5, 5, 4])],
+    )
+    inputs = read_tables(spark, tables, "claims", "articles", "members", "campaigns", "ad_events")
+    assert rows_of(billing.settle_screened(*inputs, output)) == [(at().date(), 5, 1, 9, 1, 5, 2, 2000, 800, 600, 600)]
+    assert rows_of(read_published(spark, f"{output}/barred")) == [(2, "author_blocks_reformer")]
+    assert rows_of(read_published(spark, f"{output}/unbilled"), "claim_id") == [(2,), (4,)]
+    assert rows_of(read_published(spark, f"{output}/ledger"), "amount_micros") == [(-2000,), (600,), (600,), (800,)]
+
+
+def test_a_rating_run_scans_only_the_days_that_it_has_not_had(spark, odd_tables, output):
+    events, members, *works = read_tables(spark, odd_tables, "ad_events", "members", "claims", "articles")
+    first_days = ratings.unrated_events(events, date(2024, 3, 10), output)
+    ratings.update_ratings(members, ratings.daily_performance(first_days, *works), output)
+    plan = plan_of(ratings.unrated_events(events, date(2024, 3, 20), output))
+    assert "GreaterThanOrEqual(occurred_at,2024-03-11" in plan and "LessThan(occurred_at,2024-03-21" in plan
+
+
 def test_an_early_claim_that_arrives_late_displaces_a_later_one(spark, output):
     def claim(claim_id: int, reformer: int, minutes: int) -> tuple:
         return claim_id, 1, reformer, at(minutes)

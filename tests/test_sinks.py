@@ -138,3 +138,14 @@ def test_a_row_writer_commits_only_after_a_clean_close_and_only_once(spark, outp
     assert not writer.open(0, 0)
     writer.close(None)
     assert rows_of(writer.read(spark, schema)) == [(1,)]
+
+
+def test_a_row_writer_means_the_file_system_that_spark_reads(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    usual = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.made-up.link./shared", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://made-up")
+    try:
+        assert JsonFolderWriter("/shared/x").uri == "viewfs://made-up/shared/x"
+    finally:
+        hadoop.set("fs.defaultFS", usual)

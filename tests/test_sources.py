@@ -1,16 +1,33 @@
 """Sources. No test opens a connection, and all addresses in here are made up."""
 
 from datetime import UTC, datetime
-from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_same_rows, rows_of, run_sql
-from tidemill.ads import claims, sql
+from tests.comparison import assert_same_rows, by_query_name, rows_of, run_sql
+from tidemill.ads import sql as ads_sql
+from tidemill.cars import sql as cars_sql
+from tidemill.commands.tables import QUERIES
+from tidemill.corpus import sql as corpus_sql
+from tidemill.games import sql as games_sql
 from tidemill.sinks.tables import publish
 from tidemill.sources import connectors, lines
 from tidemill.sources.replay import play_table
 from tidemill.sources.tables import read_table, small_table
+from tidemill.streaming.outputs import append_to_files
+
+REPLAYED = [
+    (QUERIES["claim_limit_stream"], ads_sql.CLAIM_VERDICTS),
+    (QUERIES["ad_event_dedup_stream"], ads_sql.DISTINCT_EVENTS),
+    (QUERIES["ad_delivery_stats_stream"], ads_sql.HOURLY_DELIVERY),
+    (QUERIES["advertiser_balance_stream"], ads_sql.FINAL_BALANCES),
+    (QUERIES["car_serving_upsert_stream"], cars_sql.LIVE_LISTINGS),
+    (QUERIES["cooccurrence_global_stream"], corpus_sql.HARMONIC_WEIGHTS),
+    (QUERIES["replay_memory_stream"], games_sql.RECENT_TRANSITIONS),
+    (QUERIES["episode_scores_stream"], games_sql.EPISODE_SCORES),
+]
 
 
 def test_a_socket_address_becomes_source_options():
@@ -62,11 +79,33 @@ def test_a_location_is_a_catalog_table_a_path_or_the_newest_version(spark, outpu
     assert [connectors.read_location(spark, location).count() for location in locations] == [1, 2, 3]
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_tables, tmp_path, monkeypatch):
-    read_table(spark, odd_tables, "claims").repartition(6).write.parquet(str(tmp_path / "claims.parquet"))
-    monkeypatch.delattr("tidemill.sources.replay.Replay")
-    start = partial(claims.start_claim_limit, output=str(tmp_path / "verdicts"))
-    verdicts = play_table(spark, str(tmp_path), "claims", start, "claim_id")
-    expected = run_sql(sql.CLAIM_VERDICTS, odd_tables)
-    assert_same_rows(verdicts.select(*expected.column_names), expected)
-    assert len(list(tmp_path.glob("verdicts/changes/batch=*"))) == 3
+@pytest.mark.parametrize(("files", "triggers"), [(1, 3), (4, 4), (12, 3)])
+def test_any_layout_gets_triggers_and_a_restart(spark, sample_tables, tmp_path, monkeypatch, files, triggers):
+    stored, starts = read_table(spark, sample_tables, "claims"), []
+    stored.repartition(files).write.parquet(str(tmp_path / "claims.parquet"))
+    if files > 1:
+        monkeypatch.delattr("tidemill.sources.replay.Replay")
+
+    def start(stream, trigger):
+        starts.append(trigger)
+        return append_to_files(stream, str(tmp_path / "copy"), trigger=trigger)
+
+    assert_same_rows(play_table(spark, str(tmp_path), "claims", start, "claim_id"), stored)
+    assert len(starts) == 2 and len(list(tmp_path.glob("copy/_checkpoint/commits/[0-9]*"))) == triggers
+
+
+@pytest.fixture(scope="module")
+def scattered_tables(odd_tables, tmp_path_factory) -> str:
+    """The odd tables, each dealt row by row into four files."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for file in Path(odd_tables).glob("*.parquet"):
+        (folder / file.name).mkdir()
+        rows = pq.read_table(file)
+        for part in range(4):
+            pq.write_table(rows[part::4], folder / file.name / f"{part}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(("query", "statement"), REPLAYED, ids=by_query_name)
+def test_a_replayed_query_gives_the_same_rows_from_many_files(spark, scattered_tables, query, statement):
+    assert_same_rows(query(spark, scattered_tables), run_sql(statement, scattered_tables))

@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.ads.claims import best_works
-from tidemill.ads.delivery import EVENT_COLUMNS, distinct_events, is_view
+from tidemill.ads.claims import best_works, screen_claims
+from tidemill.ads.delivery import distinct_events, is_view
+from tidemill.operators.copies import first_deliveries
 from tidemill.operators.joins import join_lookup
 from tidemill.operators.ranking import running_sum
 from tidemill.plans.lineage import materialize
 from tidemill.plans.parallelism import side_by_side
-from tidemill.sinks.facts import FactStore
 from tidemill.sinks.tables import SnapshotTable, publish
 from tidemill.streaming.control import StreamJob
-from tidemill.streaming.outputs import for_each_batch
+from tidemill.streaming.outputs import consume, for_each_batch
 
 MICROS_PER_CENT = 10_000
 VIEWS_PER_BID = 1_000
@@ -50,8 +50,7 @@ def start_balances(events: DataFrame, campaigns: DataFrame, output: str, **optio
     from the one before and the views that it is the first to bring, so a repeat changes nothing.
     """
     spark = events.sparkSession
-    views = events.where(is_view()).select("event_id", "occurred_at", "campaign_id")
-    charged = FactStore(spark, f"{output}/charged", views.schema, EVENT_COLUMNS)
+    views = first_deliveries(events.where(is_view()).select("event_id", "campaign_id"), "event_id")
     schema = "advertiser_id bigint, deposit_micros bigint, views bigint, charged_micros bigint, balance_micros bigint"
     balances = SnapshotTable(spark, f"{output}/balances", schema)
 
@@ -59,8 +58,10 @@ def start_balances(events: DataFrame, campaigns: DataFrame, output: str, **optio
         return balances.read(version).select("advertiser_id", "views", "charged_micros")
 
     def deduct(rows: DataFrame, batch: int) -> None:
-        charged.add(rows, batch)
-        per_campaign = charged.added_by(batch).groupBy("campaign_id").agg(F.count("*").alias("views"))
+        if balances.version() > batch:
+            return consume(rows)
+        # Stored first, because a join with no campaigns would skip the rows and leave the stream's state unsaved.
+        per_campaign = materialize(rows.groupBy("campaign_id").agg(F.count("*").alias("views")))
         priced = per_campaign.join(view_prices(campaigns), "campaign_id")
         new = priced.select("advertiser_id", "views", (F.col("views") * F.col("charge_micros")).alias("charged_micros"))
         balances.publish(_balances(campaigns, charges_until(batch).unionByName(new)), batch + 1)
@@ -93,21 +94,33 @@ def published_works(claims: DataFrame, articles: DataFrame, members: DataFrame,
     return join_lookup(authored, view_prices(campaigns), "campaign_id")
 
 
-def ledger_entries(views: DataFrame, published: DataFrame) -> DataFrame:
-    """What each party pays or earns per date for the distinct views of published works.
+def billed_views(views: DataFrame, published: DataFrame) -> DataFrame:
+    """Per ``settle_date`` and published work: its distinct ``views``, their charge, and each earner's share of it.
 
     Views are counted per work and date before they meet the works, so a popular work joins a few rows.
     """
-    daily = views.groupBy("claim_id", F.col("occurred_at").cast("date").alias("settle_date")).count()
-    billed = daily.join(published, "claim_id").withColumn("platform_id", F.lit(PLATFORM_ID).cast("bigint"))
+    daily = views.groupBy(F.col("occurred_at").cast("date").alias("settle_date"), "claim_id").count()
+    billed = daily.join(published, "claim_id").withColumn("charge_micros", F.col("count") * F.col("charge_micros"))
+    parties = ["article_id", "advertiser_id", "author_id", "reformer_id"]
+    shares = [_share(kind).alias(f"{kind}_micros") for kind, percent in PARTY_PERCENTS.items() if percent > 0]
+    return billed.select("settle_date", "claim_id", *parties, F.col("count").alias("views"), "charge_micros", *shares)
+
+
+def _share(party_kind: str) -> Column:
+    return F.expr(f"charge_micros * {PARTY_PERCENTS[party_kind]} DIV 100")
+
+
+def ledger_entries(billed: DataFrame) -> DataFrame:
+    """What each party pays or earns per date for the :func:`billed_views`."""
     shares = [
-        F.expr(f"struct('{kind}' AS party_kind, {kind}_id AS party_id, charge_micros * {percent} DIV 100 AS share)")
-        for kind, percent in PARTY_PERCENTS.items()
+        F.struct(F.lit(kind).alias("party_kind"), F.col(f"{kind}_id").alias("party_id"), _share(kind).alias("share"))
+        for kind in PARTY_PERCENTS
     ]
     return (
-        billed.select("settle_date", "count", F.inline(F.array(*shares)))
+        billed.withColumn("platform_id", F.lit(PLATFORM_ID).cast("bigint"))
+        .select("settle_date", "views", F.inline(F.array(*shares)))
         .groupBy("settle_date", "party_kind", "party_id")
-        .agg(F.sum("count").alias("views"), F.sum(F.col("count") * F.col("share")).alias("amount_micros"))
+        .agg(F.sum("views").alias("views"), F.sum("share").alias("amount_micros"))
     )
 
 
@@ -118,13 +131,10 @@ def check_balanced(ledger: DataFrame) -> None:
         raise ValueError(f"the ledger of {unbalanced.settle_date} is off by {unbalanced.total} micro-dollars")
 
 
-def settle(
+def _bill(
     claims: DataFrame, articles: DataFrame, members: DataFrame, campaigns: DataFrame, events: DataFrame, output: str
 ) -> DataFrame:
-    """Publish the ``works``, the ``unbilled`` views and, if it balances, the ``ledger``; return that.
-
-    A run replaces the whole ledger instead of adding to it, so running again pays nobody twice.
-    """
+    """Publish the ``works`` and the ``unbilled`` views, and return the :func:`billed_views`, stored."""
     spark = events.sparkSession
     published, views = side_by_side(
         spark,
@@ -132,8 +142,37 @@ def settle(
         lambda: materialize(distinct_events(events.where(is_view()), "claim_id", "campaign_id", "occurred_at")),
     )
     unbilled = join_lookup(views, published.select("claim_id"), "claim_id", "left_anti")
-    ledger, _ = side_by_side(
-        spark, lambda: materialize(ledger_entries(views, published)), lambda: publish(unbilled, f"{output}/unbilled")
+    billed, _ = side_by_side(
+        spark, lambda: materialize(billed_views(views, published)), lambda: publish(unbilled, f"{output}/unbilled")
     )
+    return billed
+
+
+def _publish_ledger(billed: DataFrame, output: str) -> DataFrame:
+    ledger = ledger_entries(billed)
     check_balanced(ledger)
     return publish(ledger, f"{output}/ledger", partition_by=["settle_date"])
+
+
+def settle(
+    claims: DataFrame, articles: DataFrame, members: DataFrame, campaigns: DataFrame, events: DataFrame, output: str
+) -> DataFrame:
+    """Publish the ``works``, the ``unbilled`` views and, if it balances, the ``ledger``; return that.
+
+    A run replaces the whole ledger instead of adding to it, so running again pays nobody twice.
+    """
+    return _publish_ledger(_bill(claims, articles, members, campaigns, events, output), output)
+
+
+def settle_screened(
+    claims: DataFrame, articles: DataFrame, members: DataFrame, campaigns: DataFrame, events: DataFrame, output: str
+) -> DataFrame:
+    """Like :func:`settle`, among the claims that pass all black lists and standards; returns the ``billed`` views.
+
+    The other claims are published as ``barred``, each with its reason, and take up no slot of their article.
+    """
+    verdicts = screen_claims(claims, articles, members, campaigns)
+    barred = publish(verdicts.where(F.col("verdict") != "ok"), f"{output}/barred")
+    billed = _bill(claims.join(barred, "claim_id", "left_anti"), articles, members, campaigns, events, output)
+    _publish_ledger(billed, output)
+    return publish(billed, f"{output}/billed")

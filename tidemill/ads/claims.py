@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemill.ads.standards import is_listed, meets
 from tidemill.functions.times import micros_between
-from tidemill.operators.joins import join_lookup
+from tidemill.operators.joins import join_lookup, ranges_touched
 from tidemill.operators.ranking import top_per_group
 from tidemill.plans.lineage import materialize
 from tidemill.sinks.tables import KeyedTable, last_write_wins
@@ -63,14 +63,16 @@ def start_claim_limit(claims: DataFrame, output: str, limit: int = CLAIMERS_PER_
     """Keep every claim's verdict, and revise stored verdicts when an earlier claim arrives late.
 
     Each trigger judges its claims together with their stored rivals, and writes only the verdicts
-    that are new or changed.
+    that are new or changed. They are stored by article, and only the ranges that a trigger touches are read.
     """
     claims = claims.select(*CLAIMER, *CLAIM_ORDER)
-    verdicts = KeyedTable(claims.sparkSession, output, judge_claims(claims, limit).schema, ["claim_id"])
+    schema = judge_claims(claims, limit).schema
+    verdicts = KeyedTable(claims.sparkSession, output, schema, ["claim_id"], order=[*CLAIMER, "claim_id"])
 
     def revise(arrived: DataFrame, batch: int) -> None:
         if not verdicts.has_applied(batch):
-            contest = _rivals(verdicts.unfolded(), arrived).unionByName(arrived, allowMissingColumns=True)
+            nearby = verdicts.unfolded().where(ranges_touched(arrived, "article_id"))
+            contest = _rivals(nearby, arrived).unionByName(arrived, allowMissingColumns=True)
             judged = judge_claims(materialize(contest), limit)
             verdicts.upsert(judged.where(~F.col("stored").eqNullSafe(F.struct("verdict", "slot"))), batch)
 

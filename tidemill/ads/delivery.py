@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import hour_start, to_instant
-from tidemill.operators.copies import thin_out_copies
-from tidemill.sinks.facts import FactColumns, FactStore
+from tidemill.functions.times import duration_micros, epoch_micros, hour_start, to_instant
+from tidemill.operators.copies import first_deliveries, thin_out_copies
+from tidemill.plans.lineage import cached
+from tidemill.sinks.tables import SnapshotTable, SplitTables
 from tidemill.streaming.control import StreamJob
-from tidemill.streaming.outputs import accumulate_once, for_each_batch
+from tidemill.streaming.outputs import accumulate_once, append_to_files, consume, for_each_batch
 
-EVENT_COLUMNS = FactColumns(id="event_id", time="occurred_at", date="event_date")
+FILES_PER_DATE = 8
 REACH_ERROR = 0.02
 ATTRIBUTION_SECONDS = 3600
 ATTRIBUTION_LATENESS = "2 days"
@@ -34,10 +35,14 @@ def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
-def start_event_store(events: DataFrame, output: str, **options) -> StreamJob:
-    """Append each event once to the folder ``events``, divided by ``event_date``."""
-    store = FactStore(events.sparkSession, f"{output}/events", events.schema, EVENT_COLUMNS)
-    return StreamJob(for_each_batch(events, store.add, output, **options), store.read)
+def start_event_store(events: DataFrame, output: str, files_per_date: int = FILES_PER_DATE, **options) -> StreamJob:
+    """Append each event once to the folder ``events``, divided by ``event_date``.
+
+    A trigger adds at most ``files_per_date`` files to a date, which is also how many tasks write to it.
+    """
+    dated = first_deliveries(events, "event_id").withColumn("event_date", F.col("occurred_at").cast("date"))
+    gathered = dated.repartition("event_date", F.pmod(F.hash("event_id"), F.lit(files_per_date)))
+    return append_to_files(gathered, output, partition_by=["event_date"], folder="events", **options)
 
 
 def _tally_hours(events: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def start_hourly_stats(events: DataFrame, output: str, **options) -> StreamJob:
     """Keep views, clicks and click rate per campaign and hour; a late event corrects its old hour."""
     counted = events.where((is_view() | is_click()) & F.col("campaign_id").isNotNull())
     counted = counted.select("event_id", "occurred_at", "campaign_id", "kind")
-    job = accumulate_once(counted, EVENT_COLUMNS, _tally_hours, ["campaign_id", "hour_start"], output, **options)
+    job = accumulate_once(counted, "event_id", _tally_hours, ["campaign_id", "hour_start"], output, **options)
     return job.viewed_as(lambda hours: hours.withColumn("click_rate", F.try_divide("clicks", "views")))
 
 
@@ -96,3 +101,34 @@ def attribute_clicks(
     )
     delay_ms = F.expr("(unix_micros(click_at) - unix_micros(view_at)) DIV 1000").alias("delay_ms")
     return pairs.select("view_id", "click_id", "reader_id", "claim_id", delay_ms)
+
+
+def start_attribution(
+    events: DataFrame,
+    output: str,
+    seconds: int = ATTRIBUTION_SECONDS,
+    lateness: str = ATTRIBUTION_LATENESS,
+    salts: int = ATTRIBUTION_SALTS,
+    **options,
+) -> StreamJob:
+    """Append the ``pairs`` of :func:`attribute_clicks`, and store the views and clicks that came too ``late``.
+
+    Those are ``lateness`` or more behind the newest one of an earlier trigger. The join's watermark is
+    never ahead of that line, so every pair that it misses has an event in ``late``.
+    """
+    spark, pairs = events.sparkSession, attribute_clicks(events, seconds, lateness, salts)
+    pairable = events.where(is_view() | is_click()).dropna(subset=["reader_id", "claim_id"])
+    arrived = pairable.select("event_id", "kind", "reader_id", "claim_id", "occurred_at")
+    stored = SplitTables(spark, output, "fate", {"pairs": pairs.schema, "late": arrived.schema})
+    clock, moment = SnapshotTable(spark, f"{output}/clock", "newest bigint"), epoch_micros(F.col("occurred_at"))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        newest = F.lit(clock.read(batch - 1).first().newest if batch else None).cast("bigint")
+        fate = F.when(F.col("view_id").isNotNull(), "pairs").when(moment <= newest - duration_micros(lateness), "late")
+        with cached(rows):
+            stored.append(rows.withColumn("fate", fate), batch)
+            if not clock.publish(rows.agg(F.greatest(F.max(moment), newest).alias("newest")), batch):
+                consume(rows)
+
+    both = pairs.unionByName(arrived, allowMissingColumns=True)
+    return StreamJob(for_each_batch(both, store, output, **options), lambda: stored.read("pairs"))

@@ -9,7 +9,7 @@ from tidemill.folders import scratch_folder
 from tidemill.sources.replay import StartJob, play_table
 from tidemill.sources.tables import read_table, read_tables, stream_table
 from tidemill.streaming.control import NO_IDLE_TRIGGERS
-from tidemill.streaming.outputs import append_to_files, publish_whole
+from tidemill.streaming.outputs import publish_whole
 
 CAMPAIGN_EVENT = ["event_id", "campaign_id", "kind", "occurred_at"]
 
@@ -84,8 +84,8 @@ def ad_reach_approx_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def ad_view_click_join_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Every view with each click that followed it within an hour, from a join of the two streams."""
-    pairs = delivery.attribute_clicks(stream_table(spark, tables, "ad_events"))
-    return append_to_files(pairs, scratch_folder(spark, "attribution"), settings=NO_IDLE_TRIGGERS).finish()
+    events, output = stream_table(spark, tables, "ad_events"), scratch_folder(spark, "attribution")
+    return delivery.start_attribution(events, output, settings=NO_IDLE_TRIGGERS).finish()
 
 
 def advertiser_balance_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -104,3 +104,9 @@ def ad_settlement(spark: SparkSession, tables: str) -> DataFrame:
     """The ledger per date: what advertisers pay for published works, and who earns it."""
     inputs = read_tables(spark, tables, "claims", "articles", "members", "campaigns", "ad_events")
     return billing.settle(*inputs, scratch_folder(spark, "settlement"))
+
+
+def ad_screened_settlement(spark: SparkSession, tables: str) -> DataFrame:
+    """Per date and work, what is charged and shared when only claims that pass screening can be published."""
+    inputs = read_tables(spark, tables, "claims", "articles", "members", "campaigns", "ad_events")
+    return billing.settle_screened(*inputs, scratch_folder(spark, "screened-settlement"))

@@ -1,9 +1,12 @@
 """Reformers' ability and authors' evaluation, moved day by day towards the performance of their ads."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.ads.delivery import distinct_events, is_click, is_view, views_and_clicks
+from tidemill.functions.times import utc_time
 from tidemill.operators.joins import join_lookup
 from tidemill.sinks.tables import SnapshotTable
 
@@ -34,6 +37,17 @@ def daily_performance(events: DataFrame, claims: DataFrame, articles: DataFrame)
     )
 
 
+def unrated_events(events: DataFrame, last_day: date, output: str) -> DataFrame:
+    """The events after the last day in the stored ratings, up to ``last_day``, by filters that reach the scan."""
+
+    def is_after(day: date) -> Column:
+        return F.col("occurred_at") >= utc_time(str(day + timedelta(days=1)))
+
+    rated_until = SnapshotTable(events.sparkSession, output, RATINGS_SCHEMA).read().agg(F.max("rated_until")).first()[0]
+    complete = events.where(~is_after(last_day))
+    return complete.where(is_after(rated_until)) if rated_until else complete
+
+
 def update_ratings(members: DataFrame, performance: DataFrame, output: str) -> DataFrame:
     """Apply the days after each member's ``rated_until`` to their stored rating, in date order.
 

@@ -156,3 +156,18 @@ entries(settle_date, party_kind, party_id, amount) AS (
 SELECT settle_date, party_kind, party_id, count(*) AS views, sum(amount)::BIGINT AS amount_micros
 FROM entries GROUP BY ALL
 """
+
+SCREENED_CHARGES = f"""
+WITH admitted AS (SELECT claims.* FROM claims JOIN ({SCREENED_CLAIMS}) USING (claim_id) WHERE verdict = 'ok'),
+winners AS (WITH claims AS (FROM admitted) FROM ({BEST_WORKS})),
+billed AS (
+    SELECT occurred_at::DATE AS settle_date, claim_id, article_id, advertiser_id, author_id, reformer_id,
+           count(*) AS views, sum(bid_cents)::BIGINT AS bids
+    FROM admitted SEMI JOIN winners USING (claim_id)
+    JOIN articles USING (article_id) JOIN campaigns USING (campaign_id) JOIN {_EVENTS} USING (claim_id)
+    WHERE kind = 'view' GROUP BY ALL
+)
+SELECT * EXCLUDE bids, 10 * bids AS charge_micros, 4 * bids AS author_micros, 3 * bids AS reformer_micros,
+       3 * bids AS platform_micros
+FROM billed
+"""

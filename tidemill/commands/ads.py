@@ -3,13 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemill.ads import billing, claims, delivery, performance, ratings
 from tidemill.sinks.tables import publish
 from tidemill.sources.tables import read_table, read_tables, stream_table
 from tidemill.streaming.control import UNTIL_STOPPED, StreamJob
-from tidemill.streaming.outputs import append_to_files, publish_whole
+from tidemill.streaming.outputs import publish_whole
 
 
 def _events(spark: SparkSession, tables: str) -> DataFrame:
@@ -21,9 +20,16 @@ def limit_claims(spark: SparkSession, tables: str, output: str, *, trigger: str
     return claims.start_claim_limit(stream_table(spark, tables, "claims"), output, trigger=trigger)
 
 
-def store_events(spark: SparkSession, tables: str, output: str, *, trigger: str = UNTIL_STOPPED) -> StreamJob:
+def store_events(
+    spark: SparkSession,
+    tables: str,
+    output: str,
+    *,
+    files_per_date: int = delivery.FILES_PER_DATE,
+    trigger: str = UNTIL_STOPPED,
+) -> StreamJob:
     """Append each streamed event once to a store that is divided by date."""
-    return delivery.start_event_store(_events(spark, tables), output, trigger=trigger)
+    return delivery.start_event_store(_events(spark, tables), output, files_per_date, trigger=trigger)
 
 
 def hourly_stats(spark: SparkSession, tables: str, output: str, *, trigger: str = UNTIL_STOPPED) -> StreamJob:
@@ -48,9 +54,11 @@ def attribute_clicks(
     salts: int = delivery.ATTRIBUTION_SALTS,
     trigger: str = UNTIL_STOPPED,
 ) -> StreamJob:
-    """Append every view with each click that follows it within so many seconds."""
-    pairs = delivery.attribute_clicks(_events(spark, tables), seconds, lateness, salts)
-    return append_to_files(pairs, output, trigger=trigger)
+    """Append every view with each click that follows it within so many seconds.
+
+    The pairs go to OUTPUT/pairs, and events that are later than --lateness to OUTPUT/late.
+    """
+    return delivery.start_attribution(_events(spark, tables), output, seconds, lateness, salts, trigger=trigger)
 
 
 def balances(spark: SparkSession, tables: str, output: str, *, trigger: str = UNTIL_STOPPED) -> StreamJob:
@@ -59,17 +67,20 @@ def balances(spark: SparkSession, tables: str, output: str, *, trigger: str = UN
     return billing.start_balances(_events(spark, tables), campaigns, output, trigger=trigger)
 
 
-def settle(spark: SparkSession, tables: str, output: str) -> DataFrame:
-    """Pick the published works, charge their views and share the income in a ledger."""
+def settle(spark: SparkSession, tables: str, output: str, *, screened: bool = False) -> DataFrame:
+    """Pick the published works, charge their views and share the income in a ledger.
+
+    With --screened, claims that a black list or a standard bars are set aside first.
+    """
     inputs = read_tables(spark, tables, "claims", "articles", "members", "campaigns", "ad_events")
-    return billing.settle(*inputs, output)
+    return (billing.settle_screened if screened else billing.settle)(*inputs, output)
 
 
 def update_ratings(spark: SparkSession, tables: str, last_day: str, output: str) -> DataFrame:
     """Move the members' ratings by the days that they have not had yet, up to the last complete one."""
-    days = ratings.daily_performance(*read_tables(spark, tables, "ad_events", "claims", "articles"))
-    complete = days.where(F.col("day") <= date.fromisoformat(last_day))
-    return ratings.update_ratings(read_table(spark, tables, "members"), complete, output)
+    events, members, *works = read_tables(spark, tables, "ad_events", "members", "claims", "articles")
+    unrated = ratings.unrated_events(events, date.fromisoformat(last_day), output)
+    return ratings.update_ratings(members, ratings.daily_performance(unrated, *works), output)
 
 
 def predict_clicks(spark: SparkSession, tables: str, output: str) -> DataFrame:

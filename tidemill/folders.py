@@ -14,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 VERSION = "version"
 
 _scoped_folders: ContextVar[list["Folder"] | None] = ContextVar("scoped_folders", default=None)
+_own_folders: set[str] = set()
 
 
 class Folder:
@@ -28,6 +29,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def uri(self) -> str:
+        """The full address, with the file system and the working folder that Spark assumes for this path."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def is_on_local_disk(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
@@ -63,6 +68,16 @@ class Folder:
         """Delete the folder. Only for folders that the caller itself has made in this run."""
         self._files.delete(self._location, True)
 
+    def note_as_own(self) -> None:
+        """Remember that this application has just made the folder."""
+        _own_folders.add(self.uri())
+
+    def remove_if_own(self) -> None:
+        """Delete the folder if it was noted as this application's own, and leave it alone otherwise."""
+        if self.uri() in _own_folders:
+            self.remove()
+            _own_folders.discard(self.uri())
+
     def remove_at_exit(self) -> None:
         """Delete the folder when the application ends, under the same rule as :meth:`remove`."""
         self._files.deleteOnExit(self._location)

@@ -23,3 +23,11 @@ def thin_out_copies(rows: DataFrame) -> DataFrame:
             yield from merged.cast(stretch.schema).to_batches()
 
     return rows.mapInArrow(distinct, rows.schema)
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, however late a copy with the same ``key`` follows.
+
+    The keys are stream state on disk, so a trigger costs a lookup per row and reads no history.
+    """
+    return thin_out_copies(stream).dropDuplicates([key])

@@ -24,9 +24,9 @@ class FactColumns:
 class FactStore:
     """Facts in a Parquet folder, as ``<date>=.../batch=...``. Rows with the same id must be copies.
 
-    The stored ids are the memory of what has been seen, so a stream needs neither a watermark nor
-    state that grows for ever. A copy has the date of its original, so a batch lists and reads only
-    the dates that it touches, however long the history is.
+    This is for scheduled loads, which have no stream state: the stored ids are the memory of what has
+    been seen. A copy has the date of its original, so a load lists and reads only the dates that it
+    touches, however long the history is.
 
     A batch is first written whole under ``_batches``, which settles its content, and is then moved
     out date by date. An interrupted move is completed by :meth:`recover` or by the same batch again.

@@ -4,7 +4,6 @@ import json
 import os
 import uuid
 from abc import ABC, abstractmethod
-from urllib.parse import urlsplit
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -58,13 +57,16 @@ class TransactionalWriter(ABC):
 
 
 class JsonFolderWriter(TransactionalWriter):
-    """A folder as the outside store: one JSON Lines file per transaction, committed by a rename."""
+    """A folder as the outside store: one JSON Lines file per transaction, committed by a rename.
+
+    A path without a scheme means what it means to Spark's readers, not each executor's own disk.
+    """
 
     def __init__(self, folder: str):
-        self.folder = folder if urlsplit(folder).scheme else os.path.abspath(folder)
+        self.folder, self.uri = folder, Folder(SparkSession.active(), folder).uri()
 
     def _locate(self, name: str) -> tuple[fs.FileSystem, str]:
-        files, root = fs.FileSystem.from_uri(self.folder)
+        files, root = fs.FileSystem.from_uri(self.uri)
         return files, f"{root}/{name}"
 
     def _committed_file(self, partition: int, trigger: int) -> tuple[fs.FileSystem, str]:

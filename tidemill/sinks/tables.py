@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tidemill.folders import VERSION, Folder, attempt_folder, newest_version, written_aside
 from tidemill.operators.ranking import latest_per_key
 from tidemill.plans.parallelism import concurrently
-from tidemill.sources.tables import read_partitions
+from tidemill.sources.tables import read_partitions, select_fields
 
 BATCH = "batch"
 COMPACTION_SHARE = 0.1
@@ -50,7 +50,7 @@ class AppendTable:
         """Store a batch and return true, or return false if that batch is stored already."""
         if self.folder(batch).exists():
             return False
-        rows = rows.select(*self.schema.names)
+        rows = select_fields(rows, self.schema)
         if self.partition_by:
             # Few files per partition value, while a very large value is still split among tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -178,7 +178,8 @@ class KeyedTable:
     An upsert writes only its changes, so its cost does not grow with the table. Reading folds the
     changes into the last compacted state. Every ``compact_every`` batches that state is renewed, if
     the changes have reached ``COMPACTION_SHARE`` of its size, so rewriting stays in proportion to them.
-    Unless they are kept as a log, the changes that this object wrote go one compaction later.
+    Unless they are kept as a log, the changes that this object wrote go one compaction later. With an
+    ``order``, files hold ranges of those columns, so that a filter on them skips most of the table.
     """
 
     def __init__(
@@ -190,13 +191,17 @@ class KeyedTable:
         fold: Fold = last_write_wins,
         compact_every: int = 16,
         keep_changes: bool = False,
+        order: Sequence[str] = (),
     ):
         self.changes = AppendTable(spark, f"{path}/changes", schema)
         self._compacted = SnapshotTable(spark, f"{path}/compacted", schema)
-        self._key, self._fold = list(key), fold
+        self._key, self._fold, self._order = list(key), fold, list(order)
         self._compact_every, self._keep_changes = compact_every, keep_changes
         self._written: list[int] = []
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self._order) if self._order else rows
+
     def _batches_after(self, version: int) -> list[int]:
         return [batch for batch in self.changes.batches() if batch > version]
 
@@ -211,12 +216,12 @@ class KeyedTable:
         """Apply a batch, by default the next; return false if it has been applied already."""
         batch = self.changes.next_batch() if batch is None else batch
         version = self._compacted.version()
-        if batch <= version or not self.changes.append(changes, batch):
+        if batch <= version or not self.changes.append(self._in_order(changes), batch):
             return False
         if not self._keep_changes:
             self._written.append(batch)
         if (batch - version) % self._compact_every == 0 and self._is_worth_compacting(version):
-            self._compacted.publish(self.read(), batch)
+            self._compacted.publish(self._in_order(self.read()), batch)
             while self._written and self._written[0] <= version:
                 self.changes.folder(self._written.pop(0)).remove()
         return True

@@ -1,6 +1,5 @@
 """Replaying stored rows through a streaming job, one delivery per trigger."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,15 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tidemill.folders import Folder, scratch_folder
-from tidemill.functions.times import epoch_micros
+from tidemill.functions.times import epoch_micros, utc_time
 from tidemill.session import session_settings
 from tidemill.sources.tables import read_table, stream_table
-from tidemill.streaming.control import AVAILABLE_NOW, NO_IDLE_TRIGGERS, UNTIL_STOPPED, StreamJob
+from tidemill.streaming.control import AVAILABLE_NOW, NO_IDLE_TRIGGERS, UNTIL_STOPPED, StreamJob, run_one_trigger
 
 DEFAULT_DELIVERIES = 3
 StartJob = Callable[..., StreamJob]
 
 
+def period_number(time: str, bounds: Sequence[str]) -> Column:
+    """1 for a time before the first of the ascending ``bounds``, 2 before the second, and so on."""
+    return sum(((F.col(time) >= utc_time(bound)).cast("int") for bound in bounds), F.lit(1))
+
+
 class Replay:
     """Stored rows, divided into numbered deliveries that reach :attr:`stream` only when released.
 
@@ -78,15 +82,16 @@ class Replay:
 def play_table(
     spark: SparkSession, tables: str, name: str, start: StartJob, arrival: str, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Stream some ``columns`` of a stored table, by default all, through a job in several triggers.
+    """Stream some ``columns`` of a stored table, by default all, through a job in several triggers and a restart.
 
     A table of many files is followed where it lies, a share of its files per trigger. Only one with
     too few files for that is copied into deliveries, by its ``arrival`` column.
     """
     stored = read_table(spark, tables, name)
     columns, files = list(columns or stored.columns), len(stored.inputFiles())
-    if files >= DEFAULT_DELIVERIES:
-        stream = stream_table(spark, tables, name, files_per_trigger=math.ceil(files / DEFAULT_DELIVERIES))
-        return start(stream.select(*columns), trigger=AVAILABLE_NOW).finish()
-    replay = Replay.by_arrival(stored.select(*dict.fromkeys([*columns, arrival])), arrival)
-    return replay.play(lambda stream, trigger: start(stream.select(*columns), trigger=trigger))
+    if files < DEFAULT_DELIVERIES:
+        replay = Replay.by_arrival(stored.select(*dict.fromkeys([*columns, arrival])), arrival)
+        return replay.play(lambda stream, trigger: start(stream.select(*columns), trigger=trigger))
+    stream = stream_table(spark, tables, name, files_per_trigger=files // DEFAULT_DELIVERIES).select(*columns)
+    run_one_trigger(lambda trigger: start(stream, trigger=trigger).query)
+    return start(stream, trigger=AVAILABLE_NOW).finish()

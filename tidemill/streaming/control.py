@@ -42,11 +42,17 @@ POLL_SECONDS = 0.02
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A started query, and the way to read what it has stored so far."""
+    """A started query, and the way to read what it has stored so far. As a context, it stops with its block."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
+    def __enter__(self) -> "StreamJob":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.query.stop()
+
     def finish(self) -> DataFrame:
         """Wait until the query ends, raising its failure if it has one, and read the result."""
         await_end(self.query)
@@ -98,3 +104,15 @@ def await_end(query: StreamingQuery) -> None:
         query.stop()
         raise
     query.awaitTermination()
+
+
+def run_one_trigger(start: Callable[[str], StreamingQuery]) -> None:
+    """Start a query with ``start(trigger)`` and stop it after its first trigger, which keeps its sources' bounds."""
+    # The first trigger fires at once, whatever the interval.
+    query = start("365 days")
+    try:
+        while query.isActive and not query.lastProgress:
+            time.sleep(POLL_SECONDS)
+    finally:
+        query.stop()
+    query.awaitTermination()

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemill.folders import Folder, scratch_scope
+from tidemill.operators.copies import first_deliveries
 from tidemill.plans.lineage import cached, materialize
 from tidemill.plans.parallelism import cores
-from tidemill.sinks.facts import FactColumns, FactStore
 from tidemill.sinks.row_writer import TransactionalWriter
 from tidemill.sinks.tables import KeyedTable, SnapshotTable, add_up
 from tidemill.streaming.control import StreamJob, start_query
@@ -75,7 +75,7 @@ def upsert_changes(result: DataFrame, table: KeyedTable, output: str, **options)
 
 def accumulate_once(
     facts: DataFrame,
-    columns: FactColumns,
+    fact_id: str,
     tally: Callable[[DataFrame], DataFrame],
     key: Sequence[str],
     output: str,
@@ -86,32 +86,35 @@ def accumulate_once(
     ``tally`` turns facts into counts and sums per key. At each trigger it sees just the facts that
     are new, and its rows are added onto the stored totals of their keys.
     """
-    spark = facts.sparkSession
-    seen = FactStore(spark, f"{output}/counted", facts.schema, columns)
-    totals = KeyedTable(spark, f"{output}/totals", tally(facts).schema, key, add_up)
+    totals = KeyedTable(facts.sparkSession, f"{output}/totals", tally(facts).schema, key, add_up)
 
-    def count_new(rows: DataFrame, batch: int) -> None:
-        seen.add(rows, batch)
-        totals.upsert(tally(seen.added_by(batch)), batch)
+    def add(new: DataFrame, batch: int) -> None:
+        if not totals.upsert(tally(new), batch):
+            consume(new)
 
-    return StreamJob(for_each_batch(facts, count_new, output, **options), totals.read)
+    return StreamJob(for_each_batch(first_deliveries(facts, fact_id), add, output, **options), totals.read)
 
 
 def append_to_files(
-    rows: DataFrame, output: str, mode: str = "append", partition_by: Sequence[str] = (), **options
+    rows: DataFrame,
+    output: str,
+    mode: str = "append",
+    partition_by: Sequence[str] = (),
+    folder: str = "rows",
+    **options,
 ) -> StreamJob:
-    """Append new rows to the Parquet folder ``<output>/rows``, exactly once."""
+    """Append new rows to a Parquet ``folder`` in ``output``, exactly once."""
     if mode != "append":
         raise ValueError(f"files cannot be changed once written, so the output mode must be append, not {mode}")
-    folder = f"{output}/rows"
+    path = f"{output}/{folder}"
     query = start_query(
         rows,
-        lambda writer: writer.format("parquet").option("path", folder).partitionBy(*partition_by),
+        lambda writer: writer.format("parquet").option("path", path).partitionBy(*partition_by),
         output,
         mode,
         **options,
     )
-    return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(folder))
+    return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def deliver_rows(rows: DataFrame, writer: TransactionalWriter, output: str, **options) -> StreamingQuery:

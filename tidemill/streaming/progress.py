@@ -1,12 +1,13 @@
 """Recording the life of streaming queries as a table."""
 
+import math
 import threading
 from collections.abc import Collection
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent, SourceProgress
 
 from tidemill.session import session_settings
 from tidemill.sinks.tables import AppendTable
@@ -16,17 +17,33 @@ from tidemill.streaming.control import COUNT_STATE_ROWS
 EVENT_SCHEMA = """
     query_name string, run_id string, event string, trigger_no bigint, input_rows bigint,
     duration_ms bigint, watermark string, state_rows bigint, late_rows_dropped bigint,
-    observed map<string, string>, failure string
+    sources array<struct<
+        description: string, start_offset: string, end_offset: string,
+        input_rows: bigint, input_rate: double, processed_rate: double
+    >>,
+    sink struct<description: string, output_rows: bigint>, observed map<string, string>, failure string
 """
 END_EVENT_WAIT_SECONDS = 60
 
 
+def _source_status(source: SourceProgress) -> dict:
+    """Spark has no rate for a trigger that took no time or had none before it; that is recorded as 0."""
+    rates = {"input_rate": source.inputRowsPerSecond, "processed_rate": source.processedRowsPerSecond}
+    offsets = {"start_offset": source.startOffset, "end_offset": source.endOffset}
+    return {
+        "description": source.description,
+        "input_rows": source.numInputRows,
+        **{name: None if offset in ("None", "null") else offset for name, offset in offsets.items()},
+        **{name: rate if rate and math.isfinite(rate) else 0.0 for name, rate in rates.items()},
+    }
+
+
 class ProgressLog(StreamingQueryListener):
     """Writes the ``started``, ``progress`` and ``ended`` events of the named queries, by default all, to a table.
 
     Use it as a context manager around the queries' lives. Events are written in groups of
-    ``flush_every``, so a long-running query does not pile them up in memory. ``observed`` holds
-    the values that a query computes with ``DataFrame.observe``.
+    ``flush_every``, so a long-running query does not pile them up in memory. ``sources`` tells how far
+    and how fast each source was read, and ``observed`` holds what a query computes with ``DataFrame.observe``.
     """
 
     def __init__(self, spark: SparkSession, path: str, names: Collection[str] = (), flush_every: int = 100):
@@ -63,7 +80,7 @@ class ProgressLog(StreamingQueryListener):
                 self._record(str(event.runId), "started")
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        progress = event.progress
+        progress, written = event.progress, event.progress.sink.numOutputRows
         observed = [row.asDict() for row in progress.observedMetrics.values()]
         self._record(
             str(progress.runId),
@@ -74,6 +91,8 @@ class ProgressLog(StreamingQueryListener):
             watermark=progress.eventTime.get("watermark"),
             state_rows=sum(state.numRowsTotal for state in progress.stateOperators),
             late_rows_dropped=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+            sources=[_source_status(source) for source in progress.sources],
+            sink={"description": progress.sink.description, "output_rows": written if written >= 0 else None},
             observed={name: str(value) for row in observed for name, value in row.items() if value is not None},
         )
 
