@@ -1,12 +1,15 @@
+import math
 from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, by_query_name, read_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, by_query_name, plan_of, read_rows, rows_of, run_sql
 from tests.streams import deliveries, lose_last_commit
 from tidemill.cars import batch_layer, feedback, forests, listings, messages, queries, scoring, speed_layer, sql
+from tidemill.cars.totals import BatchView, SpeedView, hand_over, merged_totals
+from tidemill.plans.lineage import materialize
 from tidemill.sinks.tables import read_published
 from tidemill.sources.tables import read_table, read_tables, small_table, stream_table
 
@@ -18,6 +21,7 @@ STATED = [
     (queries.car_view_repair, sql.REPAIRED_LISTINGS),
     (queries.car_serving_upsert_stream, sql.LIVE_LISTINGS),
     (queries.car_merged_view, sql.FACT_TOTALS),
+    (queries.car_view_handover, sql.TOTALS_PER_STAGE),
     (queries.car_message_intake_stream, sql.VALIDATED_REQUESTS),
     (queries.car_batch_layer_refresh, sql.TRAINING_SUMMARY),
     (queries.car_feedback_merge, sql.MERGED_TRAINING_TABLE),
@@ -113,6 +117,77 @@ def test_retraining_on_reviews_helps(spark, tables, sample_tables):
         assert right["after"] >= 0.6 * len(held_out) and right["after"] > right["before"]
 
 
+def test_a_running_stream_takes_up_retrained_forests(spark, tables, sample_tables):
+    training, reviewed = split_labelled(tables)
+    bounds = [datetime(2024, 3, 11), datetime(2024, 3, 21)]
+    known = ([row for row in reviewed if row["committed_at"] < bound] for bound in [datetime.min, *bounds])
+    labels, truth = [Labels(training + rows) for rows in known], {row["listing"]: row["car_model"] for row in reviewed}
+    arrivals = {row["message_id"]: row["received_at"] for row in read_rows(tables, "car_messages")}
+    statement = f"SELECT message_id, listing, brand FROM ({sql.VALIDATED_REQUESTS}) WHERE status = 'accepted'"
+    accepted = run_sql(statement, tables)
+    result = queries.car_model_refresh_stream(spark, tables)
+    assert_same_rows(result.select(*accepted.column_names), accepted)
+
+    right = []
+    for row in result.collect():
+        assert row.trigger_no == 1 + sum(arrivals[row.message_id] >= bound for bound in bounds)
+        assert row.learned_from == labels[row.trigger_no - 1].counts[row.brand].total()
+        assert row.route == ("warehouse" if (row.confidence or 0) > 0.8 else "review")
+        labels[row.trigger_no - 1].check(row.brand, row)
+        if row.trigger_no == 3 and row.listing in truth:
+            right.append(row.predicted_model == truth[row.listing])
+    if tables == sample_tables:
+        assert sum(right) >= (0.85 if len(arrivals) > 10_000 else 0.6) * len(right) > 0
+
+
+def test_only_changed_brands_are_retrained_and_one_scan_scores_them_all(spark, odd_tables, output, request):
+    facts, brands = read_tables(spark, odd_tables, "car_facts", "car_brands")
+    labelled = materialize(listings.labelled_listings(listings.live_listings(facts), brands))
+    follower, folders = forests.PublishedForests(spark, output), []
+    for learned in (labelled.where(~listings.is_reviewed()), labelled):
+        forests.PublishedForests(spark, output).retrain(learned)
+        folders.append({forest.brand: forest.folder for forest in follower.current().forests})
+    assert folders[0]["Alfa"] != folders[1]["Alfa"] and folders[0]["Beta"] == folders[1]["Beta"]
+
+    together = follower.predict(labelled)
+    assert plan_of(together).count(") Scan parquet") == 1
+    request.getfixturevalue("without_broadcasts")
+    assert_same_rows(follower.predict(labelled), together)
+
+
+def test_offsets_continue_across_a_restart(spark, tables):
+    status = queries.stream_source_status(spark, tables)
+    assert_same_rows(status.drop("input_rate", "processed_rate"), run_sql(sql.OFFSETS_PER_TRIGGER, tables))
+    assert all(0 <= row.input_rate < math.inf and 0 < row.processed_rate < math.inf for row in status.collect())
+
+
+def test_an_interrupted_or_repeated_hand_over_changes_no_total(spark, odd_tables, output):
+    facts = read_table(spark, odd_tables, "car_facts")
+    batch, speed = BatchView(spark, f"{output}/batch"), SpeedView(spark, f"{output}/speed")
+    batch.publish(facts, "2024-03-01 00:00:01")
+    speed.start(stream_table(spark, odd_tables, "car_facts"), "2024-03-01 00:00:01").finish()
+    expected = run_sql(sql.FACT_TOTALS, odd_tables)
+
+    batch.publish(facts, "2024-03-15")
+    assert_same_rows(merged_totals(batch, speed), expected)
+    hand_over(facts, "2024-03-15", batch, speed)
+    assert_same_rows(merged_totals(batch, speed), expected)
+    assert speed.read().agg(F.sum("facts")).first()[0] == sum(expected["speed_facts"].to_pylist())
+    for faulty in ("2024-03-14", "2024-03-16 00:30"):
+        with pytest.raises(ValueError, match="full hour after"):
+            hand_over(facts, faulty, batch, speed)
+
+
+def test_a_later_feedback_merge_equals_a_fresh_one(spark, odd_tables, output):
+    facts, brands = read_tables(spark, odd_tables, "car_facts", "car_brands")
+    table = feedback.TrainingTable(spark, output)
+    for known in (facts.where("day(changed_at) < 10"), facts, facts.where("writer <> 'sync-1.4'")):
+        labelled = listings.labelled_listings(listings.live_listings(known), brands)
+        table.merge_listings(labelled)
+        merged = table.read().drop("origin")
+        assert_same_rows(merged, labelled.select(*merged.columns))
+
+
 def test_saved_forests_predict_like_the_trained_ones(spark, odd_tables, output):
     facts, brands = read_tables(spark, odd_tables, "car_facts", "car_brands")
     training = listings.training_listings(listings.live_listings(facts), brands)

@@ -45,7 +45,7 @@ WIRED_BATCHES = [
     "devices ask {readings} {output}",
     "cars repair {tables}/car_facts.parquet {output} sync-1.4",
     "cars as-of {tables}/car_facts.parquet 2024-03-15 {output}",
-    "ads settle {tables} {output}",
+    "ads settle {tables} {output} --screened",
     "ads predict-clicks {tables} {output}",
     "text decompose {tables} {output} --rank 3",
     "text find-topics {tables} {output} --rank 3",
@@ -53,7 +53,9 @@ WIRED_BATCHES = [
     "models improve {tables} {output} --steps 1",
     "models softmax {tables} {output}",
     "models tag-names {tables} {output}",
-    "models sentiment {tables} {output}",
+    "models sentiment {tables} {output} --hashed-words 64",
+    "models retrain {tables} {output}",
+    "models compare {tables} {output} --passes 1",
     "games policy {tables} {output} --tolerance 100",
     "games fit-q-function {tables} {output}",
 ]
@@ -95,6 +97,16 @@ def test_a_running_count_is_logged_and_open_to_sql(spark, tidemill, inbox, tmp_p
     assert ("progress", 2) in rows_of(read_location(spark, str(tmp_path / "log")), "event", "input_rows")
 
 
+def test_a_backlog_is_read_in_bounded_triggers_whose_offsets_are_logged(spark, tidemill, inbox, tmp_path, output):
+    for name in ("second", "third"):
+        (inbox / f"{name}.txt").write_text("cat\ncat\n")
+        tidemill("--progress", tmp_path / "log", "--files-per-trigger", 1, "feeds", "people", inbox, output, *ONCE)
+    triggers = read_location(spark, str(tmp_path / "log")).where("input_rows > 0").orderBy("trigger_no").collect()
+    sources = [trigger.sources[0] for trigger in triggers]
+    assert [source.input_rows for source in sources] == [2, 2, 2] and "FileSink" in triggers[0].sink.description
+    assert [source.start_offset for source in sources] == [None, *(source.end_offset for source in sources[:-1])]
+
+
 def test_windows_take_their_length_slide_and_delay_as_options(spark, tidemill, inbox, output):
     options = ["--length", "3 minutes", "--slide", "1 minute", "--delay", "1 minute"]
     tidemill("feeds", "count-windows", inbox, output, *options, *ONCE)
@@ -156,6 +168,7 @@ def test_speed_layer_tables_can_be_read_apart_from_their_streams(spark, tidemill
 
     tidemill("cars", "batch-totals", f"{odd_tables}/car_facts.parquet", "2024-03-15", batch)
     tidemill("cars", "speed-totals", odd_tables, "2024-03-15", speed, *ONCE)
+    tidemill("cars", "batch-totals", f"{odd_tables}/car_facts.parquet", "2024-03-22", batch, "--speed-view", speed)
     tidemill("--show", 100, "cars", "merged-totals", batch, speed)
     assert capsys.readouterr().out.count("|2024-03-") == len(run_sql(cars_sql.FACT_TOTALS, odd_tables))
 

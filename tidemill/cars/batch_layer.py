@@ -55,9 +55,3 @@ def repair_live_view(facts: DataFrame, faulty: Column, output: str) -> DataFrame
     stored = publish_all(output, discarded=discarded, live=repaired)
     damaged = listings.live_listings(facts.select("listing", *listings.FACT_ORDER, "op", "price"))
     return listings.compare_views(damaged, stored["live"])
-
-
-def publish_fact_totals(facts: DataFrame, cut_off: str, output: str) -> DataFrame:
-    """Store the totals per date and brand of the facts committed before the cut-off."""
-    old = facts.where(F.col("committed_at") < utc_time(cut_off))
-    return publish(listings.tally_facts(old.select("fact_id", "changed_at", "brand", "price").distinct()), output)

@@ -12,37 +12,45 @@ from tidemill.functions.splits import is_held_out
 from tidemill.plans.lineage import materialize
 from tidemill.sinks.tables import KeyedTable, greatest_by, publish
 
-_SCHEMA = f"""
-    listing string, brand string, car_model string, {", ".join(f"{name} int" for name in FEATURES)},
-    origin string, is_fact boolean, as_of timestamp_ntz, serial bigint
-"""
+_COLUMNS = ["listing", "brand", "car_model", *FEATURES, "origin"]
+_SCHEMA = ", ".join(f"{name} {'int' if name in FEATURES else 'string'}" for name in _COLUMNS)
+_MESSAGE_ORDER = ["received_at", "message_id"]
 
 
 class TrainingTable:
     """One labelled row per listing, whose ``origin`` is ``source``, ``review`` or ``predicted``.
 
-    A fact beats any prediction, and among equals the newer row wins. The content therefore depends
-    neither on the order of merges nor on how often one is repeated.
+    The facts are those of the last merge, and the predictions each listing's latest. A fact beats a
+    prediction, so the content is that of a fresh table, whatever was merged before and how often.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, ["listing"], greatest_by("is_fact", "as_of", "serial"))
+        self._facts = KeyedTable(spark, f"{path}/facts", _SCHEMA, ["listing"])
+        timed, latest = f"{_SCHEMA}, received_at timestamp_ntz, message_id bigint", greatest_by(*_MESSAGE_ORDER)
+        self._predictions = KeyedTable(spark, f"{path}/predictions", timed, ["listing"], latest)
+
+    def _current_facts(self) -> DataFrame:
+        return self._facts.read().where(F.col("origin").isNotNull())
 
     def merge_listings(self, labelled: DataFrame) -> None:
-        """Upsert the current facts of labelled listings, reviewed ones included."""
-        origin = F.when(is_reviewed(), "review").otherwise("source")
-        rank = {"is_fact": F.lit(True), "as_of": F.col("changed_at"), "serial": F.col("fact_id")}
-        self._table.upsert(labelled.withColumns({"origin": origin, **rank}))
+        """Upsert what has changed among all labelled listings; one that is no longer there gets a tombstone."""
+        rows = labelled.withColumn("origin", F.when(is_reviewed(), "review").otherwise("source"))
+        new, old = (
+            side.select("listing", F.struct(*_COLUMNS[1:]).alias(name))
+            for name, side in (("new", rows), ("old", self._current_facts()))
+        )
+        changed = new.join(old, "listing", "full").where(~F.col("new").eqNullSafe(F.col("old")))
+        self._facts.upsert(changed.select("listing", "new.*"))
 
     def merge_predictions(self, routed: DataFrame) -> None:
         """Upsert the predictions that went to the warehouse and name a listing."""
         confident = routed.where((F.col("route") == scoring.WAREHOUSE) & F.col("listing").isNotNull())
         label = {"origin": F.lit("predicted"), "car_model": F.col("predicted_model")}
-        rank = {"is_fact": F.lit(False), "as_of": F.col("received_at"), "serial": F.col("message_id")}
-        self._table.upsert(confident.withColumns({**label, **rank}))
+        self._predictions.upsert(confident.withColumns(label))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("is_fact", "as_of", "serial")
+        facts = self._current_facts()
+        return facts.unionByName(self._predictions.read().drop(*_MESSAGE_ORDER).join(facts, "listing", "left_anti"))
 
 
 def measure_retraining(labelled: DataFrame, output: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """One random forest per brand, because a single model over all brands would have too many classes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -10,16 +13,20 @@ from pyspark.sql import functions as F
 
 from tidemill.cars.listings import FEATURES
 from tidemill.cars.scoring import accuracy_report
-from tidemill.folders import scratch_folder
+from tidemill.folders import Folder, newest_version, written_aside
 from tidemill.functions.splits import is_held_out
 from tidemill.operators.softmax import label_index
+from tidemill.plans.broadcasts import broadcast_limit
 from tidemill.plans.lineage import materialize
 from tidemill.plans.parallelism import concurrently, side_by_side, worthwhile_tasks
 from tidemill.sinks.tables import publish, read_published
 from tidemill.sources.tables import small_table
 
 FOREST_SETTINGS = {"numTrees": 20, "maxDepth": 8, "featureSubsetStrategy": "4", "impurity": "entropy", "seed": 7}
-CATALOG_SCHEMA = "brand string, labels array<string>, folder string"
+CATALOG_SCHEMA = "brand string, labels array<string>, listings bigint, checksum decimal(38, 0), folder string"
+
+_NODE_BYTES = 128
+_VERDICT = "struct<chances: array<double>, labels: array<string>, learned_from: bigint>"
 
 
 def _feature_vector() -> Column:
@@ -43,17 +50,32 @@ class CarsByBrand:
 
 @dataclass(frozen=True)
 class BrandForest:
+    """A forest with its catalog entry. ``listings`` and ``checksum`` describe what it has learned from."""
+
     brand: str
     labels: list[str]
+    listings: int
+    checksum: Decimal
+    folder: str
     model: RandomForestClassificationModel
 
-    def predict(self, cars: DataFrame) -> DataFrame:
-        scored = self.model.transform(cars.select("*", _feature_vector()))
-        return scored.select(
-            *cars.columns,
-            F.lit(self.labels)[F.col("prediction").cast("int")].alias("predicted_model"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+    def size(self) -> int:
+        return self.model.totalNumNodes * (_NODE_BYTES + 8 * len(self.labels))
+
+
+def _score(cars: DataFrame, forests: Sequence[BrandForest]) -> DataFrame:
+    """Score in one projection. A forest is a branch of one CASE, so it runs only on the cars of its own brand."""
+    rows, verdict = cars, F.when(F.lit(False), F.lit(None).cast(_VERDICT))
+    for number, forest in enumerate(forests):
+        model, chances = forest.model, f"chances_{number}"
+        only_chances = {model.probabilityCol: chances, model.rawPredictionCol: "", model.predictionCol: ""}
+        rows = model.transform(rows.select("*", _feature_vector()), only_chances).drop("features")
+        answer = F.struct(vector_to_array(F.col(chances)), F.lit(forest.labels), F.lit(forest.listings))
+        verdict = verdict.when(F.col("brand") == forest.brand, answer.cast(_VERDICT))
+    scored, confidence = rows.select(*cars.columns, F.inline(F.array(verdict))), F.array_max("chances")
+    predicted = F.element_at("labels", F.array_position("chances", confidence).cast("int"))
+    answers = [predicted.alias("predicted_model"), confidence.alias("confidence"), "learned_from"]
+    return scored.select(*cars.columns, *answers)
 
 
 @dataclass(frozen=True)
@@ -63,57 +85,94 @@ class BrandForests:
     forests: list[BrandForest]
 
     @classmethod
-    def train(cls, training: DataFrame, **settings) -> "BrandForests":
-        """Learn ``car_model`` from the six features; ``settings`` override ``FOREST_SETTINGS``."""
-        stored = CarsByBrand(training.select("brand", "car_model", *FEATURES))
-        labels = F.sort_array(F.collect_set("car_model")).alias("labels")
-        catalog = stored.all.groupBy("brand").agg(labels, F.count("*").alias("listings"))
+    def train(cls, training: DataFrame, known: Sequence[BrandForest] = (), **settings) -> "BrandForests":
+        """Learn ``car_model`` from the six features; ``settings`` override ``FOREST_SETTINGS``.
+
+        A ``known`` forest is kept if its brand's listings are still those that it has learned from.
+        """
+        columns = ["car_model", *FEATURES]
+        stored = CarsByBrand(training.select("brand", *columns))
+        catalog = stored.all.groupBy("brand").agg(
+            F.sort_array(F.collect_set("car_model")).alias("labels"),
+            F.count("*").alias("listings"),
+            F.sum(F.xxhash64(*columns).cast("decimal(20, 0)")).alias("checksum"),
+        )
+        unchanged = {(forest.brand, forest.listings, forest.checksum): forest for forest in known}
 
         def fit(entry: Row) -> BrandForest:
+            if kept := unchanged.get((entry.brand, entry.listings, entry.checksum)):
+                return kept
             examples = stored.of(entry.brand).coalesce(worthwhile_tasks(entry.listings))
             examples = examples.select(_feature_vector(), label_index("car_model", entry.labels))
             model = RandomForestClassifier(**{**FOREST_SETTINGS, **settings}).fit(examples)
-            return BrandForest(entry.brand, entry.labels, model)
+            return BrandForest(*entry, f"forests/{uuid4().hex}", model)
 
         largest_first = sorted(catalog.collect(), key=lambda entry: -entry.listings)
         return cls(concurrently(training.sparkSession, fit, largest_first))
 
     def predict(self, cars: DataFrame) -> DataFrame:
-        """Add ``predicted_model`` and ``confidence`` to cars with all features; null without a forest.
+        """Add ``predicted_model``, ``confidence`` and ``learned_from`` to complete cars; null without a forest.
 
-        Each brand is scored by its own job, so that a task is sent one forest rather than all.
+        Forests that fit the broadcast limit together score in one pass. Otherwise each brand gets its own job.
         """
-        spark, stored = cars.sparkSession, CarsByBrand(cars)
+        spark = cars.sparkSession
+        if sum(forest.size() for forest in self.forests) <= broadcast_limit(spark):
+            return _score(cars, self.forests)
+        stored = CarsByBrand(cars)
         has_forest = F.coalesce(F.col("brand").isin([forest.brand for forest in self.forests]), F.lit(False))
-        nothing = {"predicted_model": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        unscored = stored.all.where(~has_forest).withColumns(nothing)
-        folder = scratch_folder(spark, "predictions")
-
-        def score(forest: BrandForest) -> None:
-            forest.predict(stored.of(forest.brand)).write.parquet(f"{folder}/{uuid4().hex}")
-
-        concurrently(spark, score, self.forests)
-        return unscored.unionByName(spark.read.schema(unscored.schema).parquet(folder, recursiveFileLookup=True))
+        scored = concurrently(spark, lambda one: materialize(_score(stored.of(one.brand), [one])), self.forests)
+        return reduce(DataFrame.unionByName, scored, _score(stored.all.where(~has_forest), []))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the forests, and only then the catalog that makes them the ones that :meth:`load` finds."""
+        """Store the new forests, and only then the catalog that makes them the ones that :meth:`load` finds."""
+        unsaved = [forest for forest in self.forests if not Folder(spark, f"{path}/{forest.folder}").exists()]
 
-        def save_one(forest: BrandForest) -> tuple[str, list[str], str]:
-            folder = f"forests/{uuid4().hex}"
-            forest.model.save(f"{path}/{folder}")
-            return forest.brand, forest.labels, folder
+        def save_one(forest: BrandForest) -> None:
+            with written_aside(spark, path, forest.folder) as attempt:
+                forest.model.save(attempt)
 
-        publish(small_table(spark, concurrently(spark, save_one, self.forests), CATALOG_SCHEMA), f"{path}/catalog")
+        concurrently(spark, save_one, unsaved)
+        publish(small_table(spark, map(vars, self.forests), CATALOG_SCHEMA), f"{path}/catalog")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BrandForests":
+    def load(cls, spark: SparkSession, path: str, known: Sequence[BrandForest] = ()) -> "BrandForests":
+        """The forests of the newest catalog; those that are ``known`` already are not read again."""
+        loaded = {forest.folder: forest for forest in known}
+
         def load_one(entry: Row) -> BrandForest:
-            model = RandomForestClassificationModel.load(f"{path}/{entry.folder}")
-            return BrandForest(entry.brand, entry.labels, model)
+            if entry.folder in loaded:
+                return loaded[entry.folder]
+            return BrandForest(*entry, RandomForestClassificationModel.load(f"{path}/{entry.folder}"))
 
         return cls(concurrently(spark, load_one, read_published(spark, f"{path}/catalog").collect()))
 
 
+class PublishedForests:
+    """The forests at a path, for a stream that must follow them while another job retrains them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._version, self._held = None, BrandForests([])
+
+    def is_empty(self) -> bool:
+        return newest_version(self._spark, f"{self._path}/catalog") is None
+
+    def current(self) -> BrandForests:
+        """The newest forests. This costs a listing unless new ones have been published."""
+        if (version := newest_version(self._spark, f"{self._path}/catalog")) != self._version:
+            self._version, self._held = version, BrandForests.load(self._spark, self._path, self._held.forests)
+        return self._held
+
+    def predict(self, cars: DataFrame) -> DataFrame:
+        return self.current().predict(cars)
+
+    def retrain(self, training: DataFrame) -> None:
+        """Fit the brands whose listings have changed, and publish them with the others as a whole."""
+        retrained = BrandForests.train(training, self.current().forests)
+        retrained.save(self._spark, self._path)
+        self._held = retrained
+
+
 def train_and_test(training: DataFrame, output: str) -> DataFrame:
     """Train on four fifths of the training listings and return the predictions for the rest.
 
@@ -123,7 +182,9 @@ def train_and_test(training: DataFrame, output: str) -> DataFrame:
     spark, held_out = training.sparkSession, is_held_out("fact_id")
     forests = BrandForests.train(training.where(~held_out))
     predictions, _ = side_by_side(
-        spark, lambda: forests.predict(training.where(held_out)), lambda: forests.save(spark, f"{output}/models")
+        spark,
+        lambda: materialize(forests.predict(training.where(held_out))),
+        lambda: forests.save(spark, f"{output}/models"),
     )
     publish(accuracy_report(predictions, "brand"), f"{output}/report")
     return predictions.select("listing", "brand", "car_model", "predicted_model", "confidence")

@@ -67,10 +67,3 @@ def compare_views(old: DataFrame, new: DataFrame) -> DataFrame:
     kind = F.when(old_fact.isNull(), "restored").when(new_fact.isNull(), "removed").otherwise("corrected")
     different = side(old, "old").join(side(new, "new"), "listing", "full").where(~old_fact.eqNullSafe(new_fact))
     return different.select("listing", kind.alias("change_kind"), old_fact, "old_price", new_fact, "new_price")
-
-
-def tally_facts(facts: DataFrame) -> DataFrame:
-    """Counts and price sums of distinct facts per date and brand, in a form that can be added up."""
-    return facts.groupBy(F.col("changed_at").cast("date").alias("fact_date"), "brand").agg(
-        F.count("*").alias("facts"), F.count("price").alias("priced"), F.sum("price").alias("price_sum")
-    )

@@ -1,23 +1,29 @@
 """The car jobs run to completion on ``car_facts``, ``car_messages`` and ``car_brands``."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.cars import batch_layer, feedback, forests, listings, messages, scoring, serving_layer, speed_layer
+from tidemill.cars.archive import MessageArchive
 from tidemill.cars.listings import FEATURES
+from tidemill.cars.totals import BatchView, SpeedView, hand_over, merged_totals
 from tidemill.folders import scratch_folder
 from tidemill.functions.times import utc_time
 from tidemill.plans.lineage import materialize
 from tidemill.plans.parallelism import spread
-from tidemill.sinks.tables import publish
-from tidemill.sources.replay import play_table
+from tidemill.sinks.tables import BATCH, publish
+from tidemill.sources.connectors import parse_topics
+from tidemill.sources.replay import Replay, period_number, play_table
 from tidemill.sources.tables import read_table, read_tables, stream_table
+from tidemill.streaming.control import UNTIL_STOPPED
 from tidemill.streaming.outputs import append_to_files
 
 MID_MARCH = "2024-03-15 00:00:00"
 EARLY_LOAD_TIMES = ("2024-03-11 00:00:00", "2024-03-21 00:00:00")
+CUT_OFFS = ("2024-03-08 00:00:00", MID_MARCH, "2024-03-22 00:00:00")
+FIRST_ARRIVALS_END = "2024-03-18 00:00:00"
 FAULTY_RELEASE = "sync-1.4"
 LISTING_COLUMNS = ["listing", "fact_id", "changed_at", "brand", "car_model", "price"]
 
@@ -42,6 +48,11 @@ def _routed_by_baseline(spark: SparkSession, tables: str, training: DataFrame) -
     return scoring.route(scoring.FrequencyBaseline(training).predict(requests))
 
 
+def _views_of_totals(spark: SparkSession) -> tuple[BatchView, SpeedView]:
+    folder = scratch_folder(spark, "fact-totals")
+    return BatchView(spark, f"{folder}/batch"), SpeedView(spark, f"{folder}/speed")
+
+
 def car_fact_incremental_load(spark: SparkSession, tables: str) -> DataFrame:
     """The fact warehouse after three scheduled loads, each of which sees the source as it was by then."""
     source, warehouse = read_table(spark, tables, "car_facts"), scratch_folder(spark, "fact-warehouse")
@@ -83,10 +94,40 @@ def car_serving_upsert_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def car_merged_view(spark: SparkSession, tables: str) -> DataFrame:
     """Facts and mean price per date and brand, from a batch view up to mid-March and a speed view after."""
-    folder = scratch_folder(spark, "fact-totals")
-    old = batch_layer.publish_fact_totals(read_table(spark, tables, "car_facts"), MID_MARCH, f"{folder}/batch")
-    new = speed_layer.start_fact_totals(stream_table(spark, tables, "car_facts"), MID_MARCH, f"{folder}/speed")
-    return serving_layer.merge_fact_totals(old, new.finish())
+    batch, speed = _views_of_totals(spark)
+    batch.publish(read_table(spark, tables, "car_facts"), MID_MARCH)
+    speed.start(stream_table(spark, tables, "car_facts"), MID_MARCH).finish()
+    return merged_totals(batch, speed)
+
+
+def car_view_handover(spark: SparkSession, tables: str) -> DataFrame:
+    """The merged totals at four stages, in which facts arrive and batch runs take them over by turns."""
+    facts, (batch, speed) = read_table(spark, tables, "car_facts"), _views_of_totals(spark)
+    needed = facts.select("fact_id", "changed_at", "committed_at", "brand", "price")
+    replay, answers = Replay(needed, period_number("committed_at", [FIRST_ARRIVALS_END])), []
+    batch.publish(facts, CUT_OFFS[0])
+    with speed.start(replay.stream, CUT_OFFS[0], trigger=UNTIL_STOPPED) as job:
+        for delivery, cut_off in enumerate(CUT_OFFS[1:], 1):
+            replay.release_through(delivery)
+            job.query.processAllAvailable()
+            answers.append(materialize(merged_totals(batch, speed)))
+            hand_over(facts, cut_off, batch, speed)
+            answers.append(materialize(merged_totals(batch, speed)))
+    staged = (answer.select(F.lit(stage).alias("stage"), "*") for stage, answer in enumerate(answers, 1))
+    return reduce(DataFrame.unionByName, staged)
+
+
+def stream_source_status(spark: SparkSession, tables: str) -> DataFrame:
+    """How far and how fast a stream has read each partition of two topics, per trigger and across a restart."""
+    stored, topics = read_table(spark, tables, "car_messages"), parse_topics(messages.REQUEST_TOPICS)
+    period = period_number("received_at", EARLY_LOAD_TIMES)
+    replays = {topic: Replay(stored.where(F.col("topic") == topic), period) for topic in topics}
+    triggers = sorted({number for replay in replays.values() for number in replay.waiting})
+    archive = MessageArchive(spark, scratch_folder(spark, "archive"), topics)
+    archive.replay(replays, triggers[:-1])
+    archive.replay(replays, triggers[-1:])
+    trigger_no = F.lit(triggers).cast("array<int>")[F.col(BATCH).cast("int")]
+    return archive.status().select(trigger_no.alias("trigger_no"), "*").drop(BATCH)
 
 
 def car_message_intake_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -122,6 +163,25 @@ def car_model_predict_stream(spark: SparkSession, tables: str) -> DataFrame:
     return routed.select("message_id", "listing", "status", "predicted_model", "confidence", "route")
 
 
+def car_model_refresh_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted requests as one running stream scores them while reviews twice retrain the forests behind it."""
+    facts, brands, sent = read_tables(spark, tables, "car_facts", "car_brands", "car_messages")
+    labelled = materialize(listings.labelled_listings(listings.live_listings(facts), brands))
+    known_from = F.when(listings.is_reviewed(), period_number("committed_at", EARLY_LOAD_TIMES) + 1).otherwise(1)
+    folder, trigger_no = scratch_folder(spark, "refresh"), period_number("received_at", EARLY_LOAD_TIMES)
+    models, replay = forests.PublishedForests(spark, f"{folder}/models"), Replay(sent, trigger_no)
+    requests = messages.validate(replay.stream, brands)
+    with speed_layer.start_prediction(requests, models.predict, f"{folder}/routes", trigger=UNTIL_STOPPED) as job:
+        for number in list(replay.waiting):
+            models.retrain(labelled.where(known_from <= number))
+            replay.release()
+            job.query.processAllAvailable()
+    publish(speed_layer.coverage_per_trigger(spark, f"{folder}/routes"), f"{folder}/coverage")
+    scored = job.read().where(F.col("route") != scoring.SET_ASIDE).fillna({"learned_from": 0})
+    answer = ["learned_from", "predicted_model", "confidence", "route"]
+    return scored.select("message_id", trigger_no.alias("trigger_no"), "listing", "brand", *answer)
+
+
 def car_forest_per_brand(spark: SparkSession, tables: str) -> DataFrame:
     """The predictions of per-brand random forests for the held-out fifth of the training listings."""
     return forests.train_and_test(_training(spark, tables), scratch_folder(spark, "forests"))

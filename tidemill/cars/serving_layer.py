@@ -9,16 +9,6 @@ from tidemill.cars.scoring import REVIEW, SET_ASIDE, WAREHOUSE
 from tidemill.operators.ranking import latest_per_key
 
 
-def merge_fact_totals(batch_view: DataFrame, speed_view: DataFrame) -> DataFrame:
-    """Facts and mean price per date and brand, answered from the two layers' views alone."""
-    both = batch_view.withColumn("batch_facts", F.col("facts")).unionByName(
-        speed_view.withColumn("speed_facts", F.col("facts")), allowMissingColumns=True
-    )
-    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("batch_facts", "speed_facts", "facts")]
-    mean_price = F.try_divide(F.sum("price_sum"), F.sum("priced")).alias("avg_price")
-    return both.groupBy("fact_date", "brand").agg(*counts, mean_price)
-
-
 def _reviewed_listings(facts: DataFrame) -> DataFrame:
     return facts.where(is_reviewed()).select("listing").distinct()
 

@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.cars import listings, scoring
-from tidemill.cars.listings import FACT_COLUMNS, FACT_ORDER, FEATURES
+from tidemill.cars.listings import FACT_ORDER, FEATURES
 from tidemill.cars.messages import ACCEPTED, MALFORMED, UNKNOWN_BRAND, with_status
-from tidemill.functions.times import utc_time
 from tidemill.operators.joins import join_lookup
-from tidemill.plans.lineage import cached, materialize
+from tidemill.plans.lineage import materialize
 from tidemill.sinks.database import DatabaseTable
-from tidemill.sinks.tables import AppendTable, KeyedTable, SplitTables, add_up, greatest_by, read_keyed
+from tidemill.sinks.tables import BATCH, AppendTable, KeyedTable, SplitTables, greatest_by, read_keyed
 from tidemill.streaming.control import StreamJob
-from tidemill.streaming.outputs import accumulate_once, for_each_batch
+from tidemill.streaming.outputs import for_each_batch
 
 _REQUEST = "message_id bigint, listing string, received_at timestamp_ntz, status string"
 _CAR = f"{_REQUEST}, brand string, {', '.join(f'{name} int' for name in FEATURES)}"
-_PREDICTION = f"{_CAR}, predicted_model string, confidence double, route string"
+_PREDICTION = f"{_CAR}, predicted_model string, confidence double, learned_from bigint, route string"
 _INTAKE_SCHEMAS = {ACCEPTED: _CAR, UNKNOWN_BRAND: _CAR, MALFORMED: f"{_REQUEST}, msg_value string"}
-_TOTALS_KEY = ["fact_date", "brand"]
 
 
 def _intake_tables(spark: SparkSession, output: str, *statuses: str) -> SplitTables:
@@ -47,18 +45,19 @@ def start_prediction(
 ) -> StreamJob:
     """Score validated requests and send each where it belongs; the result is the content of all routes.
 
-    Every prediction goes to ``serving``, and from there to ``warehouse`` or ``review`` and to the
-    ``database``, if there is one. Copying from the stored batch keeps them in agreement even if a
-    retry runs with newer models. Requests that cannot be scored go to ``unknown_brand`` or ``malformed``.
+    A trigger is parsed in one pass that sorts it into ``accepted``, ``unknown_brand`` and ``malformed``,
+    and only malformed requests keep their raw value. Every prediction goes to ``serving``, and from there
+    to ``warehouse`` or ``review`` and to the ``database``, if there is one. Copying from the stored batch
+    keeps them in agreement even if a retry runs with newer models.
     """
     spark = requests.sparkSession
-    set_aside, routed = _intake_tables(spark, output, UNKNOWN_BRAND, MALFORMED), _route_tables(spark, output)
+    intake, routed = _intake_tables(spark, output, *_INTAKE_SCHEMAS), _route_tables(spark, output)
     serving = AppendTable(spark, f"{output}/serving", _PREDICTION)
 
     def score(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            set_aside.append(rows, batch)
-            serving.append(scoring.route(predict(with_status(rows, ACCEPTED)), threshold), batch)
+        intake.append(rows, batch)
+        predicted = scoring.route(predict(intake.tables[ACCEPTED].read([batch])), threshold)
+        serving.append(predicted.to(serving.schema), batch)
         routed.append(serving.read([batch]), batch)
         if database:
             database.append(serving.read([batch]), batch)
@@ -73,6 +72,13 @@ def read_routed(spark: SparkSession, output: str) -> DataFrame:
     return scored.unionByName(unscored.withColumn("route", F.lit(scoring.SET_ASIDE)), allowMissingColumns=True)
 
 
+def coverage_per_trigger(spark: SparkSession, output: str) -> DataFrame:
+    """Per ``batch`` of :func:`start_prediction` and brand, its requests and the share that needed no review."""
+    served = AppendTable(spark, f"{output}/serving", _PREDICTION).read_numbered()
+    covered = (F.col("route") == scoring.WAREHOUSE).cast("int")
+    return served.groupBy(BATCH, "brand").agg(F.count("*").alias("requests"), F.avg(covered).alias("coverage"))
+
+
 def add_market_features(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Give well-formed requests the number and mean price of live listings of their brand and year."""
     peer_key = ["brand", "build_year"]
@@ -99,14 +105,3 @@ def start_listing_upserts(facts: DataFrame, output: str, **options) -> StreamJob
 def read_serving_listings(spark: SparkSession, output: str) -> DataFrame:
     """The live listings that :func:`start_listing_upserts` has stored so far, for any other session."""
     return read_keyed(spark, output, ["listing"], greatest_by(*FACT_ORDER)).where(listings.is_live())
-
-
-def start_fact_totals(facts: DataFrame, cut_off: str, output: str, **options) -> StreamJob:
-    """Keep the totals per date and brand of the facts that the batch view, up to ``cut_off``, lacks."""
-    recent = facts.where(F.col("committed_at") >= utc_time(cut_off)).select("fact_id", "changed_at", "brand", "price")
-    return accumulate_once(recent, FACT_COLUMNS, listings.tally_facts, _TOTALS_KEY, output, **options)
-
-
-def read_fact_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The speed view that :func:`start_fact_totals` has stored so far, for any other session."""
-    return read_keyed(spark, f"{output}/totals", _TOTALS_KEY, add_up)

@@ -89,6 +89,31 @@ SELECT changed_at::DATE AS fact_date, brand, count(*) FILTER (committed_at < '20
 FROM (SELECT DISTINCT * FROM car_facts) GROUP BY ALL
 """
 
+TOTALS_PER_STAGE = """
+WITH stages(stage, cut_off, arrived_until) AS (
+    VALUES (1, DATE '2024-03-08', DATE '2024-03-18'), (2, DATE '2024-03-15', DATE '2024-03-18'),
+           (3, DATE '2024-03-15', NULL), (4, DATE '2024-03-22', NULL)
+)
+SELECT stage, changed_at::DATE AS fact_date, brand, count(*) FILTER (committed_at < cut_off) AS batch_facts,
+       count(*) FILTER (committed_at >= cut_off) AS speed_facts, count(*) AS facts, avg(price) AS avg_price
+FROM (SELECT DISTINCT * FROM car_facts) JOIN stages ON coalesce(committed_at < arrived_until, true) GROUP BY ALL
+"""
+
+# Without the measured rates, which no SQL can state.
+OFFSETS_PER_TRIGGER = """
+WITH arrived AS (
+    SELECT CASE WHEN received_at < '2024-03-11' THEN 1 WHEN received_at < '2024-03-21' THEN 2 ELSE 3 END AS trigger_no,
+           topic, partition_no, count(*) AS input_rows, max(msg_offset) AS last_offset
+    FROM car_messages WHERE topic IN ('cars_web', 'cars_dealer') GROUP BY ALL
+)
+SELECT trigger_no, topic, partition_no, input_rows,
+       max(last_offset) OVER (so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS start_offset,
+       max(last_offset) OVER so_far AS end_offset,
+       (sum(input_rows) OVER (PARTITION BY trigger_no, topic))::BIGINT AS source_rows,
+       (sum(input_rows) OVER (ORDER BY trigger_no))::BIGINT AS sink_rows
+FROM arrived WINDOW so_far AS (PARTITION BY topic, partition_no ORDER BY trigger_no)
+"""
+
 VALIDATED_REQUESTS = f"{_VIEWS} SELECT message_id, listing, status, brand, {', '.join(FEATURES)} FROM requests"
 
 MARKET_FEATURES = f"""{_VIEWS}

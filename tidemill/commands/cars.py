@@ -6,7 +6,17 @@ FACTS and BRANDS are a Parquet path, table:<name>, or <JDBC URL>#<table>.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.cars import batch_layer, feedback, forests, listings, messages, scoring, serving_layer, speed_layer
+from tidemill.cars import (
+    batch_layer,
+    feedback,
+    forests,
+    listings,
+    messages,
+    scoring,
+    serving_layer,
+    speed_layer,
+    totals,
+)
 from tidemill.sinks.database import DatabaseTable
 from tidemill.sinks.tables import publish
 from tidemill.sources.connectors import KAFKA_PREFIX, read_location, stream_kafka
@@ -85,9 +95,11 @@ def predict(
 
     SOURCE is kafka://<brokers> or a folder of tables with car_messages. With --database, every
     prediction is also appended to table:<name> or <JDBC URL>#<table>. Retrained forests take
-    effect when the stream is started again.
+    effect with the next trigger.
     """
-    saved, requests = forests.BrandForests.load(spark, models), _requests(spark, source, brands, topics)
+    saved, requests = forests.PublishedForests(spark, models), _requests(spark, source, brands, topics)
+    if saved.is_empty():
+        raise FileNotFoundError(f"no forests have been published at {models}")
     table = DatabaseTable(spark, database) if database else None
     return speed_layer.start_prediction(requests, saved.predict, output, threshold, table, trigger=trigger)
 
@@ -99,11 +111,14 @@ def review_queue(spark: SparkSession, facts: str, predictions: str, output: str)
 
 
 def retrain(spark: SparkSession, facts: str, brands: str, predictions: str, output: str) -> DataFrame:
-    """Merge reviews and the confident output of predict into OUTPUT/training, and retrain OUTPUT/models."""
+    """Merge reviews and the confident output of predict into OUTPUT/training, and retrain OUTPUT/models.
+
+    Only the brands whose listings have changed are fitted again.
+    """
     table = feedback.TrainingTable(spark, f"{output}/training")
     table.merge_listings(_labelled(spark, facts, brands))
     table.merge_predictions(speed_layer.read_routed(spark, predictions))
-    forests.BrandForests.train(table.read()).save(spark, f"{output}/models")
+    forests.PublishedForests(spark, f"{output}/models").retrain(table.read())
     return table.read().groupBy("origin").count()
 
 
@@ -112,19 +127,29 @@ def serve_listings(spark: SparkSession, tables: str, output: str, *, trigger: st
     return speed_layer.start_listing_upserts(stream_table(spark, tables, "car_facts"), output, trigger=trigger)
 
 
-def batch_totals(spark: SparkSession, facts: str, cut_off: str, output: str) -> DataFrame:
-    """Publish the totals per date and brand of the facts committed before a cut-off in UTC."""
-    return batch_layer.publish_fact_totals(read_location(spark, facts), cut_off, output)
+def batch_totals(
+    spark: SparkSession, facts: str, cut_off: str, output: str, *, speed_view: str | None = None
+) -> DataFrame:
+    """Publish the totals per date and brand of the facts committed before a cut-off in UTC.
+
+    To move the cut-off on to a later full hour, name the output of speed-totals as --speed-view. Its
+    stream may go on running.
+    """
+    view = totals.BatchView(spark, output)
+    if speed_view:
+        totals.hand_over(read_location(spark, facts), cut_off, view, totals.SpeedView(spark, speed_view))
+    else:
+        view.publish(read_location(spark, facts), cut_off)
+    return view.read()[0]
 
 
 def speed_totals(
     spark: SparkSession, tables: str, cut_off: str, output: str, *, trigger: str = UNTIL_STOPPED
 ) -> StreamJob:
-    """Keep the totals per date and brand of the streamed car_facts from a cut-off on."""
-    return speed_layer.start_fact_totals(stream_table(spark, tables, "car_facts"), cut_off, output, trigger=trigger)
+    """Keep the totals per date and brand of the streamed car_facts from the first cut-off on."""
+    return totals.SpeedView(spark, output).start(stream_table(spark, tables, "car_facts"), cut_off, trigger=trigger)
 
 
 def merged_totals(spark: SparkSession, batch_view: str, speed_view: str) -> DataFrame:
     """Answer from the outputs of batch-totals and speed-totals together."""
-    views = read_location(spark, batch_view), speed_layer.read_fact_totals(spark, speed_view)
-    return serving_layer.merge_fact_totals(*views)
+    return totals.merged_totals(totals.BatchView(spark, batch_view), totals.SpeedView(spark, speed_view))
