@@ -86,8 +86,7 @@ def test_sample_depends_on_the_seed_but_not_on_the_layout(spark, odd_tables):
     assert rows_of(memory.draw_mini_batches(steps, seed=1)) != sample
 
 
-@pytest.mark.parametrize("purge_every", [1, memory.PURGE_EVERY])
-def test_memory_pairs_frames_in_either_order_and_forgets_old_ones(spark, output, purge_every):
+def test_memory_pairs_frames_in_either_order_and_forgets_old_ones(spark, output):
     def frame(episode: int, number: int, days: int) -> tuple:
         return episode, number, at(days=days), 10 * episode + number, 0, None, False
 
@@ -99,10 +98,10 @@ def test_memory_pairs_frames_in_either_order_and_forgets_old_ones(spark, output,
         [frame(3, 1, 7)],
         [frame(2, 0, 1), frame(1, 0, 0), frame(1, 1, 0), frame(3, 0, 7)],
     )
-    remembered = replay.play(partial(memory.start_replay_memory, output=output, purge_every=purge_every))
+    remembered = replay.play(partial(memory.start_replay_memory, output=output))
     assert rows_of(remembered, "state_id", "next_state_id") == [(20, 21), (30, 31)]
-    if purge_every == 1:
-        assert read_published(spark, f"{output}/compacted").where("state_id = 10").isEmpty()
+    assert spark.read.parquet(f"{output}/transitions").where("state_id = 10").isEmpty()
+    assert read_published(spark, f"{output}/waiting").where("frame_no < 0 OR state_id = 11").isEmpty()
 
 
 def test_scoreboard_counts_each_frame_once_across_restarts_and_a_repeated_trigger(spark, output):

@@ -1,51 +1,78 @@
 """The replay memory: recent transitions of all episodes, and random mini-batches drawn from transitions."""
 
 import math
-from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.folders import Folder
 from tidemill.games.transitions import FRAME, is_whole, join_halves, transition_halves, whole_transitions
 from tidemill.operators.ranking import number_rows
 from tidemill.plans.lineage import materialize
-from tidemill.sinks.tables import KeyedTable
+from tidemill.sinks.tables import BATCH, AppendTable, SnapshotTable
+from tidemill.sources.tables import read_partitions
 from tidemill.streaming.control import StreamJob
 from tidemill.streaming.outputs import for_each_batch
 
 MEMORY_SPAN = timedelta(days=7)
-PURGE_EVERY = 8
 SAMPLE_SHARE = Fraction(1, 10)
 MINI_BATCH_ROWS = 32
 
 
-def _without_expired(joined: DataFrame, span: timedelta) -> DataFrame:
-    newest = joined.where(is_whole()).agg(F.max("played_at")).scalar()
-    # An end half has no time of its own, and must wait for however long its start takes.
-    return joined.where(F.coalesce(F.col("played_at") > newest - span, F.lit(True)))
+class _ReplayMemory:
+    """Whole ``transitions`` in a folder per trigger and day, and the halves that are still ``waiting``."""
+
+    def __init__(self, halves: DataFrame, output: str, span: timedelta):
+        self._spark, self._span = halves.sparkSession, span
+        self._waiting = SnapshotTable(self._spark, f"{output}/waiting", halves.schema)
+        self._stored = AppendTable(self._spark, f"{output}/transitions", self._dated(halves).schema, ["day"])
+
+    @staticmethod
+    def _dated(joined: DataFrame) -> DataFrame:
+        return whole_transitions(joined).withColumn("day", F.col("played_at").cast("date"))
+
+    def _days(self) -> tuple[dict[str, date], date]:
+        """The day of each folder, and the first day that can hold a transition which has not expired."""
+        folders = Folder(self._spark, self._stored.path).matching(f"{BATCH}=*/day=*")
+        days = {folder: date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
+        return days, max(days.values()) - timedelta(math.ceil(self._span / timedelta(1))) if days else date.min
+
+    def add(self, arrived: DataFrame, batch: int) -> None:
+        if self._waiting.version() >= batch:
+            return
+        joined = materialize(join_halves(arrived.unionByName(self._waiting.read())))
+        if self._stored.append(self._dated(joined), batch):
+            for folder in self._stored.folder(batch).matching("day=*"):
+                Folder(self._spark, folder).note_as_own()
+        days, first_day = self._days()
+        # An end half has no time of its own, and must wait for however long its start takes.
+        may_count = F.coalesce(F.col("played_at").cast("date") >= first_day, F.lit(True))
+        self._waiting.publish(joined.where(~is_whole() & may_count), batch)
+        for folder in (folder for folder, day in days.items() if day < first_day):
+            Folder(self._spark, folder).remove_if_own()
+
+    def read(self) -> DataFrame:
+        days, first_day = self._days()
+        recent = [folder for folder, day in days.items() if day >= first_day]
+        rows = read_partitions(self._spark, self._stored.path, recent, self._stored.schema).drop("day")
+        return rows.where(F.col("played_at") > rows.agg(F.max("played_at")).scalar() - self._span).distinct()
 
 
 def start_replay_memory(
-    frames: DataFrame, output: str, span: timedelta = MEMORY_SPAN, purge_every: int = PURGE_EVERY, **options
+    frames: DataFrame, output: str, span: timedelta = MEMORY_SPAN, first_frame: int = 0, **options
 ) -> StreamJob:
     """Keep the transitions that are less than ``span`` older than the newest, as frames come in any order.
 
-    A trigger adds just its own transitions, and the halves of those whose other frame it lacks.
-    Expired ones vanish from the result at once, and from storage when the table is compacted,
-    which is considered after every ``purge_every`` triggers.
+    A trigger adds just the transitions that it completes. Expired ones vanish from the result at once,
+    and every trigger removes the expired days that this application has written. A frame numbered
+    ``first_frame`` opens its episode, so it does not wait for one before it.
     """
-
-    def fold(stored: DataFrame, _: Sequence[str]) -> DataFrame:
-        return _without_expired(join_halves(stored), span)
-
-    def remember(arrived: DataFrame, batch: int) -> None:
-        memory.upsert(join_halves(arrived), batch)
-
-    halves = transition_halves(frames, carried=["played_at"])
-    memory = KeyedTable(frames.sparkSession, output, halves.schema, FRAME, fold, compact_every=purge_every)
-    return StreamJob(for_each_batch(halves, remember, output, **options), lambda: whole_transitions(memory.read()))
+    is_futile = F.col("played_at").isNull() & (F.col("frame_no") == first_frame - 1)
+    halves = transition_halves(frames, carried=["played_at"]).where(~is_futile)
+    memory = _ReplayMemory(halves, output, span)
+    return StreamJob(for_each_batch(halves, memory.add, output, **options), memory.read)
 
 
 def draw_mini_batches(

@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.folders import scratch_folder
 from tidemill.games import memory, q_function, returns, scores, transitions, values
 from tidemill.plans.lineage import materialize
 from tidemill.sinks.tables import publish
-from tidemill.sources.replay import DEFAULT_DELIVERIES, play_table
+from tidemill.sources.replay import play_table
 from tidemill.sources.tables import read_table
 
 
@@ -78,8 +79,8 @@ def bellman_targets(spark: SparkSession, tables: str) -> DataFrame:
 def replay_memory_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The replay memory of the last seven days' transitions after all frames have streamed in."""
     columns = [*transitions.FRAME, *transitions.CHOICE, "played_at", "reward", "game_over"]
-    output = scratch_folder(spark, "replay-memory")
-    start = partial(memory.start_replay_memory, output=output, purge_every=DEFAULT_DELIVERIES)
+    first_frame = _frames(spark, tables).agg(F.min("frame_no")).first()[0] or 0
+    start = partial(memory.start_replay_memory, output=scratch_folder(spark, "replay-memory"), first_frame=first_frame)
     return play_table(spark, tables, "game_frames", start, "played_at", columns)
 
 
