@@ -1,13 +1,15 @@
 """The replay memory: recent transitions of all episodes, and random mini-batches drawn from transitions."""
 
 import math
-from datetime import date, timedelta
+import sys
+from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.folders import Folder
+from tidemill.functions.times import epoch_micros
 from tidemill.games.transitions import FRAME, is_whole, join_halves, transition_halves, whole_transitions
 from tidemill.operators.ranking import number_rows
 from tidemill.plans.lineage import materialize
@@ -21,43 +23,51 @@ SAMPLE_SHARE = Fraction(1, 10)
 MINI_BATCH_ROWS = 32
 
 
+def _played() -> Column:
+    return epoch_micros(F.col("played_at"))
+
+
+def _by_day(joined: DataFrame) -> DataFrame:
+    """The whole transitions, each with ``until``: the time of the last one of its day, in microseconds."""
+    dated = whole_transitions(joined).withColumn("day", F.col("played_at").cast("date"))
+    return dated.join(F.broadcast(dated.groupBy("day").agg(F.max(_played()).alias("until"))), "day").drop("day")
+
+
 class _ReplayMemory:
-    """Whole ``transitions`` in a folder per trigger and day, and the halves that are still ``waiting``."""
+    """Whole ``transitions`` in a folder per trigger and day, and the halves that are still ``waiting``.
+
+    A folder is named after its newest transition, so what has expired is known without reading a row.
+    """
 
     def __init__(self, halves: DataFrame, output: str, span: timedelta):
-        self._spark, self._span = halves.sparkSession, span
+        self._spark, self._span = halves.sparkSession, span // timedelta(microseconds=1)
         self._waiting = SnapshotTable(self._spark, f"{output}/waiting", halves.schema)
-        self._stored = AppendTable(self._spark, f"{output}/transitions", self._dated(halves).schema, ["day"])
-
-    @staticmethod
-    def _dated(joined: DataFrame) -> DataFrame:
-        return whole_transitions(joined).withColumn("day", F.col("played_at").cast("date"))
+        self._stored = AppendTable(self._spark, f"{output}/transitions", _by_day(halves).schema, ["until"])
 
-    def _days(self) -> tuple[dict[str, date], date]:
-        """The day of each folder, and the first day that can hold a transition which has not expired."""
-        folders = Folder(self._spark, self._stored.path).matching(f"{BATCH}=*/day=*")
-        days = {folder: date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
-        return days, max(days.values()) - timedelta(math.ceil(self._span / timedelta(1))) if days else date.min
+    def _folders(self) -> tuple[dict[str, int], int]:
+        """The newest time in each folder, and the time up to which transitions have expired."""
+        folders = Folder(self._spark, self._stored.path).matching(f"{BATCH}=*/until=*")
+        times = {folder: int(folder.rpartition("=")[2]) for folder in folders}
+        return times, max(times.values()) - self._span if times else -sys.maxsize
 
     def add(self, arrived: DataFrame, batch: int) -> None:
         if self._waiting.version() >= batch:
             return
         joined = materialize(join_halves(arrived.unionByName(self._waiting.read())))
-        if self._stored.append(self._dated(joined), batch):
-            for folder in self._stored.folder(batch).matching("day=*"):
+        if self._stored.append(_by_day(joined), batch):
+            for folder in self._stored.folder(batch).matching("until=*"):
                 Folder(self._spark, folder).note_as_own()
-        days, first_day = self._days()
+        times, horizon = self._folders()
         # An end half has no time of its own, and must wait for however long its start takes.
-        may_count = F.coalesce(F.col("played_at").cast("date") >= first_day, F.lit(True))
-        self._waiting.publish(joined.where(~is_whole() & may_count), batch)
-        for folder in (folder for folder, day in days.items() if day < first_day):
+        self._waiting.publish(joined.where(~is_whole() & F.coalesce(_played() > horizon, F.lit(True))), batch)
+        for folder in (folder for folder, until in times.items() if until <= horizon):
             Folder(self._spark, folder).remove_if_own()
 
     def read(self) -> DataFrame:
-        days, first_day = self._days()
-        recent = [folder for folder, day in days.items() if day >= first_day]
-        rows = read_partitions(self._spark, self._stored.path, recent, self._stored.schema).drop("day")
-        return rows.where(F.col("played_at") > rows.agg(F.max("played_at")).scalar() - self._span).distinct()
+        times, horizon = self._folders()
+        recent = [folder for folder, until in times.items() if until > horizon]
+        rows = read_partitions(self._spark, self._stored.path, recent, self._stored.schema)
+        return rows.where(_played() > horizon).drop("until").distinct()
 
 
 def start_replay_memory(
