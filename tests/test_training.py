@@ -75,6 +75,11 @@ def test_methods_are_compared_on_the_same_questions(spark, tables, output):
         assert (row.questions, row.answered, row.ranked) == (len(expected[row[:2]]), len(answered), len(places))
         assert (row.correct, row.accuracy, row.mean_rank) == pytest.approx((places.count(1), accuracy, mean))
     assert read_published(spark, f"{output}/sentiment").count() == 3
+    if len(read_rows(tables, "articles")) >= 10_000:
+        assert sum(row.correct for row in report) >= 10
+        for method in {row.method for row in report}:
+            ranked, means = zip(*(row[-2:] for row in report if row.method == method and row.ranked))
+            assert np.average(means, weights=ranked) <= len(words) / 5
 
 
 def test_each_sense_gets_its_own_vector(spark, tables, sample_tables):

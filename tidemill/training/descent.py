@@ -30,8 +30,8 @@ _STEPS_SUMMED_AT_ONCE = 16
 class Descent:
     """Training takes at most ``passes``, and ends sooner once a pass changes the loss by less than ``tolerance``."""
 
-    passes: int = 6
-    parts: int = 4
+    passes: int = 4
+    parts: int = 3
     rate: float = 0.15
     tolerance: float = 1e-4
     seed: int = 0

@@ -5,6 +5,7 @@ A row of ``weights`` holds a word's input vector and then its output vector. In
 indexes a last row of zeros that is never updated.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ SHARED_NOISE_WORDS = 128
 TOKENS_PER_STEP = 512
 CELLS_PER_STEP = 1024
 
+# Scores start from the odds of a true word against noise, so that no step is spent on learning these.
+PRIOR_LOG_ODDS = -math.log(NEGATIVES)
+
 Arrays = Mapping[str, np.ndarray]
 
 
@@ -48,14 +52,15 @@ class _Run:
 
     def attract(self, hidden: np.ndarray, places: slice, counts: np.ndarray) -> tuple[np.ndarray, float]:
         """The logistic loss of predicting the words at ``places``, and its gradient in ``hidden``."""
-        chance = sigmoid(row_dots(hidden, self.outputs[places]))
+        chance = sigmoid(row_dots(hidden, self.outputs[places]) + PRIOR_LOG_ODDS)
         error = ((chance - 1) * counts)[:, None]
         self.output_gradient[places] += error * hidden
         return error * self.outputs[places], -counts @ np.log(chance + 1e-7)
 
     def repel(self, hidden: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
         """The same for not predicting the noise words, which together weigh as ``NEGATIVES`` draws."""
-        chance, share = sigmoid(hidden @ self.outputs[self.noise].T), counts * (NEGATIVES / SHARED_NOISE_WORDS)
+        chance = sigmoid(hidden @ self.outputs[self.noise].T + PRIOR_LOG_ODDS)
+        share = counts * (NEGATIVES / SHARED_NOISE_WORDS)
         error = chance * share[:, None]
         self.output_gradient[self.noise] += error.T @ hidden
         return error @ self.outputs[self.noise], -share @ np.log(1 + 1e-6 - chance).sum(axis=1)
