@@ -39,6 +39,14 @@ def test_every_stage_takes_effect(spark):
     assert sorted(unpacked) == sorted((row.doc_id, row.text) for row in mixed)
 
 
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_filtered(spark):
+    docs = frame(spark, odd_rows(), source=[None] * len(odd_rows()))
+    everything = {doc_id for doc_id, _ in odd_rows()}
+    results = (stage(spark, docs, "").collect() for _, stage in corpus_pipeline.STAGES)
+    lost = [everything - {row.doc_id for row in rows} for rows in results]
+    assert lost == [{1, 2, 3, 4, -9}, {6}, {2, 3, 6}, {1, 2, 3}, set()]
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_a_whole_run_on_odd_rows(spark, tmp_path, rows):
     nulls = [None] * len(rows)
