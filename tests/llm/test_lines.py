@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 from tests.llm.corpus import classes, frame, odd_rows, order_of, prose, stored_rows
 from tidemill.llm import queries
 from tidemill.llm.arrays import offsets_of
+from tidemill.llm.buckets import tile
 from tidemill.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketches, code_points, within_edits
 from tidemill.llm.lines import drop_repeated_lines, remove_repeated_lines
+from tidemill.llm.segments import fit_starts, probes
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -90,6 +92,30 @@ def test_a_template_that_crowds_its_buckets_loses_no_link(spark, without_broadca
     assert_like_brute_force(spark, rows, bucket_chars=30_000)
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.text("abé", max_size=16), st.lists(st.integers(1, 8), min_size=1, max_size=4), st.randoms())
+def test_segments_with_any_bounds_lose_no_close_pair(line, sizes, draw):
+    starts = offsets_of(sizes).tolist()
+    shorter, longer = sorted((line, mistyped(line, len(sizes), draw)), key=len)
+    assert set(probes(shorter, starts)[: len(starts)]) & set(probes(longer, starts))
+
+
+def test_segments_are_fitted_to_the_field_of_a_template():
+    draw = random.Random(2)
+    assert fit_starts({f"Sack {draw.randrange(10**9):09} is ground." for _ in range(1000)}, 2) == (0, 8, 11)
+    assert fit_starts({f"Sack {number} is ground." for number in range(10)}, 2) is None
+    assert fit_starts({"A single line"}, 2) is None
+
+
+def test_a_template_with_mistyped_lines_is_split_until_no_tiles_are_needed(spark, monkeypatch):
+    draw, tiled = random.Random(3), []
+    lines = [f"Sack {''.join(draw.choices('abcdefghijklmnopqrstuvw', k=12))} is ground today." for _ in range(300)]
+    lines += [mistyped(line, draw.randrange(1, 4), draw) for line in lines[:150]]
+    monkeypatch.setattr("tidemill.llm.lines.tile", lambda entries: tiled.append(entries) or tile(entries))
+    assert_like_brute_force(spark, list(enumerate(lines)), bucket_chars=30_000)
+    assert tiled[0].where("parts > 1").isEmpty()
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     assert_like_brute_force(spark, rows)

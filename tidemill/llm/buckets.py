@@ -1,16 +1,17 @@
 """Linking the similar entries of index buckets, without ever emitting the pairs of a bucket."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.matrices import to_numpy
 from tidemill.llm.arrays import whole_groups
 from tidemill.llm.components import LINKS, star_links, unite
+from tidemill.operators.ranking import Order
 from tidemill.plans.parallelism import wide_partitions
 
 
@@ -29,7 +30,7 @@ def bucket_ends(entries: pa.Table) -> np.ndarray:
     return np.searchsorted(buckets, buckets, "right")
 
 
-def link_buckets(entries: DataFrame, matcher: Callable[[pa.Table], Matcher], order: Sequence[str] = ()) -> DataFrame:
+def link_buckets(entries: DataFrame, matcher: Callable[[pa.Table], Matcher], order: Order = ()) -> DataFrame:
     """Links that connect the ``node`` of all entries that match within a ``bucket``; buckets must fit a task.
 
     Entries that are connected already are not compared, and fewer links than entries come out.
@@ -48,9 +49,14 @@ def link_buckets(entries: DataFrame, matcher: Callable[[pa.Table], Matcher], ord
     return dealt.sortWithinPartitions("bucket", *order).mapInArrow(link, LINKS)
 
 
+def own_part() -> Column:
+    """The one of its bucket's ``parts`` that an entry is dealt into."""
+    return F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
+
+
 def tile(entries: DataFrame) -> DataFrame:
     """Deal each bucket into its number of ``parts``, and make every two parts a bucket of their own."""
-    own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("partner")
+    own, other = own_part(), F.col("partner")
     paired = entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = paired.where((own != other) | (F.col("parts") == 1))
     bucket = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))

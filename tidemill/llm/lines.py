@@ -6,11 +6,12 @@ be such a segment. Neighbouring lengths share an index and its segment bounds, s
 probes are its own segments.
 
 The index is searched on hashes of distinct lines; text is fetched only for lines that share a bucket.
-A crowded bucket, as a template makes it, is split by a second pigeonhole rule, and what remains crowded
-is compared in tiles of bounded size.
+A crowded bucket, as a template makes it, is indexed anew by segments that are fitted to where its lines
+differ, for as long as that helps. Then comes a second pigeonhole rule, and what is still crowded is
+compared in tiles of bounded size.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.matrices import to_numpy, to_vectors
 from tidemill.llm.arrays import offsets_of, text_slices
-from tidemill.llm.buckets import bucket_ends, link_buckets, tile
+from tidemill.llm.buckets import bucket_ends, link_buckets, own_part, tile
 from tidemill.llm.components import first_of_class
 from tidemill.llm.documents import WORD, bind, document_key, id_of, keyed_rows, text_or_empty, unpack_rows
 from tidemill.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketches, code_points, within_edits
+from tidemill.llm.segments import fit_starts, probes, shifts
 from tidemill.operators.joins import join_lookup
 from tidemill.plans.broadcasts import broadcast_if_small
 from tidemill.plans.lineage import materialize
@@ -49,12 +51,10 @@ def _probes(line: Column, length: Column, max_edits: int, min_length: int) -> Co
 
     def buckets(index: Column) -> Column:
         size = (index / segments).cast("int")
-        # An intact segment has at most one edit for each segment before it, and for each after it.
-        # So the first cannot move, nor can the last, which is counted from the line's end.
+        # The first segment cannot move, nor can the last, which is counted from the line's end.
         starts = [*((number, number * size) for number in range(max_edits)), (max_edits, length - size)]
         for number in range(max_edits):
-            shifts = range(-min(number, max_edits - number), number + 1)
-            starts += [(number, number * size + shift) for shift in shifts if shift]
+            starts += [(number, number * size + shift) for shift in shifts(number, max_edits)]
         return F.array(*(F.xxhash64(index, F.lit(number), line.substr(start + 1, size)) for number, start in starts))
 
     own, shorter = index_of(length), index_of(F.greatest(length - max_edits, F.lit(min_length)))
@@ -100,6 +100,31 @@ def _with_text(entries: DataFrame, docs: DataFrame) -> DataFrame:
     return asked.select(F.inline(bind(_lines(F.make_valid_utf8("text")), answers))).drop("line_no")
 
 
+def _fitted_starts(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The buckets that segments with other ``starts`` would thin out, stored. One part speaks for its bucket."""
+
+    def fit(part: pa.Table) -> pa.Table:
+        starts = fit_starts(set(part["text"].to_pylist()), max_edits)
+        return pa.table({"bucket": part["bucket"][:1], "starts": pa.array([starts], pa.list_(pa.int32()))})
+
+    parts = entries.where(own_part() == 0).select("bucket", "text").groupBy("bucket")
+    return materialize(parts.applyInArrow(fit, "bucket long, starts array<int>").dropna())
+
+
+def _split_at_starts(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Index and probe within each bucket, by the segments that begin at its ``starts``."""
+
+    @F.arrow_udf("array<long>")
+    def probe_hashes(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        found = (probes(text.as_py(), own) for text, own in zip(texts, starts.to_pylist()))
+        hashes = [[xxhash.xxh3_64_intdigest(piece.encode(), number) for number, piece in line] for line in found]
+        return pa.array(hashes, pa.list_(pa.uint64())).view(pa.list_(pa.int64()))
+
+    probed = entries.select("*", F.posexplode(probe_hashes("text", "starts")).alias("number", "probe"))
+    narrower = {"bucket": F.xxhash64("bucket", "probe"), "indexed": F.col("indexed") & (F.col("number") <= max_edits)}
+    return probed.withColumns(narrower).drop("starts", "number", "probe")
+
+
 def _split_by_alphabet(entries: DataFrame, max_edits: int) -> DataFrame:
     """Narrow each bucket by what is left of a line when only one class of characters is kept.
 
@@ -121,13 +146,30 @@ def _split_by_alphabet(entries: DataFrame, max_edits: int) -> DataFrame:
     return narrowed.withColumn("bucket", F.xxhash64("bucket", "remainder")).drop("remainder")
 
 
+def _thin_out(entries: DataFrame, max_edits: int, bucket_chars: int) -> DataFrame:
+    """Split the buckets of several ``parts`` as far as that helps. Similar lines still share a bucket afterwards."""
+
+    def with_parts(narrowed: DataFrame) -> DataFrame:
+        stored = materialize(narrowed.withColumn("parts_before", F.col("parts")).drop("parts"))
+        return join_lookup(stored, _shared_buckets(stored, bucket_chars), "bucket")
+
+    entries, settled = materialize(entries.withColumn("parts_before", F.col("parts") + 1)), []
+    # Only a bucket that has shrunk is split again, so the loop ends.
+    while not (fitted := _fitted_starts(entries.where("parts > 1 AND parts < parts_before"), max_edits)).isEmpty():
+        settled.append(join_lookup(entries, fitted, "bucket", "left_anti"))
+        entries = materialize(with_parts(_split_at_starts(join_lookup(entries, fitted, "bucket"), max_edits)))
+    entries = reduce(DataFrame.unionByName, settled, entries)
+    remaining = with_parts(_split_by_alphabet(entries.where("parts > 1"), max_edits))
+    return entries.where("parts = 1").unionByName(remaining).drop("parts_before")
+
+
 class _LineMatcher:
-    """Compares entries sorted by length: by their sketches first, then by edit distance."""
+    """Compares each indexed line with those that are no shorter: by their sketches first, then by edit distance."""
 
     def __init__(self, entries: pa.Table, max_edits: int):
-        self._max_edits, self._texts, self._indexed = max_edits, entries["text"], to_numpy(entries["indexed"])
+        self._max_edits, self._texts = max_edits, entries["text"]
         order = (bucket_ends(entries) << 32) + to_numpy(entries["length"])
-        self.reach = np.searchsorted(order, order + max_edits, "right")
+        self.reach = np.where(to_numpy(entries["indexed"]), np.searchsorted(order, order + max_edits, "right"), 0)
         slices = (batch["text"].to_pylist() for batch in text_slices(entries.to_batches()))
         self._sketches = np.concatenate([
             bigram_sketches(code_points("".join(texts)), offsets_of([len(text) for text in texts])) for texts in slices
@@ -139,22 +181,18 @@ class _LineMatcher:
     def matching(self, left: np.ndarray, step: int) -> np.ndarray:
         flipped = np.bitwise_count(self._sketches[left] ^ self._sketches[left + step])
         left = left[flipped <= SKETCH_BITS_PER_EDIT * self._max_edits]
-        left = left[self._indexed[left] | self._indexed[left + step]]
         return np.array([row for row in left.tolist() if self._verify(row, row + step)], np.int64)
 
 
 def _link_similar(lines: DataFrame, docs: DataFrame, max_edits: int, bucket_chars: int) -> DataFrame:
     """Links that connect the distinct lines as their pairs within ``max_edits`` would."""
-    probes = lines.select("node", "first", "length", F.posexplode("probes").alias("number", "bucket"))
-    entries = probes.withColumn("indexed", F.col("number") <= max_edits).drop("number")
+    probed = lines.select("node", "first", "length", F.posexplode("probes").alias("number", "bucket"))
+    entries = probed.withColumn("indexed", F.col("number") <= max_edits).drop("number")
     shared = _shared_buckets(entries, bucket_chars)
     candidates = _with_text(join_lookup(entries, shared, "bucket"), docs)
     if not shared.where("parts > 1").isEmpty():
-        stored = materialize(candidates)
-        narrowed = materialize(_split_by_alphabet(stored.where("parts > 1").drop("parts"), max_edits))
-        remaining = join_lookup(narrowed, _shared_buckets(narrowed, bucket_chars), "bucket")
-        candidates = stored.where("parts = 1").unionByName(remaining)
-    return link_buckets(tile(candidates), partial(_LineMatcher, max_edits=max_edits), ["length"])
+        candidates = _thin_out(candidates, max_edits, bucket_chars)
+    return link_buckets(tile(candidates), partial(_LineMatcher, max_edits=max_edits), ["length", F.desc("indexed")])
 
 
 def _later_lines(docs: DataFrame, max_edits: int, min_length: int, bucket_chars: int) -> DataFrame:
