@@ -4,6 +4,7 @@ DOCUMENTS and the other inputs are a Parquet path, table:<name>, or the OUTPUT o
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.llm import licenses, lines, mixing, packing, passages, quality_rules, resampling, search, simhash
 from tidemill.llm.token_counts import count_tokens
@@ -90,7 +91,7 @@ def pack(
     With --phase-words, the output of mix is reordered only within phases of so many words of the run.
     """
     docs = read_location(spark, documents)
-    phase = docs["position"] / phase_words if phase_words else None
+    phase = F.floor(docs["position"] / phase_words) if phase_words else None
     return publish(packing.pack_along_curve(docs, tokenizer, length, end_id, phase).sequences(end_id), output)
 
 

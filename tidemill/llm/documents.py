@@ -33,6 +33,21 @@ def id_of(document: Column) -> Column:
     return F.nullif(document["id"], F.lit(LAST_ID))
 
 
+def stored_order() -> Column:
+    """A value that rises with the rows as they were written, however a scan splits and combines their files.
+
+    Select it straight from the scan. Rows that come from no file are in the order of their partitions.
+    """
+    file = F.input_file_name()
+    # A file's number is padded to five digits only, so a longer name is a later file.
+    return F.struct(
+        F.length(file).alias("name_length"),
+        file.alias("name"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each row as the struct ``row`` beside its key, where its columns cannot clash with an operator's own."""
     return docs.select(document_key(), F.struct("*").alias("row"))

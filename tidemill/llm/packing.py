@@ -20,8 +20,6 @@ from tidemill.llm.tokenizing import SharedTokenizer, encodable_text
 from tidemill.operators.ranking import running_sum
 from tidemill.plans.lineage import materialize
 
-_TOKENIZED = "document struct<id: long, digest: long>, phase long, curve_key long, doc_tokens long, ids binary"
-
 
 @dataclass(frozen=True)
 class Packing:
@@ -63,8 +61,16 @@ def _tokenize(docs: DataFrame, phase: Column, tokenizer: SharedTokenizer, end_id
                 "ids": from_bytes(ended, bounds * ended.itemsize).cast(pa.binary()),
             })
 
-    texts = docs.select(document_key(), F.floor(phase).cast("long").alias("phase"), encodable_text())
-    return texts.mapInArrow(encode, _TOKENIZED).withColumn("row", F.monotonically_increasing_id())
+    texts = docs.select(document_key(), phase.alias("phase"), encodable_text())
+    schema = texts.drop("text").schema.add("curve_key", "long").add("doc_tokens", "long").add("ids", "binary")
+    return texts.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def _in_equal_phases(sizes: DataFrame, count: int) -> DataFrame:
+    """Cut the tokens, in the order of ``phase``, into equal stretches; a document goes to the one where it begins."""
+    total = sizes.agg(F.sum("doc_tokens")).first()[0] or 1
+    summed = running_sum(sizes, "doc_tokens", ["phase", "document"], "reached")
+    return summed.withColumn("phase", F.expr(f"(reached - doc_tokens) * {count} div {total}")).drop("reached")
 
 
 def pack_along_curve(
@@ -73,30 +79,32 @@ def pack_along_curve(
     sequence_length: int = 1024,
     end_id: int = 0,
     phase: Column | None = None,
+    phase_count: int | None = None,
     seed: int = 0,
 ) -> Packing:
     """Cut the documents' ids, each followed by ``end_id``, into pieces of sequences numbered from 0.
 
     A piece has ``doc_id``, ``copy``, its ``start`` and ``length`` among the document's ``doc_tokens``,
     its ``sequence_id`` and ``offset`` there, the document's ``curve_key`` and its own ``ids``. The
-    result does not depend on how the input is partitioned. With a ``phase``, such as a scaled position in
-    a curriculum, the documents of each of its whole numbers are packed before those of the next.
+    result does not depend on how the input is partitioned. With a ``phase``, the documents of each of its
+    values are packed before those of the next. ``phase_count`` merges these values into so many phases of
+    about equal length, so that a fine order, such as a curriculum's, is kept in the large.
 
     A null or empty text is just the end id, and a long one fills as many sequences as it needs. Equal
     keys are ordered by id, null last. Repeated rows, as a mix makes them, are all packed and numbered
     as ``copy`` 0, 1, ...; each number is a lap of its own along the curve, which keeps a text from
     following itself. Other columns are ignored; an empty table gives no pieces.
     """
-    if sequence_length < 1:
-        raise ValueError("sequence_length must be at least 1")
+    if sequence_length < 1 or (phase_count is not None and phase_count < 1):
+        raise ValueError("sequence_length and phase_count must be at least 1")
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     id_type = tokenizer.encoder().id_type
     if not 0 <= end_id <= np.iinfo(id_type).max:
         raise ValueError(f"end_id {end_id} does not fit the vocabulary's ids")
     tokenized = materialize(_tokenize(docs, F.lit(0) if phase is None else phase, tokenizer, end_id, seed))
 
-    sizes = tokenized.drop("ids").withColumn("one", F.lit(1))
-    lapped = running_sum(sizes, "one", ["phase", "row"], "lap", group=["document"])
+    sizes = _in_equal_phases(tokenized.drop("ids"), phase_count) if phase_count else tokenized.drop("ids")
+    lapped = running_sum(sizes.withColumn("one", F.lit(1)), "one", ["phase", "row"], "lap", group=["document"])
     placed = running_sum(lapped, "doc_tokens", ["phase", "lap", "curve_key", "document"], "end")
     places = placed.select("row", "lap", "end", (F.col("end") - F.col("doc_tokens")).alias("begin"))
 
