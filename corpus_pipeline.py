@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.folders import Folder, scratch_folder, scratch_scope
+from tidemill.llm.documents import stored_order
 from tidemill.llm.lines import drop_repeated_lines
 from tidemill.llm.mixing import order_for_training, plan_curriculum, rotating_schedules
 from tidemill.llm.packing import pack_along_curve
@@ -16,6 +17,8 @@ from tidemill.llm.queries import SEQUENCE_LENGTH, with_checksums
 from tidemill.llm.simhash import drop_near_duplicates
 from tidemill.plans.parallelism import spread
 
+CURRICULUM_PHASES = 20
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, null and empty ones among them."""
@@ -40,8 +43,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every draw into the pieces of training sequences, with their token ids and checksums."""
-    return with_checksums(pack_along_curve(spread(docs, "doc_id"), sequence_length=SEQUENCE_LENGTH))
+    """Cut every draw into the pieces of training sequences, with their token ids and checksums.
+
+    Draws are stored in training order. The curve reorders them only within a phase, so the curriculum holds.
+    """
+    draws = spread(docs.select("doc_id", "text", stored_order().alias("turn")), "doc_id")
+    return with_checksums(
+        pack_along_curve(draws, sequence_length=SEQUENCE_LENGTH, phase=F.col("turn"), phase_count=CURRICULUM_PHASES)
+    )
 
 
 STAGES = [
