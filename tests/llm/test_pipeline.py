@@ -6,8 +6,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import frame, odd_rows, prose
+from tidemill.llm.documents import stored_order
 from tidemill.llm.tokenizing import default_tokenizer
 from tidemill.plans.lineage import materialize
+from tidemill.session import session_settings
 
 
 def test_every_stage_takes_effect(spark):
@@ -39,6 +41,31 @@ def test_every_stage_takes_effect(spark):
     assert sorted(unpacked) == sorted((row.doc_id, row.text) for row in mixed)
 
 
+@pytest.mark.parametrize("split_bytes", ["4k", "128m"])
+def test_the_stored_order_outlasts_splitting_and_combining_files(spark, output, split_bytes):
+    spark.range(0, 30_000, numPartitions=12).write.option("parquet.block.size", 2048).parquet(output)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = spark.read.parquet(output).select(stored_order(), "id").collect()
+    assert [row.id for row in sorted(rows)] == list(range(30_000))
+
+
+def test_sequences_follow_the_curriculum_between_phases_and_the_curve_within_them(spark, many_partitions):
+    rows = [(number, prose(number)) for number in range(600)]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, frame(spark, rows, source=["a", "b", "c"] * 200), ""))
+    drawn = [row.doc_id for row in sorted(mixed.select(stored_order(), "doc_id").collect())]
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "")
+    packed = pieces.where("start = 0").orderBy("sequence_id", "offset").collect()
+    total, count = sum(piece.doc_tokens for piece in packed), corpus_pipeline.CURRICULUM_PHASES
+    tokens = {piece.doc_id: piece.doc_tokens for piece in packed}
+    phases = np.cumsum([0, *map(tokens.get, drawn[:-1])]) * count // total
+    assert len(packed) == len(drawn) and set(phases) == set(range(count))
+    for phase in range(count):
+        places = np.flatnonzero(phases == phase)
+        assert Counter(packed[place].doc_id for place in places) == Counter(drawn[place] for place in places)
+        keys = [(packed[place]["copy"], packed[place].curve_key) for place in places]
+        assert keys == sorted(keys)
+
+
 def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_filtered(spark):
     docs = frame(spark, odd_rows(), source=[None] * len(odd_rows()))
     everything = {doc_id for doc_id, _ in odd_rows()}
