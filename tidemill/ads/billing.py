@@ -94,12 +94,14 @@ def published_works(claims: DataFrame, articles: DataFrame, members: DataFrame,
     return join_lookup(authored, view_prices(campaigns), "campaign_id")
 
 
-def billed_views(views: DataFrame, published: DataFrame) -> DataFrame:
-    """Per ``settle_date`` and published work: its distinct ``views``, their charge, and each earner's share of it.
+def daily_views(events: DataFrame) -> DataFrame:
+    """The ``count`` of distinct views per ``settle_date`` and work, so that a popular work joins only a few rows."""
+    views = distinct_events(events.where(is_view()), F.col("occurred_at").cast("date").alias("settle_date"), "claim_id")
+    return views.groupBy("settle_date", "claim_id").count()
 
-    Views are counted per work and date before they meet the works, so a popular work joins a few rows.
-    """
-    daily = views.groupBy(F.col("occurred_at").cast("date").alias("settle_date"), "claim_id").count()
+
+def billed_views(daily: DataFrame, published: DataFrame) -> DataFrame:
+    """The :func:`daily_views` of published works as ``views``, with their charge and each earner's share of it."""
     billed = daily.join(published, "claim_id").withColumn("charge_micros", F.col("count") * F.col("charge_micros"))
     parties = ["article_id", "advertiser_id", "author_id", "reformer_id"]
     shares = [_share(kind).alias(f"{kind}_micros") for kind, percent in PARTY_PERCENTS.items() if percent > 0]
@@ -136,14 +138,15 @@ def _bill(
 ) -> DataFrame:
     """Publish the ``works`` and the ``unbilled`` views, and return the :func:`billed_views`, stored."""
     spark = events.sparkSession
-    published, views = side_by_side(
+    views = events.where(is_view()).select("event_id", "claim_id", "campaign_id", "occurred_at")
+    published, daily = side_by_side(
         spark,
         lambda: publish(published_works(claims, articles, members, campaigns), f"{output}/works"),
-        lambda: materialize(distinct_events(events.where(is_view()), "claim_id", "campaign_id", "occurred_at")),
+        lambda: materialize(daily_views(events)),
     )
-    unbilled = join_lookup(views, published.select("claim_id"), "claim_id", "left_anti")
+    unbilled = join_lookup(views, published.select("claim_id"), "claim_id", "left_anti").distinct()
     billed, _ = side_by_side(
-        spark, lambda: materialize(billed_views(views, published)), lambda: publish(unbilled, f"{output}/unbilled")
+        spark, lambda: materialize(billed_views(daily, published)), lambda: publish(unbilled, f"{output}/unbilled")
     )
     return billed
 
