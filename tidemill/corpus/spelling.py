@@ -41,8 +41,10 @@ def suggest_spellings(words: DataFrame, min_occurrences: int = MIN_OCCURRENCES)
     # A word that is longer than this is more than one slip away from every known word.
     longest = known.agg(F.max(F.length("word")) + 1).scalar()
     doubtful = indexed.where(~is_known & (F.length("word") <= longest))
-    matched = doubtful.select("word_index", _each_pattern(*_SLIPS.values())).join(best_offers, "pattern")
-    chosen = matched.groupBy("word_index").agg(F.min("offered").alias("offered")).join(indexed, "word_index")
+    # Spark sizes the patterns by the file of their words, and without the hint would broadcast millions of them.
+    matched = doubtful.select("word_index", _each_pattern(*_SLIPS.values())).join(best_offers.hint("merge"), "pattern")
+    best = matched.groupBy("word_index").agg(F.min("offered").alias("offered"))
+    chosen = best.join(indexed.hint("merge"), "word_index")
     details = ["suggestion", "suggestion_occurrences"]
     suggestions = known.select("word_index", "word", "occurrences").toDF("offered", *details)
     return join_lookup(chosen, suggestions, "offered").select("word", "occurrences", *details)
