@@ -35,3 +35,24 @@ def test_spelling_patterns_are_never_broadcast(spark):
     suggested = spelling.suggest_spellings(words)
     assert re.findall(r"\) (\w+Join).*\nLeft keys \[1\]: \[pattern", plan_of(suggested)) == ["SortMergeJoin"]
     assert suggested.count() == 1800
+
+
+def test_a_product_with_megabytes_of_weights_is_not_collected(spark):
+    size = 20_000
+    cells = spark.range(size, numPartitions=4).selectExpr("id AS low", "id AS high", "2D AS value")
+    with traffic(spark) as moved:
+        dense = weights.Weights.generate(spark, size, lambda ids: np.outer(ids, np.ones(32)), 192)
+        sums = SymmetricMatrix(cells, size).times(dense).total(lambda rows: rows.sum(axis=0))
+    assert sums.tolist() == [size * (size - 1)] * 32
+    assert 0 < moved["collected"] < 2 * MB
+
+
+def test_many_shards_and_bundles_give_the_dense_product(spark, without_broadcasts, many_partitions, monkeypatch):
+    monkeypatch.setattr(weights, "SHARD_BYTES", 50, raising=False)
+    random, size = np.random.default_rng(0), 40
+    upper, dense = np.triu(random.random((size, size)) < 0.3) * 1.0, random.normal(size=(size, 3))
+    upper[::20] = upper[:, ::20] = 0
+    cells = small_table(spark, np.argwhere(upper).tolist(), "low int, high int").withColumn("value", F.lit(1.0))
+    rows = small_table(spark, enumerate(dense.tolist()), weights.ROW_SCHEMA)
+    product = SymmetricMatrix(cells, size).times(weights.Weights.from_frame(rows, size, 3, 3))
+    np.testing.assert_allclose([row for _, row in rows_of(product.to_frame())], np.maximum(upper, upper.T) @ dense)

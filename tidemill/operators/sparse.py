@@ -11,6 +11,9 @@ from tidemill.functions.matrices import contiguous, hashed_uniforms, regroup, to
 from tidemill.operators.weights import Block, Weights, make_blocks
 from tidemill.plans.lineage import Iterations
 
+# Every block may as well use all of so few ids, which saves arranging the cells.
+FEW_IDS = 4096
+
 CELLS_PER_BLOCK = 1_000_000
 EXTRA_DIRECTIONS = 12
 RESIDUAL_TOLERANCE = 0.01
@@ -32,6 +35,11 @@ def _product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: n
     return result.T
 
 
+def by_rarer_id(cells: DataFrame) -> DataFrame:
+    """Bring the cells of each ``high`` id together. If common ids are low, few blocks then use any rare one."""
+    return cells.repartition("high").sortWithinPartitions("high", "low")
+
+
 class SymmetricMatrix:
     """A matrix given by the cells ``low``, ``high``, ``value`` on and above its diagonal."""
 
@@ -41,7 +49,8 @@ class SymmetricMatrix:
                 ids, places = np.unique([to_numpy(part["low"]), to_numpy(part["high"])], return_inverse=True)
                 yield Block(ids, {"cells": places.astype(np.int32), "values": to_numpy(part["value"])})
 
-        self.size, self.blocks = size, make_blocks(cells.select("low", "high", "value"), build)
+        cells = cells.select("low", "high", "value")
+        self.size, self.blocks = size, make_blocks(by_rarer_id(cells) if size > FEW_IDS else cells, build)
 
     def times(self, dense: Weights) -> Weights:
         def multiply(block: Block, rows: np.ndarray) -> np.ndarray:

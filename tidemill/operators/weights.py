@@ -4,15 +4,19 @@ The data is packed once into blocks of bounded size, each of which lists the ids
 pass hands every block just those rows of the weights and merges what the blocks answer per id. An
 id stands once in a block's list however often it occurs there, so a very common word makes no skew.
 
-Weights within the broadcast limit are broadcast for each pass. Larger ones stay in a table that is
-joined to the blocks; their operations compose into one plan until an algorithm stores the result.
+Small weights are broadcast for each pass. Larger ones never leave the executors: they are packed
+into shards, which send each bundle of blocks the rows that it uses and get one answer per row back.
+Their operations compose into one function until an algorithm stores the result.
 Algorithms are written once, against :class:`Weights`.
 """
 
 import io
+import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +24,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.matrices import to_matrix, to_numpy, to_vectors
-from tidemill.operators.partials import reduce_partitions, sum_partials
+from tidemill.functions.matrices import contiguous, to_matrix, to_numpy, to_vectors
+from tidemill.operators.partials import reduce_partitions
 from tidemill.plans.broadcasts import broadcast_limit
 from tidemill.plans.lineage import Iterations, checkpoint, materialize
-from tidemill.plans.parallelism import planned_once
+from tidemill.plans.parallelism import cores, planned_once
 from tidemill.session import move_to
 
 ROW_SCHEMA = "id bigint, row array<double>"
+SHARD_SCHEMA = "shard bigint, matrix binary"
+
+# Broadcast weights go out and come back in every pass, so this many passes share the broadcast limit.
+PASSES_PER_LIMIT = 12
+
+SHARD_BYTES = 1 << 20
+SHARDS_PER_TASK = 32
+BUNDLE_BYTES = 32 << 20
+BUNDLE_IDS = 250_000
 
 
 class Block(NamedTuple):
@@ -40,19 +53,14 @@ class Block(NamedTuple):
 
 
 class Merge(NamedTuple):
-    """One way to merge the blocks' answers, in numpy and as a SQL aggregate of ``{value}``."""
+    """One way to merge the blocks' answers."""
 
     function: np.ufunc
     identity: float
-    aggregate: str
 
 
-SUM = Merge(np.add, 0.0, "sum({value})")
-LOG_SUM_EXP = Merge(
-    np.logaddexp,
-    -np.inf,
-    "aggregate(collect_list({value}), -1e300, (a, b) -> greatest(a, b) + log1p(exp(-abs(a - b))))",
-)
+SUM = Merge(np.add, 0.0)
+LOG_SUM_EXP = Merge(np.logaddexp, -np.inf)
 
 Build = Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
@@ -66,16 +74,6 @@ class Blocks:
     def __init__(self, rows: DataFrame):
         self.rows, self.spark = rows, rows.sparkSession
 
-    @cached_property
-    def by_number(self) -> DataFrame:
-        """The blocks hashed by number for good, so that a pass shuffles only the weights to them.
-
-        A checkpoint remembers its partitioning only if its plan was not adaptive.
-        """
-        partitions = max(1, self.rows.rdd.getNumPartitions())
-        placed = planned_once(self.rows, partitions).repartition("number").sortWithinPartitions("number")
-        return move_to(self.spark, checkpoint(placed))
-
 
 def make_blocks(rows: DataFrame, build: Build) -> Blocks:
     """Turn each partition into blocks, one per row, and checkpoint them for the passes to come."""
@@ -118,15 +116,21 @@ class Weights(ABC):
         """Rows computed from their ids. ``widest`` is the most columns that derived weights will have."""
         if _fits(spark, count, widest):
             return BroadcastWeights(spark, fill(np.arange(count)))
-        ids = JoinedWeights(spark.range(count).select("id", F.array(F.col("id").cast("double")).alias("row")), 1)
-        return ids.map(lambda column: fill(column[:, 0].astype(np.int64)))
+        return JoinedWeights(Shards(spark, count, widest), {}, lambda ids, _: fill(ids), fill(np.arange(0)).shape[1])
 
     @staticmethod
     def from_frame(rows: DataFrame, count: int, width: int, widest: int) -> "Weights":
         """The weights in a table of ``id`` and ``row``."""
         if _fits(rows.sparkSession, count, widest):
             return BroadcastWeights(rows.sparkSession, to_matrix(rows.toArrow().sort_by("id")["row"], width))
-        return JoinedWeights(rows, width)
+
+        def pack(shard: pa.Table) -> pa.Table:
+            matrix = to_matrix(shard.sort_by("id")["row"], width)
+            return pa.table(_shard_row(shard["shard"][0].as_py(), matrix))
+
+        shards = Shards(rows.sparkSession, count, widest)
+        dealt = rows.withColumn("shard", F.col("id").cast("bigint") % shards.count).groupBy("shard")
+        return JoinedWeights.of(shards, dealt.applyInArrow(pack, SHARD_SCHEMA), width)
 
     @abstractmethod
     def map(self, function: MatrixFunction, *others: "Weights") -> "Weights":
@@ -154,7 +158,7 @@ class Weights(ABC):
 
 
 def _fits(spark: SparkSession, count: int, width: int) -> bool:
-    return count * width * 8 <= broadcast_limit(spark)
+    return PASSES_PER_LIMIT * count * width * 8 <= broadcast_limit(spark)
 
 
 class BroadcastWeights(Weights):
@@ -199,50 +203,197 @@ class BroadcastWeights(Weights):
         return self._spark.createDataFrame(rows, ROW_SCHEMA)
 
 
+def _to_bytes(array: np.ndarray) -> bytes:
+    np.save(packed := io.BytesIO(), array)
+    return packed.getvalue()
+
+
+def _from_bytes(packed: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(packed))
+
+
+def _shard_row(shard: int, matrix: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": [shard], "matrix": [_to_bytes(matrix)]})
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, so that only one of these large rows is copied at a time."""
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
+def _in_order(packed: pa.Table) -> Iterator[Block]:
+    """The blocks by number, so that sums do not depend on the order in which a shuffle has delivered them."""
+    return (next(_unpack(packed.slice(place, 1))) for place in np.argsort(to_numpy(packed["number"])))
+
+
+def _per_shard(bundle: int, shards: int, ids: np.ndarray, **more: np.ndarray) -> pa.Table:
+    """A bundle's ids and ``more`` arrays along them, cut into one row for each shard that holds any of the ids."""
+    order = np.argsort(ids % shards, kind="stable")
+    numbers, firsts = np.unique(ids[order] % shards, return_index=True)
+    pieces, arrays = np.split(order, firsts)[1:], {"ids": ids, **more}
+    columns = {name: pa.array((_to_bytes(arrays[name][piece]) for piece in pieces), pa.binary()) for name in arrays}
+    return pa.table({"shard": numbers, "bundle": np.full(len(numbers), bundle, np.int32), **columns})
+
+
+class Bundles(NamedTuple):
+    """So many tasks' worth of ``blocks``, and per shard the ``routes``: which of its ids each bundle uses."""
+
+    count: int
+    blocks: DataFrame
+    routes: DataFrame
+
+
+class Shards:
+    """The division of ``size`` ids into ``count`` shards by their remainder, which spreads the common ones evenly.
+
+    A checkpoint remembers its partitioning only if its plan was not adaptive. So all plans start from
+    ``numbers``, whose session is not, and tables that are stored by shard meet without a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, size: int, widest: int):
+        self.spark, self.size, self.count = spark, size, math.ceil(size * widest * 8 / SHARD_BYTES) or 1
+        tasks = max(min(self.count, cores(spark)), math.ceil(self.count / SHARDS_PER_TASK))
+        numbers = planned_once(spark.range(self.count, numPartitions=1).toDF("shard"), tasks)
+        self.numbers = checkpoint(numbers.repartition("shard").sortWithinPartitions("shard"))
+        self._bundles: dict[Blocks, Bundles] = {}
+
+    def bundles(self, blocks: Blocks) -> Bundles:
+        """The blocks dealt out to tasks for good, so that a pass shuffles only weights to them."""
+        if blocks not in self._bundles:
+            self._bundles[blocks] = self._deal(move_to(self.numbers.sparkSession, blocks.rows))
+        return self._bundles[blocks]
+
+    def _deal(self, blocks: DataFrame) -> Bundles:
+        partition, shards = F.spark_partition_id(), self.count
+        load = F.greatest(F.length("arrays") / BUNDLE_BYTES, F.size("ids") / BUNDLE_IDS)
+        sizes = blocks.groupBy(partition.alias("partition")).agg(F.count("*"), F.sum(load)).collect()
+        held = {number: count for number, count, _ in sizes}
+        waves = math.ceil(sum(load for *_, load in sizes) / cores(self.spark))
+        count = min(waves * cores(self.spark), sum(held.values())) or 1
+
+        earlier = F.lit(list(accumulate((held.get(number, 0) for number in range(max(held, default=0))), initial=0)))
+        place = F.monotonically_increasing_id() % (1 << 33) + F.coalesce(F.get(earlier, partition), F.lit(0))
+        dealt = blocks.withColumn("bundle", (place % count).cast("int")).repartitionById(count, "bundle")
+        stored = checkpoint(dealt.sortWithinPartitions("bundle"))
+
+        def used_ids(bundle: pa.Table) -> pa.Table:
+            ids = np.unique(to_numpy(contiguous(bundle["ids"]).flatten()))
+            return _per_shard(bundle["bundle"][0].as_py(), shards, ids)
+
+        grouped = stored.select("bundle", "ids").groupBy("bundle")
+        used = grouped.applyInArrow(used_ids, "shard bigint, bundle int, ids binary").repartition("shard")
+        routes = used.groupBy("shard").agg(F.collect_list(F.struct("bundle", "ids")).alias("routes"))
+        return Bundles(count, stored, checkpoint(routes.sortWithinPartitions("shard")))
+
+
 class JoinedWeights(Weights):
-    """Weights of any size, as a table of ``id`` and ``row``."""
+    """Weights of any size, which ``compute`` gives for a shard's ids from its row in each of some named ``tables``."""
+
+    def __init__(self, shards: Shards, tables: Mapping[str, DataFrame], compute: MatrixFunction, width: int):
+        self.shards, self.tables, self.compute, self.width = shards, tables, compute, width
+
+    @classmethod
+    def of(cls, shards: Shards, table: DataFrame, width: int, missing: float = 0.0) -> "JoinedWeights":
+        """The weights in a table of ``shard`` and ``matrix``. A shard without a row is filled with ``missing``."""
+        name = f"matrix_{uuid.uuid4().hex}"
+
+        def read(ids: np.ndarray, row: Mapping) -> np.ndarray:
+            return np.full((len(ids), width), missing) if row[name] is None else _from_bytes(row[name])
 
-    def __init__(self, rows: DataFrame, width: int):
-        self.rows, self.width = rows, width
+        return cls(shards, {name: table.toDF("shard", name)}, read, width)
 
-    def _aligned(self, function: MatrixFunction, others: tuple) -> tuple[DataFrame, Callable, np.ndarray]:
-        """The weights side by side, the function as one of such batches, and its answer for no rows."""
-        rows, widths = self.rows.toDF("id", "row_0"), [self.width, *(other.width for other in others)]
-        for place, other in enumerate(others, 1):
-            rows = rows.join(other.rows.toDF("id", f"row_{place}"), "id")
+    def _rows(self, *more: DataFrame) -> tuple[DataFrame, Callable[[Mapping], np.ndarray]]:
+        """The tables and ``more`` side by side, one row per shard, and the function from such a row to its matrix."""
+        rows, size, count, compute = self.shards.numbers, self.shards.size, self.shards.count, self.compute
+        for table in (*self.tables.values(), *more):
+            rows = rows.join(table.hint("merge"), "shard", "left")
+        return rows, lambda row: compute(np.arange(row["shard"], size, count), row)
 
-        def on_batch(batch: pa.RecordBatch) -> np.ndarray:
-            return function(*(to_matrix(batch[f"row_{place}"], width) for place, width in enumerate(widths)))
+    def _combined(self, function: MatrixFunction, others: tuple) -> tuple["JoinedWeights", np.ndarray]:
+        """The function of these weights and the others, and its answer for no rows."""
+        sides = [self, *others]
+        computes = [side.compute for side in sides]
+        tables = {name: table for side in sides for name, table in side.tables.items()}
 
-        return rows, on_batch, np.asarray(function(*(np.zeros((0, width)) for width in widths)))
+        def compute(ids: np.ndarray, row: Mapping) -> np.ndarray:
+            return function(*(side(ids, row) for side in computes))
+
+        empty = np.asarray(function(*(np.zeros((0, side.width)) for side in sides)))
+        return JoinedWeights(self.shards, tables, compute, np.atleast_1d(empty).shape[-1]), empty
 
     def map(self, function, *others):
-        rows, on_batch, empty = self._aligned(function, others)
-        mapped = rows.mapInArrow(lambda batches: (_rows(batch["id"], on_batch(batch)) for batch in batches), ROW_SCHEMA)
-        return JoinedWeights(mapped, empty.shape[1])
+        return self._combined(function, others)[0]
 
     def total(self, function, *others):
-        return sum_partials(*self._aligned(function, others))
+        terms, zero = self._combined(function, others)
+        rows, term = terms._rows()
+        return reduce_partitions(rows, lambda batches: sum(map(term, _records(batches)), zero), zero.shape)
+
+    def _meet(self, blocks: Blocks, run: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Call ``run`` with each bundle of packed blocks, the sorted ids that they use, and these ids' rows."""
+        bundles, count = self.shards.bundles(blocks), self.shards.count
+        rows, matrix_of = self._rows(bundles.routes)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _records(batches):
+                matrix = matrix_of(row)
+                for route in row["routes"] or ():
+                    wanted = _to_bytes(matrix[_from_bytes(route["ids"]) // count])
+                    bundle = pa.array([route["bundle"]], pa.int32())
+                    yield pa.record_batch({"bundle": bundle, "ids": [route["ids"]], "matrix": [wanted]})
+
+        def receive(packed: pa.Table, sent: pa.Table) -> pa.Table:
+            def joined(name: str) -> np.ndarray:
+                return np.concatenate([_from_bytes(piece.as_py()) for piece in sent[name]])
+
+            ids, order = np.unique(joined("ids"), return_index=True)
+            return run(packed, ids, joined("matrix")[order])
+
+        sent = rows.mapInArrow(send, "bundle int, ids binary, matrix binary").repartitionById(bundles.count, "bundle")
+        return bundles.blocks.groupBy("bundle").cogroup(sent.groupBy("bundle")).applyInArrow(receive, schema)
 
     def sweep(self, blocks, kernel, width, merge=SUM):
-        answers = self.apply(blocks, lambda block, rows: _rows(block.ids, kernel(block, rows)), ROW_SCHEMA)
-        every_id = self.rows.select("id", F.array_repeat(F.lit(merge.identity), width).alias("row"))
-        columns = ", ".join(merge.aggregate.format(value=f"row[{place}]") for place in range(width))
-        merged = answers.unionByName(every_id).groupBy("id").agg(F.expr(f"array({columns})").alias("row"))
-        return JoinedWeights(merged, width)
+        size, count = self.shards.size, self.shards.count
+
+        def answer(packed: pa.Table, ids: np.ndarray, rows: np.ndarray) -> pa.Table:
+            merged = np.full((len(ids), width), merge.identity)
+            for block in _in_order(packed):
+                places = np.searchsorted(ids, block.ids)
+                merged[places] = merge.function(merged[places], kernel(block, rows[places]))
+            return _per_shard(packed["bundle"][0].as_py(), count, ids, matrix=merged)
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, pieces in groupby(_records(batches), itemgetter("shard")):
+                merged = np.full((len(range(shard, size, count)), width), merge.identity)
+                for piece in pieces:
+                    places = _from_bytes(piece["ids"]) // count
+                    merged[places] = merge.function(merged[places], _from_bytes(piece["matrix"]))
+                yield _shard_row(shard, merged)
+
+        answers = self._meet(blocks, answer, "shard bigint, bundle int, ids binary, matrix binary")
+        ordered = answers.repartition("shard").sortWithinPartitions("shard", "bundle")
+        return self.of(self.shards, ordered.mapInArrow(gather, SHARD_SCHEMA), width, merge.identity)
 
     def apply(self, blocks, kernel, schema):
-        width = self.width
+        def run(packed: pa.Table, ids: np.ndarray, rows: np.ndarray) -> pa.Table:
+            made = [kernel(block, rows[np.searchsorted(ids, block.ids)]) for block in _in_order(packed)]
+            return pa.Table.from_batches(made)
 
-        def run(packed: pa.Table, fetched: pa.Table) -> pa.Table:
-            rows = to_matrix(fetched.sort_by("id")["row"], width).copy()
-            return pa.Table.from_batches([kernel(next(_unpack(packed)), rows)])
-
-        wanted = blocks.rows.select(F.col("number").alias("block"), F.explode("ids").alias("id")).join(self.rows, "id")
-        return blocks.by_number.groupBy("number").cogroup(wanted.groupBy("block")).applyInArrow(run, schema)
+        return move_to(self.shards.spark, self._meet(blocks, run, schema))
 
     def stored(self, loop):
-        return JoinedWeights(loop.advance(self.rows), self.width)
+        rows, matrix_of = self._rows()
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_shard_row(row["shard"], matrix_of(row)) for row in _records(batches))
+
+        placed = rows.mapInArrow(pack, SHARD_SCHEMA).repartition("shard").sortWithinPartitions("shard")
+        return self.of(self.shards, loop.advance_in_place(placed), self.width)
 
     def to_frame(self):
-        return self.rows
+        (rows, matrix_of), size, count = self._rows(), self.shards.size, self.shards.count
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_rows(np.arange(row["shard"], size, count), matrix_of(row)) for row in _records(batches))
+
+        return move_to(self.shards.spark, rows.mapInArrow(unpack, ROW_SCHEMA))

@@ -44,7 +44,17 @@ class Iterations:
         """Write the next state and delete the previous one, which must not be read again."""
         folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "iteration"))
         stored = _write_and_read(rows, f"{folder.path}/rows")
+        self._replace_by(folder)
+        return stored
+
+    def advance_in_place(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`advance`, but as a checkpoint, so that the next step need not shuffle the state again."""
+        stored = checkpoint(rows)
+        written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        self._replace_by(Folder(rows.sparkSession, written))
+        return stored
+
+    def _replace_by(self, folder: Folder) -> None:
         if self._previous:
             self._previous.remove()
         self._previous = folder
-        return stored
