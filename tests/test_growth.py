@@ -56,3 +56,22 @@ def test_many_shards_and_bundles_give_the_dense_product(spark, without_broadcast
     rows = small_table(spark, enumerate(dense.tolist()), weights.ROW_SCHEMA)
     product = SymmetricMatrix(cells, size).times(weights.Weights.from_frame(rows, size, 3, 3))
     np.testing.assert_allclose([row for _, row in rows_of(product.to_frame())], np.maximum(upper, upper.T) @ dense)
+
+
+def test_unused_hashed_words_cost_nothing_and_change_nothing(spark, output):
+    body = f"concat_ws(' ', {word('id % 2')}, {word('id % 7 + 10')}, {word('id + 100')}) AS body"
+    articles = spark.range(60, numPartitions=1).selectExpr("id AS article_id", body, "int(id % 2) AS sentiment")
+    with traffic(spark) as moved, session_settings(spark, {LIMIT_SETTING: "10000"}):
+        found = sentiment.classify_sentiment(articles, output, 1 << 16)
+    assert 0 < moved["collected"] < MB
+
+    features, answer = sentiment.word_presence(articles, 1 << 16), ["article_id", "positive_probability"]
+    examples = features.where("article_id % 5 <> 0").selectExpr("features", "sentiment AS label")
+    expected = Logistic.fit(examples, sentiment.WORD_PENALTY, 30, 1e-3).predict(features, answer[1])
+    np.testing.assert_allclose(rows_of(found, *answer), rows_of(expected, *answer), rtol=0, atol=1e-9)
+
+
+def test_sentiment_without_any_word_is_the_share_of_positives(spark, output):
+    articles = spark.range(1, 5, numPartitions=1).selectExpr("id AS article_id", "'' AS body", "int(id > 1) sentiment")
+    found = sentiment.classify_sentiment(articles, output)
+    assert [row.positive_probability for row in found.collect()] == pytest.approx([0.75] * 4)

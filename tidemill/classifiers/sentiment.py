@@ -8,7 +8,6 @@ from tidemill.corpus.tokens import tokenize
 from tidemill.functions.splits import is_held_out
 from tidemill.functions.vectors import add, doubles, vector_width
 from tidemill.operators.logistic import Logistic
-from tidemill.plans.broadcasts import require_broadcast
 from tidemill.plans.lineage import materialize
 from tidemill.plans.parallelism import concurrently
 from tidemill.sinks.tables import publish
@@ -58,10 +57,9 @@ def classify_sentiment(articles: DataFrame, output: str, hashed_words: int | Non
     held_out = is_held_out("article_id")
     learned_from = articles.where(_is_labelled() & ~held_out)
     hashed_words = hashed_words or feature_count(learned_from)
-    require_broadcast(articles.sparkSession, 8 * hashed_words, f"a model of {hashed_words} hashed words")
     training = word_presence(learned_from, hashed_words)
     examples = training.select("features", F.col("sentiment").alias("label"))
-    model = Logistic.fit(examples, WORD_PENALTY, iterations=30, tolerance=1e-3)
+    model = Logistic.fit_sparse(examples, hashed_words, WORD_PENALTY, iterations=30, tolerance=1e-3)
     model.save(articles.sparkSession, f"{output}/model")
 
     everything = word_presence(articles, hashed_words).withColumn("held_out", held_out)

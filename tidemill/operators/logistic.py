@@ -1,7 +1,10 @@
 """Regularised logistic regression by MLlib, which also answers when there was nothing to learn from."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tidemill.folders import VERSION, Folder, newest_version, written_aside
+from tidemill.functions.matrices import to_numpy
+from tidemill.plans.broadcasts import require_broadcast
 from tidemill.plans.lineage import cached
 from tidemill.plans.parallelism import worthwhile_tasks
 
@@ -19,11 +24,54 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _narrowed(rows: DataFrame, used: np.ndarray) -> DataFrame:
+    """Keep only the ``used`` places of the sparse ``features``, numbered from 0 in their order."""
+    shared, size = rows.sparkSession.sparkContext.broadcast(used), max(len(used), 1)
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds, _, indices, values = batch["features"].flatten()
+            given = to_numpy(indices.flatten())
+            places = np.searchsorted(shared.value, given).astype(np.int32)
+            kept = np.searchsorted(shared.value, given, side="right") > places
+            ends = np.cumulative_sum(to_numpy(indices.value_lengths()), include_initial=True)
+            bounds = np.cumulative_sum(kept, dtype=np.int32, include_initial=True)[ends]
+            lists = [pa.ListArray.from_arrays(bounds, items[kept]) for items in (places, to_numpy(values.flatten()))]
+            kind, sizes = batch["features"].type, np.full(len(batch), size, np.int32)
+            vectors = pa.StructArray.from_arrays([kinds, sizes, *lists], kind.names).cast(kind)
+            yield batch.set_column(batch.schema.get_field_index("features"), "features", vectors)
+
+    return rows.mapInArrow(narrow, rows.schema)
+
+
+@dataclass(frozen=True)
+class NarrowedModel:
+    """A model of sparse vectors with ``numFeatures`` places, which was ``fitted`` on just the ``used`` ones."""
+
+    spark: SparkSession
+    fitted: LogisticRegressionModel
+    used: np.ndarray
+    numFeatures: int
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.fitted.transform(_narrowed(rows, self.used))
+
+    def save(self, path: str) -> None:
+        self.fitted.save(f"{path}/fitted")
+        places = pa.table({"size": [self.numFeatures], "used": [self.used]})
+        self.spark.createDataFrame(places).write.parquet(f"{path}/places")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NarrowedModel":
+        (size,), (used,) = spark.read.parquet(f"{path}/places").toArrow().columns
+        return cls(spark, LogisticRegressionModel.load(f"{path}/fitted"), to_numpy(used.values), size.as_py())
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Rows carry their ``features`` as an array or an MLlib vector."""
 
-    model: LogisticRegressionModel | None
+    model: LogisticRegressionModel | NarrowedModel | None
 
     @classmethod
     def fit(cls, examples: DataFrame, penalty: float, iterations: int = 200, tolerance: float = 1e-6) -> "Logistic":
@@ -40,6 +88,22 @@ class Logistic:
             count = examples.count()
             return cls(solver.fit(_with_vectors(examples.coalesce(worthwhile_tasks(count)))) if count else None)
 
+    @classmethod
+    def fit_sparse(cls, examples: DataFrame, size: int, penalty: float, **options) -> "Logistic":
+        """Like :meth:`fit`, for sparse vectors of ``size`` places of which most are used by no example.
+
+        MLlib collects a dense gradient in every iteration. The weight of an unused place stays 0, so
+        such places are left out, and only the used ones must be within the broadcast limit.
+        """
+        spark = examples.sparkSession
+        with cached(examples):
+            places = examples.select(F.explode(F.unwrap_udt("features")["indices"]).alias("place")).distinct()
+            count = places.count()
+            require_broadcast(spark, 8 * count, f"a model of {count} features")
+            used = np.sort(to_numpy(places.toArrow()["place"]))
+            fitted = cls.fit(_narrowed(examples, used), penalty, **options).model
+        return cls(fitted and NarrowedModel(spark, fitted, used, size))
+
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace the features by the probability of label 1, which is one half without a model."""
         if self.model is None:
@@ -61,4 +125,6 @@ class Logistic:
         if newest is None:
             raise FileNotFoundError(f"no model has been saved at {path}")
         fitted = Folder(spark, f"{newest}/model")
+        if Folder(spark, f"{fitted.path}/places").exists():
+            return cls(NarrowedModel.load(spark, fitted.path))
         return cls(LogisticRegressionModel.load(fitted.path) if fitted.exists() else None)
