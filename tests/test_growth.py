@@ -75,3 +75,10 @@ def test_sentiment_without_any_word_is_the_share_of_positives(spark, output):
     articles = spark.range(1, 5, numPartitions=1).selectExpr("id AS article_id", "'' AS body", "int(id > 1) sentiment")
     found = sentiment.classify_sentiment(articles, output)
     assert [row.positive_probability for row in found.collect()] == pytest.approx([0.75] * 4)
+
+
+def test_a_rare_word_lies_in_one_block_of_cooccurrences(spark, many_partitions):
+    cells = spark.range(8000, numPartitions=8).selectExpr("id DIV 1000 AS low", "id % 1000 + 8 AS high", "1D AS weight")
+    (blocks,) = embeddings._cell_blocks(cells, 1)
+    uses = np.bincount(np.concatenate([row.ids for row in blocks.rows.select("ids").collect()]))
+    assert uses[8:].tolist() == [1] * 1000

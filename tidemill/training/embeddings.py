@@ -17,6 +17,7 @@ from tidemill.corpus.cooccurrence import harmonic_weights
 from tidemill.corpus.lookup import Tokens, encode, map_tokens
 from tidemill.corpus.vocabulary import MIN_OCCURRENCES, count_words, index_words, word_statistics
 from tidemill.functions.matrices import contiguous, hashed_uniforms, regroup, to_numpy
+from tidemill.operators.sparse import by_rarer_id
 from tidemill.operators.weights import Block, Blocks, make_parts
 from tidemill.sinks.tables import publish
 from tidemill.sources.tables import small_table
@@ -82,7 +83,7 @@ def _cell_blocks(cells: DataFrame, parts: int) -> list[Blocks]:
             trust = np.minimum(weights / FULLY_TRUSTED_WEIGHT, 1) ** 0.75
             yield Block(ids, {"words": words.astype(np.int32), "target": np.log(weights), "trust": trust}, part=part)
 
-    return make_parts(cells, build, parts)
+    return make_parts(by_rarer_id(cells), build, parts)
 
 
 @dataclass(frozen=True)
