@@ -82,3 +82,18 @@ def test_a_rare_word_lies_in_one_block_of_cooccurrences(spark, many_partitions):
     (blocks,) = embeddings._cell_blocks(cells, 1)
     uses = np.bincount(np.concatenate([row.ids for row in blocks.rows.select("ids").collect()]))
     assert uses[8:].tolist() == [1] * 1000
+
+
+def test_the_tagger_trains_on_a_bounded_number_of_tokens_per_task(spark, output, monkeypatch):
+    sizes, fit = [], Softmax.fit
+
+    def measured_fit(examples, *arguments, **options):
+        sizes.extend(count for _, count in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(examples, *arguments, **options)
+
+    monkeypatch.setattr(Softmax, "fit", measured_fit)
+    monkeypatch.setattr(names, "TOKENS_PER_TASK", 1000, raising=False)
+    columns = ["id AS article_id", "array_repeat('a', 10) AS tokens", "array_repeat('O', 10) AS token_labels"]
+    table = small_table(spark, [("a", [1.0])], "word string, in_vec array<float>")
+    names.train_and_tag(spark.range(500, numPartitions=1).selectExpr(*columns), table, output)
+    assert sum(sizes) == 4000 and max(sizes) < 1500

@@ -1,5 +1,7 @@
 """Window classification: a word is labelled by the concatenated vectors of itself and its neighbours."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,9 @@ WINDOW_REACH = 2
 PENALTY = 1e-5
 MAX_ITERATIONS = 40
 
+# A token takes a few bytes in a file but a kilobyte as features, so file splits are no measure for training tasks.
+TOKENS_PER_TASK = 100_000
+
 
 def _labels_fit() -> Column:
     return F.size("token_labels") == F.size("tokens")
@@ -40,6 +45,15 @@ def labelled_texts(texts: DataFrame, output: str) -> DataFrame:
     return labelled.where(_labels_fit())
 
 
+def _in_even_tasks(texts: DataFrame) -> DataFrame:
+    """Stored texts, divided anew if any partition has more than ``TOKENS_PER_TASK``."""
+    per_task = texts.groupBy(F.spark_partition_id()).agg(F.sum(F.size("tokens")).alias("tokens"))
+    most, total = per_task.agg(F.max("tokens"), F.sum("tokens")).first()
+    if (most or 0) <= TOKENS_PER_TASK:
+        return texts
+    return texts.repartition(math.ceil(total / TOKENS_PER_TASK), "article_id")
+
+
 def window_features(labelled: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """Each token with a ``label``, and the ``features`` of its window; zeros stand for unknown and outside."""
 
@@ -85,7 +99,7 @@ def train_and_tag(texts: DataFrame, word_vectors: DataFrame, output: str) -> Dat
     Publishes the ``model``, the ``misfits`` whose labels cannot be used, and a held-out ``report``.
     """
     labelled, held_out = labelled_texts(texts, f"{output}/misfits"), is_held_out("article_id")
-    examples = window_features(labelled.where(~held_out), word_vectors)
+    examples = window_features(_in_even_tasks(labelled.where(~held_out)), word_vectors)
     model = Softmax.fit(examples, "features", "label", PENALTY, MAX_ITERATIONS, tolerance=1e-4)
     model.save(texts.sparkSession, f"{output}/model")
     tests = labelled.where(held_out)

@@ -42,7 +42,7 @@ class Softmax:
         solver = LogisticRegression(
             family="multinomial", regParam=2 * penalty, standardization=False, maxIter=iterations, tol=tolerance
         )
-        with cached(examples.select(array_to_vector(F.col(features)).alias("features"), label)) as vectors:
+        with cached(examples.select(features, label)) as vectors:
             counts = dict(vectors.groupBy(label).count().take(MAX_LABELS + 1))
             labels = sorted(counts)
             if len(labels) > MAX_LABELS:
@@ -50,7 +50,7 @@ class Softmax:
             if len(labels) < 2:
                 weights = np.zeros((len(labels), vector_width(examples, features)))
                 return cls(labels, weights, np.zeros(len(labels)), label_type)
-            indexed = vectors.select("features", label_index(label, labels))
+            indexed = vectors.select(array_to_vector(F.col(features)).alias("features"), label_index(label, labels))
             model = solver.fit(indexed.coalesce(worthwhile_tasks(sum(counts.values()))))
         return cls(labels, model.coefficientMatrix.toArray(), model.interceptVector.toArray(), label_type)
 
