@@ -97,3 +97,20 @@ def test_the_tagger_trains_on_a_bounded_number_of_tokens_per_task(spark, output,
     table = small_table(spark, [("a", [1.0])], "word string, in_vec array<float>")
     names.train_and_tag(spark.range(500, numPartitions=1).selectExpr(*columns), table, output)
     assert sum(sizes) == 4000 and max(sizes) < 1500
+
+
+def wide_corpus(spark):
+    """Texts in which each of 10,000 words occurs five times, so that one gradient takes 4 MB."""
+    tokens = f"transform(sequence(0, 49), place -> {word('(id * 50 + place) % 10000')}) AS tokens"
+    return spark.range(1000, numPartitions=4).selectExpr("id AS article_id", tokens)
+
+
+def brief_trainer():
+    return embeddings.Trainer(descent=Descent(passes=1, parts=1))
+
+
+def test_sense_training_collects_no_gradient(spark, output):
+    table = small_table(spark, [("a", [1.0], False)], "word string, in_vec array<float>, is_function_word boolean")
+    with traffic(spark) as moved:
+        assert senses.train_sense_vectors(wide_corpus(spark), table, output, brief_trainer()).count() == 10_000
+    assert 0 < moved["collected"] < 3 * MB
