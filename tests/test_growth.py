@@ -114,3 +114,13 @@ def test_sense_training_collects_no_gradient(spark, output):
     with traffic(spark) as moved:
         assert senses.train_sense_vectors(wide_corpus(spark), table, output, brief_trainer()).count() == 10_000
     assert 0 < moved["collected"] < 3 * MB
+
+
+def test_skip_gram_learns_the_same_without_a_whole_gradient_in_any_process(spark, output, monkeypatch):
+    def train(folder: str) -> list:
+        return [row[-1] for row in rows_of(brief_trainer().skip_gram(wide_corpus(spark), f"{output}/{folder}"))]
+
+    with session_settings(spark, {LIMIT_SETTING: str(1 << 30)}):
+        expected = train("whole")
+    monkeypatch.setattr(weights.BroadcastWeights, "sweep", lambda *_: pytest.fail("a task held every word's gradient"))
+    np.testing.assert_allclose(train("sharded"), expected, rtol=0, atol=1e-9)

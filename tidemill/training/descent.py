@@ -55,7 +55,8 @@ class Descent:
             for blocks in parts:
                 updates += 1
                 kernel = partial(_gradient, objective, [self.seed, updates])
-                gradient = state.map(weights_of).sweep(blocks, kernel, width + 2)
+                # Gradients are computed in single precision, so the weights need not travel in more.
+                gradient = state.map(weights_of).map(np.float32).sweep(blocks, kernel, width + 2)
                 rate = self.rate * min(1.0, 2 - 2 * (updates - 1) / (self.passes * len(parts)))
                 state = state.map(partial(_move, rate, updates), gradient).stored(loop)
                 totals += state.total(lambda rows: rows[:, -2:].sum(axis=0))
