@@ -124,3 +124,9 @@ def test_skip_gram_learns_the_same_without_a_whole_gradient_in_any_process(spark
         expected = train("whole")
     monkeypatch.setattr(weights.BroadcastWeights, "sweep", lambda *_: pytest.fail("a task held every word's gradient"))
     np.testing.assert_allclose(train("sharded"), expected, rtol=0, atol=1e-9)
+
+
+def test_global_context_training_collects_no_gradient(spark, output):
+    with traffic(spark) as moved:
+        assert brief_trainer().global_context(wide_corpus(spark), output).count() == 10_000
+    assert 0 < moved["collected"] < 3 * MB
