@@ -130,3 +130,16 @@ def test_global_context_training_collects_no_gradient(spark, output):
     with traffic(spark) as moved:
         assert brief_trainer().global_context(wide_corpus(spark), output).count() == 10_000
     assert 0 < moved["collected"] < 3 * MB
+
+
+def test_bag_of_words_training_collects_no_gradient(spark, output):
+    with traffic(spark) as moved:
+        assert brief_trainer().bag_of_words(wide_corpus(spark), output).count() == 10_000
+    assert 0 < moved["collected"] < 3 * MB
+
+
+def test_large_partial_results_are_merged_before_they_are_collected(spark):
+    noise = np.random.default_rng(0).random(2 * MB // 8)
+    with traffic(spark) as moved:
+        total = partials.sum_partials(spark.range(100, numPartitions=10), lambda batch: noise * len(batch), 0 * noise)
+    assert np.allclose(total, 100 * noise) and 0 < moved["collected"] < 3 * MB

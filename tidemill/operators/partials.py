@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemill.plans.broadcasts import DEFAULT_LIMIT
 
 FAN_IN = 16
+COLLECTED_BYTES = 12 << 20
 
 
 def reduce_partitions(
@@ -23,7 +24,8 @@ def reduce_partitions(
     """Summarize each partition of stored rows as an array of doubles, and merge these.
 
     Where there are many, they are merged in a tree of tasks first, so that no process takes in more
-    than ``FAN_IN`` large arrays however many partitions there are.
+    than ``FAN_IN`` large arrays however many partitions there are. Loops call this in every step, so
+    the tree goes on until one array is left, or a few that are within ``COLLECTED_BYTES`` together.
     """
 
     def pack(array: np.ndarray) -> pa.RecordBatch:
@@ -38,9 +40,10 @@ def reduce_partitions(
     def next_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pack(merged(partial.as_py() for batch in batches for partial in batch["partial"]))
 
-    fan_in = max(FAN_IN, DEFAULT_LIMIT // max(8 * int(np.prod(shape)), 1))
+    size = max(8 * int(np.prod(shape)), 1)
+    fan_in = max(FAN_IN, DEFAULT_LIMIT // size)
     partials, count = rows.mapInArrow(first_level, "partial binary"), rows.rdd.getNumPartitions()
-    while count > fan_in:
+    while count > min(fan_in, COLLECTED_BYTES // size or 1):
         count = -(-count // fan_in)
         parent = (F.spark_partition_id() / fan_in).cast("int").alias("parent")
         siblings = partials.select("partial", parent).repartitionById(count, "parent")
