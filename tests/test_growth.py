@@ -143,3 +143,20 @@ def test_large_partial_results_are_merged_before_they_are_collected(spark):
     with traffic(spark) as moved:
         total = partials.sum_partials(spark.range(100, numPartitions=10), lambda batch: noise * len(batch), 0 * noise)
     assert np.allclose(total, 100 * noise) and 0 < moved["collected"] < 3 * MB
+
+
+def test_a_decomposition_mostly_stores_just_its_new_images(spark, without_broadcasts, monkeypatch):
+    widths, stored = [], weights.JoinedWeights.stored
+
+    def measured_store(self, loop):
+        widths.append(self.width)
+        return stored(self, loop)
+
+    monkeypatch.setattr(weights.JoinedWeights, "stored", measured_store)
+    monkeypatch.setattr(sparse, "PRODUCTS_PER_STATE", 4, raising=False)
+    cells = spark.range(300, numPartitions=2).selectExpr("id AS low", "id AS high", "double(id) AS value")
+    found, vectors = SymmetricMatrix(cells, 300).decompose(2)
+    np.testing.assert_allclose(found, [299, 298], rtol=0.002)
+    np.testing.assert_allclose(np.linalg.norm([row for _, row in vectors.collect()], axis=0), found)
+    whole_states = [place for place, width in enumerate(widths) if width > 2 + sparse.EXTRA_DIRECTIONS]
+    assert whole_states and whole_states == list(range(4, len(widths), 5))

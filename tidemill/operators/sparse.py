@@ -1,6 +1,7 @@
 """Distributed sparse matrices, and their truncated singular value decomposition."""
 
 from collections.abc import Callable, Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ CELLS_PER_BLOCK = 1_000_000
 EXTRA_DIRECTIONS = 12
 RESIDUAL_TOLERANCE = 0.01
 MAX_PRODUCTS = 60
+PRODUCTS_PER_STATE = 10
 
 # Lengths come from inner products, so they are reliable to about the root of the machine's precision.
 RANK_TOLERANCE = 1e-6
@@ -126,17 +128,22 @@ def leading_eigenvectors(
     """The ``count`` eigenvalues of greatest magnitude of a symmetric matrix, and their vectors.
 
     This is a restarted block Krylov iteration: the best vectors so far are extended by their
-    residuals until all of these are within 1%. Vectors and images share one table, and everything
+    residuals until all of these are within 1%. Vectors and images form one state, and everything
     else follows from the inner products of its columns. So an iteration is one pass over the matrix,
-    one stored table and one sum. Values and vectors beyond the matrix's rank are zero.
+    one sum and one stored table. That holds only the new images, a sixth of the state, which tasks mix
+    from them as they read. The whole state is stored after every ``PRODUCTS_PER_STATE``.
+    Values and vectors beyond the matrix's rank are zero.
     """
     block, loop = count + EXTRA_DIRECTIONS, Iterations()
     state = Weights.generate(spark, size, lambda ids: hashed_uniforms(ids, block, 0) / np.sqrt(size), 6 * block)
     if size == 0:
         return np.zeros(count), state.map(lambda rows: rows[:, :count])
     kept, fresh = np.zeros((block, 0)), np.eye(block)
-    for _ in range(MAX_PRODUCTS):
-        state = _extend(state, kept, fresh, multiply).stored(loop)
+    image_loops = cycle([Iterations() for _ in range(PRODUCTS_PER_STATE)])
+    for products in range(MAX_PRODUCTS):
+        if products and products % PRODUCTS_PER_STATE == 0:
+            state = state.stored(loop)
+        state = _extend(state, kept, fresh, lambda vectors: multiply(vectors).stored(next(image_loops)))
         gram, half = state.total(lambda rows: rows.T @ rows), state.width // 2
         basis = _orthonormal(gram[:half, :half])
         values, rotation = np.linalg.eigh(basis.T @ gram[:half, half:] @ basis)
