@@ -160,3 +160,15 @@ def test_a_decomposition_mostly_stores_just_its_new_images(spark, without_broadc
     np.testing.assert_allclose(np.linalg.norm([row for _, row in vectors.collect()], axis=0), found)
     whole_states = [place for place, width in enumerate(widths) if width > 2 + sparse.EXTRA_DIRECTIONS]
     assert whole_states and whole_states == list(range(4, len(widths), 5))
+
+
+def test_a_more_thorough_search_shuffles_no_more(spark, monkeypatch):
+    vectors, searches = unit(np.random.default_rng(0).normal(size=(10_000, 24))), []
+    points = small_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+    for power in (0.5, 1.2):
+        monkeypatch.setattr(neighbours, "TABLES_POWER", power)
+        with traffic(spark) as moved:
+            recall = neighbours.approximate_neighbours(points, 5, recall=0.1).recall
+        searches.append((recall, moved["shuffled"]))
+    (quick, quick_bytes), (thorough, thorough_bytes) = searches
+    assert thorough >= 0.9 > quick and thorough_bytes < 1.2 * quick_bytes

@@ -27,10 +27,12 @@ TIE_DECIMALS = 9
 
 SIGNATURE_BITS = 48
 CANDIDATES_PER_BIT = 24
-# The first hash tables number this power of the points in thousands; a search may add so many times as many.
+# The first hash tables together sort each point as often as this power of the points in thousands.
 TABLES_POWER = 0.5
+# A search starts with so many tables, each of which shuffles all points, and may add up to so many times as many.
 LEAST_TABLES = 4
 MOST_TABLES_FACTOR = 16
+STRETCH_ROWS = 131_072
 PROBES = 256
 
 
@@ -139,30 +141,55 @@ def _sign(points: DataFrame, sample: np.ndarray, tables: range) -> DataFrame:
 
 def _per_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Stretches of sorted points that lie within one hash table."""
-    for part in regroup(batches, TILE_ROWS):
+    for part in regroup(batches, STRETCH_ROWS):
         _, firsts = np.unique(to_numpy(part["signature"]) >> SIGNATURE_BITS, return_index=True)
         yield from (part.slice(first, end - first) for first, end in pairwise([*firsts, len(part)]))
 
 
-def _search_surroundings(signed: DataFrame, count: int, reach: int, tasks: int) -> DataFrame:
+def _best_nearby(vectors: np.ndarray, count: int, reach: int) -> np.ndarray:
+    """For each unit vector, the places of its ``count`` nearest among the ``reach`` on either side."""
+    best = []
+    for start in range(0, len(vectors), QUERIES_PER_PRODUCT):
+        end, first = start + QUERIES_PER_PRODUCT, max(start - reach, 0)
+        best.append(first + _best_columns(vectors[start:end] @ vectors[first : end + reach].T, count))
+    return np.vstack(best)
+
+
+def _hashed_order(vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The order of the vectors by a new signature, whose planes follow the spread of just these vectors."""
+    sample = vectors[random.integers(len(vectors), size=PROBES)]
+    centre = sample.mean(axis=0)
+    normals = random.normal(size=(SIGNATURE_BITS, PROBES)) @ (sample - centre)
+    return np.lexsort(np.packbits(vectors @ normals.T > normals @ centre, axis=1).T)
+
+
+def _search_stretch(vectors: np.ndarray, count: int, reach: int, sorts: int, seed: int) -> tuple[np.ndarray, ...]:
+    """The places and cosines of each vector's best, in the given order and in further ones up to ``sorts``."""
+    random, places, cosines = np.random.default_rng(seed), np.empty((len(vectors), 0), int), np.empty((len(vectors), 0))
+    for done in range(sorts):
+        order = _hashed_order(vectors, random) if done else np.arange(len(vectors))
+        found = order[_best_nearby(vectors[order], count, max(reach, count))][np.argsort(order)]
+        scores = np.column_stack([row_dots(vectors, vectors[column]) for column in found.T])
+        scores[(found[:, :, None] == places[:, None, :]).any(axis=2)] = -np.inf
+        places, cosines = np.hstack([places, found]), np.hstack([cosines, scores])
+        best = np.argsort(-cosines, axis=1, kind="stable")[:, : found.shape[1]]
+        places, cosines = (np.take_along_axis(matrix, best, axis=1) for matrix in (places, cosines))
+    return places, cosines
+
+
+def _search_surroundings(signed: DataFrame, count: int, reach: int, sorts: int, tasks: int) -> DataFrame:
     """Sort the points by signature and find each one's best among the ``reach`` that come to lie on either side.
 
     Every point meets a fixed number of others, so a crowd of near copies costs no more than as many
-    scattered points.
+    scattered points. A task searches each stretch in ``sorts`` orders, and passes on only the best of all.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _per_table(batches):
             ids, vectors = to_numpy(part["id"]), unit_rows(to_matrix(part["vector"]))
-            rows, columns = [], []
-            for start in range(0, len(ids), QUERIES_PER_PRODUCT):
-                end, first = start + QUERIES_PER_PRODUCT, max(start - reach, 0)
-                best = _best_columns(vectors[start:end] @ vectors[first : end + reach].T, count + 1)
-                rows.append(start + np.repeat(np.arange(len(best)), best.shape[1]))
-                columns.append(first + best.ravel())
-            rows, columns = np.concatenate(rows), np.concatenate(columns)
-            cosines = row_dots(vectors[rows], vectors[columns])
-            yield pa.record_batch({"id": ids[rows], "neighbour": ids[columns], "cosine": cosines})
+            places, cosines = _search_stretch(vectors, count + 1, reach, sorts, part["signature"][0].as_py())
+            asking = np.repeat(ids, places.shape[1])
+            yield pa.record_batch({"id": asking, "neighbour": ids[places.ravel()], "cosine": cosines.ravel()})
 
     ordered = signed.repartitionByRange(tasks, "signature", "id").sortWithinPartitions("signature", "id")
     return ordered.mapInArrow(search, "id bigint, neighbour bigint, cosine double").where("id <> neighbour")
@@ -179,8 +206,9 @@ class NeighbourSearch(NamedTuple):
 def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.9) -> NeighbourSearch:
     """Up to ``count`` near points for each point, which is a bigint ``id`` and a ``vector``.
 
-    Sorted locality-sensitive hashing costs the same for every point; its reach and its first tables
-    follow from the number of points. More tables are added until a few probe points, whose true
+    Sorted locality-sensitive hashing costs the same for every point; its reach and how often a task
+    sorts its points again follow from the number of points, whereas the first tables, and with them the
+    shuffled bytes per point, do not. More tables are added until a few probe points, whose true
     neighbours are found exactly, show the wanted ``recall``. If the points are too scattered for that,
     an ``ArithmeticError`` tells the recall that was reached.
     """
@@ -193,11 +221,14 @@ def approximate_neighbours(points: DataFrame, count: int, recall: float = 0.9) -
     sample = unit_rows(to_matrix(probes.toArrow()["vector"]))
     wanted, reach = len(sample) * min(count, size - 1), CANDIDATES_PER_BIT * size.bit_length()
 
-    tables = range(max(LEAST_TABLES, math.ceil((size / 1000) ** TABLES_POWER)))
+    tables, sorts = range(LEAST_TABLES), math.ceil((size / 1000) ** TABLES_POWER / LEAST_TABLES)
     stored, best, most = Iterations(), None, min(MOST_TABLES_FACTOR * len(tables), 1 << 63 - SIGNATURE_BITS)
     while True:
         tasks = min(wide_partitions(spark), math.ceil(size * len(tables) / (8 * reach)))
-        found = _search_surroundings(_sign(points, sample, tables), count, reach, tasks)
+        if sorts > 1:
+            # Sorting again finds only neighbours within a stretch, so stretches should be long.
+            tasks = max(min(tasks, cores(spark)), math.ceil(size * len(tables) / STRETCH_ROWS))
+        found = _search_surroundings(_sign(points, sample, tables), count, reach, sorts, tasks)
         found = found if best is None else found.unionByName(best.drop("place"))
         distinct = found.repartition("id").dropDuplicates(["id", "neighbour"])
         best = stored.advance(top_per_group(distinct, ["id"], [F.desc("cosine"), "neighbour"], count))
