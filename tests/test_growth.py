@@ -172,3 +172,14 @@ def test_a_more_thorough_search_shuffles_no_more(spark, monkeypatch):
         searches.append((recall, moved["shuffled"]))
     (quick, quick_bytes), (thorough, thorough_bytes) = searches
     assert thorough >= 0.9 > quick and thorough_bytes < 1.2 * quick_bytes
+
+
+def test_value_iteration_takes_one_wave_of_tasks_per_step(spark, monkeypatch):
+    monkeypatch.setattr(parallelism, "LEAST_ROWS_PER_TASK", 1)
+    cores, columns = parallelism.cores(spark), ["id AS state_id", "0 AS action_no", "id AS next_state_id", "1 reward"]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}):
+        iteration = values.ValueIteration(spark.range(1000).selectExpr(*columns))
+        with traffic(spark) as moved:
+            found = iteration.advance(2)
+    assert moved["most_tasks"] == cores
+    assert [row.state_value for row in found.collect()] == pytest.approx([1.9] * 1000)

@@ -42,8 +42,12 @@ def worthwhile_tasks(row_count: int) -> int:
 
 
 def loop_partitions(spark: SparkSession, row_count: int) -> int:
-    """The partition count for a loop that shuffles so many rows in every step."""
-    return max(min(worthwhile_tasks(row_count), wide_partitions(spark)), math.ceil(row_count / MOST_ROWS_PER_TASK))
+    """The partition count for a loop that shuffles so many rows in every step.
+
+    Every task of every step reports the metrics of its whole plan, so a step is one wave of tasks
+    for as long as their memory allows.
+    """
+    return max(min(worthwhile_tasks(row_count), cores(spark)), math.ceil(row_count / MOST_ROWS_PER_TASK))
 
 
 def planned_once(rows: DataFrame, partitions: int) -> DataFrame:
