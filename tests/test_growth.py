@@ -1,6 +1,7 @@
 """What jobs collect, shuffle and hold in one task as their input grows. All words here are made up for the tests."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -116,6 +117,14 @@ def test_sense_training_collects_no_gradient(spark, output):
     assert 0 < moved["collected"] < 3 * MB
 
 
+def test_the_learned_sense_vectors_are_not_collected(spark, output):
+    table = small_table(spark, [("a", [1.0], False)], "word string, in_vec array<float>, is_function_word boolean")
+    with traffic(spark) as moved:
+        learned = senses.train_sense_vectors(wide_corpus(spark), table, output, replace(brief_trainer(), dimensions=96))
+    assert learned.where("occurrences = 5 AND size(vector) = 96").count() == 10_000
+    assert 0 < moved["collected"] < 3 * MB
+
+
 def test_skip_gram_learns_the_same_without_a_whole_gradient_in_any_process(spark, output, monkeypatch):
     def train(folder: str) -> list:
         return [row[-1] for row in rows_of(brief_trainer().skip_gram(wide_corpus(spark), f"{output}/{folder}"))]

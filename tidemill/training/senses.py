@@ -35,6 +35,7 @@ def train_sense_vectors(texts: DataFrame, word_vectors: DataFrame, output: str,
     corpus = publish(relabel(texts, label_senses(texts, word_vectors, f"{output}/centres")), f"{output}/corpus")
     vectors = trainer.skip_gram(corpus, f"{output}/training").drop("occurrences")
     parts = F.split("word", SENSE_MARK)
-    table = count_words(corpus).join(vectors, "word", "left")
+    # Both sides grow with the vocabulary, and a broadcast would take every vector through one process.
+    table = count_words(corpus).join(vectors.hint("merge"), "word", "left")
     columns = [parts[0].alias("word"), parts[1].cast("int").alias("sense"), "occurrences", "vector"]
     return publish(table.select(*columns), f"{output}/senses")
