@@ -141,6 +141,14 @@ def test_global_context_training_collects_no_gradient(spark, output):
     assert 0 < moved["collected"] < 3 * MB
 
 
+def test_global_context_training_collects_its_words_only_to_encode_the_texts(spark, output):
+    long_words = "transform(tokens, word -> concat(sha2(word, 512), sha2(upper(word), 512))) AS tokens"
+    with traffic(spark) as moved:
+        learned = brief_trainer().global_context(wide_corpus(spark).selectExpr("article_id", long_words), output)
+    assert learned.where("length(word) = 256").count() == 10_000
+    assert 0 < moved["collected"] < 2 * 256 * 10_000
+
+
 def test_bag_of_words_training_collects_no_gradient(spark, output):
     with traffic(spark) as moved:
         assert brief_trainer().bag_of_words(wide_corpus(spark), output).count() == 10_000

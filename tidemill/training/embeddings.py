@@ -135,5 +135,6 @@ class Trainer:
         weights, losses = self.descent.minimise(objective, blocks, words.count() + gates, 2 * half)
         publish(small_table(words.sparkSession, enumerate(losses, 1), "pass_no int, loss double"), f"{output}/losses")
         summed = weights.map(lambda rows: rows[:, :size] + rows[:, half : half + size]).to_frame()
-        named = words.join(summed.toDF("word_index", "vector"), "word_index")
+        # Left to the size of its compressed files, the whole vocabulary would be collected for a broadcast.
+        named = words.hint("merge").join(summed.toDF("word_index", "vector"), "word_index")
         return publish(named.select("word", "occurrences", "vector"), f"{output}/vectors")
