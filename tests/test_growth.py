@@ -13,7 +13,7 @@ from tests.traffic import traffic
 from tidemill.classifiers import names, sentiment
 from tidemill.corpus import spelling
 from tidemill.games import values
-from tidemill.operators import neighbours, partials, sparse, weights
+from tidemill.operators import kmeans, neighbours, partials, sparse, weights
 from tidemill.operators.logistic import Logistic
 from tidemill.operators.softmax import Softmax
 from tidemill.operators.sparse import SymmetricMatrix
@@ -125,6 +125,28 @@ def test_the_learned_sense_vectors_are_not_collected(spark, output):
     assert 0 < moved["collected"] < 3 * MB
 
 
+def two_sided_points(spark, count: int, name: str, width: int):
+    """Points along the first axis if their id is even, and along the second if it is odd."""
+    vector = f"transform(sequence(0, {width - 1}), axis -> float(axis = id % 2) + hash(id, axis) / 1e12) AS vector"
+    return spark.range(count, numPartitions=4).selectExpr("id", f"{name} AS name", vector)
+
+
+def test_the_centres_of_small_groups_are_not_collected_for_labelling(spark):
+    groups = spark.range(500).selectExpr("id AS name", "4 AS size", "2 AS clusters")
+    fitted = kmeans.GroupedKMeans(two_sided_points(spark, 2000, "id DIV 4", 256), groups, "name", ["id"])
+    with traffic(spark) as moved:
+        assert fitted.labels().where("cluster = id % 2").count() == 2000
+    assert 0 < moved["collected"] < MB // 4
+
+
+def test_the_least_number_of_points_holds_for_a_group_and_not_for_its_shards(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "POINTS_PER_SHARD", 20)
+    groups = spark.range(4).selectExpr("id AS name", "IF(id < 2, 20, 60) AS size", "2 AS clusters")
+    points = two_sided_points(spark, 80, "id DIV 20", 2).where("id NOT IN (39, 79)")
+    labels = kmeans.GroupedKMeans(points, groups, "name", ["id"], min_points=20).labels()
+    assert rows_of(labels, "id", "cluster") == [(point, point % 2) for point in (*range(20), *range(40, 60))]
+
+
 def test_skip_gram_learns_the_same_without_a_whole_gradient_in_any_process(spark, output, monkeypatch):
     def train(folder: str) -> list:
         return [row[-1] for row in rows_of(brief_trainer().skip_gram(wide_corpus(spark), f"{output}/{folder}"))]

@@ -1,14 +1,15 @@
 """Spherical k-means, run separately within each of very many groups of very uneven size.
 
 A group's points are dealt by hash into shards of bounded size, and each shard is stored as one row.
-Centres are joined to shards rather than to points, and a pass shuffles only one sum per shard and centre.
+A group of one shard keeps its centres in that row. Those of larger groups are joined to shards rather
+than to points, and a pass shuffles only one sum per shard and centre.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.matrices import to_matrix, unit_rows
@@ -63,6 +64,12 @@ def _points_and_centres(shards: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np
         yield np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, centres.shape[1]).astype(np.float64), centres
 
 
+def _ranked_centres() -> Column:
+    """The ``centres`` in order of their nearness to the ``first_vector``."""
+    ranked = F.transform("centres", lambda one: F.struct(-dot(one, F.col("first_vector")), one.alias("centre")))
+    return F.sort_array(ranked)["centre"]
+
+
 class GroupedKMeans:
     """The clusters of each group with at least ``min_points`` points, fitted when the object is made.
 
@@ -76,7 +83,7 @@ class GroupedKMeans:
     def __init__(self, points: DataFrame, groups: DataFrame, group: str, key: Sequence[str], min_points: int = 1):
         self._group, self._group_schema = group, f"{group} {points.schema[group].dataType.simpleString()}"
         packed = self._pack(join_lookup(points.select(group, *key, "vector"), groups, group), list(key))
-        self._shards = packed.select(group, "keys", "vectors")
+        self._shards, self._min_points = packed, min_points
 
         # Shard 0 gives the starting centres, unless another has found more different directions.
         per_group = packed.groupBy(group).agg(
@@ -90,8 +97,9 @@ class GroupedKMeans:
         if example := fitted.where(is_split).first():
             refined = self._refine(fitted.where(is_split), len(example.first_vector))
             fitted = fitted.where(~is_split).unionByName(refined)
-        ranked = F.transform("centres", lambda one: F.struct(-dot(one, F.col("first_vector")), one.alias("centre")))
-        self.centres = materialize(fitted.select(group, F.sort_array(ranked)["centre"].alias("centres")))
+        ranked = materialize(fitted.select(group, "shards", _ranked_centres().alias("centres")))
+        self.centres = ranked.drop("shards")
+        self._shared_centres = ranked.where(is_split).select(group, F.col("centres").alias("shared"))
 
     def _pack(self, points: DataFrame, key: list[str]) -> DataFrame:
         """One row per shard. A group that fits in a single shard is clustered completely on the way."""
@@ -139,7 +147,7 @@ class GroupedKMeans:
                 yield pa.record_batch({group: shards[group], "sums": sums, "moved": moved})
 
         return (
-            join_lookup(self._shards.drop("keys"), fitted.select(group, "centres", "earlier"), group)
+            join_lookup(self._shards.select(group, "vectors"), fitted.select(group, "centres", "earlier"), group)
             .mapInArrow(summarize, f"{self._group_schema}, sums array<array<double>>, moved bigint")
             .select(group, "moved", F.posexplode("sums").alias("cluster", "total"))
             .groupBy(group, "cluster")
@@ -171,7 +179,11 @@ class GroupedKMeans:
                 nearest = pa.array([_nearest(*shard) for shard in _points_and_centres(shards)], pa.list_(pa.int64()))
                 yield shards.drop_columns(["vectors", "centres"]).append_column("cluster", nearest)
 
-        shards = join_lookup(self._shards, self.centres, self._group)
+        shards = (
+            join_lookup(self._shards, self._shared_centres, self._group, "left")
+            .where(F.col("shared").isNotNull() | (F.size("keys") >= self._min_points))
+            .select(self._group, "keys", "vectors", F.coalesce("shared", _ranked_centres()).alias("centres"))
+        )
         schema = f"{self._group_schema}, keys {shards.schema['keys'].dataType.simpleString()}, cluster array<bigint>"
         points = shards.mapInArrow(label, schema).select(self._group, F.inline(F.arrays_zip("keys", "cluster")))
         return points.select(self._group, "keys.*", F.col("cluster").cast("int"))
