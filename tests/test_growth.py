@@ -2,8 +2,10 @@
 
 import re
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tests.comparison import plan_of, rows_of
 from tests.traffic import traffic
 from tidemill.classifiers import names, sentiment
 from tidemill.corpus import spelling
+from tidemill.corpus.tokens import read_texts
 from tidemill.games import values
 from tidemill.operators import kmeans, neighbours, partials, sparse, weights
 from tidemill.operators.logistic import Logistic
@@ -20,11 +23,13 @@ from tidemill.operators.sparse import SymmetricMatrix
 from tidemill.plans import parallelism
 from tidemill.plans.broadcasts import LIMIT_SETTING
 from tidemill.session import session_settings
-from tidemill.sources.tables import small_table
+from tidemill.sources.tables import read_table, small_table
 from tidemill.training import embeddings, senses
 from tidemill.training.descent import Descent
+from tidemill.vectors import contexts, queries
 
 MB = 1 << 20
+CODEC = "spark.sql.parquet.compression.codec"
 
 
 def word(number: str) -> str:
@@ -222,3 +227,35 @@ def test_value_iteration_takes_one_wave_of_tasks_per_step(spark, monkeypatch):
             found = iteration.advance(2)
     assert moved["most_tasks"] == cores
     assert [row.state_value for row in found.collect()] == pytest.approx([1.9] * 1000)
+
+
+@pytest.fixture
+def varied_tables(spark, tmp_path) -> str:
+    """Articles with 10,000 tokens whose contexts hardly repeat, and vectors for their 500 words."""
+    body = f"concat_ws(' ', transform(sequence(1, 50), place -> {word('pmod(hash(id, place), 500)')})) AS body"
+    vector = "transform(sequence(1, 24), axis -> float(hash(id, axis) / 3e9))"
+    columns = [f"{word('id')} AS word", f"{vector} AS in_vec", f"{vector} AS out_vec"]
+    spark.range(200, numPartitions=1).selectExpr("id AS article_id", body).write.parquet(f"{tmp_path}/articles.parquet")
+    spark.range(500, numPartitions=1).selectExpr(*columns).write.parquet(f"{tmp_path}/word_vectors.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("query", "operator"),
+    [(queries.context_vectors, contexts.context_vectors), (queries.cbow_context_sums, contexts.context_sums)],
+)
+def test_a_vector_per_token_is_written_smaller_without_loss(spark, varied_tables, output, query, operator):
+    plain = operator(read_texts(spark, varied_tables), read_table(spark, varied_tables, "word_vectors"))
+    query(spark, varied_tables).write.parquet(f"{output}/compact")
+    plain.write.parquet(f"{output}/plain")
+    sizes = {path.name: sum(file.stat().st_size for file in path.glob("*.parquet")) for path in Path(output).iterdir()}
+    assert sizes["compact"] < 0.97 * sizes["plain"]
+    assert rows_of(spark.read.parquet(f"{output}/compact")) == rows_of(plain)
+    assert spark.conf.get(CODEC, None) is None
+
+
+def test_context_vectors_are_written_with_the_codec_that_the_caller_chose(spark, varied_tables, output):
+    with session_settings(spark, {CODEC: "snappy"}):
+        queries.context_vectors(spark, varied_tables).write.parquet(output)
+    files = Path(output).glob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"SNAPPY"}

@@ -22,7 +22,7 @@ from tidemill.operators.weights import Weights
 from tidemill.plans import parallelism
 from tidemill.plans.broadcasts import LIMIT_SETTING
 from tidemill.plans.lineage import Iterations, materialize
-from tidemill.session import session_settings
+from tidemill.session import session_settings, side_session
 
 MATCHING_QUERIES = [
     ads.campaign_eligible_members,
@@ -74,6 +74,20 @@ def test_a_loop_that_is_planned_once_leaves_the_session_as_it_is(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_side_session_reaches_the_same_stores_and_database(spark):
+    settings = {"fs.example.endpoint": "store.example", LIMIT_SETTING: "1000"}
+    spark.sql("CREATE DATABASE beside")
+    try:
+        spark.catalog.setCurrentDatabase("beside")
+        with session_settings(spark, settings):
+            side = side_session(spark, {})
+        assert {key: side.conf.get(key, None) for key in settings} == settings
+        assert side.catalog.currentDatabase() == "beside"
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+        spark.sql("DROP DATABASE beside")
+
+
 @pytest.mark.parametrize("query", MATCHING_QUERIES)
 def test_large_tables_meet_only_in_equi_joins(spark, without_broadcasts, odd_tables, query):
     plan = plan_of(query(spark, odd_tables))

@@ -2,10 +2,12 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,9 +34,13 @@ def is_local(spark: SparkSession) -> bool:
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some SQL settings, which jobs on other threads therefore never see."""
     side = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if side.conf.isModifiable(key):
+    for key, value in {**spark.conf.getAll, **settings}.items() - side.conf.getAll.items():
+        # Spark refuses the settings that hold for the whole application.
+        with suppress(AnalysisException):
             side.conf.set(key, value)
+    side.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    if (database := spark.catalog.currentDatabase()) != side.catalog.currentDatabase():
+        side.catalog.setCurrentDatabase(database)
     return side
 
 
@@ -48,6 +54,17 @@ def move_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
         spark.catalog.dropGlobalTempView(name)
 
 
+def with_compact_output(rows: DataFrame) -> DataFrame:
+    """The same rows in a side session that writes Parquet with Zstandard, unless their own names a codec.
+
+    Spark's default, Snappy, only shortens repeats, which computed doubles lack. Zstandard also gains from
+    their few different signs and exponents.
+    """
+    if rows.sparkSession.conf.get(CODEC_SETTING, None):
+        return rows
+    return move_to(side_session(rows.sparkSession, {CODEC_SETTING: "zstd"}), rows)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and restore the earlier values afterwards."""

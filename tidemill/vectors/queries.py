@@ -7,6 +7,7 @@ from tidemill.corpus.tokens import read_texts
 from tidemill.folders import scratch_folder
 from tidemill.functions.vectors import has_direction
 from tidemill.operators.neighbours import approximate_neighbours
+from tidemill.session import with_compact_output
 from tidemill.sinks.tables import publish
 from tidemill.sources.tables import read_table, small_table
 from tidemill.vectors import clusters, contexts, decomposition, hierarchy, similarity
@@ -56,12 +57,12 @@ def similar_articles_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def context_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The context of every token as the idf-weighted mean of five words before and five after."""
-    return contexts.context_vectors(read_texts(spark, tables), _word_vectors(spark, tables))
+    return with_compact_output(contexts.context_vectors(read_texts(spark, tables), _word_vectors(spark, tables)))
 
 
 def cbow_context_sums(spark: SparkSession, tables: str) -> DataFrame:
     """The summed vectors around every known token, and how well that sum predicts it."""
-    return contexts.context_sums(read_texts(spark, tables), _word_vectors(spark, tables))
+    return with_compact_output(contexts.context_sums(read_texts(spark, tables), _word_vectors(spark, tables)))
 
 
 def context_sense_clusters(spark: SparkSession, tables: str) -> DataFrame:
